@@ -3,7 +3,7 @@
 import json
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.operators.numbering import number_rows
@@ -11,14 +11,20 @@ from stationflow.operators.numbering import number_rows
 N_CLUSTERS = 4
 PROFILE_LENGTH = 24
 
-# Centres that move less than this have settled, and profiles this close together count as the same.
-TOLERANCE_CELSIUS = 1e-9
+# Once no centre moves further than this, no station is nearer to another centre by more than twice as much.
+SETTLED_CELSIUS = 0.004
+
+# Averages are rounded, so that equal records give equal profiles in whatever order they are summed.
+DECIMALS = 9
+SAME_PROFILE_CELSIUS = 1e-7
+
+Centres = dict[int, np.ndarray]
 
 
 def station_profiles(daily: DataFrame) -> DataFrame:
     """The average minimum and maximum of every month of the year, for the stations that have them all."""
     months = daily.groupBy("id", F.month("day").alias("month")).agg(
-        F.array(F.avg("t_min"), F.avg("t_max")).alias("averages")
+        F.array(F.round(F.avg("t_min"), DECIMALS), F.round(F.avg("t_max"), DECIMALS)).alias("averages")
     )
     profile = F.array_compact(F.flatten(F.sort_array(F.collect_list(F.struct("month", "averages")))["averages"]))
     return (
@@ -41,40 +47,43 @@ def climate_clusters(daily: DataFrame, n_clusters: int = N_CLUSTERS) -> DataFram
     last_ranks = [size * group + min(group, n_larger) for group in range(1, n_clusters)]
     group = sum(((F.col("rank") > last).cast("int") for last in last_ranks), F.lit(0))
 
-    centres = _centres(profiles.withColumn("cluster", group))
+    centres = _centres(profiles.withColumn("group", group))
     while True:
-        assigned = _assign(profiles, centres)
-        moved = _centres(assigned)
-        if moved.shape != centres.shape or not np.allclose(moved, centres, rtol=0, atol=TOLERANCE_CELSIUS):
-            centres = moved
-        elif len(centres) < n_clusters and (stray := _farthest_profile(assigned)):
-            centres = np.vstack([centres, stray])
-        else:
-            return assigned.select("id", "profile_mean", "cluster", "distance")
-
-
-def _centres(assigned: DataFrame) -> np.ndarray:
-    """The mean profile of each cluster that has members, coldest first."""
+        assigned = profiles.withColumn("group", F.array_min(_distances(centres))["group"])
+        previous, centres = centres, _centres(assigned)
+        if any(np.linalg.norm(centre - previous[group]) > SETTLED_CELSIUS for group, centre in centres.items()):
+            continue
+        own = F.filter(_distances(centres), lambda centre: centre["group"] == F.col("group"))[0]
+        clustered = assigned.withColumn("own", own).select("id", "profile", "profile_mean", "own.*")
+        stray = _farthest_profile(clustered) if len(centres) < n_clusters else None
+        if stray is None:
+            return clustered.select("id", "profile_mean", "cluster", "distance")
+        centres[max(centres) + 1] = np.array(stray)
+
+
+def _centres(assigned: DataFrame) -> Centres:
+    """The mean profile of each `group` that has members, coldest first."""
     mean_profile = F.expr("array({})".format(", ".join(f"avg(profile[{n}])" for n in range(PROFILE_LENGTH))))
-    centres = [centre for _, centre in assigned.groupBy("cluster").agg(mean_profile).collect()]
-    return np.array(sorted(centres, key=lambda centre: (round(sum(centre), 9), np.round(centre, 9).tolist())))
+    means = assigned.groupBy("group").agg(mean_profile.alias("centre")).collect()
+    means.sort(key=lambda row: (round(sum(row.centre), DECIMALS), row.group))
+    return {row.group: np.array(row.centre) for row in means}
 
 
-def _assign(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
-    squares = F.expr(
-        """transform(centres, centre ->
-               aggregate(zip_with(profile, centre, (a, b) -> a - b), 0D, (sum, d) -> sum + d * d))"""
-    )
-    return (
-        profiles.withColumn("centres", F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<double>>"))
-        .withColumn("squares", squares)
-        .selectExpr(
-            "*", "int(array_position(squares, array_min(squares))) - 1 AS cluster", "sqrt(array_min(squares)) AS distance"
-        )
-    )
+def _distances(centres: Centres) -> Column:
+    """For each centre, a struct of the profile's `distance` to it, its number as `cluster` and its `group`."""
+    # One JSON literal keeps the plan the same from pass to pass, so that Spark compiles it only once.
+    listed = [{"group": group, "profile": centre.tolist()} for group, centre in centres.items()]
+    literal = F.from_json(F.lit(json.dumps(listed)), "array<struct<group: int, profile: array<double>>>")
+
+    def describe(centre: Column, cluster: Column) -> Column:
+        squares = F.zip_with("profile", centre["profile"], lambda own, other: (own - other) * (own - other))
+        distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+        return F.struct(distance.alias("distance"), cluster.alias("cluster"), centre["group"].alias("group"))
+
+    return F.transform(literal, describe)
 
 
-def _farthest_profile(assigned: DataFrame) -> list[float] | None:
+def _farthest_profile(clustered: DataFrame) -> list[float] | None:
     """The profile that fits its centre worst, to restart a cluster that ran empty; none if all fit exactly."""
-    strays = assigned.where(F.col("distance") > TOLERANCE_CELSIUS)
+    strays = clustered.where(F.col("distance") > SAME_PROFILE_CELSIUS)
     return strays.agg(F.max_by("profile", F.struct("distance", "id"))).first()[0]

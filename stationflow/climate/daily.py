@@ -1,12 +1,20 @@
-"""The daily table, on which all other temperature products rest."""
+"""The daily table, on which all other temperature products rest.
 
-from pyspark.sql import DataFrame
+Observations are not grouped by day but into *strips* of 16 days, so that only one row in thirty crosses the
+shuffle or becomes a key of a stream's state. A strip has the station's `id`, its number `strip`, counted from
+1970, and `values`: the minimum and the maximum of each of its days in turn, null where there is none.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.descriptors import T_MAX, T_MIN
 from stationflow.functions.numbers import is_plausible
 from stationflow.functions.times import station_date
 
+STRIP_DAYS = 16
+STRIP_VARIABLES = (T_MIN, T_MAX)
+
 
 def daily_extremes(observations: DataFrame) -> DataFrame:
     """The least minimum, greatest maximum and their mean per station and day. Works on a table or a stream.
@@ -14,19 +22,48 @@ def daily_extremes(observations: DataFrame) -> DataFrame:
     Implausible values are ignored. A row belongs to the day on which it starts, in station time, so
     sub-daily and repeated rows fold into the same result.
     """
-    variable, value = F.col("variable"), F.col("value")
-    return (
-        observations.where(is_plausible(value) & variable.isin(T_MIN, T_MAX))
-        .groupBy("id", station_date("start_ts").alias("day"))
-        .agg(
-            F.min(F.when(variable == T_MIN, value)).alias("t_min"),
-            F.max(F.when(variable == T_MAX, value)).alias("t_max"),
-        )
-        .withColumn("t_mean", F.expr("(t_min + t_max) / 2"))
-    )
+    return _unfold(daily_strips(observations))
+
+
+def daily_by_station(observations: DataFrame) -> DataFrame:
+    """`daily_extremes` partitioned by station, so that windows and groups within one need no further shuffle."""
+    return _unfold(daily_strips(observations).repartition("id"))
 
 
 def daily_values(daily: DataFrame, *keep: str) -> DataFrame:
     """The daily table in long form: `id`, `day`, the columns to `keep`, `variable` and a non-null `value`."""
-    both = f"stack(2, '{T_MIN}', t_min, '{T_MAX}', t_max) AS (variable, value)"
+    both = f"inline(array(('{T_MIN}' AS variable, t_min AS value), ('{T_MAX}' AS variable, t_max AS value)))"
     return daily.selectExpr("id", "day", *keep, both).where("value IS NOT NULL")
+
+
+def daily_strips(observations: DataFrame) -> DataFrame:
+    """The daily extremes as strips."""
+    day, variable = F.unix_date(station_date("start_ts")), F.col("variable")
+    cells = observations.where(is_plausible("value") & variable.isin(*STRIP_VARIABLES)).select(
+        "id",
+        "value",
+        F.floor(day / STRIP_DAYS).cast("int").alias("strip"),
+        (2 * F.pmod(day, F.lit(STRIP_DAYS)) + (variable == T_MAX).cast("int")).alias("cell"),
+    )
+    extremes = [f"{pick}(value) FILTER (WHERE cell = {n})" for n, pick in enumerate(["min", "max"] * STRIP_DAYS)]
+    return cells.groupBy("id", "strip").agg(F.expr(f"array({', '.join(extremes)})").alias("values"))
+
+
+def cell_day(cell: Column) -> Column:
+    """The day that an index into a strip's `values` stands for."""
+    return F.date_from_unix_date(F.col("strip") * STRIP_DAYS + F.shiftright(cell, 1))
+
+
+def cell_variable(cell: Column) -> Column:
+    """The variable that an index into a strip's `values` stands for."""
+    return F.lit(list(STRIP_VARIABLES))[cell % 2]
+
+
+def _unfold(strips: DataFrame) -> DataFrame:
+    cell, values = F.col("cell"), F.col("values")
+    return (
+        strips.withColumn("cell", F.expr(f"explode(sequence(0, {2 * STRIP_DAYS - 1}, 2))"))
+        .select("id", cell_day(cell).alias("day"), values[cell].alias("t_min"), values[cell + 1].alias("t_max"))
+        .where("t_min IS NOT NULL OR t_max IS NOT NULL")
+        .withColumn("t_mean", F.expr("(t_min + t_max) / 2"))
+    )

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from stationflow.climate.summaries import DECIMALS, station_cells
 from stationflow.functions.numbers import is_finite
 from stationflow.functions.times import month_number
-
-SERIES = ["id", "variable"]
+from stationflow.schemas import STORED_SERIES
 
 MIN_TREND_MONTHS = 36
 MIN_CYCLE_DAYS = 365
@@ -60,48 +59,34 @@ def lapse_rates(means: DataFrame, stations: DataFrame, cell_size: int = TWO_DEGR
     return fits.where(f"n_stations >= {MIN_LAPSE_STATIONS} AND relief >= {MIN_LAPSE_RELIEF_M}").drop("relief")
 
 
-def _season_angle() -> Column:
-    return F.unix_date("day") * (2 * math.pi) / DAYS_PER_YEAR
-
-
-def seasonal_value() -> Column:
-    """The temperature that a series' fitted cycle gives for `day`."""
-    angle = _season_angle()
-    return F.col("level") + F.col("cos_coef") * F.cos(angle) + F.col("sin_coef") * F.sin(angle)
-
-
-def fit_cycles(values: DataFrame) -> DataFrame:
-    """Each series' yearly wave: `level`, `cos_coef` and `sin_coef`, null if its days do not determine them."""
-    angle = _season_angle()
-    moments = (
-        values.withColumns({"c": F.cos(angle), "s": F.sin(angle), "v": F.col("value")})
-        .groupBy(*SERIES)
-        .agg(
-            F.count("*").cast("int").alias("n_days"),
-            *[F.avg(term).alias(term) for term in "csv"],
-            *[F.covar_pop(*pair).alias(pair) for pair in ("cc", "cs", "ss", "cv", "sv")],
-        )
-    )
-    waves = moments.withColumns(
-        {
-            "cos_coef": F.expr("try_divide(cv * ss - sv * cs, cc * ss - cs * cs)"),
-            "sin_coef": F.expr("try_divide(sv * cc - cv * cs, cc * ss - cs * cs)"),
-        }
-    )
-    return waves.selectExpr(*SERIES, "n_days", "v - cos_coef * c - sin_coef * s AS level", "cos_coef", "sin_coef")
-
-
 def seasonal_cycles(values: DataFrame, min_days: int = MIN_CYCLE_DAYS) -> DataFrame:
     """The yearly wave of every long enough series, with its error and the number of days that stray from it."""
-    coefficients = ["level", "cos_coef", "sin_coef"]
-    by_series = values.repartition(*SERIES)
+    angle = F.unix_date("day") * (2 * math.pi) / DAYS_PER_YEAR
+    points = values.select(*STORED_SERIES, F.cos(angle).alias("c"), F.sin(angle).alias("s"), F.col("value").alias("v"))
+    series = Window.partitionBy(*STORED_SERIES)
     residuals = (
-        by_series.join(fit_cycles(by_series).where(F.col("n_days") >= min_days), SERIES)
-        .withColumn("residual", F.abs(F.col("value") - seasonal_value()))
-        .withColumn("rmse", F.sqrt(F.avg(F.expr("residual * residual")).over(Window.partitionBy(*SERIES))))
+        points.join(_waves(points).where(F.col("n_days") >= min_days), STORED_SERIES)
+        .withColumn("residual", F.expr("abs(v - level - cos_coef * c - sin_coef * s)"))
+        .withColumn("rmse", F.sqrt(F.avg(F.expr("residual * residual")).over(series)))
     )
     strays = F.expr(f"residual > greatest({OUTLIER_RMSES} * rmse, {NEGLIGIBLE_RESIDUAL})")
-    return residuals.groupBy(*SERIES, "n_days").agg(
-        *[F.round(F.max(name), DECIMALS).alias(name) for name in [*coefficients, "rmse"]],
+    return residuals.groupBy(*STORED_SERIES, "n_days").agg(
+        *[F.round(F.max(name), DECIMALS).alias(name) for name in ("level", "cos_coef", "sin_coef", "rmse")],
         F.count_if(strays).cast("int").alias("n_outliers"),
     )
+
+
+def _waves(points: DataFrame) -> DataFrame:
+    """For each series, the `level`, `cos_coef` and `sin_coef` that best give `v` from the cosine `c` and sine `s`."""
+    moments = points.groupBy(*STORED_SERIES).agg(
+        F.count("*").cast("int").alias("n_days"),
+        *[F.avg(term).alias(term) for term in "csv"],
+        *[F.covar_pop(*pair).alias(pair) for pair in ("cc", "cs", "ss", "cv", "sv")],
+    )
+    return moments.selectExpr(
+        *STORED_SERIES,
+        "n_days",
+        "try_divide(cv * ss - sv * cs, cc * ss - cs * cs) AS cos_coef",
+        "try_divide(sv * cc - cv * cs, cc * ss - cs * cs) AS sin_coef",
+        "v - cos_coef * c - sin_coef * s AS level",
+    )

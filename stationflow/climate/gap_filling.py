@@ -1,106 +1,139 @@
-"""Estimating missing daily temperatures from the season, the neighbours and the adjacent days."""
+"""Estimating missing daily temperatures from the season, the neighbours and the surrounding days.
+
+Every series gets a small linear model of its own, fitted in the task that holds its station's strips.
+"""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from stationflow.climate.daily import daily_values
-from stationflow.climate.fits import MIN_CYCLE_DAYS, SERIES, fit_cycles, seasonal_value
-from stationflow.functions.geo import has_position
+from stationflow.climate.daily import STRIP_DAYS, STRIP_VARIABLES
+from stationflow.climate.fits import DAYS_PER_YEAR, MIN_CYCLE_DAYS
 from stationflow.functions.numbers import PLAUSIBLE_CELSIUS
-from stationflow.runtime import materialize_table
-from stationflow.spatial.areas import neighbour_means
+from stationflow.operators.matrices import as_arrays, as_matrix
+from stationflow.spatial.areas import neighbour_means, tile_stations
 
 REGION_RADIUS_M = 40_000
 
 # Values on this day of the month are withheld from their own station's model, to measure its error.
 WITHHELD_DAY = 15
 
-# The share of a day's departure from the season that is typically left on the next day.
-PERSISTENCE = 0.7
+# Departures from the season are cut off here, so that a faulty reading cannot drag a model along.
+MAX_DEPARTURE_CELSIUS = 15
+
+# The surrounding days are averaged twice, with weights that fall by these factors per day of distance:
+# once for the passing weather and once for the station's lasting offset.
+DAILY_DECAYS = (0.2, 0.85)
+REACH_DAYS = 30
+
+# A series leans on its neighbours only if it shares this many days with them.
+MIN_SHARED_DAYS = 60
 
 DECIMALS = 3
 
-_FEATURES = ("region_today", "region_adjacent", "own_adjacent", "own_adjacent_alone")
+_STRIPS = "id string, strip int, values array<double>"
+_ESTIMATES = "id string, variable string, day date, kind string, actual double, estimate double"
 
 
-def fill_daily_gaps(daily: DataFrame, stations: DataFrame, radius_m: int = REGION_RADIUS_M) -> DataFrame:
+def fill_daily_gaps(strips: DataFrame, stations: DataFrame, radius_m: int = REGION_RADIUS_M) -> DataFrame:
     """An `estimate` for each missing day (kind gap) and each withheld day (kind test) of the long series.
 
-    The estimate is the series' yearly cycle plus a predicted departure from it. That comes from one linear
-    model, learned from all other days, of the neighbours' mean departure on the day and of the station's own
-    and the neighbours' departures on the nearest known days. Test rows carry the `actual` value.
+    The estimate is the series' yearly cycle plus a predicted departure from it. That is learned, from all other
+    days, out of the neighbours' mean departure on the day and out of the station's own and the neighbours'
+    departures on the surrounding days. Test rows carry the `actual` value.
     """
-    days = _with_region(materialize_table(_departures(daily_values(materialize_table(daily)))), stations, radius_m)
-    examples = materialize_table(_with_features(days))
-    weights = _least_squares(examples.where("kind IS NULL"))
-    estimate = sum((F.col(name) * weight for name, weight in weights.items()), F.expr("coalesce(seasonal, 0)"))
-    bounded = F.greatest(F.least(estimate, F.lit(PLAUSIBLE_CELSIUS)), F.lit(-PLAUSIBLE_CELSIUS))
-    return examples.where("kind IS NOT NULL").select(
-        *SERIES, "day", "kind", "actual", F.round(bounded, DECIMALS).alias("estimate")
+    records = strips.groupBy("id")
+    departures = records.applyInArrow(lambda rows: _Record(rows).departure_strips(), _STRIPS)
+    regions = neighbour_means(departures, tile_stations(stations, radius_m)).select("id", "strip", "means")
+    return records.cogroup(regions.groupBy("id")).applyInArrow(
+        lambda rows, region: _Record(rows).estimates(region), _ESTIMATES
     )
 
 
-def _departures(values: DataFrame) -> DataFrame:
-    """Every day from first to last of the long series, with its `actual` value and `seasonal` one."""
-    timeline = Window.partitionBy(*SERIES).orderBy("day")
-    whole_record = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    days = (
-        values.withColumns({"next_day": F.lead("day").over(timeline), "n": F.count("*").over(whole_record)})
-        .where(F.col("n") >= MIN_CYCLE_DAYS)
-        .selectExpr(*SERIES, "value", "posexplode(sequence(day, coalesce(date_sub(next_day, 1), day))) AS (late, day)")
-    )
-    cycles = fit_cycles(values.where(F.dayofmonth("day") != WITHHELD_DAY))
-    return days.join(cycles, SERIES, "left").select(
-        *SERIES, "day", F.expr("if(late = 0, value, NULL) AS actual"), seasonal_value().alias("seasonal")
-    )
+class _Record:
+    """One station's strips as matrices of variables by consecutive days, with NaN where there is no value."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        self.id = rows["id"][0]
+        numbers = rows["strip"].to_numpy()
+        self.strips = np.arange(numbers.min(), numbers.max() + 1, dtype=np.int32)
+        self.days = np.arange(len(self.strips) * STRIP_DAYS) + self.strips[0] * STRIP_DAYS
+        self.dates = self.days.astype("datetime64[D]")
+        self.withheld = (self.dates - self.dates.astype("datetime64[M]")).astype(int) + 1 == WITHHELD_DAY
+
+        self.values = self._by_day(rows, "values")
+        self.values[(~np.isnan(self.values)).sum(axis=1) < MIN_CYCLE_DAYS] = np.nan
+        self.cycles = np.array([_yearly_cycle(self.days, self._visible(values)) for values in self.values])
+        self.departures = np.clip(self.values - self.cycles, -MAX_DEPARTURE_CELSIUS, MAX_DEPARTURE_CELSIUS)
+
+    def departure_strips(self) -> pa.Table:
+        """The departures from the season. Empty strips are included, since gaps need their neighbours too."""
+        values = as_arrays(self.departures.T.reshape(len(self.strips), -1))
+        return pa.table({"id": pa.repeat(self.id, len(self.strips)), "strip": self.strips, "values": values})
+
+    def estimates(self, region: pa.Table) -> pa.Table:
+        """The gap and test rows, given the strips of the neighbours' mean departures."""
+        predicted = [
+            _predict(self._visible(own), around) for own, around in zip(self.departures, self._by_day(region, "means"))
+        ]
+        estimates = np.clip(self.cycles + predicted, -PLAUSIBLE_CELSIUS, PLAUSIBLE_CELSIUS).round(DECIMALS)
+        known = ~np.isnan(self.values)
+        n_so_far = known.cumsum(axis=1)
+        gap = ~known & (n_so_far > 0) & (n_so_far < n_so_far[:, -1:])
+        variable, day = np.nonzero(gap | (known & self.withheld))
+        return pa.table(
+            {
+                "id": pa.repeat(self.id, len(day)),
+                "variable": pa.array(STRIP_VARIABLES).take(variable),
+                "day": self.dates[day],
+                "kind": pa.array(np.where(gap[variable, day], "gap", "test"), pa.string()),
+                "actual": pa.array(self.values[variable, day], from_pandas=True),
+                "estimate": estimates[variable, day],
+            }
+        )
 
+    def _visible(self, series: np.ndarray) -> np.ndarray:
+        return np.where(self.withheld, np.nan, series)
 
-def _with_region(days: DataFrame, stations: DataFrame, radius_m: int) -> DataFrame:
-    """Add the day's departure from the season as `value`, and the mean of the neighbours' departures."""
-    departures = days.withColumns({"step": F.unix_date("day"), "value": F.expr("actual - seasonal")})
-    unplaced = departures.join(stations.where(has_position()), "id", "left_anti")
-    return neighbour_means(departures, stations, radius_m).unionByName(unplaced, allowMissingColumns=True)
+    def _by_day(self, rows: pa.Table, column: str) -> np.ndarray:
+        grid = np.full((len(self.strips), STRIP_DAYS * len(STRIP_VARIABLES)), np.nan)
+        if len(rows):
+            grid[rows["strip"].to_numpy() - self.strips[0]] = as_matrix(rows[column])
+        return grid.reshape(-1, len(STRIP_VARIABLES)).T
 
 
-def _with_features(days: DataFrame) -> DataFrame:
-    timeline = f"OVER (PARTITION BY {', '.join(SERIES)} ORDER BY step)"
-    known = "if(kind IS NULL, struct(step, value, coalesce(neighbour_mean, value) AS region), NULL)"
-    marked = days.withColumn(
-        "kind", F.expr(f"CASE WHEN actual IS NULL THEN 'gap' WHEN dayofmonth(day) = {WITHHELD_DAY} THEN 'test' END")
-    )
-    flanked = marked.withColumn("known", F.expr(known)).withColumns(
-        {
-            "before": F.expr(f"lag(known) IGNORE NULLS {timeline}"),
-            "after": F.expr(f"lead(known) IGNORE NULLS {timeline}"),
-        }
-    )
-    weighted = flanked.withColumns(
-        {f"from_{side}": F.expr(f"coalesce(pow({PERSISTENCE}, abs(step - {side}.step)), 0)") for side in ("before", "after")}
-    )
+def _yearly_cycle(days: np.ndarray, values: np.ndarray) -> np.ndarray:
+    angle = 2 * np.pi * days / DAYS_PER_YEAR
+    return _fitted([np.ones(len(days)), np.cos(angle), np.sin(angle), np.cos(2 * angle), np.sin(2 * angle)], values)
 
-    def adjacent(field: str) -> Column:
-        """The best guess between two known values of a series that forgets at the rate of `PERSISTENCE`."""
-        return F.expr(
-            f"""(from_before * (1 - from_after * from_after) * coalesce(before.{field}, 0)
-                 + from_after * (1 - from_before * from_before) * coalesce(after.{field}, 0))
-                / (1 - from_before * from_before * from_after * from_after)"""
-        )
 
-    alone = F.isnull("neighbour_mean")
-    features = (
-        F.expr("coalesce(neighbour_mean, 0)"),
-        F.when(alone, 0.0).otherwise(adjacent("region")),
-        F.when(alone, 0.0).otherwise(adjacent("value")),
-        F.when(alone, adjacent("value")).otherwise(0.0),
-    )
-    described = weighted.withColumns(dict(zip(_FEATURES, features)))
-    return described.select(*SERIES, "day", "kind", "actual", "seasonal", "value", *_FEATURES)
+def _predict(own: np.ndarray, region: np.ndarray) -> np.ndarray:
+    """Each day's departure from other days' alone, or from the region's as well wherever that is known."""
+    surroundings = _surrounding_means(own)
+    alone = _fitted(surroundings, own)
+    shared = np.where(np.isnan(own), np.nan, region)
+    if np.count_nonzero(~np.isnan(shared)) < MIN_SHARED_DAYS:
+        return alone
+    helped = _fitted([region, *surroundings, *_surrounding_means(shared)], own)
+    return np.where(np.isnan(region), alone, helped)
+
+
+def _surrounding_means(values: np.ndarray) -> list[np.ndarray]:
+    """Weighted means of the values around each day, the day itself left out. Deep in a gap they fade to zero."""
+    distances = np.abs(np.arange(-REACH_DAYS, REACH_DAYS + 1))
+    means = []
+    for decay in DAILY_DECAYS:
+        weights = np.where(distances > 0, decay ** (distances - 1.0), 0)
+        total, weight = (
+            np.convolve(terms, weights)[REACH_DAYS:-REACH_DAYS] for terms in (np.nan_to_num(values), ~np.isnan(values))
+        )
+        means.append(total / (weight + decay))
+    return means
 
 
-def _least_squares(examples: DataFrame) -> dict[str, float]:
-    """The weight of each feature in predicting `value`. Only the few sums of products are collected."""
-    products = [f"coalesce(sum({row} * {column}), 0)" for row in _FEATURES for column in (*_FEATURES, "value")]
-    sums = np.array(examples.selectExpr(*products).first()).reshape(len(_FEATURES), -1)
-    weights, *_ = np.linalg.lstsq(sums[:, :-1], sums[:, -1], rcond=1e-9)
-    return dict(zip(_FEATURES, weights.tolist()))
+def _fitted(features: list[np.ndarray], target: np.ndarray) -> np.ndarray:
+    """A ridge regression's values for all days, learned from the days without a NaN."""
+    design = np.column_stack(features)
+    usable = ~np.isnan(design.sum(axis=1) + target)
+    examples = design[usable]
+    return design @ np.linalg.solve(examples.T @ examples + np.eye(len(features)), examples.T @ target[usable])

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from stationflow.climate.summaries import monthly_anomalies, monthly_means
 from stationflow.functions.times import month_number, month_start
-from stationflow.runtime import materialize, materialize_table
-from stationflow.spatial.areas import neighbour_means
+from stationflow.runtime import materialize
+from stationflow.spatial.areas import Tiling, neighbour_means, tile_stations
 
 COMPARISON_RADIUS_M = 100_000
 MIN_SEGMENT_MONTHS = 12
@@ -26,7 +26,7 @@ MAX_PASSES = 30
 
 def homogeneous_segments(anomalies: DataFrame, stations: DataFrame, radius_m: int = COMPARISON_RADIUS_M) -> DataFrame:
     """Cut each station's monthly differences from its neighbours into segments of a steady mean."""
-    segments = _segments(anomalies, stations, radius_m)
+    segments = _segments(anomalies, tile_stations(stations, radius_m))
     return segments.withColumn("mean_difference", F.round("mean_difference", DECIMALS)).drop("n_neighbours")
 
 
@@ -39,14 +39,14 @@ def homogenize(
     none remains. The daily rows are read only twice, whatever the number of passes. Stations without
     neighbours, or with too short a record to show a break, stay as they are.
     """
-    daily = materialize_table(daily)
+    tiling = Tiling(materialize(tile_stations(stations, radius_m).members), radius_m)
     means = materialize(monthly_means(daily))
     corrections = means.selectExpr("id", "month AS break_month", "mean_temp AS shift").limit(0)
     for _ in range(max_passes):
         corrected = _with_adjustment(means, corrections, "month").selectExpr(
             "id", "month", "mean_temp + adjustment AS mean_temp"
         )
-        breaks = materialize(_breaks(_segments(monthly_anomalies(corrected), stations, radius_m)))
+        breaks = materialize(_breaks(_segments(monthly_anomalies(corrected), tiling)))
         largest = breaks.agg(F.max(F.abs("size"))).first()[0]
         if largest is None:
             break
@@ -90,14 +90,11 @@ def _segment_labels(records: pd.Series) -> pd.Series:
     return records.map(labels)
 
 
-def _segments(anomalies: DataFrame, stations: DataFrame, radius_m: int) -> DataFrame:
-    values = anomalies.select(
-        "id", F.lit("anomaly").alias("variable"), month_number("month").alias("step"), F.col("anomaly").alias("value")
-    )
-    months = F.struct("step", F.expr("value - neighbour_mean AS difference"), "n_neighbours")
+def _segments(anomalies: DataFrame, tiling: Tiling) -> DataFrame:
+    strips = anomalies.select("id", month_number("month").alias("strip"), F.array("anomaly").alias("values"))
+    months = F.expr("struct(strip AS number, values[0] - means[0] AS difference, n_neighbours[0] AS n_neighbours)")
     records = (
-        neighbour_means(values, stations, radius_m)
-        .where("n_neighbours > 0")
+        neighbour_means(strips, tiling)
         .groupBy("id")
         .agg(F.sort_array(F.collect_list(months)).alias("month"))
         .withColumn("segment", F.pandas_udf(_segment_labels, "array<bigint>")("month.difference"))
@@ -106,8 +103,8 @@ def _segments(anomalies: DataFrame, stations: DataFrame, radius_m: int) -> DataF
         records.select("id", F.inline_outer(F.arrays_zip("segment", "month")))
         .groupBy("id", "segment")
         .agg(
-            month_start(F.min("month.step")).alias("first_month"),
-            month_start(F.max("month.step")).alias("last_month"),
+            month_start(F.min("month.number")).alias("first_month"),
+            month_start(F.max("month.number")).alias("last_month"),
             F.count("*").cast("int").alias("n_months"),
             F.avg("month.difference").alias("mean_difference"),
             F.avg("month.n_neighbours").alias("n_neighbours"),

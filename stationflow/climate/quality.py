@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationflow.climate.daily import daily_extremes, daily_values
+from stationflow.climate.daily import cell_day, cell_variable, daily_by_station, daily_values
 from stationflow.climate.summaries import COMPLETE_MONTH_DAYS
 from stationflow.functions.labels import labels_that_apply
-from stationflow.functions.numbers import is_plausible
+from stationflow.functions.numbers import is_finite, is_plausible
 from stationflow.functions.times import station_date
 from stationflow.operators.joins import skew_join
 from stationflow.runtime import materialize
-from stationflow.spatial.areas import far_from_median
+from stationflow.spatial.areas import far_from_median, tile_stations
 from stationflow.spatial.nearest import NEIGHBOUR_RADIUS_M
 
 SPIKE_CELSIUS = 12
@@ -35,7 +35,7 @@ def quality_flags(observations: DataFrame) -> DataFrame:
     - stuck: the value stays the same for several consecutive days.
     """
     key = ["id", "day", "variable"]
-    values = daily_values(daily_extremes(observations), "t_min > t_max AS inverted")
+    values = daily_values(daily_by_station(observations), "t_min > t_max AS inverted")
     out_of_range = (
         observations.where(~is_plausible("value"))
         .select("id", station_date("start_ts").alias("day"), "variable")
@@ -63,21 +63,22 @@ def quality_flags(observations: DataFrame) -> DataFrame:
     return suspect.select(*key, F.explode(flags).alias("flag"), "value").union(out_of_range)
 
 
-def neighbour_check(daily: DataFrame, stations: DataFrame, radius_m: int = NEIGHBOUR_RADIUS_M) -> DataFrame:
+def neighbour_check(strips: DataFrame, stations: DataFrame, radius_m: int = NEIGHBOUR_RADIUS_M) -> DataFrame:
     """Daily values far from the height-adjusted median of all stations within `radius_m` on the same day."""
-    values = daily_values(daily).withColumn("step", F.unix_date("day"))
-    far = far_from_median(
-        values, stations, radius_m, LAPSE_CELSIUS_PER_M, NEIGHBOUR_TOLERANCE_CELSIUS, MIN_NEIGHBOURS
-    )
-    return far.select(
+    tiling = tile_stations(stations.where(is_finite("height")), radius_m)
+    far = far_from_median(strips, tiling, LAPSE_CELSIUS_PER_M, NEIGHBOUR_TOLERANCE_CELSIUS, MIN_NEIGHBOURS)
+    cell, median = F.col("cell"), F.col("median")
+    value = F.col("values")[cell]
+    suspects = far.select("*", F.posexplode("medians").alias("cell", "median")).select(
         "id",
-        F.date_from_unix_date("step").alias("day"),
-        "variable",
-        "value",
-        "n_neighbours",
-        F.round("expected", DECIMALS).alias("expected"),
-        F.round(F.col("value") - F.col("expected"), DECIMALS).alias("residual"),
-    ).where(F.abs("residual") > NEIGHBOUR_TOLERANCE_CELSIUS)
+        cell_day(cell).alias("day"),
+        cell_variable(cell).alias("variable"),
+        value.alias("value"),
+        F.col("n_neighbours")[cell].alias("n_neighbours"),
+        F.round(median, DECIMALS).alias("expected"),
+        F.round(value - median, DECIMALS).alias("residual"),
+    )
+    return suspects.where(F.abs("residual") > NEIGHBOUR_TOLERANCE_CELSIUS)
 
 
 def copied_series(daily: DataFrame) -> DataFrame:

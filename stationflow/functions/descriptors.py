@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 # the code is one digit, so 254,0,0/... has code 4. (?d) makes LF the only character that ends the variable.
 DESCRIPTOR_PATTERN = r"(?d)([0-9]),0,([0-9]+)/([^,]+),([^,]+),([^,]+),([^,]+)/(.*)"
 DESCRIPTOR_FIELDS = ("agg_code", "agg_period", "l1", "l2", "l3", "l4", "variable")
+NUMERIC_DESCRIPTOR_FIELDS = ("agg_code", "agg_period")
 
 # Variable codes.
 TEMPERATURE = "B12101"
@@ -30,16 +31,15 @@ T_MAX = "T_MAX"
 def descriptor_fields(descriptor: Column) -> dict[str, Column]:
     """The seven parts of a descriptor by name; all are null if it does not match."""
     matches = descriptor.rlike(DESCRIPTOR_PATTERN)
-    fields = {
-        name: F.when(matches, F.regexp_extract(descriptor, DESCRIPTOR_PATTERN, group))
-        for group, name in enumerate(DESCRIPTOR_FIELDS, start=1)
-    }
-    return fields | {name: fields[name].try_cast("int") for name in ("agg_code", "agg_period")}
+
+    def field(group: int, name: str) -> Column:
+        text = F.regexp_extract(descriptor, DESCRIPTOR_PATTERN, group)
+        return text.try_cast("int") if name in NUMERIC_DESCRIPTOR_FIELDS else F.when(matches, text)
+
+    return {name: field(group, name) for group, name in enumerate(DESCRIPTOR_FIELDS, start=1)}
 
 
 def stored_variable(descriptor: Column) -> Column:
     """T_MAX or T_MIN if the descriptor asks for that temperature extreme, else null."""
-    extreme = F.when(descriptor.startswith(f"{MAXIMUM},"), T_MAX).when(
-        descriptor.startswith(f"{MINIMUM},"), T_MIN
-    )
+    extreme = F.when(descriptor.startswith(f"{MAXIMUM},"), T_MAX).when(descriptor.startswith(f"{MINIMUM},"), T_MIN)
     return F.when(descriptor.endswith(f"/{TEMPERATURE}"), extreme)

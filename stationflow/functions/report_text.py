@@ -10,13 +10,10 @@ from stationflow.functions.numbers import NUMBER_PATTERN
 from stationflow.functions.times import CLOCK_PATTERN, DATE_PATTERN
 
 # The fields of a station line, in file order.
-STATION_FIELDS = (
-    "name", "network", "town", "province", "region", "country", "elevation", "lon", "lat", "basin",
-)
+STATION_FIELDS = ("name", "network", "town", "province", "region", "country", "elevation", "lon", "lat", "basin")
 NUMERIC_STATION_FIELDS = ("elevation", "lon", "lat")
 
 _TIME = rf"{DATE_PATTERN} {CLOCK_PATTERN}[+-]\d\d:\d\d"
-_TIME_WIDTH = len("2020-03-01 00:00:00+01:00")
 _TEXT_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 
 
@@ -36,8 +33,8 @@ def blocks_of(content: Column | str) -> Column:
     """The runs of non-empty lines after the title line, each as one text whose lines are parted by LF."""
     line_feed = F.lit("\n")
     text = F.replace(F.replace(content, F.lit("\r\n"), line_feed), F.lit("\r"), line_feed)
-    pieces = F.split(text, r"\A[^\n]*+\n*+|\n(?:\n++|\z)")
-    return F.array_remove(pieces, "")
+    after_title = F.substr(text, F.instr(F.concat(text, line_feed), "\n"))
+    return F.split(F.btrim(after_title, line_feed), r"\n\n++")
 
 
 def lines_of(block: Column | str) -> Column:
@@ -60,21 +57,21 @@ def block_variable(block: Column | str, keywords: Mapping[str, str]) -> Column:
     return F.try_element_at(variables, found)
 
 
-def measurement(line: Column, line_no: Column) -> Column:
-    """A struct of line_no, start_ts, stop_ts and value, or null if the line has the wrong shape.
+def measurement_fields(line: Column) -> Column:
+    """The start, stop and any further fields of a data line as unquoted texts; null if it has the wrong shape."""
+    # A line of the right shape has no comma or quote inside its first three fields.
+    return F.when(line.rlike(_MEASUREMENT_LINE), F.split(F.replace(line, F.lit('"')), ",", 4))
+
 
-    A time of the right shape that does not exist, such as 30 February, is null inside the struct.
-    """
-    # A line of the right shape has no quote inside its first three fields, and its times have one width.
-    plain = F.replace(line, F.lit('"'))
-    value = F.substring_index(F.substr(plain, F.lit(2 * _TIME_WIDTH + 3)), ",", 1)
-    fields = F.struct(
+def measurement(fields: Column, line_no: Column) -> Column:
+    """A struct of line_no, start_ts, stop_ts and value. A time that does not exist, such as 30 February, is null."""
+    value = F.get(fields, 2)
+    return F.struct(
         line_no.alias("line_no"),
-        F.substring(plain, 1, _TIME_WIDTH).try_cast("timestamp").alias("start_ts"),
-        F.substring(plain, _TIME_WIDTH + 2, _TIME_WIDTH).try_cast("timestamp").alias("stop_ts"),
+        fields[0].try_cast("timestamp").alias("start_ts"),
+        fields[1].try_cast("timestamp").alias("stop_ts"),
         F.when(value != "", value.try_cast("double")).alias("value"),
     )
-    return F.when(line.rlike(_MEASUREMENT_LINE), fields)
 
 
 def is_station_line(line: Column) -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 HOUR_SECONDS = 3600
 DAY_SECONDS = 86400
+MICROS = 1_000_000
 
 # Stations keep standard time, UTC+1, all year.
 STATION_OFFSET_SECONDS = HOUR_SECONDS

@@ -20,9 +20,19 @@ _UNPACKED = (
 # Unpacked members are handed back to Spark whenever this many bytes have piled up.
 _FLUSH_BYTES = 32 * 1024 * 1024
 
+# No task could hold more than this of one archive. A report is a thousand times smaller, so it is taken as broken.
+MAX_UNPACKED_BYTES = 1024**3
+
 # What the standard library raises for cut, corrupt, encrypted or unsupported archives.
 _UNPACK_ERRORS = (
-    zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, OverflowError, RuntimeError, ValueError,
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    EOFError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
 )
 
 
@@ -53,6 +63,8 @@ def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _members(content: bytes) -> list[tuple[str, bytes]] | None:
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            if sum(entry.file_size for entry in archive.infolist()) > MAX_UNPACKED_BYTES:
+                return None
             entries = [(entry, archive.read(entry)) for entry in archive.infolist()]
     except _UNPACK_ERRORS:
         return None

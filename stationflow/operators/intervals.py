@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationflow.functions.day_masks import date_in_month, day_numbers
 from stationflow.functions.times import day_count
 
 
@@ -54,28 +55,8 @@ def merge_adjacent(ranges: DataFrame, keys: Sequence[str], *summaries: Column) -
     )
 
 
-def month_masks(rows: DataFrame, keys: Sequence[str], day: Column) -> DataFrame:
-    """The days that occur for each key and `month`, as the bits of one number `days`; bit 1 is the first day.
-
-    This shuffles a thirtieth of the rows that a list of distinct days would.
-    """
-    return (
-        rows.select(*keys, day.alias("day"))
-        .groupBy(*keys, F.trunc("day", "month").alias("month"))
-        .agg(F.expr("bit_or(shiftleft(1L, dayofmonth(day))) AS days"))
-    )
-
-
 def mask_ranges(masks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The runs of consecutive days in `month_masks`, as ranges."""
-
-    def marked_days(bits: str) -> str:
-        positions = f"filter(sequence(1, 31), n -> getbit({bits}, n) = 1)"
-        return f"transform({positions}, n -> date_add(month, n - 1))"
-
-    ends = masks.selectExpr(
-        *keys,
-        f"{marked_days('days & ~shiftleft(days, 1)')} AS from_date",
-        f"{marked_days('days & ~shiftright(days, 1)')} AS to_date",
-    )
-    return ends.select(*keys, F.inline(F.arrays_zip("from_date", "to_date")))
+    """The runs of consecutive days in the mask `days` of each key and `month`, as ranges."""
+    ends = {"from_date": "days & ~shiftleft(days, 1)", "to_date": "days & ~shiftright(days, 1)"}
+    dates = {name: F.transform(day_numbers(F.expr(mask)), date_in_month) for name, mask in ends.items()}
+    return masks.withColumns(dates).select(*keys, F.inline(F.arrays_zip(*ends)))

@@ -25,10 +25,12 @@ def without_tasks(ledger: DataFrame, tasks: DataFrame) -> DataFrame:
 
 
 def unrecorded_rows(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The `candidates` that the ledger does not hold yet. All columns are compared, null names being equal."""
-    whole_row = F.struct(*LEDGER_COLUMNS).alias("row")
-    recorded = ledger.distinct().select(whole_row)
-    return candidates.select(whole_row).join(recorded, "row", "left_anti").select("row.*")
+    """The distinct `candidates` that the ledger does not hold yet. All columns are compared, nulls being equal.
+
+    Only the ledger rows of the candidates' own tasks are shuffled for the comparison.
+    """
+    recorded = skew_join(ledger, candidates.select("task_id").distinct(), "task_id", "left_semi")
+    return candidates.select(*LEDGER_COLUMNS).subtract(recorded.select(*LEDGER_COLUMNS).distinct())
 
 
 def task_totals(ledger: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.operators.joins import skew_join
+
 # Free text pasted from error messages, the service's log, and a folder of lists with one task per line.
 PASTED_FILE = "invalid_tasks.txt"
 LOG_FILE = "completed_tasks.txt"
@@ -25,6 +27,14 @@ def with_source(notes: DataFrame) -> DataFrame:
     return notes.withColumn("source", source).where("source IS NOT NULL")
 
 
+def identify_lines(lines_read: DataFrame, numbered: DataFrame) -> DataFrame:
+    """The `numbered` lines that were read from files, which lose a byte order mark and end a line at any break."""
+    as_read = F.regexp_extract("line_text", r"\A\uFEFF*([^\r\n]*)", 1).alias("as_read")
+    found = with_source(lines_read).select("source", as_read).distinct()
+    matched = skew_join(with_source(numbered).select("*", as_read), found, found.columns, "left_semi")
+    return matched.select(*numbered.columns)
+
+
 def failure_mentions(notes: DataFrame) -> DataFrame:
     """One row per mention of a failed task: the columns of its line, its `source` and the `task`."""
     line, source = F.col("line_text"), F.col("source")

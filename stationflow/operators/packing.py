@@ -23,7 +23,7 @@ from stationflow.operators.first_fit import place_items
 from stationflow.operators.joins import skew_join
 from stationflow.operators.numbering import number_rows
 from stationflow.operators.planning import QUEUE_ORDER, queue_order
-from stationflow.runtime import materialize, materialize_table
+from stationflow.runtime import ScratchTable, materialize
 from stationflow.schemas import WORK_ITEM_COLUMNS
 
 GROUP = ["timeline_section", "agg_period", "v"]
@@ -33,8 +33,8 @@ BATCH_KEY = [*GROUP, "batch_no"]
 WAVE_SIZE = 250_000
 SHARD_SIZE = 20_000
 
-# A name is dealt over all shards once it has more items than this share of one shard.
-CROWDED_NAME_SHARE = 0.01
+# Every shard leaves a batch or so partly filled. Light items get fewer shards, each enough for this many batches.
+MIN_SHARD_BATCHES = 12
 
 
 def pack_first_fit(items: DataFrame, max_rows: int = MAX_BATCH_ROWS, wave_size: int = WAVE_SIZE) -> DataFrame:
@@ -50,7 +50,7 @@ def pack_first_fit(items: DataFrame, max_rows: int = MAX_BATCH_ROWS, wave_size:
 
 
 def pack_sharded(items: DataFrame, max_rows: int = MAX_BATCH_ROWS, shard_size: int = SHARD_SIZE) -> DataFrame:
-    """First-fit within independent shards of similar items; the columns are those of `pack_first_fit`.
+    """First-fit within independent shards of each group; the columns are those of `pack_first_fit`.
 
     Every batch keeps both rules and the result does not depend on row order. The price is a few partly
     filled batches per shard.
@@ -99,9 +99,9 @@ def _pack(
 ) -> DataFrame:
     if max_rows <= 0 or slice_size <= 0:
         raise ValueError("the size cap and the number of items per task must be positive")
-    marked = materialize(items.withColumn("oversize", F.col("row_count") > max_rows))
-    unset = F.lit(None).cast("int")
-    waiting = marked.where("NOT oversize").withColumns(
+    items = materialize(items)
+    oversize, unset = F.col("row_count") > max_rows, F.lit(None).cast("int")
+    waiting = items.where(~oversize).withColumns(
         {
             "name_key": name_key("name"),
             "slice_no": F.lit(0),
@@ -114,8 +114,8 @@ def _pack(
         packed = _place(waiting, GROUP, max_rows)
     else:
         packed = _number_batches(pack_slices(waiting, max_rows, slice_size))
-    return packed.select(*marked.columns, "batch_no", "batch_pos").unionByName(
-        marked.where("oversize"), allowMissingColumns=True
+    return packed.select(*items.columns, F.lit(False).alias("oversize"), "batch_no", "batch_pos").unionByName(
+        items.where(oversize).withColumn("oversize", F.lit(True)), allowMissingColumns=True
     )
 
 
@@ -126,37 +126,27 @@ def _place(rows: DataFrame, keys: list[str], max_rows: int, may_open: bool = Tru
     )
 
 
-def _rank_in_group(items: DataFrame, order: Sequence[Column | str], slice_size: int) -> DataFrame:
-    """Add `rank`, counted from 0 within each group, and the group's number of slices as `n_slices`."""
+def _rank_in_group(items: DataFrame, order: Sequence[Column | str], *summaries: Column) -> DataFrame:
+    """Add `rank`, counted from 0 within each group, and `summaries` of the group."""
     numbered = number_rows(items, [*GROUP, *order], "rank")
-    groups = numbered.groupBy(*GROUP).agg(
-        F.min("rank").alias("first_rank"), F.ceil(F.count("*") / slice_size).alias("n_slices")
-    )
+    groups = numbered.groupBy(*GROUP).agg(F.min("rank").alias("first_rank"), *summaries)
     return skew_join(numbered, groups, GROUP).withColumn("rank", F.expr("rank - first_rank"))
 
 
 def _pack_shards(items: DataFrame, max_rows: int, shard_size: int) -> DataFrame:
-    """Items of like size and dates share a shard, since they pack best together.
-
-    Items of a crowded name need a batch each. They are dealt over all shards, where others can fill those.
-    """
-    names = items.groupBy(*GROUP, "name_key").count()
-    crowded = names.where(F.col("count") > max(shard_size * CROWDED_NAME_SHARE, 1)).select(
-        *GROUP, "name_key", F.col("name_key").alias("crowded_name")
-    )
-    order = [F.desc("row_count"), "from_date", "to_date", "crowded_name", "id"]
-    ranked = _rank_in_group(skew_join(items, crowded, [*GROUP, "name_key"], "left"), order, shard_size)
-    shard = F.expr(f"int(if(crowded_name IS NULL, rank div {shard_size}, rank % n_slices))")
-    sharded = ranked.withColumn("slice_no", shard).select(*items.columns)
+    """Deal the items out in turn, so that each shard is a fair sample and gets an equal share of every name."""
+    full_batches = F.expr("sum(greatest(row_count, 1))") / max_rows
+    n_shards = F.ceil(F.least(F.count("*") / shard_size, full_batches / MIN_SHARD_BATCHES))
+    ranked = _rank_in_group(items, ["name_key", *queue_order()], n_shards.alias("n_shards"))
+    sharded = ranked.withColumn("slice_no", F.expr("int(rank % n_shards)")).select(*items.columns)
     return materialize(_place(sharded, [*GROUP, "slice_no"], max_rows))
 
 
 def _pack_waves(items: DataFrame, max_rows: int, wave_size: int) -> DataFrame:
     """Offer each wave to the batches with room, oldest first, and let what is left over open new ones."""
-    ranked = _rank_in_group(items, ["queue_pos"] if "queue_pos" in items.columns else queue_order(), wave_size)
-    waves = materialize_table(
-        ranked.withColumn("slice_no", F.expr(f"int(rank div {wave_size})")).select(*items.columns), "slice_no"
-    )
+    ranked = _rank_in_group(items, ["queue_pos"] if "queue_pos" in items.columns else queue_order())
+    sliced = ranked.withColumn("slice_no", F.expr(f"int(rank div {wave_size})")).select(*items.columns)
+    waves = ScratchTable(sliced, "slice_no").rows
     slice_no = F.col("slice_no")
     full, with_room = [], waves.limit(0)
     for wave in range(waves.agg(F.max(slice_no)).first()[0] + 1):

@@ -59,15 +59,11 @@ class Backfill:
         return -((self.first_date - self.last_date).days // self.section_days)
 
     def selects(self) -> Column:
-        """True for the decoded series that are wanted and were measuring during the timeline."""
-        begin, end = F.col("begin_date"), F.col("end_date")
+        """True for the decoded series that measure what is wanted."""
         return (
-            F.col("variable").isin(_as_list(self.variables))
+            F.col("agg_period").isin(_as_list(self.periods))
             & F.col("agg_code").isin(_as_list(self.codes))
-            & F.col("agg_period").isin(_as_list(self.periods))
-            & (begin <= end)
-            & (begin <= self.last_date)
-            & (end >= self.first_date)
+            & F.col("variable").isin(_as_list(self.variables))
         )
 
 
@@ -86,7 +82,8 @@ def work_items(catalog: DataFrame, backfill: Backfill, keep: Sequence[str] = ())
 def cut_into_sections(ranges: DataFrame, backfill: Backfill) -> DataFrame:
     """Cut each range from `begin_date` to `end_date` at the section borders, leaving out days off the timeline.
 
-    Sections are evenly spaced, so each row works out the ones it touches and nothing is joined.
+    Null and reversed ranges have no days. Sections are evenly spaced, so each row works out the ones it touches
+    and nothing is joined.
     """
     step, origin, last_day = backfill.section_days, F.lit(backfill.first_date), F.lit(backfill.last_date)
     begin, end, section = F.col("begin_date"), F.col("end_date"), F.col("timeline_section")
@@ -107,6 +104,16 @@ def cut_into_sections(ranges: DataFrame, backfill: Backfill) -> DataFrame:
     )
 
 
+def range_items(ranges: DataFrame, stations: DataFrame, backfill: Backfill) -> DataFrame:
+    """The work items that fetch any `ranges` of id, v, agg_period, from_date and to_date.
+
+    Stations missing from the catalog are left out, because their reports could not be resolved.
+    """
+    named = skew_join(ranges, stations.select("id", "name"), "id")
+    dated = named.withColumnsRenamed({"from_date": "begin_date", "to_date": "end_date"})
+    return cut_into_sections(dated, backfill).select(*WORK_ITEM_COLUMNS)
+
+
 def pending_items(items: DataFrame, requests: DataFrame) -> DataFrame:
     """The items whose series and section appear in none of the ledger rows `requests`."""
     covered = requests.select(*ITEM_KEY).distinct()

@@ -26,8 +26,8 @@ def accepted_replies(replies: DataFrame) -> DataFrame:
 
 
 def accepted_items(accepted: DataFrame) -> DataFrame:
-    """The distinct ledger rows that accepted replies stand for."""
-    return accepted.select(F.col("task").alias("task_id"), F.inline("batch_items")).distinct()
+    """The ledger rows that accepted replies stand for."""
+    return accepted.select(F.col("task").alias("task_id"), F.inline("batch_items"))
 
 
 def accepted_payloads(accepted: DataFrame) -> DataFrame:

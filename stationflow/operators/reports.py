@@ -96,7 +96,10 @@ def parse_blocks(blocks: DataFrame, keywords: Mapping[str, str] = TEMPERATURE_KE
     """
     is_data = F.col("role") == "data"
     body = F.expr(f"slice(lines, {_FIRST_MEASUREMENT_LINE}, size(lines))")
-    parsed = F.transform(body, lambda line, index: report_text.measurement(line, index + _FIRST_MEASUREMENT_LINE))
+    parsed = F.transform(
+        F.transform(body, report_text.measurement_fields),
+        lambda fields, index: report_text.measurement(fields, index + _FIRST_MEASUREMENT_LINE),
+    )
     bad_lines = F.expr(
         f"""CASE WHEN size(lines) - size(measurements) >= {_FIRST_MEASUREMENT_LINE} THEN transform(
                 array_except(sequence({_FIRST_MEASUREMENT_LINE}, size(lines)), measurements.line_no),

@@ -2,18 +2,20 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.functions.descriptors import DAILY, stored_variable
+from stationflow.functions.day_masks import calendar_parts, days_seen, days_within
+from stationflow.functions.descriptors import DAILY, descriptor_fields, stored_variable
 from stationflow.functions.numbers import is_number
 from stationflow.functions.text import ARCHIVE_ENDING, REPORT_ENDING, delivered_task, delivery_name
-from stationflow.functions.times import DAY_SECONDS, day_count, seconds_between, station_date
-from stationflow.operators.intervals import mask_ranges, merge_adjacent, month_masks, overlay
+from stationflow.functions.times import DAY_SECONDS, MICROS, day_count, month_number, month_start, seconds_between
+from stationflow.operators.catalog import station_series
+from stationflow.operators.intervals import mask_ranges, merge_adjacent, overlay
 from stationflow.operators.joins import skew_join
-from stationflow.operators.planning import pending_items
-
-SERIES = ["id", "v"]
+from stationflow.operators.planning import Backfill, pending_items, range_items, work_items
+from stationflow.runtime import materialize
+from stationflow.schemas import CATALOG_SERIES, STORED_SERIES
 
 
 def uncovered_ranges(items: DataFrame, requests: DataFrame) -> DataFrame:
@@ -21,22 +23,29 @@ def uncovered_ranges(items: DataFrame, requests: DataFrame) -> DataFrame:
 
     Resuming compares section numbers, not dates. `overlooked` marks the runs that it will not fetch in full.
     """
-    stretches = overlay(SERIES, wanted=items, requested=requests, queued=pending_items(items, requests))
+    stretches = overlay(CATALOG_SERIES, wanted=items, requested=requests, queued=pending_items(items, requests))
     return merge_adjacent(
         stretches.where("wanted > 0 AND requested = 0"),
-        SERIES,
+        CATALOG_SERIES,
         F.expr("int(sum(n_days)) AS n_days"),
         F.expr("bool_or(queued = 0) AS overlooked"),
     )
 
 
+def uncovered_items(stations: DataFrame, series: DataFrame, backfill: Backfill, requests: DataFrame) -> DataFrame:
+    """The backfill resumed by dates: work items for just the days that none of the ledger rows `requests` covers."""
+    ranges = uncovered_ranges(work_items(station_series(stations, series), backfill), requests)
+    period = descriptor_fields(F.col("v"))["agg_period"]
+    return range_items(ranges.withColumn("agg_period", period), stations, backfill)
+
+
 def repeated_requests(requests: DataFrame) -> DataFrame:
     """Series with days that several tasks requested. A day's depth is the number of such tasks."""
-    once_per_task = overlay([*SERIES, "task_id"], n_rows=requests).where("n_rows > 0")
+    once_per_task = overlay([*CATALOG_SERIES, "task_id"], n_rows=requests).where("n_rows > 0")
     totals = (
-        overlay(SERIES, depth=once_per_task)
+        overlay(CATALOG_SERIES, depth=once_per_task)
         .where("depth > 0")
-        .groupBy(*SERIES)
+        .groupBy(*CATALOG_SERIES)
         .agg(
             F.expr("sum(n_days) AS requested_days"),
             F.expr("sum(n_days) FILTER (WHERE depth > 1) AS repeated_days"),
@@ -55,34 +64,53 @@ def _ingested_temperature_items(ledger: DataFrame, observations: DataFrame) -> D
 
 
 def delivery_completeness(ledger: DataFrame, observations: DataFrame) -> DataFrame:
-    """For each ingested temperature item, the start times that its task delivered, valued and missed."""
+    """For each ingested temperature item, the start times that its task delivered, valued and missed.
+
+    Items and start times meet month by month, so an item is paired only with what lies in its own months.
+    """
     item = ["task_id", "id", "v", "from_date", "to_date", "row_count"]
-    series = ["task_id", "id", "variable"]
-    items = _ingested_temperature_items(ledger, observations).select(*item, "variable").distinct()
-    per_day = (
-        observations.withColumnRenamed("task", "task_id")
-        .groupBy(*series, "start_ts")
-        .agg(F.bool_or(is_number("value")).alias("valued"))
-        .groupBy(*series, station_date("start_ts").alias("day"))
-        .agg(F.count("*").alias("delivered"), F.count_if("valued").alias("valued"))
+    series_month = ["task_id", *STORED_SERIES, "month"]
+    items = materialize(_ingested_temperature_items(ledger, observations).select(*item, "variable").distinct())
+    months = F.transform(F.sequence(month_number("from_date"), month_number("to_date")), month_start)
+    item_months = items.where("from_date <= to_date").withColumn("month", F.explode(months))
+    starts = (
+        observations.withColumns({"task_id": F.col("task"), **calendar_parts("start_ts")})
+        .groupBy(*series_month, "clock")
+        .agg(days_seen().alias("delivered"), days_seen(is_number("value")).alias("valued"))
     )
-    # An item meets at most one row per calendar day of its own task and series.
-    totals = skew_join(per_day, items, series, "right").groupBy(*item).agg(
-        F.expr("sum(if(day BETWEEN from_date AND to_date, delivered, 0)) AS delivered"),
-        F.expr("sum(if(day BETWEEN from_date AND to_date, valued, 0)) AS valued"),
+
+    def count_within_item(mask: str) -> Column:
+        n_days = F.bit_count(F.col(mask).bitwiseAND(days_within("from_date", "to_date")))
+        return F.coalesce(F.sum(n_days), F.lit(0)).alias(mask)
+
+    return (
+        skew_join(starts, item_months, series_month)
+        .unionByName(items, allowMissingColumns=True)
+        .groupBy(*item)
+        .agg(count_within_item("delivered"), count_within_item("valued"))
+        .withColumn("missing", F.expr("greatest(row_count - valued, 0)"))
     )
-    return totals.withColumn("missing", F.expr("greatest(row_count - valued, 0)"))
 
 
 def refill_ranges(ledger: DataFrame, observations: DataFrame) -> DataFrame:
     """Runs of days that an ingested daily request should have filled, but for which no task stored a number."""
     expected = _ingested_temperature_items(ledger.where(F.col("agg_period") == DAILY), observations)
-    lasts_a_day = F.unix_micros("stop_ts") - F.unix_micros("start_ts") == DAILY * 1_000_000
-    stored = ["id", "variable"]
-    masks = month_masks(observations.where(is_number("value") & lasts_a_day), stored, station_date("start_ts"))
-    filled = mask_ranges(skew_join(masks, expected.select(*stored, "v").distinct(), stored), SERIES)
-    gaps = overlay(SERIES, expected=expected, filled=filled).where("expected > 0 AND filled = 0")
-    return merge_adjacent(gaps, SERIES).withColumn("row_count", day_count("from_date", "to_date"))
+    lasts_a_day = F.unix_micros("stop_ts") - F.unix_micros("start_ts") == DAILY * MICROS
+    masks = (
+        observations.where(is_number("value") & lasts_a_day)
+        .withColumns(calendar_parts("start_ts"))
+        .groupBy(*STORED_SERIES, "month")
+        .agg(days_seen().alias("days"))
+    )
+    descriptors = expected.select(*STORED_SERIES, "v").distinct()
+    filled = mask_ranges(skew_join(masks, descriptors, STORED_SERIES), CATALOG_SERIES)
+    gaps = overlay(CATALOG_SERIES, expected=expected, filled=filled).where("expected > 0 AND filled = 0")
+    return merge_adjacent(gaps, CATALOG_SERIES).withColumn("row_count", day_count("from_date", "to_date"))
+
+
+def refill_items(stations: DataFrame, backfill: Backfill, ledger: DataFrame, observations: DataFrame) -> DataFrame:
+    """Work items that request the `refill_ranges` again, in the sections of the backfill's timeline."""
+    return range_items(refill_ranges(ledger, observations).withColumn("agg_period", F.lit(DAILY)), stations, backfill)
 
 
 def deliveries(report_files: DataFrame, archives: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def request_items(
     """Pack any work items into requests and replace the outbox with their JSON payloads, by sending order."""
     packed = pack(items, max_rows)
     requests = packing.batch_requests(packed, email)
-    outbox = requests.select(F.col("send_order").cast("string"), payloads.payload_json().alias("payload"))
+    outbox = requests.select("send_order", F.parse_json(payloads.payload_json()).alias("payload"))
     run_together(
         workspace.spark,
         lambda: workspace.outbox.overwrite(outbox),
@@ -54,26 +54,26 @@ def request_items(
     return requests
 
 
-def record_payloads(workspace: Workspace, service_replies: DataFrame) -> None:
-    """Upsert the payload of every accepted task into the payload log; a task's latest reply wins."""
-    latest = materialize(replies.accepted_payloads(replies.accepted_replies(service_replies)))
-    workspace.payload_log.upsert(payloads.newer_entries(latest, workspace.payload_log.read()))
-
-
-def record_items(workspace: Workspace, service_replies: DataFrame) -> None:
-    """Append the items of every accepted batch to the ledger, except those that it already holds."""
-    candidates = replies.accepted_items(replies.accepted_replies(service_replies))
-    workspace.ledger.append(ledger.unrecorded_rows(candidates, workspace.ledger.read()))
-
-
 def record_replies(workspace: Workspace, service_replies: DataFrame) -> None:
     """Record the accepted batches in the payload log and the ledger, creating either if it is missing.
 
     The ledger comes last because it is what keeps work from being requested again. Each write adds only
     what is missing, so running again after a stop between the two completes both.
     """
-    record_payloads(workspace, service_replies)
-    record_items(workspace, service_replies)
+    accepted = materialize(replies.accepted_replies(service_replies))
+    record_payloads(workspace, accepted)
+    record_items(workspace, accepted)
+
+
+def record_payloads(workspace: Workspace, accepted: DataFrame) -> None:
+    """Upsert the payload of every task in the `accepted` replies into the payload log; the latest reply wins."""
+    latest = replies.accepted_payloads(accepted)
+    workspace.payload_log.upsert(payloads.newer_entries(latest, workspace.payload_log.read()))
+
+
+def record_items(workspace: Workspace, accepted: DataFrame) -> None:
+    """Append the items of the `accepted` replies to the ledger, except those that it already holds."""
+    workspace.ledger.append(ledger.unrecorded_rows(replies.accepted_items(accepted), workspace.ledger.read()))
 
 
 def rebuild_payloads(workspace: Workspace, email: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.operators import ledger, notes, replies, tracking
-from stationflow.operators.joins import skew_join
 from stationflow.operators.payloads import with_joined_lists
 from stationflow.plans import backfill, risk
 from stationflow.queries.planning import DAILY_BACKFILL, SENDER
@@ -23,12 +22,11 @@ def flatten_legacy_ledger(spark: SparkSession, folder: str) -> DataFrame:
 def failed_task_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """Every mention of a failed task in the pasted text, the service's log and the hand-kept lists.
 
-    Lines of text files have no ids, so each line read finds its `line_id` in the snapshot by its text.
+    Lines of text files have no ids, so the lines read from the files are looked up in the snapshot by their text.
     """
-    tables, line = Snapshot(spark, folder), ["source", "line_text"]
-    lines_read = notes.with_source(tables.restore("task_notes").notes()).dropDuplicates(line)
-    line_ids = notes.with_source(tables["task_notes"]).drop("file_name")
-    return notes.failure_mentions(skew_join(line_ids, lines_read, line)).select("line_id", "source", "task")
+    tables = Snapshot(spark, folder)
+    lines = notes.identify_lines(tables.restore("task_notes").notes(), tables["task_notes"])
+    return notes.failure_mentions(lines).select("line_id", "source", "task")
 
 
 def record_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +41,7 @@ def upsert_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the accepted requests into the payload log, the latest per task, and return it as read back."""
     tables = Snapshot(spark, folder)
     workspace = tables.restore("payload_log")
-    backfill.record_payloads(workspace, tables["service_replies"])
+    backfill.record_payloads(workspace, replies.accepted_replies(tables["service_replies"]))
     return with_joined_lists(workspace.payloads())
 
 

@@ -30,7 +30,7 @@ def annual_indices(spark: SparkSession, folder: str) -> DataFrame:
 
 def hot_spells(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of three or more days above the station's own 90th percentile."""
-    return summaries.hot_spells(_daily(spark, folder))
+    return summaries.hot_spells(_daily_by_station(spark, folder))
 
 
 def gridded_means(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,12 +45,12 @@ def quality_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 def neighbour_check(spark: SparkSession, folder: str) -> DataFrame:
     """Daily temperatures more than ten degrees from the median of the stations within 30 km."""
-    return quality.neighbour_check(_daily(spark, folder), _stations(spark, folder))
+    return quality.neighbour_check(_strips(spark, folder), _stations(spark, folder))
 
 
 def copied_series(spark: SparkSession, folder: str) -> DataFrame:
     """Months of one station's data that are stored under several ids."""
-    return quality.copied_series(_daily(spark, folder))
+    return quality.copied_series(_daily_by_station(spark, folder))
 
 
 def station_trends(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +65,7 @@ def lapse_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def seasonal_cycle_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Each series' yearly temperature cycle, and the number of days that stray far from it."""
-    return fits.seasonal_cycles(daily.daily_values(_daily(spark, folder)))
+    return fits.seasonal_cycles(daily.daily_values(_daily_by_station(spark, folder)))
 
 
 def network_mean_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,17 +86,25 @@ def homogenize_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def fill_daily_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates for the missing days of every long series, and for withheld days that prove the model."""
-    return gap_filling.fill_daily_gaps(_daily(spark, folder), _stations(spark, folder))
+    return gap_filling.fill_daily_gaps(_strips(spark, folder), _stations(spark, folder))
 
 
 def climate_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The stations in four climate types, by their yearly course of minimum and maximum temperature."""
-    return clusters.climate_clusters(_daily(spark, folder))
+    return clusters.climate_clusters(_daily_by_station(spark, folder))
 
 
 def _daily(spark: SparkSession, folder: str) -> DataFrame:
     return daily.daily_extremes(Snapshot(spark, folder)["observations"])
 
 
+def _daily_by_station(spark: SparkSession, folder: str) -> DataFrame:
+    return daily.daily_by_station(Snapshot(spark, folder)["observations"])
+
+
+def _strips(spark: SparkSession, folder: str) -> DataFrame:
+    return daily.daily_strips(Snapshot(spark, folder)["observations"])
+
+
 def _stations(spark: SparkSession, folder: str) -> DataFrame:
     return Snapshot(spark, folder)["station_catalog"]

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from stationflow.functions import descriptors
 from stationflow.functions.times import iso_text
-from stationflow.operators import packing, planning, tracking
+from stationflow.operators import packing, planning, replies, tracking
 from stationflow.operators.planning import Backfill
-from stationflow.plans import backfill
+from stationflow.plans import backfill, risk
 from stationflow.sources.snapshot import Snapshot
 from stationflow.sources.workspace import Workspace
 
@@ -56,7 +56,7 @@ def plan_requests(spark: SparkSession, folder: str) -> DataFrame:
 def replan_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Restart a stopped download: record the batches that were accepted, then plan what is outstanding."""
     workspace = _planning_workspace(spark, folder)
-    backfill.record_items(workspace, Snapshot(spark, folder)["service_replies"])
+    backfill.record_items(workspace, replies.accepted_replies(Snapshot(spark, folder)["service_replies"]))
     return _request_sheet(backfill.plan_requests(workspace, DAILY_BACKFILL, SENDER))
 
 
@@ -74,6 +74,31 @@ def split_oversize_items(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def plan_subdaily_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests for the hourly and quarter-hour days that no valid request covers, cut so that each one fits."""
+    tables = Snapshot(spark, folder)
+    stations, series = tables["station_catalog"], tables["series_catalog"]
+    items = tracking.uncovered_items(stations, series, SUBDAILY_BACKFILL, tables.valid_requests())
+    return _request_sheet(backfill.request_items(tables.restore(), planning.split_items(items), SENDER))
+
+
+def plan_refill_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests that ask again for the days that were requested and ingested but hold no value."""
+    tables = Snapshot(spark, folder)
+    ledger, observations = tables["request_ledger"], tables["observations"]
+    items = tracking.refill_items(tables["station_catalog"], DAILY_BACKFILL, ledger, observations)
+    return _request_sheet(backfill.request_items(tables.restore(), items, SENDER))
+
+
+def planned_request_risks(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that each planned request fails, by the model learned from the requests already sent."""
+    tables = Snapshot(spark, folder)
+    workspace = tables.restore()
+    risk.train_failure_model(workspace, tables["request_ledger"], tables["task_notes"])
+    requests = packing.batch_requests(packing.pack_first_fit(_pending_items(spark, folder)), SENDER)
+    return risk.score_requests(workspace, requests).select(*packing.BATCH_KEY, "send_order", "est_rows", "risk")
+
+
 def backfill_progress(spark: SparkSession, folder: str) -> DataFrame:
     """How much of the daily backfill is still pending, by network, descriptor and section, with subtotals."""
     tables = Snapshot(spark, folder)

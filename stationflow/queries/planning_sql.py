@@ -16,7 +16,7 @@ def runs_of(days: str, *summaries: str) -> str:
     GROUP BY id, v, run"""
 
 
-def in_sections(ranges: str) -> str:
+def _in_sections(ranges: str) -> str:
     """The work items for `ranges` from begin_date to end_date."""
     return f"""
     SELECT name, id, v, greatest(begin_date, opens) AS from_date, least(end_date, closes) AS to_date,
@@ -31,7 +31,7 @@ def in_sections(ranges: str) -> str:
 
 def _work_items(periods: str) -> str:
     selection = f"variable IN ('B13011', 'B12101') AND agg_code IN (1, 2, 3) AND agg_period IN ({periods})"
-    return in_sections(f"SELECT * FROM ({STATION_SERIES}) WHERE {selection}")
+    return _in_sections(f"SELECT * FROM ({STATION_SERIES}) WHERE {selection}")
 
 
 def _json_string(field: str) -> str:
@@ -83,6 +83,29 @@ def _packed(items: str) -> str:
     """
 
 
+def _pieces(items: str) -> str:
+    return f"""
+    SELECT name, id, v, timeline_section, item_from, item_to, piece_no, agg_period,
+           item_from + piece_no * days AS from_date, least(from_date + days - 1, item_to) AS to_date,
+           (to_date - from_date + 1) * 86400 // agg_period AS row_count
+    FROM (
+        SELECT name, id, v, timeline_section, agg_period, from_date AS item_from, to_date AS item_to, days,
+               unnest(range((to_date - from_date) // days + 1))::INT AS piece_no
+        FROM (SELECT DISTINCT *, if(agg_period = 3600, 750, 187) AS days FROM ({items}))
+    )"""
+
+
+def _uncovered_days(items: str) -> str:
+    return f"SELECT id, v, day FROM ({days_of(items)}) EXCEPT SELECT id, v, day FROM ({days_of(VALID_REQUESTS)})"
+
+
+def items_for(ranges: str) -> str:
+    """The work items for `ranges` of id, v, agg_period, from_date and to_date."""
+    return _in_sections(f"""
+    SELECT name, id, v, agg_period, from_date AS begin_date, to_date AS end_date
+    FROM ({ranges}) JOIN station_catalog USING (id)""")
+
+
 def requests_for(items: str) -> str:
     """The requests that fetch the work `items`."""
     return f"""
@@ -132,16 +155,12 @@ PACKED_HOURLY_ITEMS = _packed(_work_items("3600"))
 PLANNED_REQUESTS = requests_for(PENDING_ITEMS)
 REQUESTS_AFTER_STOP = requests_for(_pending(RECORDED_LEDGER))
 
-SUBDAILY_PIECES = f"""
-SELECT id, v, timeline_section, item_from, item_to, piece_no, agg_period,
-       item_from + piece_no * days AS from_date, least(from_date + days - 1, item_to) AS to_date,
-       (to_date - from_date + 1) * 86400 // agg_period AS row_count
-FROM (
-    SELECT id, v, timeline_section, agg_period, from_date AS item_from, to_date AS item_to, days,
-           unnest(range((to_date - from_date) // days + 1))::INT AS piece_no
-    FROM (SELECT DISTINCT *, if(agg_period = 3600, 750, 187) AS days FROM ({_work_items("3600, 900")}))
+_SUBDAILY_ITEMS = _work_items("3600, 900")
+_UNCOVERED_SUBDAILY_RANGES = runs_of(
+    _uncovered_days(_SUBDAILY_ITEMS), "regexp_extract(v, '[0-9],0,([0-9]+)/', 1)::INT AS agg_period"
 )
-"""
+SUBDAILY_PIECES = f"SELECT * EXCLUDE (name) FROM ({_pieces(_SUBDAILY_ITEMS)})"
+SUBDAILY_REQUESTS = requests_for(_pieces(items_for(_UNCOVERED_SUBDAILY_RANGES)))
 
 BACKFILL_PROGRESS = f"""
 SELECT (3 - grouping(net) - grouping(i.v) - grouping(i.timeline_section))::INT AS level,
@@ -157,9 +176,8 @@ FROM (
 """
 
 _UNCOVERED_DAYS = f"""
-SELECT * FROM (
-    SELECT id, v, day FROM ({days_of(DAILY_WORK_ITEMS)}) EXCEPT SELECT id, v, day FROM ({days_of(VALID_REQUESTS)})
-) LEFT JOIN (SELECT DISTINCT id, v, day, true AS queued FROM ({days_of(PENDING_ITEMS)})) USING (id, v, day)
+SELECT * FROM ({_uncovered_days(DAILY_WORK_ITEMS)})
+LEFT JOIN (SELECT DISTINCT id, v, day, true AS queued FROM ({days_of(PENDING_ITEMS)})) USING (id, v, day)
 """
 
 UNCOVERED_RANGES = runs_of(_UNCOVERED_DAYS, "count(*)::INT AS n_days", "bool_or(queued IS NULL) AS overlooked")

@@ -1,8 +1,10 @@
 """Queries that parse, resolve and ingest the delivered reports."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stationflow.operators import audit, catalog, reports, resolution
+from stationflow.operators import catalog, inventory, reports, resolution
 from stationflow.operators.ingest import Ingest, ingest
 from stationflow.plans import ingestion
 from stationflow.runtime import materialize
@@ -38,6 +40,13 @@ def resolve_stations(spark: SparkSession, folder: str) -> DataFrame:
     return _listed_and_resolved(spark, folder)[1]
 
 
+def ambiguous_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """Names in reports without a payload that fit several catalog stations, and how many the location leaves."""
+    tables = Snapshot(spark, folder)
+    listed, resolved = _listed_and_resolved(spark, folder)
+    return resolution.ambiguous_names(listed, resolved, tables["payload_log"], tables["station_catalog"])
+
+
 def task_series(spark: SparkSession, folder: str) -> DataFrame:
     """For every delivered task, all catalog series of its stations."""
     return catalog.task_series(resolve_stations(spark, folder), Snapshot(spark, folder)["series_catalog"])
@@ -77,25 +86,26 @@ def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine.read()
 
 
+def report_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """One line per delivered file: the rows it yields and its findings by reason, to pick reports to order again."""
+    return _ingest(Snapshot(spark, folder)).file_summaries()
+
+
 def ingest_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The whole ingest job: from a folder of reports to stored temperatures with station ids."""
-    workspace = Snapshot(spark, folder).restore(*_INGEST_INPUTS)
-    ingestion.ingest_reports(workspace)
-    return workspace.observations.read()
+    return _ingest_restored_folder(spark, folder, reports.TEMPERATURE_KEYWORDS)
 
 
 def ingest_rain_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The same ingest for precipitation, which needs only another header keyword and label."""
-    workspace = Snapshot(spark, folder).restore(*_INGEST_INPUTS)
-    ingestion.ingest_reports(workspace, reports.RAIN_KEYWORDS)
-    return workspace.observations.read()
+    return _ingest_restored_folder(spark, folder, reports.RAIN_KEYWORDS)
 
 
 def ingest_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest reports straight from their ZIP archives, surviving broken archives and second downloads."""
     workspace = Snapshot(spark, folder).restore("station_catalog", "payload_log", "report_archives")
-    ingestion.ingest_archives(workspace)
-    return workspace.observations.read()
+    ingestion.ingest_archives(workspace).release()
+    return workspace.temperatures.observations.read()
 
 
 def unpack_ledger_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,9 +116,9 @@ def unpack_ledger_archives(spark: SparkSession, folder: str) -> DataFrame:
 def reingest_into_store(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest into the existing store and show, per task, whether its rows were replaced, added or kept."""
     workspace = Snapshot(spark, folder).restore(*_INGEST_INPUTS, "observations")
-    before = workspace.observations.read()
-    reported = ingestion.ingest_reports(workspace).reported_tasks()
-    return audit.task_changes(before, workspace.observations.read(), reported)
+    before = workspace.temperatures.observations.read()
+    reported = ingestion.ingest_reports(workspace, workspace.reports()).reported_tasks()
+    return inventory.task_changes(before, workspace.temperatures.observations.read(), reported)
 
 
 def ingest_and_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,3 +133,9 @@ def _listed_and_resolved(spark: SparkSession, folder: str) -> tuple[DataFrame, D
 
 def _ingest(tables: Snapshot) -> Ingest:
     return ingest(tables.reports(), tables.payloads(), tables["station_catalog"])
+
+
+def _ingest_restored_folder(spark: SparkSession, folder: str, keywords: Mapping[str, str]) -> DataFrame:
+    workspace = Snapshot(spark, folder).restore(*_INGEST_INPUTS)
+    inputs = workspace.report_folder, workspace.payload_log.seed.path, workspace.stations.seed.path
+    return ingestion.ingest_folder(spark, *inputs, output_folder=workspace.root, keywords=keywords)

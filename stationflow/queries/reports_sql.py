@@ -1,5 +1,6 @@
 """The results of the report queries in DuckDB SQL. Instants are given as timestamps in UTC."""
 
+from stationflow.operators.ingest import REASONS
 from stationflow.queries.bookkeeping_sql import PAYLOADS
 from stationflow.queries.catalogs_sql import STATION_SERIES
 from stationflow.queries.store_sql import STORED_ROWS
@@ -108,6 +109,13 @@ ORPHAN_TASKS = _over_reports("""
 SELECT task, count(DISTINCT id) AS n_stations FROM resolved ANTI JOIN payloads USING (task) GROUP BY task
 """)
 
+AMBIGUOUS_NAMES = _over_reports("""
+SELECT file_name, name, task, network, count(*) AS n_candidates, count(r.method) AS n_resolved
+FROM listed ANTI JOIN payloads USING (task) JOIN station_catalog USING (network, name)
+LEFT JOIN (SELECT file_name, id, method FROM resolved) r USING (file_name, id)
+WHERE NOT name_repeated GROUP BY ALL HAVING count(*) > 1
+""")
+
 TASK_SERIES = _over_reports(f"""
 SELECT task, id, c.name, c.network, begin_date, end_date, agg_period, agg_code, c.lon, c.lat
 FROM resolved JOIN ({STATION_SERIES}) c USING (id)
@@ -124,7 +132,7 @@ FROM (
 ) GROUP BY id HAVING n_drifted > 0
 """)
 
-INGEST_REJECTS = _over_reports(f"""
+_REJECTS = f"""
 SELECT file_name, 0 AS block_no, 0 AS line_no, task, 'bad_file' AS reason, NULL::VARCHAR AS raw
 FROM ({_FILES}) ANTI JOIN blocks USING (file_name)
 UNION ALL SELECT file_name, block_no, line_no, task, 'bad_station', raw FROM station_lines WHERE NOT well_formed
@@ -137,6 +145,15 @@ UNION ALL SELECT file_name, block_no, 1, task,
 FROM data_blocks LEFT JOIN coverage USING (file_name, block_no, task, name)
 LEFT JOIN (SELECT file_name, name, count(*) AS n_ids FROM resolved GROUP BY ALL) USING (file_name, name)
 WHERE reason IS NOT NULL
+"""
+
+INGEST_REJECTS = _over_reports(_REJECTS)
+
+FILE_SUMMARIES = _over_reports(f"""
+SELECT file_name, task, coalesce(n, 0) AS ingested_rows,
+       {", ".join(f"count(*) FILTER (reason = '{reason}') AS {reason}" for reason in REASONS)}
+FROM ({_FILES}) LEFT JOIN (SELECT task, count(*) AS n FROM ingested GROUP BY task) USING (task)
+LEFT JOIN ({_REJECTS}) USING (file_name, task) GROUP BY ALL
 """)
 
 UNDELIVERED_STATIONS = _over_reports(f"""

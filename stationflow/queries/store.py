@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationflow.operators import audit, tracking
+from stationflow.operators import audit, inventory, tracking
 from stationflow.plans import maintenance
 from stationflow.sources.snapshot import Snapshot
 
@@ -25,24 +25,24 @@ def observation_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def series_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """What is stored for every station, variable and resolution, and whether the catalog knows that series."""
     tables = Snapshot(spark, folder)
-    return audit.series_inventory(tables["observations"], tables.catalog())
+    return inventory.series_inventory(tables["observations"], tables.catalog())
 
 
 def network_availability(spark: SparkSession, folder: str) -> DataFrame:
     """Stations and station-days with data by network, year and variable, with all subtotals."""
     tables = Snapshot(spark, folder)
-    return audit.network_availability(tables["observations"], tables["station_catalog"])
+    return inventory.network_availability(tables["observations"], tables["station_catalog"])
 
 
 def approx_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The usual range of values per network, variable and month of the year, as limits for quality checks."""
     tables = Snapshot(spark, folder)
-    return audit.value_quantiles(tables["observations"], tables["station_catalog"])
+    return inventory.value_quantiles(tables["observations"], tables["station_catalog"])
 
 
 def approx_store_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated stations, tasks and measurements per year, a cheap gauge of coverage and duplication."""
-    return audit.estimated_counts(Snapshot(spark, folder)["observations"])
+    return inventory.estimated_counts(Snapshot(spark, folder)["observations"])
 
 
 def delivery_completeness(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,9 +67,10 @@ def merge_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 def purge_failed_tasks(spark: SparkSession, folder: str) -> DataFrame:
     """Delete the stored rows of tasks noted as failed, and show what each series loses."""
-    return maintenance.purge_failed_tasks(Snapshot(spark, folder).restore("observations", "task_notes"))
+    workspace = Snapshot(spark, folder).restore("observations", "task_notes")
+    return maintenance.purge_failed_tasks(workspace.temperatures.observations, workspace.notes())
 
 
 def compact_store(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the store in folders by variable and year, unchanged and verified, and sum up each folder."""
-    return maintenance.compact_store(Snapshot(spark, folder).restore("observations"))
+    return maintenance.compact_store(Snapshot(spark, folder).restore("observations").temperatures.observations)

@@ -2,7 +2,7 @@
 
 from stationflow.queries.bookkeeping_sql import PAYLOADS
 from stationflow.queries.catalogs_sql import STATION_SERIES
-from stationflow.queries.planning_sql import FAILURE_MENTIONS, days_of, runs_of
+from stationflow.queries.planning_sql import FAILURE_MENTIONS, days_of, items_for, requests_for, runs_of
 
 STORED_ROWS = """
 SELECT id, make_timestamp(epoch_us(start_ts)) AS start_ts, make_timestamp(epoch_us(stop_ts)) AS stop_ts,
@@ -79,6 +79,7 @@ ANTI JOIN (
 """
 
 REFILL_RANGES = runs_of(_UNFILLED_DAYS, "count(*) AS row_count")
+REFILL_REQUESTS = requests_for(items_for(runs_of(_UNFILLED_DAYS, "86400 AS agg_period")))
 
 MERGED_OBSERVATIONS = f"""
 SELECT id, variable, start_ts, stop_ts, number AS value, task, count(*) OVER slot AS n_copies,

@@ -11,7 +11,7 @@ def stream_ingest_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The observation store after watching the report folder and ingesting each file as it is found."""
     workspace = Snapshot(spark, folder).restore("station_catalog", "payload_log", "report_files")
     intake.ingest_arriving_reports(workspace).awaitTermination()
-    return workspace.observations.read()
+    return workspace.temperatures.observations.read()
 
 
 def stream_record_replies(spark: SparkSession, folder: str) -> DataFrame:

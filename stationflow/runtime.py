@@ -9,17 +9,24 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from stationflow.sources import filesystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Results never depend on these settings; they only make the jobs faster or tidier.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Hot join keys are split, and a lookup that measures small per partition is hashed instead of sorted.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Most reports are a few kilobytes long, so a task should take hundreds of them.
+    "spark.sql.files.openCostInBytes": "256k",
+    # Spark's default encoding of times is slower and has no statistics by which a scan could skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
@@ -58,18 +65,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_table(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Like `materialize`, but as Parquet, for wide rows whose readers each need a few columns or folders."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "table")
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+class ScratchTable:
+    """Like `materialize`, but as Parquet, for wide `rows` whose readers each need a few columns or folders."""
+
+    def __init__(self, rows: DataFrame, *partition_by: str) -> None:
+        spark = rows.sparkSession
+        self._folder = scratch_folder(spark, "table")
+        rows.write.partitionBy(*partition_by).parquet(self._folder)
+        self.rows = spark.read.schema(rows.schema).parquet(self._folder).select(*rows.columns)
+
+    def drop(self) -> None:
+        """Remove the folder that this table made for itself. Its rows cannot be read afterwards."""
+        filesystem.remove_folder(self.rows.sparkSession, self._folder)
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan with costly rows. A scan with enough splits is left alone."""
+    """Give every core a share of a few small files with costly rows. A larger scan is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    is_small = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores
+    return scan.repartition(cores) if is_small else scan
 
 
 def run_together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

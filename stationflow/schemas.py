@@ -11,7 +11,7 @@ LEDGER = f"task_id string, {WORK_ITEMS}"
 LEGACY_LEDGER = "id string, requests string"
 LEGACY_REQUESTS = "id string, agg_code int, part int, task string"
 PAYLOAD_LOG = "task string, payload string"
-OUTBOX = "send_order string, payload string"
+OUTBOX = "send_order bigint, payload variant"
 TASK_NOTES = "line_id bigint, file_name string, line_text string"
 REPLIES = (
     "reply_id bigint, batch_id bigint, attempt int, sent_at timestamp, email string, "
@@ -31,9 +31,11 @@ RESOLVED_STATIONS = (
 REJECTS = "file_name string, block_no int, line_no int, task string, reason string, raw string"
 STATION_LIST = "id string, name string, network string, lon bigint, lat bigint, elevation double, task string"
 
-_SLOT_FIELDS = "id string, variable string, start_ts timestamp, stop_ts timestamp"
-MERGE_CANDIDATES = f"{_SLOT_FIELDS}, value double, request_ts timestamp, task string"
-MERGED = f"{_SLOT_FIELDS}, value double, task string, n_copies bigint, n_values bigint"
+MERGED = (
+    "id string, variable string, start_ts timestamp, stop_ts timestamp, "
+    "value double, task string, n_copies bigint, n_values bigint"
+)
+MERGE_LOG = "id string, variable string, task string, request_ts timestamp, checksum decimal(38)"
 DAILY = "id string, day date, t_min double, t_max double, t_mean double"
 
 DUPLICATE_ALERTS = (
@@ -49,6 +51,10 @@ REPLY_RATES = (
     "n_broken bigint, items_accepted bigint"
 )
 
+# A series is named by its descriptor in the catalog and the ledger, and by its variable in the store.
+CATALOG_SERIES = ["id", "v"]
+STORED_SERIES = ["id", "variable"]
+
 # Observations that agree in the first list are duplicates; those that agree in the second can be merged.
 MEASUREMENT_KEY = ["id", "start_ts", "variable"]
 SLOT = ["id", "variable", "start_ts", "stop_ts"]

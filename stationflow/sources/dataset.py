@@ -21,29 +21,39 @@ from stationflow.operators.joins import skew_join
 from stationflow.runtime import run_together
 from stationflow.schemas import column_types
 from stationflow.sources import filesystem
-from stationflow.sources.formats import Format, Parquet
+from stationflow.sources.formats import Format, Parquet, no_rows
 
 FULL, APPEND, UPSERT, REPLACE = "full", "append", "upsert", "replace"
 
+MAX_CHANGES = 100
+
 
 @dataclass(frozen=True)
 class Seed:
-    """Files made by other tools, which a dataset starts from and never touches."""
+    """A file or folder of files, usually made by other tools, which a dataset starts from and never changes."""
 
     path: str
     format: Format
     file_pattern: str = "*"
 
+    def create(self, rows: DataFrame) -> None:
+        """Write the files, which must not exist yet."""
+        self.format.save(rows, self.path)
+
 
 @dataclass(frozen=True)
 class Dataset:
-    """A table under `root`. Rows with the same `key`, which is never null, are replaced together."""
+    """A table under `root`. Rows with the same `key`, which is never null, are replaced together.
+
+    Every change adds a folder that readers must visit, so after `max_changes` of them the table compacts itself.
+    """
 
     spark: SparkSession
     root: str
     format: Format
     key: tuple[str, ...] = ()
     seed: Seed | None = None
+    max_changes: int | None = MAX_CHANGES
 
     def exists(self) -> bool:
         """True once there are seed files or a finished write, even of no rows."""
@@ -139,8 +149,7 @@ class Dataset:
         if self._has_seed():
             reader = self.spark.read.option("pathGlobFilter", self.seed.file_pattern)
             return self.seed.format.load(reader, [self.seed.path])
-        nothing = [f"cast(NULL AS {kind}) AS {name}" for name, kind in self._columns.items()]
-        return self.spark.range(0).selectExpr(*nothing)
+        return no_rows(self.spark, self.format.schema)
 
     def _load(self, layout: Format, part: str, versions: list[int]) -> DataFrame:
         """The given versions in one scan, with `version` as a column."""
@@ -168,13 +177,16 @@ class Dataset:
         if kind != APPEND and not self.key:
             raise ValueError(f"{self.root} has no key by which rows could be replaced")
         if not self.exists():
-            return self.overwrite(rows)
+            self.overwrite(rows)
+            return
         version = self._next_version()
         writes = [lambda: self.format.save(rows.select(*self._columns), self._folder("rows", version))]
         if keys is not None:
             writes.append(lambda: self._key_format.save(keys.select(*self.key), self._folder("keys", version)))
         run_together(self.spark, *writes)
         self._commit(version, kind)
+        if self.max_changes is not None and len(self._commits()) > self.max_changes:
+            self.compact()
 
     def _commit(self, version: int, kind: str) -> None:
         filesystem.create_marker(self.spark, f"{self.root}/commits/{version}.{kind}")

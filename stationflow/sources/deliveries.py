@@ -7,7 +7,7 @@ characters are percent-encoded on disk and decoded on reading.
 import re
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -20,6 +20,7 @@ from stationflow.sources import filesystem
 from stationflow.sources.streams import FILES_PER_BATCH, MAX_FILE_AGE
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_UNSAFE_CHARACTER = r"\A[._]|[%:/\\*?\[\]{}\x00-\x1f]"
 
 
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,7 +100,7 @@ def _named(scan: DataFrame) -> DataFrame:
 
 
 def _stored_name(file_name: str) -> str:
-    return re.sub(r"\A[._]", lambda found: f"%{ord(found[0]):X}", quote(file_name, safe=" ()"))
+    return re.sub(_UNSAFE_CHARACTER, lambda found: f"%{ord(found[0]):02X}", file_name)
 
 
 def _open(uri: str) -> tuple[fs.FileSystem, str]:

@@ -28,6 +28,12 @@ def create_marker(spark: SparkSession, path: str) -> None:
     filesystem.create(location, False).close()
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has created, with all that it holds."""
+    filesystem, location = _locate(spark, folder)
+    filesystem.delete(location, True)
+
+
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """`path` as an absolute URI, which means the same on every machine of the cluster."""
     filesystem, location = _locate(spark, path)

@@ -8,20 +8,17 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.schemas import column_types
 
 # A JSON document or quoted CSV file can only be parsed whole, so the files written are kept moderate.
-JSON_FILE_BYTES = 32 * 1024 * 1024
-CSV_FILE_ROWS = 1_000_000
-
-# The most columns that a CSV file may have before the last one that is needed.
-CSV_MAX_COLUMNS = 24
+JSON_FILE_BYTES = 8 * 1024 * 1024
+CSV_FILE_ROWS = 100_000
 
 # Spark reads "" as null unless null has a spelling of its own. This one is not a Unicode character.
-_CSV_NULL = "￿"
+_CSV_NULL = "\uffff"
 
 
 class Format(Protocol):
@@ -34,6 +31,12 @@ class Format(Protocol):
     def save(self, rows: DataFrame, folder: str) -> None: ...
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that Spark knows to be empty, so that it drops out of joins and unions."""
+    columns = [f"cast(NULL AS {kind}) AS {name}" for name, kind in column_types(schema).items()]
+    return spark.range(0).selectExpr(*columns).limit(0)
+
+
 def _with_alias_columns(schema: str, aliases: Mapping[str, str]) -> str:
     return ", ".join([schema, *[f"`{alias}` {column_types(schema)[name]}" for name, alias in aliases.items()]])
 
@@ -113,9 +116,22 @@ def _save_json_documents(rows: DataFrame, element: Column, brackets: str, folder
     texts.write.option("maxRecordsPerFile", 1).text(folder)
 
 
+@dataclass(frozen=True)
+class JsonLines:
+    """Files with one JSON object per line."""
+
+    schema: str
+
+    def load(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
+        return reader.schema(self.schema).json(paths, mode="FAILFAST")
+
+    def save(self, rows: DataFrame, folder: str) -> None:
+        rows.write.json(folder)
+
+
 @dataclass(frozen=True)
 class Csv:
-    """CSV files with a header each. Columns are found by name, so their order may differ from file to file.
+    """CSV files with a header. Columns may come in any order, but files that are loaded together must agree on it.
 
     Text survives unchanged, including outer white space, line breaks and the difference of empty and null.
     """
@@ -124,35 +140,12 @@ class Csv:
     aliases: Mapping[str, str] = field(default_factory=dict)
 
     def load(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
-        # Spark binds a schema by position, so the files are read as plain fields and joined to their header.
-        positions = [f"_c{index}" for index in range(CSV_MAX_COLUMNS)]
-        lines = (
-            reader.schema(", ".join(f"{position} string" for position in positions))
-            .csv(paths, multiLine=True, escape='"', nullValue=_CSV_NULL)
-            .withColumns({"_file": F.col("_metadata.file_path"), "_fields": F.array(*positions)})
-            .drop(*positions)
-        )
-        types = column_types(self.schema)
-
-        def position(header: str, name: str) -> str:
-            alias = self.aliases.get(name, name)
-            return f"int(greatest(array_position({header}, '{name}'), array_position({header}, '{alias}')))"
-
-        is_header = F.expr(" AND ".join(f"{position('_fields', name)} > 0" for name in types))
-        headers = lines.where(is_header).selectExpr(
-            "_file", "array({}) AS _positions".format(", ".join(position("_fields", name) for name in types))
-        )
-        missing = F.concat(F.lit(f"No header with the columns {', '.join(types)} in "), "_file")
-        typed = [
-            F.expr(f"cast(element_at(_fields, _positions[{index}]) AS {kind}) AS {name}")
-            for index, (name, kind) in enumerate(types.items())
-        ]
-        return (
-            lines.where(~is_header)
-            .join(headers.distinct(), "_file", "left")
-            .withColumn("_positions", F.coalesce("_positions", F.raise_error(missing)))
-            .select(*typed, *[name for name in lines.columns if not name.startswith("_")])
-        )
+        # Spark binds a schema by position, so the fields are read as text and then typed by name.
+        texts = reader.csv(paths, header=True, enforceSchema=False, multiLine=True, escape='"', nullValue=_CSV_NULL)
+        if not texts.columns:
+            return no_rows(texts.sparkSession, self.schema)
+        named = texts.withColumnsRenamed({alias: name for name, alias in self.aliases.items()})
+        return named.withColumns({name: F.col(name).cast(kind) for name, kind in column_types(self.schema).items()})
 
     def save(self, rows: DataFrame, folder: str) -> None:
         rows.write.option("maxRecordsPerFile", CSV_FILE_ROWS).csv(

@@ -1,9 +1,10 @@
-"""A backfill exported as one folder of Parquet tables, for analysis and for trial runs of the jobs."""
+"""A backfill exported as one folder of Parquet tables, as a backup, for analysis and for trial runs of the jobs."""
 
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationflow import schemas
 from stationflow.operators.catalog import station_series
@@ -11,7 +12,9 @@ from stationflow.operators.ledger import without_tasks
 from stationflow.operators.notes import invalid_tasks
 from stationflow.operators.payloads import parse_payloads
 from stationflow.runtime import run_together, scratch_folder, spread
+from stationflow.sources import filesystem
 from stationflow.sources.deliveries import write_files
+from stationflow.sources.formats import no_rows
 from stationflow.sources.note_files import write_notes
 from stationflow.sources.streams import parquet_stream
 from stationflow.sources.workspace import Workspace
@@ -30,16 +33,19 @@ TABLE_SCHEMAS = {
     "observations": schemas.OBSERVATIONS,
 }
 
+# A newer series list and the service's replies are inputs of jobs; a workspace does not keep them.
+WORKSPACE_TABLES = tuple(name for name in TABLE_SCHEMAS if name not in ("series_refresh", "service_replies"))
+
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A read-only folder in which each table is `<name>.parquet`: one file or a folder of fragments."""
+    """A folder in which each table is `<name>.parquet`: one file or a folder of fragments."""
 
     spark: SparkSession
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._path(name))
 
     def stream(self, name: str) -> DataFrame:
         """The table's files as a stream."""
@@ -62,6 +68,24 @@ class Snapshot:
         """The reports' names and texts. Text compresses so well that a small table needs spreading."""
         return spread(self["report_files"].select("file_name", "content"))
 
+    def save(self, workspace: Workspace) -> None:
+        """Export a workspace into the folder, which must not hold its tables yet."""
+        tables = {
+            "station_catalog": workspace.stations.read(),
+            "series_catalog": workspace.series.read(),
+            "request_ledger": workspace.ledger.read(),
+            "legacy_ledger": workspace.legacy_ledger.read(),
+            "payload_log": workspace.payload_log.read(),
+            "task_notes": workspace.notes().select(F.monotonically_increasing_id().alias("line_id"), "*"),
+            "observations": workspace.temperatures.observations.read(),
+        }
+        for name, folder, read in (
+            ("report_files", workspace.report_folder, workspace.reports),
+            ("report_archives", workspace.archive_folder, workspace.archives),
+        ):
+            tables[name] = read() if filesystem.exists(self.spark, folder) else no_rows(self.spark, TABLE_SCHEMAS[name])
+        run_together(self.spark, *[partial(rows.write.parquet, self._path(name)) for name, rows in tables.items()])
+
     def restore(self, *names: str, root: str | None = None) -> Workspace:
         """Write the named tables, unchanged, as the files of a new workspace, by default a scratch one."""
         workspace = Workspace(self.spark, root or scratch_folder(self.spark, "workspace"))
@@ -71,15 +95,18 @@ class Snapshot:
             workspace.arrivals.overwrite(archives)
 
         writers = {
-            "station_catalog": workspace.stations.overwrite,
-            "series_catalog": workspace.series.overwrite,
-            "request_ledger": workspace.ledger.overwrite,
-            "legacy_ledger": workspace.legacy_ledger.overwrite,
-            "payload_log": workspace.payload_log.overwrite,
+            "station_catalog": workspace.stations.seed.create,
+            "series_catalog": workspace.series.seed.create,
+            "request_ledger": workspace.ledger.seed.create,
+            "legacy_ledger": workspace.legacy_ledger.seed.create,
+            "payload_log": workspace.payload_log.seed.create,
             "task_notes": partial(write_notes, folder=workspace.root),
             "report_files": partial(write_files, folder=workspace.report_folder),
             "report_archives": write_archives,
-            "observations": workspace.observations.overwrite,
+            "observations": workspace.temperatures.observations.overwrite,
         }
         run_together(self.spark, *[partial(writers[name], self[name]) for name in names])
         return workspace
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"

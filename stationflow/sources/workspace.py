@@ -1,17 +1,21 @@
 """The folder in which one backfill keeps its catalogs, ledgers, deliveries and results."""
 
+from collections.abc import Iterable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow import schemas
+from stationflow.functions.descriptors import T_MAX, T_MIN
 from stationflow.operators.catalog import station_series
 from stationflow.operators.ledger import without_tasks
 from stationflow.operators.notes import invalid_tasks
 from stationflow.operators.payloads import parse_payloads
-from stationflow.schemas import MEASUREMENT_KEY, SLOT
+from stationflow.schemas import MEASUREMENT_KEY, STORED_SERIES
 from stationflow.sources import deliveries
 from stationflow.sources.dataset import Dataset, Seed
-from stationflow.sources.formats import Csv, Format, JsonArrays, JsonObjects, Parquet, TextLines
+from stationflow.sources.formats import Csv, Format, JsonArrays, JsonLines, JsonObjects, Parquet, TextLines
 from stationflow.sources.note_files import read_notes
 
 # Column names used by the service's series list and by ledgers and fragments that other tools wrote.
@@ -19,54 +23,95 @@ SERIES_ALIASES = {"begin_time": "begin", "end_time": "end"}
 LEDGER_ALIASES = {"from_date": "from", "to_date": "to", "row_count": "count"}
 FRAGMENT_ALIASES = {"start_ts": "start", "stop_ts": "stop"}
 
+# Files that a workspace starts from, if other tools have left them in its folder.
+STATION_FILE = "station_infos.json"
+SERIES_FILE = "series_infos.json"
+LEDGER_FILE = "requests.csv"
+LEGACY_LEDGER_FILE = "requests.json"
+PAYLOAD_FILE = "payloads.json"
+TEMPERATURE_FRAGMENTS = "fragments"
 
-class Workspace:
-    """Names every stored table and folder under `root`, a path that all executors can reach."""
-
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
-        self.root = root
 
-        self.stations = self._input("stations", JsonArrays(schemas.STATIONS), "station_infos.json")
-        self.series = self._input("series", JsonArrays(schemas.SERIES, SERIES_ALIASES), "series_infos.json")
-        self.ledger = self._input("ledger", Csv(schemas.LEDGER, LEDGER_ALIASES), "requests.csv")
-        self.legacy_ledger = self._input("legacy_ledger", JsonObjects(schemas.LEGACY_LEDGER), "requests.json")
-        self.payload_log = self._input("payload_log", JsonObjects(schemas.PAYLOAD_LOG), "payloads.json", "task")
-        self.outbox = self.table("outbox", JsonObjects(schemas.OUTBOX))
-        self.oversize_items = self.table("oversize_items", Parquet(schemas.WORK_ITEMS))
-        self.unmatched_legacy = self.table("unmatched_legacy", Parquet(schemas.LEGACY_REQUESTS))
-        self.failure_model = self.table("failure_model", TextLines("name string"))
-
-        self.report_folder = f"{root}/reports"
-        self.archive_folder = f"{root}/archives"
-        self.arrivals = self.table("arrivals", Parquet(schemas.ARRIVALS), "file_name")
-        self.unpacked = self.table("unpacked", Parquet(schemas.ARCHIVE_MEMBERS), "archive")
+@dataclass(frozen=True)
+class Store:
+    """The three tables that an ingest keeps."""
 
-        fragments = Seed(f"{root}/fragments", Parquet(schemas.OBSERVATIONS, aliases=FRAGMENT_ALIASES), "*.parquet")
-        self.observations = self.table("observations", Parquet(schemas.OBSERVATIONS), "task", seed=fragments)
-        self.resolved_stations = self.table("resolved_stations", Parquet(schemas.RESOLVED_STATIONS), "task")
-        self.quarantine = self.table("quarantine", Parquet(schemas.REJECTS), "file_name")
+    observations: Dataset
+    resolved_stations: Dataset
+    quarantine: Dataset
 
-        self.station_list = self.table("station_list", Csv(schemas.STATION_LIST))
-        self.orphan_tasks = self.table("orphan_tasks", TextLines("task string"))
-        self.duplicates = self.table("duplicates", Parquet(schemas.OBSERVATIONS))
-        self.stations_with_data = self.table("stations_with_data", Parquet(schemas.OBSERVATIONS))
 
-        self.merged = self.table("merged", Parquet(schemas.MERGED), *SLOT)
-        self.merged_copies = self.table("merged_copies", Parquet(schemas.MERGE_CANDIDATES))
-        self.daily = self.table("daily", Parquet(schemas.DAILY), "id", "day")
+class Workspace:
+    """Names every stored table and folder under `root`, a path that all executors can reach.
+
+    The three inputs of an ingest may lie elsewhere; they are only ever read there.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        *,
+        report_folder: str | None = None,
+        payload_file: str | None = None,
+        station_file: str | None = None,
+    ) -> None:
+        self.spark = spark
+        self.root = root
 
-        self.duplicate_alerts = self.table("duplicate_alerts", Parquet(schemas.DUPLICATE_ALERTS), *MEASUREMENT_KEY)
-        self.series_progress = self.table("series_progress", Parquet(schemas.SERIES_PROGRESS), "id", "variable")
-        self.delivery_delays = self.table("delivery_delays", Parquet(schemas.DELIVERY_DELAYS), "task")
-        self.reply_rates = self.table("reply_rates", Parquet(schemas.REPLY_RATES), "email", "hour_start")
+        station_file, payload_file = station_file or f"{root}/{STATION_FILE}", payload_file or f"{root}/{PAYLOAD_FILE}"
+        self.stations = self._seeded("stations", JsonArrays(schemas.STATIONS), station_file)
+        self.series = self._seeded("series", JsonArrays(schemas.SERIES, SERIES_ALIASES), f"{root}/{SERIES_FILE}")
+        self.ledger = self._seeded("ledger", Csv(schemas.LEDGER, LEDGER_ALIASES), f"{root}/{LEDGER_FILE}")
+        self.legacy_ledger = self._seeded("legacy", JsonObjects(schemas.LEGACY_LEDGER), f"{root}/{LEGACY_LEDGER_FILE}")
+        self.payload_log = self._seeded("payload_log", JsonObjects(schemas.PAYLOAD_LOG), payload_file, "task")
 
-    def table(self, name: str, layout: Format, *key: str, seed: Seed | None = None) -> Dataset:
-        """The dataset of this name within the workspace."""
-        return Dataset(self.spark, f"{self.root}/{name}", layout, key, seed)
+        self.outbox = self._table("outbox", JsonLines(schemas.OUTBOX))
+        self.oversize_items = self._table("oversize_items", Parquet(schemas.WORK_ITEMS))
+        self.unmatched_legacy = self._table("unmatched_legacy", Parquet(schemas.LEGACY_REQUESTS))
+        self.failure_model = self._table("failure_model", TextLines("name string"))
 
-    def _input(self, name: str, layout: Format, seed_file: str, *key: str) -> Dataset:
-        return self.table(name, layout, *key, seed=Seed(f"{self.root}/{seed_file}", layout))
+        self.report_folder = report_folder or f"{root}/reports"
+        self.archive_folder = f"{root}/archives"
+        self.arrivals = self._table("arrivals", Parquet(schemas.ARRIVALS), "file_name")
+        self.unpacked = self._table("unpacked", Parquet(schemas.ARCHIVE_MEMBERS), "archive")
+
+        self.temperatures = self.store([T_MIN, T_MAX])
+        self.station_list = self._table("station_list", Csv(schemas.STATION_LIST))
+        self.orphan_tasks = self._table("orphan_tasks", TextLines("task string"))
+        self.duplicates = self._table("duplicates", Parquet(schemas.OBSERVATIONS))
+        self.stations_with_data = self._table("stations_with_data", Parquet(schemas.OBSERVATIONS))
+        self.merged = self._table("merged", Parquet(schemas.MERGED), *STORED_SERIES)
+        self.merge_log = self._table("merge_log", Parquet(schemas.MERGE_LOG))
+
+        self.daily = self._table("daily", Parquet(schemas.DAILY), "id", "day")
+        self.duplicate_alerts = self._table("duplicate_alerts", Parquet(schemas.DUPLICATE_ALERTS), *MEASUREMENT_KEY)
+        self.series_progress = self._table("series_progress", Parquet(schemas.SERIES_PROGRESS), *STORED_SERIES)
+        self.delivery_delays = self._table("delivery_delays", Parquet(schemas.DELIVERY_DELAYS), "task")
+        self.reply_rates = self._table("reply_rates", Parquet(schemas.REPLY_RATES), "email", "hour_start")
+
+    def store(self, variables: Iterable[str]) -> Store:
+        """The store for a set of variables.
+
+        An ingest replaces whole tasks, so each set has its own: ingesting rain must not wipe the temperatures.
+        The observations are too large to compact in passing; that is a job of its own.
+        """
+        variables = sorted(set(variables))
+        folder = f"stores/{'-'.join(variables)}"
+        layout = Parquet(schemas.OBSERVATIONS, aliases=FRAGMENT_ALIASES)
+        fragments = Seed(f"{self.root}/{TEMPERATURE_FRAGMENTS}", layout, "*.parquet")
+        return Store(
+            observations=Dataset(
+                self.spark,
+                f"{self.root}/{folder}/observations",
+                Parquet(schemas.OBSERVATIONS),
+                key=("task",),
+                seed=fragments if variables == [T_MAX, T_MIN] else None,
+                max_changes=None,
+            ),
+            resolved_stations=self._table(f"{folder}/resolved_stations", Parquet(schemas.RESOLVED_STATIONS), "task"),
+            quarantine=self._table(f"{folder}/quarantine", Parquet(schemas.REJECTS), "file_name"),
+        )
 
     def catalog(self) -> DataFrame:
         """The decoded series with their stations. Both catalogs must exist."""
@@ -91,8 +136,6 @@ class Workspace:
     def archives(self) -> DataFrame:
         """The delivered archives. Copying a file resets its time, so a time in `arrivals` takes precedence."""
         files = deliveries.read_archives(self.spark, self.archive_folder)
-        if not self.arrivals.exists():
-            return files
         logged = self.arrivals.read().withColumnRenamed("received_at", "logged_at")
         received_at = F.coalesce("logged_at", "received_at").alias("received_at")
         return files.join(logged, "file_name", "left").select("file_name", received_at, "content")
@@ -100,3 +143,9 @@ class Workspace:
     def progress_folder(self, stream_name: str) -> str:
         """Where a stream saves its progress, from which a restart continues."""
         return f"{self.root}/progress/{stream_name}"
+
+    def _table(self, name: str, layout: Format, *key: str) -> Dataset:
+        return Dataset(self.spark, f"{self.root}/{name}", layout, key)
+
+    def _seeded(self, name: str, layout: Format, seed_path: str, *key: str) -> Dataset:
+        return Dataset(self.spark, f"{self.root}/{name}", layout, key, Seed(seed_path, layout))

@@ -1,7 +1,7 @@
 """Comparing each station's values with those of all stations around it, at the same time.
 
-The input has one row per `id`, `variable` and time `step`, a whole number, with a `value` that may be null;
-further columns are passed on.
+Values come in strips: one row per station `id` and stretch of time `strip`, a whole number, with an array
+`values` of fixed length. Two values are simultaneous if they have the same place in the same strip.
 
 Spark cuts the map into tiles and time into blocks, and sends each task one tile and block together with the
 stations just outside the tile. The more crowded a tile, the shorter its blocks. Pairs of stations exist only
@@ -10,6 +10,7 @@ as small masks inside a task and are never shuffled.
 
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,34 +18,78 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.geo import AXES, EARTH_RADIUS_M, cartesian, cells_between, has_position
-from stationflow.functions.numbers import is_finite
 from stationflow.operators.joins import skew_join
+from stationflow.operators.matrices import as_arrays, as_matrix
 
 # A tile is this many radii wide, so that a value goes to about two tiles on average.
 TILE_RADII = 8
 
-# What one task holds: about this many values, over at most this many steps, and masks of this many pairs.
+# What one task holds: about this many values, at most this many per station, and masks of this many pairs.
 TASK_VALUES = 1_000_000
-MAX_BLOCK_STEPS = 128
+MAX_STATION_VALUES = 512
 MASK_PAIRS = 1_000_000
 
 _TILE = [f"tile_{axis}" for axis in AXES]
-_PLACEMENT = [*_TILE, "block", "height", *AXES, "at_home"]
 
 
-class Area:
-    """The rows of one tile and block as a matrix `values` of stations by steps, with NaN where there is none."""
+@dataclass(frozen=True)
+class Tiling:
+    """The `members` of each tile: its own stations, `at_home`, and those within `radius_m` of its border."""
+
+    members: DataFrame
+    radius_m: int
+
+
+def tile_stations(stations: DataFrame, radius_m: int) -> Tiling:
+    """Prepare comparisons within `radius_m` among the stations that have a position."""
+    side, reach = TILE_RADII * radius_m, radius_m + 1
+    members = stations.where(has_position()).withColumns(cartesian()).select("id", "height", *AXES)
+    for axis, tile in zip(AXES, _TILE):
+        members = members.withColumn(tile, cells_between(F.col(axis) - reach, F.col(axis) + reach, side))
+    at_home = " AND ".join(f"floor({axis} / {side}) = {tile}" for axis, tile in zip(AXES, _TILE))
+    members = members.withColumn("at_home", F.expr(at_home))
+    tiles = members.groupBy(*_TILE).agg(
+        F.bool_or("at_home").alias("occupied"),
+        F.expr(f"least({MAX_STATION_VALUES}, {TASK_VALUES} div count(*)) AS block_values"),
+    )
+    return Tiling(skew_join(members, tiles.where("occupied").drop("occupied"), _TILE), radius_m)
+
+
+def neighbour_means(strips: DataFrame, tiling: Tiling) -> DataFrame:
+    """The strips for whose time a neighbour has a value, with the arrays `n_neighbours` and `means` added."""
+    return _apply_by_area(strips, tiling, _means, "n_neighbours array<int>, means array<double>")
+
+
+def far_from_median(
+    strips: DataFrame, tiling: Tiling, lapse: float, tolerance: float, min_neighbours: int
+) -> DataFrame:
+    """The strips with a value that differs by at least `tolerance` from the lower median of its neighbours.
+
+    The arrays `n_neighbours` and `medians` are added; `medians` is null for all other values. Each neighbour's
+    value is first brought to the station's height at `lapse` per metre, so all tiled stations need a height.
+    """
+    return _apply_by_area(
+        strips,
+        tiling,
+        lambda area: _outliers(area, lapse, tolerance, min_neighbours),
+        "n_neighbours array<int>, medians array<double>",
+    )
+
+
+class _Area:
+    """The strips of one tile and block as a matrix `values` of stations by time, with NaN where there is none."""
 
     def __init__(self, rows: pa.Table, radius_m: int) -> None:
         self.rows = rows
         self.station_of = rows["id"].combine_chunks().dictionary_encode().indices.to_numpy()
-        steps = rows["step"].to_numpy()
-        self.step_of = steps - steps.min()
-        self.values = np.full((self.station_of.max() + 1, self.step_of.max() + 1), np.nan)
-        self.values[self.station_of, self.step_of] = rows["value"].to_numpy()
-
-        row_of = np.empty(len(self.values), dtype=np.int64)
-        row_of[self.station_of] = np.arange(len(rows))
+        _, self.strip_of = np.unique(rows["strip"].to_numpy(), return_inverse=True)
+        strips = as_matrix(rows["values"])
+        self.shape = (self.station_of.max() + 1, self.strip_of.max() + 1, strips.shape[1])
+        grid = np.full(self.shape, np.nan)
+        grid[self.station_of, self.strip_of] = strips
+        self.values = grid.reshape(len(grid), -1)
+
+        _, row_of = np.unique(self.station_of, return_index=True)
         self.points = np.column_stack([rows[axis].to_numpy()[row_of] for axis in AXES])
         self.heights = rows["height"].to_numpy()[row_of]
         self.at_home = rows["at_home"].to_numpy()[row_of]
@@ -74,101 +119,62 @@ class Area:
                 in_line = members[np.argsort(own[:, extent.argmax()])]
                 pending += [(half, core, fringe) for half in np.array_split(in_line, 2)]
 
-    def result(self, keep: np.ndarray, **matrices: np.ndarray) -> pa.Table:
-        """The input rows for which the matrix `keep` is true, with a column from each of `matrices`."""
-        kept = keep[self.station_of, self.step_of]
-        table = self.rows.drop_columns(_PLACEMENT).filter(kept)
+    def result(self, wanted: np.ndarray, **matrices: np.ndarray) -> pa.Table:
+        """The strips in which the matrix `wanted` is true somewhere, with an array from each of the `matrices`."""
+        kept = self._by_strip(wanted).any(axis=1)
+        table = self.rows.select(["id", "strip", "values"]).filter(kept)
         for name, matrix in matrices.items():
-            column = matrix[self.station_of[kept], self.step_of[kept]]
-            table = table.append_column(name, pa.array(column, from_pandas=True))
+            table = table.append_column(name, as_arrays(self._by_strip(matrix)[kept]))
         return table
 
-
-def neighbour_means(values: DataFrame, stations: DataFrame, radius_m: int) -> DataFrame:
-    """Add to each row of a positioned station the count and mean of the other stations' values in the radius."""
-    return _apply_by_area(values, stations, radius_m, _means, "n_neighbours int, neighbour_mean double")
-
-
-def far_from_median(
-    values: DataFrame, stations: DataFrame, radius_m: int, lapse: float, tolerance: float, min_neighbours: int
-) -> DataFrame:
-    """The rows that differ by at least `tolerance` from `expected`, the lower median of their neighbours.
-
-    Each neighbour's value is first brought to the station's height at `lapse` per metre. Stations need a
-    position and a height to take part.
-    """
-    return _apply_by_area(
-        values,
-        stations.where(is_finite("height")),
-        radius_m,
-        lambda area: _outliers(area, lapse, tolerance, min_neighbours),
-        "n_neighbours int, expected double",
-    )
+    def _by_strip(self, matrix: np.ndarray) -> np.ndarray:
+        return matrix.reshape(self.shape)[self.station_of, self.strip_of]
 
 
-def _apply_by_area(
-    values: DataFrame, stations: DataFrame, radius_m: int, compare: Callable[[Area], pa.Table], added: str
-) -> DataFrame:
-    schema = ", ".join([*[f"{name} {kind}" for name, kind in values.dtypes], added])
+def _apply_by_area(strips: DataFrame, tiling: Tiling, compare: Callable[[_Area], pa.Table], added: str) -> DataFrame:
+    radius_m = tiling.radius_m
     return (
-        values.join(_tile_members(stations, radius_m), "id")
-        .withColumn("block", F.expr("floor(step / block_steps)"))
-        .drop("block_steps")
-        .groupBy(*_TILE, "variable", "block")
-        .applyInArrow(lambda table: compare(Area(table, radius_m)), schema)
+        strips.join(tiling.members, "id")
+        .withColumn("block", F.expr("floor(strip / greatest(block_values div size(values), 1))"))
+        .groupBy(*_TILE, "block")
+        .applyInArrow(
+            lambda rows: compare(_Area(rows, radius_m)), f"id string, strip int, values array<double>, {added}"
+        )
     )
 
 
-def _tile_members(stations: DataFrame, radius_m: int) -> DataFrame:
-    """Each station in its own tile, where it is `at_home`, and in the occupied tiles that it reaches into."""
-    side, reach = TILE_RADII * radius_m, radius_m + 1
-    members = stations.where(has_position()).withColumns(cartesian()).select("id", "height", *AXES)
-    for axis, tile in zip(AXES, _TILE):
-        members = members.withColumn(tile, cells_between(F.col(axis) - reach, F.col(axis) + reach, side))
-    at_home = " AND ".join(f"floor({axis} / {side}) = {tile}" for axis, tile in zip(AXES, _TILE))
-    members = members.withColumn("at_home", F.expr(at_home))
-    tiles = members.groupBy(*_TILE).agg(
-        F.bool_or("at_home").alias("occupied"),
-        F.expr(f"greatest(1, least({MAX_BLOCK_STEPS}, {TASK_VALUES} div count(*))) AS block_steps"),
-    )
-    return skew_join(members, tiles.where("occupied").drop("occupied"), _TILE)
-
-
-def _means(area: Area) -> pa.Table:
+def _means(area: _Area) -> pa.Table:
     # Values and their counts side by side, so that one product sums both.
     terms = np.hstack([np.nan_to_num(area.values), ~np.isnan(area.values)])
     totals = np.zeros_like(terms)
     for members, core, fringe, mask in area.neighbourhoods():
         totals[members] = terms[core].sum(axis=0) + mask @ terms[fringe] - terms[members]
     sums, counts = np.hsplit(totals, 2)
-    return area.result(
-        np.broadcast_to(area.at_home[:, None], sums.shape),
-        n_neighbours=counts.astype(np.int32),
-        neighbour_mean=sums / np.where(counts > 0, counts, np.nan),
-    )
+    means = sums / np.where(counts > 0, counts, np.nan)
+    return area.result(counts > 0, n_neighbours=counts.astype(np.int32), means=means)
 
 
-def _outliers(area: Area, lapse: float, tolerance: float, min_neighbours: int) -> pa.Table:
+def _outliers(area: _Area, lapse: float, tolerance: float, min_neighbours: int) -> pa.Table:
     at_sea_level = area.values + lapse * area.heights[:, None]
-    counts, expected = np.zeros(area.values.shape, np.int32), np.full(area.values.shape, np.nan)
+    counts, medians = np.zeros(area.values.shape, np.int32), np.full(area.values.shape, np.nan)
     for members, core, fringe, mask in area.neighbourhoods():
         lowest, highest = _median_bounds(at_sea_level[core], at_sea_level[fringe], min_neighbours)
         own = at_sea_level[members]
         suspect = (own - lowest >= tolerance) | (highest - own >= tolerance)
         for index in np.flatnonzero(suspect.any(axis=1)):
-            station, steps = members[index], np.flatnonzero(suspect[index])
+            station, times = members[index], np.flatnonzero(suspect[index])
             around = np.concatenate([core, fringe[mask[index]]])
             lift = lapse * (area.heights[around] - area.heights[station])
-            adjusted = area.values[np.ix_(around, steps)] + lift[:, None]
+            adjusted = area.values[np.ix_(around, times)] + lift[:, None]
             adjusted[around == station] = np.nan
-            counts[station, steps] = _count(adjusted)
-            expected[station, steps] = _at_rank(np.sort(adjusted, axis=0), (counts[station, steps] - 1) // 2)
-    far = (counts >= min_neighbours) & (np.abs(area.values - expected) >= tolerance)
-    return area.result(far, n_neighbours=counts, expected=expected)
+            counts[station, times] = _count(adjusted)
+            medians[station, times] = _at_rank(np.sort(adjusted, axis=0), (counts[station, times] - 1) // 2)
+    far = (counts >= min_neighbours) & (np.abs(area.values - medians) >= tolerance)
+    return area.result(far, n_neighbours=counts, medians=np.where(far, medians, np.nan))
 
 
 def _median_bounds(core: np.ndarray, fringe: np.ndarray, min_neighbours: int) -> tuple[np.ndarray, np.ndarray]:
-    """Limits, per step, for the median of any member's neighbours. Values near both need no exact median.
+    """Limits, for each time, on the median of any member's neighbours. Values near both need no exact median.
 
     Half of a member's neighbours lie on either side of their median, and they include all the core but itself.
     """

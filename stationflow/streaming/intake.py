@@ -29,7 +29,7 @@ def ingest_arriving_reports(
 
     def ingest(files: DataFrame) -> None:
         arrived = files.unionByName(deliveries.empty_files(spark, folder, REPORT_ENDING))
-        ingestion.ingest_reports(workspace, keywords, deliveries.as_text(arrived))
+        ingestion.ingest_reports(workspace, deliveries.as_text(arrived), keywords).release()
 
     files = deliveries.watch_folder(spark, folder, REPORT_ENDING, files_per_batch)
     return start_stream(files, ingest, workspace.progress_folder("reports"), interval)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from stationflow.climate.daily import daily_extremes
-from stationflow.operators import audit, tracking
+from stationflow.operators import audit, inventory, tracking
 from stationflow.operators.payloads import parse_payloads
 from stationflow.operators.replies import hourly_reply_rates
 from stationflow.sources.workspace import Workspace
@@ -29,7 +29,7 @@ def track_series_progress(
     workspace: Workspace, observations: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each series' extent and newest number current."""
-    series, progress = audit.series_progress(observations), workspace.progress_folder("series_progress")
+    series, progress = inventory.series_progress(observations), workspace.progress_folder("series_progress")
     return start_stream(series, workspace.series_progress.upsert, progress, interval)
 
 
