@@ -14,6 +14,7 @@ from stationflow.functions.times import station_date
 
 STRIP_DAYS = 16
 STRIP_VARIABLES = (T_MIN, T_MAX)
+STRIP_CELLS = STRIP_DAYS * len(STRIP_VARIABLES)
 
 
 def daily_extremes(observations: DataFrame) -> DataFrame:
@@ -38,15 +39,20 @@ def daily_values(daily: DataFrame, *keep: str) -> DataFrame:
 
 def daily_strips(observations: DataFrame) -> DataFrame:
     """The daily extremes as strips."""
+    cells = place_in_strips(observations.where(is_plausible("value")))
+    extremes = [f"{pick}(value) FILTER (WHERE cell = {n})" for n, pick in enumerate(["min", "max"] * STRIP_DAYS)]
+    return cells.groupBy("id", "strip").agg(F.expr(f"array({', '.join(extremes)})").alias("values"))
+
+
+def place_in_strips(observations: DataFrame) -> DataFrame:
+    """Each temperature's `id` and `value`, with its `strip` and its index in that strip's values as `cell`."""
     day, variable = F.unix_date(station_date("start_ts")), F.col("variable")
-    cells = observations.where(is_plausible("value") & variable.isin(*STRIP_VARIABLES)).select(
+    return observations.where(variable.isin(*STRIP_VARIABLES)).select(
         "id",
         "value",
         F.floor(day / STRIP_DAYS).cast("int").alias("strip"),
         (2 * F.pmod(day, F.lit(STRIP_DAYS)) + (variable == T_MAX).cast("int")).alias("cell"),
     )
-    extremes = [f"{pick}(value) FILTER (WHERE cell = {n})" for n, pick in enumerate(["min", "max"] * STRIP_DAYS)]
-    return cells.groupBy("id", "strip").agg(F.expr(f"array({', '.join(extremes)})").alias("values"))
 
 
 def cell_day(cell: Column) -> Column:
@@ -62,7 +68,7 @@ def cell_variable(cell: Column) -> Column:
 def _unfold(strips: DataFrame) -> DataFrame:
     cell, values = F.col("cell"), F.col("values")
     return (
-        strips.withColumn("cell", F.expr(f"explode(sequence(0, {2 * STRIP_DAYS - 1}, 2))"))
+        strips.withColumn("cell", F.expr(f"explode(sequence(0, {STRIP_CELLS - 1}, 2))"))
         .select("id", cell_day(cell).alias("day"), values[cell].alias("t_min"), values[cell + 1].alias("t_max"))
         .where("t_min IS NOT NULL OR t_max IS NOT NULL")
         .withColumn("t_mean", F.expr("(t_min + t_max) / 2"))

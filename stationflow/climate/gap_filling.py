@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stationflow.climate.daily import STRIP_DAYS, STRIP_VARIABLES
+from stationflow.climate.daily import STRIP_CELLS, STRIP_DAYS, STRIP_VARIABLES
 from stationflow.climate.fits import DAYS_PER_YEAR, MIN_CYCLE_DAYS
 from stationflow.functions.numbers import PLAUSIBLE_CELSIUS
 from stationflow.operators.matrices import as_arrays, as_matrix
@@ -96,7 +96,7 @@ class _Record:
         return np.where(self.withheld, np.nan, series)
 
     def _by_day(self, rows: pa.Table, column: str) -> np.ndarray:
-        grid = np.full((len(self.strips), STRIP_DAYS * len(STRIP_VARIABLES)), np.nan)
+        grid = np.full((len(self.strips), STRIP_CELLS), np.nan)
         if len(rows):
             grid[rows["strip"].to_numpy() - self.strips[0]] = as_matrix(rows[column])
         return grid.reshape(-1, len(STRIP_VARIABLES)).T

@@ -1,14 +1,16 @@
 """Checks that point at faulty daily temperatures."""
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationflow.climate.daily import cell_day, cell_variable, daily_by_station, daily_values
+from stationflow.climate.daily import STRIP_CELLS, cell_day, cell_variable, daily_strips, daily_values, place_in_strips
 from stationflow.climate.summaries import COMPLETE_MONTH_DAYS
 from stationflow.functions.labels import labels_that_apply
 from stationflow.functions.numbers import is_finite, is_plausible
-from stationflow.functions.times import station_date
-from stationflow.operators.joins import skew_join
+from stationflow.operators.joins import never_broadcast, skew_join
 from stationflow.runtime import materialize
 from stationflow.spatial.areas import far_from_median, tile_stations
 from stationflow.spatial.nearest import NEIGHBOUR_RADIUS_M
@@ -34,33 +36,52 @@ def quality_flags(observations: DataFrame) -> DataFrame:
     - spike: the value is far above, or far below, those of both adjacent days;
     - stuck: the value stays the same for several consecutive days.
     """
-    key = ["id", "day", "variable"]
-    values = daily_values(daily_by_station(observations), "t_min > t_max AS inverted")
+    strips, cell = daily_strips(observations), F.col("cell")
     out_of_range = (
-        observations.where(~is_plausible("value"))
-        .select("id", station_date("start_ts").alias("day"), "variable")
+        place_in_strips(observations.where(~is_plausible("value")))
+        .select("id", "strip", "cell", F.lit("out_of_range").alias("flag"))
         .distinct()
-        .join(values, key, "left")
-        .select(*key, F.lit("out_of_range").alias("flag"), "value")
+        .join(never_broadcast(strips), ["id", "strip"], "left")
+    )
+    return out_of_range.unionByName(_suspect_cells(strips)).select(
+        "id",
+        cell_day(cell).alias("day"),
+        cell_variable(cell).alias("variable"),
+        "flag",
+        F.col("values")[cell].alias("value"),
     )
 
-    series = Window.partitionBy("id", "variable").orderBy("day")
-    day, value = F.col("day"), F.col("value")
-    between_days = F.datediff(F.lead(day).over(series), F.lag(day).over(series)) == 2
-    steps = [value - other.over(series) for other in (F.lag(value), F.lead(value))]
-    jump = F.greatest(F.least(*steps), -F.greatest(*steps))
-    ends_stuck_run = F.datediff(day, F.lag(day, STUCK_DAYS - 1).over(series)) == STUCK_DAYS - 1
-    for back in range(1, STUCK_DAYS):
-        ends_stuck_run &= value == F.lag(value, back).over(series)
-    marked = values.withColumns(
-        {
-            "spike": between_days & (jump > SPIKE_CELSIUS) & (F.round(jump, DECIMALS) > SPIKE_CELSIUS),
-            "ends_stuck_run": ends_stuck_run,
-        }
-    ).withColumn("stuck", F.max("ends_stuck_run").over(series.rowsBetween(0, STUCK_DAYS - 1)))
-    flags = labels_that_apply(**{flag: F.col(flag) for flag in ("inverted", "spike", "stuck")})
-    suspect = marked.where("inverted OR spike OR stuck")
-    return suspect.select(*key, F.explode(flags).alias("flag"), "value").union(out_of_range)
+
+def _suspect_cells(strips: DataFrame) -> DataFrame:
+    """The inverted, spiking and stuck values. Each strip is laid between its two neighbours, to see past its ends."""
+    timeline = Window.partitionBy("id").orderBy("strip")
+
+    def values_of(offset: int) -> Column:
+        strip, values = (F.lead(name, offset).over(timeline) for name in ("strip", "values"))
+        return F.when(strip == F.col("strip") + offset, values).otherwise(F.array_repeat(F.lit(None), STRIP_CELLS))
+
+    def value_after(days: int) -> Column:
+        return F.expr(f"stretch[{STRIP_CELLS} + cell + 2 * {days}]")
+
+    def equal_days(direction: int) -> Column:
+        """How many days in a row, up to a stuck run's other days, have the same value."""
+        changes = [F.when(~value.eqNullSafe(value_after(direction * n)), n - 1) for n in range(1, STUCK_DAYS)]
+        return F.coalesce(*changes, F.lit(STUCK_DAYS - 1))
+
+    value = value_after(0)
+    rise, fall = value - value_after(-1), value - value_after(1)
+    jump = F.when(rise * fall > SPIKE_CELSIUS**2, F.round(F.least(F.abs(rise), F.abs(fall)), DECIMALS))
+    checks = {
+        "inverted": F.expr("values[cell & -2] > values[cell | 1]"),
+        "spike": jump > SPIKE_CELSIUS,
+        "stuck": value.isNotNull() & (equal_days(-1) + 1 + equal_days(1) >= STUCK_DAYS),
+    }
+    return (
+        strips.withColumn("stretch", F.concat(values_of(-1), "values", values_of(1)))
+        .withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(STRIP_CELLS - 1))))
+        .where(reduce(or_, checks.values()))
+        .select("id", "strip", "cell", "values", F.explode(labels_that_apply(**checks)).alias("flag"))
+    )
 
 
 def neighbour_check(strips: DataFrame, stations: DataFrame, radius_m: int = NEIGHBOUR_RADIUS_M) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A join for keys that may hold a large share of all rows."""
+"""Joins for keys that may hold a large share of all rows, and for sides whose size Spark misjudges."""
 
 from collections.abc import Sequence
 
@@ -20,3 +20,11 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how:
         lookup.withColumn("key_hash", key_hash), [*keys, "key_hash"], how
     )
     return joined.drop("key_hash")
+
+
+def never_broadcast(side: DataFrame) -> DataFrame:
+    """Have the join with this side shuffle both its inputs.
+
+    Spark estimates an exploded table at the size it had before, and would broadcast it on that account.
+    """
+    return side.hint("merge")

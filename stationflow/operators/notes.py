@@ -27,12 +27,11 @@ def with_source(notes: DataFrame) -> DataFrame:
     return notes.withColumn("source", source).where("source IS NOT NULL")
 
 
-def identify_lines(lines_read: DataFrame, numbered: DataFrame) -> DataFrame:
-    """The `numbered` lines that were read from files, which lose a byte order mark and end a line at any break."""
-    as_read = F.regexp_extract("line_text", r"\A\uFEFF*([^\r\n]*)", 1).alias("as_read")
-    found = with_source(lines_read).select("source", as_read).distinct()
-    matched = skew_join(with_source(numbered).select("*", as_read), found, found.columns, "left_semi")
-    return matched.select(*numbered.columns)
+def with_line_ids(lines_read: DataFrame, numbered: DataFrame) -> DataFrame:
+    """Give lines read from files, which have no ids, the `line_id` of every equal line in the `numbered` table."""
+    line = ["source", "line_text"]
+    line_ids = with_source(numbered).select("line_id", *line)
+    return skew_join(line_ids, with_source(lines_read).dropDuplicates(line), line)
 
 
 def failure_mentions(notes: DataFrame) -> DataFrame:

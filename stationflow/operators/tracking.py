@@ -12,7 +12,7 @@ from stationflow.functions.text import ARCHIVE_ENDING, REPORT_ENDING, delivered_
 from stationflow.functions.times import DAY_SECONDS, MICROS, day_count, month_number, month_start, seconds_between
 from stationflow.operators.catalog import station_series
 from stationflow.operators.intervals import mask_ranges, merge_adjacent, overlay
-from stationflow.operators.joins import skew_join
+from stationflow.operators.joins import never_broadcast, skew_join
 from stationflow.operators.planning import Backfill, pending_items, range_items, work_items
 from stationflow.runtime import materialize
 from stationflow.schemas import CATALOG_SERIES, STORED_SERIES
@@ -84,7 +84,7 @@ def delivery_completeness(ledger: DataFrame, observations: DataFrame) -> DataFra
         return F.coalesce(F.sum(n_days), F.lit(0)).alias(mask)
 
     return (
-        skew_join(starts, item_months, series_month)
+        skew_join(starts, never_broadcast(item_months), series_month)
         .unionByName(items, allowMissingColumns=True)
         .groupBy(*item)
         .agg(count_within_item("delivered"), count_within_item("valued"))

@@ -20,12 +20,9 @@ def flatten_legacy_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def failed_task_mentions(spark: SparkSession, folder: str) -> DataFrame:
-    """Every mention of a failed task in the pasted text, the service's log and the hand-kept lists.
-
-    Lines of text files have no ids, so the lines read from the files are looked up in the snapshot by their text.
-    """
+    """Every mention of a failed task in the pasted text, the service's log and the hand-kept lists."""
     tables = Snapshot(spark, folder)
-    lines = notes.identify_lines(tables.restore("task_notes").notes(), tables["task_notes"])
+    lines = notes.with_line_ids(tables.restore("task_notes").notes(), tables["task_notes"])
     return notes.failure_mentions(lines).select("line_id", "source", "task")
 
 

@@ -81,7 +81,7 @@ def undelivered_stations(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine table: every file, block and line that the ingest drops or doubts, with the reason."""
     tables = Snapshot(spark, folder)
-    quarantine = tables.restore().quarantine
+    quarantine = tables.restore().temperatures.quarantine
     quarantine.overwrite(_ingest(tables).rejects())
     return quarantine.read()
 

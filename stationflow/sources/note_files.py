@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stationflow.operators.notes import LIST_FOLDER, LOG_FILE, PASTED_FILE, with_source
 from stationflow.runtime import run_together
 from stationflow.sources import filesystem
+from stationflow.sources.formats import no_rows
 
 _PLACES = {"pasted": PASTED_FILE, "log": LOG_FILE, "list": LIST_FOLDER}
 
@@ -15,22 +16,23 @@ _PLACES = {"pasted": PASTED_FILE, "log": LOG_FILE, "list": LIST_FOLDER}
 def read_notes(spark: SparkSession, folder: str) -> DataFrame:
     """All lines as `file_name` and `line_text`. A missing source is empty and does not hide the others.
 
-    Each of the two named files may also be a folder of parts.
+    Each of the two named files may also be a folder of parts. Lines end at LF or CRLF.
     """
-    sources = [spark.range(0).selectExpr("'' AS file_name", "'' AS line_text")]
+    sources = [no_rows(spark, "file_name string, line_text string")]
     for place in _PLACES.values():
         if filesystem.exists(spark, f"{folder}/{place}"):
-            lines = spark.read.text(f"{folder}/{place}", pathGlobFilter="*.txt")
+            lines = spark.read.text(f"{folder}/{place}", lineSep="\n", pathGlobFilter="*.txt")
             name = F.concat(F.lit(f"{place}/"), "_metadata.file_name") if place == LIST_FOLDER else F.lit(place)
-            sources.append(lines.select(name, "value"))
+            sources.append(lines.select(name, F.regexp_replace("value", r"\r\z", "")))
     return reduce(DataFrame.union, sources)
 
 
 def write_notes(notes: DataFrame, folder: str) -> None:
-    """Write a table of lines where `read_notes` finds them. The folder must not hold notes yet."""
-    lines = with_source(notes)
+    """Write a table of lines where `read_notes` finds them unchanged. The folder must not hold notes yet."""
+    # Spark drops a byte order mark at the start of a file, so an empty line goes before it.
+    lines = with_source(notes).withColumn("line_text", F.regexp_replace("line_text", r"\A(?=\uFEFF)", "\n"))
 
     def write(source: str, place: str) -> None:
-        lines.where(F.col("source") == source).select("line_text").write.text(f"{folder}/{place}")
+        lines.where(F.col("source") == source).select("line_text").write.text(f"{folder}/{place}", lineSep="\r\n")
 
     run_together(notes.sparkSession, *[partial(write, source, place) for source, place in _PLACES.items()])

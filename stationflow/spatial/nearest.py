@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions.geo import AXES, cartesian, cells_between, has_position, length, surface_metres
-from stationflow.operators.joins import skew_join
+from stationflow.operators.joins import never_broadcast, skew_join
 from stationflow.runtime import materialize
 
 NEIGHBOUR_COUNT = 5
@@ -40,7 +40,7 @@ def nearest_stations(
     )
     distance = surface_metres(length([F.col(axis) - F.col(f"other_{axis}") for axis in AXES]))
     candidates = (
-        skew_join(_cells_to_search(gridded, wanted, radius_m), others, _CELL)
+        skew_join(_cells_to_search(gridded, wanted, radius_m), never_broadcast(others), _CELL)
         .select(*_SPOT, distance.alias("distance_m"), "neighbour_id")
         .where(F.col("distance_m") <= radius_m)
     )
@@ -83,7 +83,7 @@ def _cells_to_search(gridded: DataFrame, wanted: int, radius_m: int) -> DataFram
     )
     far_corner = length([F.expr(f"greatest({axis} - low_{axis}, high_{axis} - {axis})") for axis in AXES])
     spots = (
-        skew_join(gridded, boxes.where(F.col("n_stations") >= wanted), _CELL, "left")
+        skew_join(gridded, never_broadcast(boxes.where(F.col("n_stations") >= wanted)), _CELL, "left")
         .groupBy(*_SPOT, *AXES)
         .agg((F.least(F.min(far_corner), F.lit(radius_m)) + _ROUNDING_SLACK_M).alias("reach"))
         .withColumn("level", F.expr("int(ceil(log2(reach)))"))

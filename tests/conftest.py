@@ -1,17 +1,21 @@
 """One small Spark session for all tests, the sample snapshots and empty workspaces."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from stationflow.runtime import SHARED_FOLDER_SETTING, build_session
+from stationflow.sources import filesystem
+from stationflow.sources.dataset import Dataset
 from stationflow.sources.workspace import Workspace
+from tests.builders import write_snapshot
+from tests.odd_tables import odd_tables
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """The time zone is far from UTC and has daylight saving, so that any reliance on it shows."""
     settings = {
@@ -36,3 +40,41 @@ def samples() -> Path:
 @pytest.fixture
 def workspace(spark: SparkSession, tmp_path: Path) -> Workspace:
     return Workspace(spark, str(tmp_path))
+
+
+@pytest.fixture(scope="session")
+def odd_snapshot(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_snapshot(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_snapshot(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_snapshot(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def settings(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
+    """A function that changes a setting of the session until the test ends."""
+    previous = {}
+
+    def change(name: str, value: str) -> None:
+        previous.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in previous.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch: pytest.MonkeyPatch) -> Callable[[Dataset], None]:
+    """A function after which the next write of a dataset stops, with its files written but not yet in use."""
+    create_marker, doomed = filesystem.create_marker, []
+
+    def create_or_stop(spark: SparkSession, path: str) -> None:
+        if doomed and path.startswith(f"{doomed[0].root}/"):
+            raise InterruptedError(f"stopped at {doomed.pop().root}")
+        create_marker(spark, path)
+
+    monkeypatch.setattr(filesystem, "create_marker", create_or_stop)
+    return doomed.append
