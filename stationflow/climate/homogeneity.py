@@ -19,15 +19,27 @@ MIN_SHIFT_CELSIUS = 0.8
 DECIMALS = 6
 
 # A break shows in its neighbours too, but at most half as large if they have another station to compare
-# with. So one pass corrects only the breaks above this share of the largest.
+# with. So one pass takes on only the new breaks above this share of the largest step.
 STRONG_BREAK_SHARE = 0.55
+
+# Corrections are refined until no break leaves a step larger than this.
+SETTLED_CELSIUS = 0.1
 MAX_PASSES = 30
 
 
 def homogeneous_segments(anomalies: DataFrame, stations: DataFrame, radius_m: int = COMPARISON_RADIUS_M) -> DataFrame:
     """Cut each station's monthly differences from its neighbours into segments of a steady mean."""
-    segments = _segments(anomalies, tile_stations(stations, radius_m))
-    return segments.withColumn("mean_difference", F.round("mean_difference", DECIMALS)).drop("n_neighbours")
+    return (
+        _differences(anomalies, tile_stations(stations, radius_m))
+        .groupBy("id", "segment")
+        .agg(
+            F.min("month").alias("first_month"),
+            F.max("month").alias("last_month"),
+            F.count("*").cast("int").alias("n_months"),
+            F.round(F.avg("difference"), DECIMALS).alias("mean_difference"),
+        )
+        .drop("segment")
+    )
 
 
 def homogenize(
@@ -36,27 +48,25 @@ def homogenize(
     """The daily table with each station's past shifted to agree with its present, by `adjustment` degrees.
 
     Breaks are sought in the monthly means, the strongest are corrected, and the comparison is repeated until
-    none remains. The daily rows are read only twice, whatever the number of passes. Stations without
-    neighbours, or with too short a record to show a break, stay as they are.
+    none remains. Each pass also measures the known breaks again, against neighbours that have become cleaner.
+    The daily rows are read only twice, whatever the number of passes. Stations without neighbours, or with too
+    short a record to show a break, stay as they are.
     """
     tiling = Tiling(materialize(tile_stations(stations, radius_m).members), radius_m)
     means = materialize(monthly_means(daily))
-    corrections = means.selectExpr("id", "month AS break_month", "mean_temp AS shift").limit(0)
+    breaks = means.selectExpr("id", "month", "mean_temp AS shift").limit(0)
     for _ in range(max_passes):
-        corrected = _with_adjustment(means, corrections, "month").selectExpr(
-            "id", "month", "mean_temp + adjustment AS mean_temp"
-        )
-        breaks = materialize(_breaks(_segments(monthly_anomalies(corrected), tiling)))
-        largest = breaks.agg(F.max(F.abs("size"))).first()[0]
-        if largest is None:
+        corrected = _with_adjustment(means, breaks, "month").withColumn("mean_temp", F.expr("mean_temp + adjustment"))
+        steps = materialize(_steps(_differences(monthly_anomalies(corrected), tiling), breaks))
+        largest, n_new = steps.selectExpr("coalesce(max(abs(step)), 0)", "count_if(shift IS NULL)").first()
+        if n_new == 0 and largest <= SETTLED_CELSIUS:
             break
-        strong = breaks.where(F.abs("size") > largest * STRONG_BREAK_SHARE)
-        corrections = corrections.union(strong.select(*corrections.columns))
+        breaks = _corrected_breaks(steps, largest)
     else:
         warnings.warn(f"Breaks may remain after {max_passes} passes", stacklevel=2)
 
     adjusted = {name: F.col(name) + F.col("adjustment") for name in ("t_min", "t_max", "t_mean")}
-    return _with_adjustment(daily, corrections, "day").withColumns(adjusted)
+    return _with_adjustment(daily, breaks, "day").withColumns(adjusted)
 
 
 def segment_bounds(differences: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -90,45 +100,51 @@ def _segment_labels(records: pd.Series) -> pd.Series:
     return records.map(labels)
 
 
-def _segments(anomalies: DataFrame, tiling: Tiling) -> DataFrame:
+def _differences(anomalies: DataFrame, tiling: Tiling) -> DataFrame:
+    """Each month's `difference` from the mean anomaly of `n_neighbours`, and the `segment` that it falls into."""
     strips = anomalies.select("id", month_number("month").alias("strip"), F.array("anomaly").alias("values"))
-    months = F.expr("struct(strip AS number, values[0] - means[0] AS difference, n_neighbours[0] AS n_neighbours)")
-    records = (
+    compared = F.expr("struct(strip, values[0] - means[0] AS difference, n_neighbours[0] AS n_neighbours)")
+    return (
         neighbour_means(strips, tiling)
         .groupBy("id")
-        .agg(F.sort_array(F.collect_list(months)).alias("month"))
-        .withColumn("segment", F.pandas_udf(_segment_labels, "array<bigint>")("month.difference"))
+        .agg(F.sort_array(F.collect_list(compared)).alias("record"))
+        .withColumn("segment", F.pandas_udf(_segment_labels, "array<bigint>")("record.difference"))
+        .select("id", F.inline(F.arrays_zip("segment", "record")))
+        .select("id", month_start(F.col("record.strip")).alias("month"), "segment", "record.*")
     )
-    return (
-        records.select("id", F.inline_outer(F.arrays_zip("segment", "month")))
-        .groupBy("id", "segment")
+
+
+def _steps(differences: DataFrame, breaks: DataFrame) -> DataFrame:
+    """The `step` in the differences at each known break, which has a `shift`, and at each newly found one."""
+    timeline = Window.partitionBy("id").orderBy("month")
+    stretches = (
+        differences.join(breaks, ["id", "month"], "left")
+        .withColumn("n_known", F.count("shift").over(timeline))
+        .groupBy("id", "segment", "n_known")
         .agg(
-            month_start(F.min("month.number")).alias("first_month"),
-            month_start(F.max("month.number")).alias("last_month"),
-            F.count("*").cast("int").alias("n_months"),
-            F.avg("month.difference").alias("mean_difference"),
-            F.avg("month.n_neighbours").alias("n_neighbours"),
+            F.min("month").alias("month"),
+            F.max("shift").alias("shift"),
+            F.avg("difference").alias("level"),
+            F.avg("n_neighbours").alias("n_neighbours"),
         )
-        .drop("segment")
     )
+    return stretches.withColumn("step", F.col("level") - F.lag("level").over(timeline)).where("step IS NOT NULL")
 
 
-def _breaks(segments: DataFrame) -> DataFrame:
-    """The `size` of each step between segments, and the `shift` that removes it from the months before.
+def _corrected_breaks(steps: DataFrame, largest: float) -> DataFrame:
+    """The known and the strong new breaks, each with the `shift` for the months before it.
 
-    Two stations that have only each other cannot tell which of them moved, so each goes half the way.
+    A shift takes up a little less than its step, as the neighbours may move too. Two stations that have only
+    each other cannot tell which of them was moved, and each go half the way.
     """
-    before = F.lag("mean_difference").over(Window.partitionBy("id").orderBy("first_month"))
-    steps = segments.withColumn("size", F.col("mean_difference") - before).where("size IS NOT NULL")
-    shift = F.round(F.expr("if(n_neighbours < 2, size / 2, size)"), DECIMALS)
-    return steps.select("id", F.col("first_month").alias("break_month"), "size", shift.alias("shift"))
+    echo = largest * STRONG_BREAK_SHARE
+    taken_on = steps.where(F.isnotnull("shift") | (F.abs("step") > echo)) if echo > MIN_SHIFT_CELSIUS else steps
+    shift = F.expr("coalesce(shift, 0) + step * n_neighbours / (n_neighbours + 1)")
+    return taken_on.select("id", "month", F.round(shift, DECIMALS).alias("shift"))
 
 
-def _with_adjustment(rows: DataFrame, corrections: DataFrame, date: str) -> DataFrame:
+def _with_adjustment(rows: DataFrame, breaks: DataFrame, date: str) -> DataFrame:
     """Add as `adjustment` the sum of the shifts of the station's breaks that come after `date`."""
-    breaks = F.sort_array(F.collect_list(F.struct("break_month", "shift"))).alias("breaks")
-    adjustment = F.expr(
-        f"coalesce(aggregate(breaks, 0D, (total, b) -> total + if({date} < b.break_month, b.shift, 0)), 0)"
-    )
-    with_breaks = rows.join(corrections.groupBy("id").agg(breaks), "id", "left")
-    return with_breaks.withColumn("adjustment", adjustment).drop("breaks")
+    per_station = breaks.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("month", "shift"))).alias("breaks"))
+    adjustment = F.expr(f"coalesce(aggregate(breaks, 0D, (total, b) -> total + if({date} < b.month, b.shift, 0)), 0)")
+    return rows.join(per_station, "id", "left").withColumn("adjustment", adjustment).drop("breaks")

@@ -69,11 +69,12 @@ class Dataset:
     def read(self) -> DataFrame:
         """The current rows, which later writes do not affect; none if nothing is stored."""
         commits = self._commits()
-        rows = self._base(commits)
+        rows = self._base(commits).select(*self._columns)
         changes = [version for version, kind in commits.items() if kind != FULL]
         if not changes:
-            return rows.select(*self._columns)
-        rows = rows.withColumn("version", F.lit(0)).unionByName(self._load(self.format, "rows", changes))
+            return rows
+        changed = self._load(self.format, "rows", changes).select(*self._columns, "version")
+        rows = rows.withColumn("version", F.lit(0)).union(changed)
         replaced = self._replaced_keys(commits)
         if replaced is not None:
             rows = skew_join(rows, replaced, self.key, "left").where("version >= coalesce(replaced_in, 0)")

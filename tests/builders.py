@@ -44,6 +44,20 @@ def write_snapshot(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def write_inputs(root: Path) -> None:
+    """Start a workspace with two stations and their daily maxima of January, one payload and no report yet."""
+    place = {"network": "net", "lon": 11_250_000, "lat": 44_500_000, "height": 54}
+    stations = [{"id": "a", "name": "Alfa", **place}, {"id": "b", "name": "Beta", **place}]
+    series = [
+        {"station": station, "variable": DAILY_MAX, "begin": "2020-01-01T00:00:00", "end": f"{last}T00:00:00"}
+        for station, last in (("a", january(10)), ("b", january(31)))
+    ]
+    (root / "station_infos.json").write_text(json.dumps(stations))
+    (root / "series_infos.json").write_text(json.dumps(series))
+    (root / "payloads.json").write_text(f'{{"asked": {payload(["a"])}}}')
+    (root / "reports").mkdir()
+
+
 def task_id(number: int) -> str:
     return f"{number % 16:x}0000000-0000-4000-8000-{number:012x}"
 
