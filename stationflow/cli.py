@@ -19,7 +19,8 @@ from stationflow.runtime import build_session
 from stationflow.sources.snapshot import WORKSPACE_TABLES, Snapshot
 from stationflow.sources.streams import parquet_stream
 from stationflow.sources.workspace import Workspace
-from stationflow.streaming import intake
+from stationflow.streaming import intake, monitors
+from stationflow.streaming.runner import await_all
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -70,13 +71,21 @@ def _record(workspace: Workspace, args: Namespace) -> None:
 def _ingest(workspace: Workspace, args: Namespace) -> DataFrame:
     """Ingest all delivered reports, or all archives, and sum up each file."""
     if args.archives:
-        return ingestion.ingest_archives(workspace, dict(args.keywords)).file_summaries()
+        return ingestion.ingest_archives(workspace, workspace.archives(), dict(args.keywords)).file_summaries()
     return ingestion.ingest_reports(workspace, workspace.reports(), dict(args.keywords)).file_summaries()
 
 
 def _watch(workspace: Workspace, args: Namespace) -> None:
-    """Ingest only the reports that have arrived since the last watch."""
-    intake.ingest_arriving_reports(workspace, dict(args.keywords), interval=args.every).awaitTermination()
+    """Ingest only the reports, or the archives, that have arrived since the last watch."""
+    start = intake.ingest_arriving_archives if args.archives else intake.ingest_arriving_reports
+    start(workspace, dict(args.keywords), interval=args.every).awaitTermination()
+
+
+def _monitor(workspace: Workspace, args: Namespace) -> None:
+    """Update the daily table, the duplicate alerts and the series' progress from new fragments of observations."""
+    observations = parquet_stream(workspace.spark, args.fragments, schemas.OBSERVATIONS)
+    trackers = (monitors.track_daily_extremes, monitors.track_duplicates, monitors.track_series_progress)
+    await_all([track(workspace, observations, args.every) for track in trackers])
 
 
 def _audit(workspace: Workspace, args: Namespace) -> DataFrame:
@@ -171,12 +180,14 @@ def _parser() -> ArgumentParser:
         help="skip the sections or the dates already requested, or ask again for the days stored without a value",
     )
 
-    record, ingest, watch = command("record", _record), command("ingest", _ingest), command("watch", _watch)
-    record.add_argument("replies")
-    ingest.add_argument("--archives", action="store_true")
+    record, monitor = command("record", _record), command("monitor", _monitor)
+    record.add_argument("replies", help="folder to which Parquet files are only added")
+    monitor.add_argument("fragments", help="folder to which Parquet files are only added")
+    ingest, watch = command("ingest", _ingest), command("watch", _watch)
     for options in (ingest, watch):
+        options.add_argument("--archives", action="store_true", help="read the ZIP archives instead of the reports")
         options.add_argument("--keywords", nargs="+", type=_keyword, default=TEMPERATURE_KEYWORDS, metavar="WORD=VAR")
-    for options in (record, watch):
+    for options in (record, monitor, watch):
         options.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
 
     refresh = command("refresh", _refresh)

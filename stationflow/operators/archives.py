@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.text import ARCHIVE_ENDING, REPORT_ENDING, delivered_task, delivery_name
+from stationflow.operators.joins import skew_join
 
 _UNPACKED = (
     "archive string, received_at timestamp, readable boolean, "
@@ -86,25 +87,25 @@ def _as_batch(archives: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
     )
 
 
-def latest_copies(members: DataFrame) -> DataFrame:
-    """For each name of a top-level .csv member, where its latest copy is: `archive` and `member_no`.
+def superseded_copies(members: DataFrame) -> DataFrame:
+    """The `archive` and `member_no` of every report that has a later copy of the same name.
 
-    Latest means the archive received last, then the greatest archive name, then the last member within it.
+    Later means the archive received last, then the greatest archive name, then the last member within it.
     """
-    name = F.col("member_name")
-    return (
-        members.where(name.endswith(REPORT_ENDING) & ~name.contains("/"))
-        .groupBy("member_name")
-        .agg(F.max(F.struct("received_at", "archive", "member_no")).alias("latest"))
-        .select("member_name", "latest.*")
-    )
+    copies = _reports(members).select("member_name", F.struct("received_at", "archive", "member_no").alias("place"))
+    latest = copies.groupBy("member_name").agg(F.max("place").alias("latest"))
+    return skew_join(copies, latest, "member_name").where("place < latest").select("place.archive", "place.member_no")
+
 
+def archived_reports(members: DataFrame, superseded: DataFrame) -> DataFrame:
+    """The reports other than the `superseded` as `file_name` and UTF-8 `content`; invalid bytes become U+FFFD."""
+    current = _reports(members).join(superseded, ["archive", "member_no"], "left_anti")
+    return current.selectExpr("member_name AS file_name", "make_valid_utf8(string(content)) AS content")
 
-def archived_reports(members: DataFrame) -> DataFrame:
-    """The latest copy of each report as `file_name` and UTF-8 `content`; invalid bytes become U+FFFD."""
-    chosen = members.join(latest_copies(members), ["archive", "member_no"], "left_semi")
-    text = F.make_valid_utf8(F.col("content").cast("string"))
-    return chosen.select(F.col("member_name").alias("file_name"), text.alias("content"))
+
+def _reports(members: DataFrame) -> DataFrame:
+    name = F.col("member_name")
+    return members.where(name.endswith(REPORT_ENDING) & ~name.contains("/"))
 
 
 def archive_rejects(members: DataFrame) -> DataFrame:

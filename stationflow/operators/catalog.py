@@ -35,7 +35,7 @@ def decode_series(series: DataFrame) -> DataFrame:
 
 def station_series(stations: DataFrame, series: DataFrame) -> DataFrame:
     """The catalog: every row of the series list whose station is known, decoded, beside that station."""
-    return stations.join(decode_series(series), "id")
+    return skew_join(stations, decode_series(series), "id")
 
 
 def coarsest_extreme_series(stations: DataFrame, series: DataFrame, variable: str = TEMPERATURE) -> DataFrame:
@@ -159,6 +159,7 @@ def namesake_stations(stations: DataFrame) -> DataFrame:
 
 def task_series(resolved: DataFrame, series: DataFrame) -> DataFrame:
     """Every catalog series of the stations resolved in each task, to see what else the task could have held."""
-    return skew_join(resolved, decode_series(series), "id").select(
+    task_stations = resolved.select("task", "id", "name", "network", "lon", "lat").distinct()
+    return skew_join(task_stations, decode_series(series), "id").select(
         "task", "id", "name", "network", "begin_date", "end_date", "agg_period", "agg_code", "lon", "lat"
     )

@@ -29,5 +29,5 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     for partition, size, first_serial in sorted(partitions):
         shifts[partition] = next_number - first_serial
         next_number += size
-    shift = F.expr("array({})[_partition]".format(", ".join(f"{shift}L" for shift in shifts)))
+    shift = F.expr("array({})[_partition]".format(", ".join(f"{number}L" for number in shifts)))
     return ordered.select((F.col("_serial") + shift).alias(name), *rows.columns)

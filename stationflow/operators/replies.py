@@ -1,6 +1,6 @@
 """The service's replies, one per attempt to submit a batch. Rows with one `reply_id` are copies."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.numbers import floor_to
@@ -13,16 +13,24 @@ HTTP_FORBIDDEN = 403
 MAX_ATTEMPTS = 5
 
 
-def accepted_task() -> Column:
-    """The task that a reply grants, or null. Status 200 is not enough: maintenance pages have it too."""
-    task = F.when(F.col("status_code") == HTTP_OK, json_string(json_object("body")["task"]))
-    return F.nullif(task, F.lit(""))
+def judge_replies(replies: DataFrame) -> DataFrame:
+    """Add the `task` that each reply grants and the `detail` that it complains of; either may be null.
+
+    Status 200 is not enough to grant a task: maintenance pages have it too.
+    """
+    task, detail, details = (json_string(F.col("answer")[name]) for name in ("task", "detail", "details"))
+    granted = F.when((F.col("status_code") == HTTP_OK) & (task != ""), task)
+    answered = replies.withColumn("answer", json_object("body"))
+    return answered.withColumns({"task": granted, "detail": F.coalesce(detail, details)}).drop("answer")
 
 
 def accepted_replies(replies: DataFrame) -> DataFrame:
     """The replies that grant a task, with that `task` in place of status and body."""
-    granted = F.explode(F.array_compact(F.array(accepted_task())))
-    return replies.select("reply_id", "sent_at", "email", "batch_items", granted.alias("task"))
+    # A filter would be pushed below the parsing of the body, and repeat it.
+    granted = F.explode(F.array_compact(F.array("task"))).alias("task")
+    return judge_replies(replies.where(F.col("status_code") == HTTP_OK)).select(
+        "reply_id", "sent_at", "email", "batch_items", granted
+    )
 
 
 def accepted_items(accepted: DataFrame) -> DataFrame:
@@ -48,24 +56,15 @@ def accepted_payloads(accepted: DataFrame) -> DataFrame:
 
 def batch_outcomes(replies: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """How each batch ended (accepted, forbidden, exhausted or unfinished) and the service's last complaint."""
-    body, status = json_object("body"), F.col("status_code")
-    attempts = replies.select(
-        "batch_id",
-        "reply_id",
-        "sent_at",
-        "status_code",
-        accepted_task().alias("task"),
-        F.coalesce(json_string(body["detail"]), json_string(body["details"])).alias("detail"),
-    ).distinct()
-
-    recency = F.struct("sent_at", "reply_id")
+    attempts = judge_replies(replies).select("batch_id", "reply_id", "sent_at", "status_code", "task", "detail")
+    recency, status = F.struct("sent_at", "reply_id"), F.col("status_code")
     outcome = (
         F.when(F.count("task") > 0, "accepted")
         .when(F.bool_or(status == HTTP_FORBIDDEN), "forbidden")
         .when(F.count("*") >= max_attempts, "exhausted")
         .otherwise("unfinished")
     )
-    return attempts.groupBy("batch_id").agg(
+    return attempts.distinct().groupBy("batch_id").agg(
         F.count("*").alias("n_attempts"),
         outcome.alias("outcome"),
         F.max_by("task", F.when(F.isnotnull("task"), recency)).alias("task"),
@@ -77,11 +76,11 @@ def batch_outcomes(replies: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Data
 
 def hourly_reply_rates(replies: DataFrame) -> DataFrame:
     """Accepted, refused and broken replies per sender and UTC hour. Works on a table or a stream."""
-    attempts = replies.select(
+    attempts = judge_replies(replies).select(
         "reply_id",
         "email",
         F.timestamp_seconds(floor_to(F.unix_seconds("sent_at"), HOUR_SECONDS)).alias("hour_start"),
-        accepted_task().isNotNull().alias("accepted"),
+        F.isnotnull("task").alias("accepted"),
         F.coalesce(F.col("status_code") != HTTP_OK, F.lit(False)).alias("refused"),
         F.size("batch_items").alias("n_items"),
     ).dropDuplicates(["reply_id"])

@@ -7,6 +7,7 @@ from stationflow.operators.payloads import with_joined_lists
 from stationflow.plans import backfill, risk
 from stationflow.queries.planning import DAILY_BACKFILL, SENDER
 from stationflow.sources.snapshot import Snapshot
+from stationflow.sources.workspace import Workspace
 
 
 def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,4 +92,4 @@ def task_status(spark: SparkSession, folder: str) -> DataFrame:
 def task_failure_model(spark: SparkSession, folder: str) -> DataFrame:
     """Learn and save which shapes of request tend to fail, and give every sent task its predicted risk."""
     tables = Snapshot(spark, folder)
-    return risk.train_failure_model(tables.restore(), tables["request_ledger"], tables["task_notes"])
+    return risk.train_failure_model(Workspace.scratch(spark), tables["request_ledger"], tables["task_notes"])

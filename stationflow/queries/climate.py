@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.climate import clusters, daily, fits, gap_filling, homogeneity, network_means, quality, summaries
 from stationflow.sources.snapshot import Snapshot
+from stationflow.sources.workspace import Workspace
 
 
 def daily_extremes(spark: SparkSession, folder: str) -> DataFrame:
     """Write the minimum, maximum and mean temperature per station and day, and return the table as read back."""
-    table = Snapshot(spark, folder).restore().daily
+    table = Workspace.scratch(spark).daily
     table.overwrite(_daily(spark, folder))
     return table.read()
 

@@ -86,13 +86,16 @@ QUALIFY count(*) OVER (PARTITION BY id, variable, value, run) >= 5
 NEIGHBOUR_OUTLIERS = f"""
 WITH days AS ({DAILY_VALUES}), near AS MATERIALIZED (
     FROM ({STATION_DISTANCES}) WHERE distance_m <= 30000 AND isfinite(height) AND isfinite(neighbour_height)
+    AND id IN (SELECT id FROM observations) AND neighbour_id IN (SELECT id FROM observations)
 ), medians AS (
-    SELECT near.id, day, variable, count(*)::INT AS n_neighbours,
-           quantile_disc(value + 0.0065::DOUBLE * (neighbour_height - height), 0.5) AS middle
-    FROM near JOIN days ON days.id = neighbour_id GROUP BY ALL
+    SELECT own.id, own.day, own.variable, own.value, count(*)::INT AS n_neighbours,
+           quantile_disc(other.value + 0.0065::DOUBLE * (neighbour_height - height), 0.5) AS middle
+    FROM days own JOIN near USING (id)
+    JOIN days other ON other.id = neighbour_id AND other.day = own.day AND other.variable = own.variable
+    GROUP BY ALL
 )
 SELECT id, day, variable, value, n_neighbours, round(middle, 6) AS expected, round(value - middle, 6) AS residual
-FROM days JOIN medians USING (id, day, variable) WHERE n_neighbours >= 3 AND abs(residual) > 10
+FROM medians WHERE n_neighbours >= 3 AND abs(residual) > 10
 """
 
 COPIED_MONTHS = f"""

@@ -79,7 +79,7 @@ def plan_subdaily_requests(spark: SparkSession, folder: str) -> DataFrame:
     tables = Snapshot(spark, folder)
     stations, series = tables["station_catalog"], tables["series_catalog"]
     items = tracking.uncovered_items(stations, series, SUBDAILY_BACKFILL, tables.valid_requests())
-    return _request_sheet(backfill.request_items(tables.restore(), planning.split_items(items), SENDER))
+    return _request_sheet(backfill.request_items(Workspace.scratch(spark), planning.split_items(items), SENDER))
 
 
 def plan_refill_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,13 +87,13 @@ def plan_refill_requests(spark: SparkSession, folder: str) -> DataFrame:
     tables = Snapshot(spark, folder)
     ledger, observations = tables["request_ledger"], tables["observations"]
     items = tracking.refill_items(tables["station_catalog"], DAILY_BACKFILL, ledger, observations)
-    return _request_sheet(backfill.request_items(tables.restore(), items, SENDER))
+    return _request_sheet(backfill.request_items(Workspace.scratch(spark), items, SENDER))
 
 
 def planned_request_risks(spark: SparkSession, folder: str) -> DataFrame:
     """The chance that each planned request fails, by the model learned from the requests already sent."""
     tables = Snapshot(spark, folder)
-    workspace = tables.restore()
+    workspace = Workspace.scratch(spark)
     risk.train_failure_model(workspace, tables["request_ledger"], tables["task_notes"])
     requests = packing.batch_requests(packing.pack_first_fit(_pending_items(spark, folder)), SENDER)
     return risk.score_requests(workspace, requests).select(*packing.BATCH_KEY, "send_order", "est_rows", "risk")

@@ -9,6 +9,7 @@ from stationflow.operators.ingest import Ingest, ingest
 from stationflow.plans import ingestion
 from stationflow.runtime import materialize
 from stationflow.sources.snapshot import Snapshot
+from stationflow.sources.workspace import Workspace
 
 _INGEST_INPUTS = ("station_catalog", "payload_log", "report_files")
 
@@ -59,7 +60,7 @@ def station_position_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_station_list(spark: SparkSession, folder: str) -> DataFrame:
     """Export the stations resolved in any report as CSV, and return the list as read back."""
-    export = Snapshot(spark, folder).restore().station_list
+    export = Workspace.scratch(spark).station_list
     export.overwrite(resolution.station_list(resolve_stations(spark, folder)))
     return export.read()
 
@@ -68,7 +69,7 @@ def orphan_tasks(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered tasks that have resolved stations but no payload; they are also written as a text list."""
     tables = Snapshot(spark, folder)
     orphans = materialize(resolution.orphan_tasks(resolve_stations(spark, folder), tables["payload_log"]))
-    tables.restore().orphan_tasks.overwrite(orphans)
+    Workspace.scratch(spark).orphan_tasks.overwrite(orphans)
     return orphans
 
 
@@ -80,9 +81,8 @@ def undelivered_stations(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine table: every file, block and line that the ingest drops or doubts, with the reason."""
-    tables = Snapshot(spark, folder)
-    quarantine = tables.restore().temperatures.quarantine
-    quarantine.overwrite(_ingest(tables).rejects())
+    quarantine = Workspace.scratch(spark).temperatures.quarantine
+    quarantine.overwrite(_ingest(Snapshot(spark, folder)).rejects())
     return quarantine.read()
 
 
@@ -104,7 +104,7 @@ def ingest_rain_reports(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest reports straight from their ZIP archives, surviving broken archives and second downloads."""
     workspace = Snapshot(spark, folder).restore("station_catalog", "payload_log", "report_archives")
-    ingestion.ingest_archives(workspace).release()
+    ingestion.ingest_archives(workspace, workspace.archives()).release()
     return workspace.temperatures.observations.read()
 
 

@@ -81,11 +81,11 @@ def _over_reports(query: str, variable: str = _TEMPERATURE) -> str:
             SELECT file_name, block_no, count(*) AS n, min(start_ts) AS first_start, max(stop_ts) AS last_stop
             FROM data_lines WHERE well_formed GROUP BY file_name, block_no
         ) USING (file_name, block_no) WHERE variable IS NOT NULL
-    ), ingested AS (
-        SELECT id, start_ts, stop_ts, value, variable, task
+    ), filed_rows AS (
+        SELECT file_name, id, start_ts, stop_ts, value, variable, task
         FROM data_lines JOIN resolved USING (file_name, task, name)
         ANTI JOIN (FROM coverage WHERE verdict = 'short') USING (file_name, block_no) WHERE well_formed
-    )
+    ), ingested AS (SELECT * EXCLUDE (file_name) FROM filed_rows)
     SELECT * FROM ({query})"""
 
 
@@ -118,7 +118,7 @@ WHERE NOT name_repeated GROUP BY ALL HAVING count(*) > 1
 
 TASK_SERIES = _over_reports(f"""
 SELECT task, id, c.name, c.network, begin_date, end_date, agg_period, agg_code, c.lon, c.lat
-FROM resolved JOIN ({STATION_SERIES}) c USING (id)
+FROM (SELECT DISTINCT task, id FROM resolved) JOIN ({STATION_SERIES}) c USING (id)
 """)
 
 POSITION_DRIFT = _over_reports("""
@@ -152,7 +152,7 @@ INGEST_REJECTS = _over_reports(_REJECTS)
 FILE_SUMMARIES = _over_reports(f"""
 SELECT file_name, task, coalesce(n, 0) AS ingested_rows,
        {", ".join(f"count(*) FILTER (reason = '{reason}') AS {reason}" for reason in REASONS)}
-FROM ({_FILES}) LEFT JOIN (SELECT task, count(*) AS n FROM ingested GROUP BY task) USING (task)
+FROM ({_FILES}) LEFT JOIN (SELECT file_name, count(*) AS n FROM filed_rows GROUP BY ALL) USING (file_name)
 LEFT JOIN ({_REJECTS}) USING (file_name, task) GROUP BY ALL
 """)
 
@@ -163,7 +163,7 @@ SELECT file_name, id, task,
             ELSE 'only_nulls' END AS reason
 FROM (SELECT file_name, task, unnest(list_distinct(stations)) AS id FROM ({_FILES}) JOIN payloads USING (task))
 LEFT JOIN resolved USING (file_name, task, id)
-LEFT JOIN (SELECT task, id, count(value) AS n_values FROM ingested GROUP BY ALL) USING (task, id)
+LEFT JOIN (SELECT file_name, id, count(value) AS n_values FROM filed_rows GROUP BY ALL) USING (file_name, id)
 WHERE coalesce(n_values, 0) = 0
 """)
 

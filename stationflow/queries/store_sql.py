@@ -72,10 +72,12 @@ GROUP BY task_id, i.id, v, from_date, to_date, row_count
 """
 
 _UNFILLED_DAYS = f"""
-SELECT DISTINCT id, v, day FROM ({days_of(f"{_INGESTED_ITEMS} AND agg_period = 86400")})
-ANTI JOIN (
-    FROM ({DATED_ROWS}) WHERE number IS NOT NULL AND stop_ts = start_ts + INTERVAL 24 HOURS
-) USING (id, variable, day)
+SELECT id, unnest(list(DISTINCT v)) AS v, day FROM (
+    SELECT id, variable, day, v FROM ({days_of(f"{_INGESTED_ITEMS} AND agg_period = 86400")})
+    UNION ALL
+    SELECT id, variable, day, NULL FROM ({DATED_ROWS})
+    WHERE number IS NOT NULL AND stop_ts = start_ts + INTERVAL 24 HOURS
+) GROUP BY id, variable, day HAVING count(v) = count(*)
 """
 
 REFILL_RANGES = runs_of(_UNFILLED_DAYS, "count(*) AS row_count")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.operators.payloads import with_joined_lists
 from stationflow.sources.snapshot import Snapshot
+from stationflow.sources.workspace import Workspace
 from stationflow.streaming import intake, monitors
 
 
@@ -25,7 +26,7 @@ def stream_record_replies(spark: SparkSession, folder: str) -> DataFrame:
 def stream_duplicate_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The live list of measurements that were delivered more than once, and whether the copies conflict."""
     tables = Snapshot(spark, folder)
-    workspace = tables.restore()
+    workspace = Workspace.scratch(spark)
     monitors.track_duplicates(workspace, tables.stream("observations")).awaitTermination()
     return workspace.duplicate_alerts.read()
 
@@ -33,7 +34,7 @@ def stream_duplicate_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_daily_extremes(spark: SparkSession, folder: str) -> DataFrame:
     """The daily temperature table, kept current while old and repeated observations arrive in any order."""
     tables = Snapshot(spark, folder)
-    workspace = tables.restore()
+    workspace = Workspace.scratch(spark)
     monitors.track_daily_extremes(workspace, tables.stream("observations")).awaitTermination()
     return workspace.daily.read()
 
@@ -41,7 +42,7 @@ def stream_daily_extremes(spark: SparkSession, folder: str) -> DataFrame:
 def stream_series_progress(spark: SparkSession, folder: str) -> DataFrame:
     """The live view of how far each series reaches and of its newest value."""
     tables = Snapshot(spark, folder)
-    workspace = tables.restore()
+    workspace = Workspace.scratch(spark)
     monitors.track_series_progress(workspace, tables.stream("observations")).awaitTermination()
     return workspace.series_progress.read()
 
@@ -49,7 +50,7 @@ def stream_series_progress(spark: SparkSession, folder: str) -> DataFrame:
 def stream_delivery_delays(spark: SparkSession, folder: str) -> DataFrame:
     """Slow and missing deliveries, from the stream of requests matched with the streams of arriving files."""
     tables = Snapshot(spark, folder)
-    workspace = tables.restore()
+    workspace = Workspace.scratch(spark)
     streams = [tables.stream(name) for name in ("payload_log", "report_files", "report_archives")]
     monitors.track_delivery_delays(workspace, *streams).awaitTermination()
     return workspace.delivery_delays.read()
@@ -58,6 +59,6 @@ def stream_delivery_delays(spark: SparkSession, folder: str) -> DataFrame:
 def stream_reply_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted, refused and broken requests per sender and hour, counted while the downloads run."""
     tables = Snapshot(spark, folder)
-    workspace = tables.restore()
+    workspace = Workspace.scratch(spark)
     monitors.track_reply_rates(workspace, tables.stream("service_replies")).awaitTermination()
     return workspace.reply_rates.read()

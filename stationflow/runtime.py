@@ -13,6 +13,9 @@ from stationflow.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# With this many splits for each core, large and small ones even out by themselves.
+BALANCED_SPLITS_PER_CORE = 8
+
 # Results never depend on these settings; they only make the jobs faster or tidier.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -27,6 +30,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # Spark's default encoding of times is slower and has no statistics by which a scan could skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # One ingest compiles more classes than Spark keeps by default, so a stream would compile them for every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
@@ -80,10 +85,9 @@ class ScratchTable:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a few small files with costly rows. A larger scan is left alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_small = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores
-    return scan.repartition(cores) if is_small else scan
+    """Deal out the costly rows of a scan with so few splits that the largest would hold up the whole job."""
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    return scan if splits >= BALANCED_SPLITS_PER_CORE * cores else scan.repartition(cores)
 
 
 def run_together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

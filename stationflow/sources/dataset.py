@@ -106,21 +106,26 @@ class Dataset:
         self._write_change(rows, UPSERT)
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Drop all stored rows of `keys` and add `rows`, which belong to some or none of these keys."""
+        """Drop all stored rows of `keys` and add `rows`, which belong to some or none of these keys.
+
+        Only the keys that have stored rows are noted. Most are new, so the list stays short enough for readers
+        to broadcast it instead of shuffling the table.
+        """
         self._write_change(rows, REPLACE, keys)
 
     def compact(self) -> None:
         """Fold all changes into one version, which is then read without a join."""
         self.overwrite(self.read())
 
-    def unused_folders(self) -> list[str]:
-        """Folders of superseded and unfinished writes, for a retention policy to clear when no job runs."""
-        current = {f"version={version}" for version in self._commits()}
+    def unused_paths(self) -> list[str]:
+        """What superseded and unfinished writes have left, for a retention policy to clear when no job runs."""
+        commits = self._commits()
+        in_use = {name for version, kind in commits.items() for name in (f"version={version}", f"{version}.{kind}")}
         return [
             f"{self.root}/{part}/{name}"
-            for part in ("rows", "keys")
+            for part in ("commits", "keys", "rows")
             for name in sorted(filesystem.child_names(self.spark, f"{self.root}/{part}"))
-            if name not in current
+            if name not in in_use
         ]
 
     @property
@@ -183,7 +188,9 @@ class Dataset:
         version = self._next_version()
         writes = [lambda: self.format.save(rows.select(*self._columns), self._folder("rows", version))]
         if keys is not None:
-            writes.append(lambda: self._key_format.save(keys.select(*self.key), self._folder("keys", version)))
+            stored, given = (table.select(*self.key).distinct() for table in (self.read(), keys))
+            stale = stored.join(given, list(self.key))
+            writes.append(lambda: self._key_format.save(stale, self._folder("keys", version)))
         run_together(self.spark, *writes)
         self._commit(version, kind)
         if self.max_changes is not None and len(self._commits()) > self.max_changes:

@@ -7,6 +7,7 @@ characters are percent-encoded on disk and decoded on reading.
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import suppress
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.functions.text import ARCHIVE_ENDING, REPORT_ENDING
+from stationflow.runtime import spread
 from stationflow.schemas import REPORT_ARCHIVES
 from stationflow.sources import filesystem
 from stationflow.sources.streams import FILES_PER_BATCH, MAX_FILE_AGE
@@ -25,7 +27,7 @@ _UNSAFE_CHARACTER = r"\A[._]|[%:/\\*?\[\]{}\x00-\x1f]"
 
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The .csv files of a folder as `file_name`, `received_at` and UTF-8 `content`."""
-    return as_text(_read_files(spark, folder, REPORT_ENDING))
+    return as_reports(_read_files(spark, folder, REPORT_ENDING))
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,34 +35,43 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     return _read_files(spark, folder, ARCHIVE_ENDING)
 
 
-def watch_folder(
-    spark: SparkSession, folder: str, ending: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
+def read_named_files(names: DataFrame, folder: str) -> DataFrame:
+    """The `file_name` and binary `content` of those of the `names` that the folder holds, without listing it."""
+    uri = filesystem.qualified_uri(names.sparkSession, folder)
+
+    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, path = _open(uri)
+        for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
+            with suppress(FileNotFoundError), store.open_input_file(f"{path}/{_stored_name(name)}") as file:
+                yield pa.record_batch({"file_name": [name], "content": [file.read()]})
+
+    return names.select("file_name").mapInArrow(read_batches, "file_name string, content binary")
+
+
+def watch_folder(spark: SparkSession, folder: str, ending: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A stream of the files with this ending, except empty ones. They must appear whole, as by a rename."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE)
     return _named(reader.load(folder, pathGlobFilter=f"*{ending}"))
 
 
-def empty_files(spark: SparkSession, folder: str, ending: str) -> DataFrame:
-    """Rows for the files of no bytes, which Spark's scans pass over in silence."""
+def with_empty_files(files: DataFrame, folder: str, ending: str) -> DataFrame:
+    """Add rows for the folder's files of no bytes, which Spark's scans pass over in silence."""
+    spark = files.sparkSession
     store, path = _open(filesystem.qualified_uri(spark, folder))
-    empty = [
-        entry
-        for entry in store.get_file_info(fs.FileSelector(path))
-        if entry.size == 0 and entry.base_name.endswith(ending)
-    ]
+    entries = store.get_file_info(fs.FileSelector(path))
+    empty = [entry for entry in entries if entry.size == 0 and entry.base_name.endswith(ending)]
     listing = {
         "file_name": pa.array([unquote(entry.base_name) for entry in empty], pa.string()),
         "received_at": pa.array([entry.mtime for entry in empty], pa.timestamp("us", "UTC")),
         "content": pa.array([b""] * len(empty), pa.binary()),
     }
-    return spark.createDataFrame(pa.table(listing), REPORT_ARCHIVES)
+    return files.unionByName(spark.createDataFrame(pa.table(listing), REPORT_ARCHIVES).coalesce(1))
 
 
-def as_text(files: DataFrame) -> DataFrame:
-    """Decode `content` as UTF-8; invalid bytes become U+FFFD."""
-    return files.withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
+def as_reports(files: DataFrame) -> DataFrame:
+    """Files ready for parsing: evenly spread, with `content` decoded as UTF-8. Invalid bytes become U+FFFD."""
+    return spread(files).withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
 
 
 def write_files(files: DataFrame, folder: str) -> None:
@@ -88,7 +99,7 @@ def write_files(files: DataFrame, folder: str) -> None:
 
 def _read_files(spark: SparkSession, folder: str, ending: str) -> DataFrame:
     scan = spark.read.format("binaryFile").load(folder, pathGlobFilter=f"*{ending}")
-    return _named(scan).unionByName(empty_files(spark, folder, ending))
+    return with_empty_files(_named(scan), folder, ending)
 
 
 def _named(scan: DataFrame) -> DataFrame:

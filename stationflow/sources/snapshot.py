@@ -11,7 +11,7 @@ from stationflow.operators.catalog import station_series
 from stationflow.operators.ledger import without_tasks
 from stationflow.operators.notes import invalid_tasks
 from stationflow.operators.payloads import parse_payloads
-from stationflow.runtime import run_together, scratch_folder, spread
+from stationflow.runtime import run_together, spread
 from stationflow.sources import filesystem
 from stationflow.sources.deliveries import write_files
 from stationflow.sources.formats import no_rows
@@ -88,7 +88,7 @@ class Snapshot:
 
     def restore(self, *names: str, root: str | None = None) -> Workspace:
         """Write the named tables, unchanged, as the files of a new workspace, by default a scratch one."""
-        workspace = Workspace(self.spark, root or scratch_folder(self.spark, "workspace"))
+        workspace = Workspace(self.spark, root) if root else Workspace.scratch(self.spark)
 
         def write_archives(archives: DataFrame) -> None:
             write_files(archives, workspace.archive_folder)

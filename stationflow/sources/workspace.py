@@ -1,7 +1,8 @@
 """The folder in which one backfill keeps its catalogs, ledgers, deliveries and results."""
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Collection
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from stationflow.operators.catalog import station_series
 from stationflow.operators.ledger import without_tasks
 from stationflow.operators.notes import invalid_tasks
 from stationflow.operators.payloads import parse_payloads
+from stationflow.runtime import scratch_folder
 from stationflow.schemas import MEASUREMENT_KEY, STORED_SERIES
 from stationflow.sources import deliveries
 from stationflow.sources.dataset import Dataset, Seed
@@ -36,6 +38,7 @@ TEMPERATURE_FRAGMENTS = "fragments"
 class Store:
     """The three tables that an ingest keeps."""
 
+    name: str
     observations: Dataset
     resolved_stations: Dataset
     quarantine: Dataset
@@ -90,27 +93,28 @@ class Workspace:
         self.delivery_delays = self._table("delivery_delays", Parquet(schemas.DELIVERY_DELAYS), "task")
         self.reply_rates = self._table("reply_rates", Parquet(schemas.REPLY_RATES), "email", "hour_start")
 
-    def store(self, variables: Iterable[str]) -> Store:
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> Self:
+        """A new, empty workspace in the shared scratch folder, for trial runs."""
+        return cls(spark, scratch_folder(spark, "workspace"))
+
+    def store(self, variables: Collection[str]) -> Store:
         """The store for a set of variables.
 
         An ingest replaces whole tasks, so each set has its own: ingesting rain must not wipe the temperatures.
         The observations are too large to compact in passing; that is a job of its own.
         """
-        variables = sorted(set(variables))
-        folder = f"stores/{'-'.join(variables)}"
-        layout = Parquet(schemas.OBSERVATIONS, aliases=FRAGMENT_ALIASES)
-        fragments = Seed(f"{self.root}/{TEMPERATURE_FRAGMENTS}", layout, "*.parquet")
+        name = "-".join(sorted(set(variables)))
+        folder = f"stores/{name}"
+        observations = self._table(f"{folder}/observations", Parquet(schemas.OBSERVATIONS), "task")
+        if set(variables) == {T_MIN, T_MAX}:
+            layout = Parquet(schemas.OBSERVATIONS, aliases=FRAGMENT_ALIASES)
+            observations = replace(observations, seed=Seed(f"{self.root}/{TEMPERATURE_FRAGMENTS}", layout, "*.parquet"))
         return Store(
-            observations=Dataset(
-                self.spark,
-                f"{self.root}/{folder}/observations",
-                Parquet(schemas.OBSERVATIONS),
-                key=("task",),
-                seed=fragments if variables == [T_MAX, T_MIN] else None,
-                max_changes=None,
-            ),
-            resolved_stations=self._table(f"{folder}/resolved_stations", Parquet(schemas.RESOLVED_STATIONS), "task"),
-            quarantine=self._table(f"{folder}/quarantine", Parquet(schemas.REJECTS), "file_name"),
+            name,
+            replace(observations, max_changes=None),
+            self._table(f"{folder}/resolved_stations", Parquet(schemas.RESOLVED_STATIONS), "task"),
+            self._table(f"{folder}/quarantine", Parquet(schemas.REJECTS), "file_name"),
         )
 
     def catalog(self) -> DataFrame:

@@ -1,13 +1,15 @@
 """Taking in reports and service replies as they arrive, by the same steps as the batch jobs."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from stationflow.functions.text import REPORT_ENDING
+from stationflow.functions.text import ARCHIVE_ENDING, REPORT_ENDING, delivered_task
 from stationflow.operators.reports import TEMPERATURE_KEYWORDS
 from stationflow.plans import backfill, ingestion
+from stationflow.runtime import materialize
 from stationflow.sources import deliveries
 from stationflow.sources.streams import FILES_PER_BATCH
 from stationflow.sources.workspace import Workspace
@@ -25,23 +27,47 @@ def ingest_arriving_reports(
     Reports never affect each other, so the stream needs no state. Each micro-batch reads the payload log and
     the catalog afresh, and so knows the requests that were recorded after the stream began.
     """
-    spark, folder = workspace.spark, workspace.report_folder
+    folder, resolved = workspace.report_folder, workspace.store(keywords.values()).resolved_stations
 
-    def ingest(files: DataFrame) -> None:
-        arrived = files.unionByName(deliveries.empty_files(spark, folder, REPORT_ENDING))
-        ingestion.ingest_reports(workspace, deliveries.as_text(arrived), keywords).release()
+    def ingest(batch: DataFrame) -> None:
+        files = deliveries.with_empty_files(batch, folder, REPORT_ENDING).select("file_name", "content")
+        if resolved.exists():
+            files = files.union(deliveries.read_named_files(_earlier_files(files, resolved.read()), folder))
+        ingestion.ingest_reports(workspace, deliveries.as_reports(files), keywords).release()
 
-    files = deliveries.watch_folder(spark, folder, REPORT_ENDING, files_per_batch)
-    return start_stream(files, ingest, workspace.progress_folder("reports"), interval)
+    arriving = deliveries.watch_folder(workspace.spark, folder, REPORT_ENDING, files_per_batch)
+    return start_stream(arriving, ingest, _ingest_progress(workspace, "reports", keywords), interval)
 
 
-def record_arriving_replies(
-    workspace: Workspace, replies: DataFrame, interval: str | None = None
+def ingest_arriving_archives(
+    workspace: Workspace,
+    keywords: Mapping[str, str] = TEMPERATURE_KEYWORDS,
+    files_per_batch: int = FILES_PER_BATCH,
+    interval: str | None = None,
 ) -> StreamingQuery:
+    """Watch the archive folder and ingest new archives. A report that comes again replaces its earlier rows."""
+    folder = workspace.archive_folder
+
+    def ingest(batch: DataFrame) -> None:
+        files = deliveries.with_empty_files(batch, folder, ARCHIVE_ENDING)
+        ingestion.ingest_archives(workspace, files, keywords).release()
+
+    arriving = deliveries.watch_folder(workspace.spark, folder, ARCHIVE_ENDING, files_per_batch)
+    return start_stream(arriving, ingest, _ingest_progress(workspace, "archives", keywords), interval)
+
+
+def record_arriving_replies(workspace: Workspace, replies: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep the payload log and the ledger current. The two stored tables are all the state there is."""
-    return start_stream(
-        replies,
-        lambda batch: backfill.record_replies(workspace, batch),
-        workspace.progress_folder("replies"),
-        interval,
-    )
+    record = partial(backfill.record_replies, workspace)
+    return start_stream(replies, record, workspace.progress_folder("replies"), interval)
+
+
+def _earlier_files(files: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Files ingested before that belong to the same tasks. A task is replaced whole, so they must be read again."""
+    new = materialize(files.select("file_name", delivered_task("file_name", REPORT_ENDING).alias("task")))
+    return materialize(resolved.join(new, "task", "left_semi").select("file_name").subtract(new.select("file_name")))
+
+
+def _ingest_progress(workspace: Workspace, kind: str, keywords: Mapping[str, str]) -> str:
+    """Each store follows the deliveries on its own, so that watching for rain misses nothing seen for temperatures."""
+    return workspace.progress_folder(f"{kind}-{workspace.store(keywords.values()).name}")

@@ -1,6 +1,6 @@
 """Starting a stream with saved progress."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +15,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def start_stream(
@@ -27,5 +28,17 @@ def start_stream(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: write(batch))
-    with session_settings(rows.sparkSession, STATE_SETTINGS):
+    # Spark would otherwise start one task for each new file, only to look up its size.
+    listing = {LISTING_TASKS_SETTING: str(rows.sparkSession.sparkContext.defaultParallelism)}
+    with session_settings(rows.sparkSession, STATE_SETTINGS | listing):
         return writer.option("checkpointLocation", progress_folder).trigger(**trigger).start()
+
+
+def await_all(streams: Sequence[StreamingQuery]) -> None:
+    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+    try:
+        while streams:
+            streams = [stream for stream in streams if not stream.awaitTermination(timeout=1)]
+    finally:
+        for stream in streams:
+            stream.stop()

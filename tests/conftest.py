@@ -21,6 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "4",
+        "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),

@@ -175,6 +175,7 @@ def _reports(random: Random) -> list[tuple]:
 
     names = [f"export-{task}.csv" for task in TASKS[5:]] + [f"export-{TASKS[6]} (1).csv", f"export-{TASKS[0]}.CSV"]
     names += ["_hidden-1.csv", ".hidden-2.csv", "export-a:b%41+[c]{d}*é?.csv", "export-.csv"]
+    names += [f"second-{task}.csv" for task in (TASKS[7], TASKS[20])]
     stubs = ["", "\ufeffTitle", "Title\n\nOne\n", "\na\n\nb"]
     broken = {f"export-{task}.csv": stub for task, stub in zip(TASKS[1:], stubs)}
     contents = {name: text() for name in names} | broken

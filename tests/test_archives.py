@@ -43,7 +43,7 @@ def test_broken_archives_stay_in_quarantine_until_they_are_mended(spark, odd_sna
     workspace = tables.restore("station_catalog", "payload_log", "report_archives", root=str(tmp_path))
 
     def broken_after_ingest() -> list[tuple]:
-        ingestion.ingest_archives(workspace)
+        ingestion.ingest_archives(workspace, workspace.archives())
         return rows_of(workspace.temperatures.quarantine.read().where("reason = 'bad_archive'").select("task"))
 
     assert broken_after_ingest() == [(TASKS[0],), (TASKS[1],)]
@@ -91,4 +91,5 @@ def test_no_corruption_stops_the_job_or_yields_wrong_bytes():
 def test_of_equally_recent_copies_the_greatest_archive_and_its_last_member_win():
     now = datetime(2024, 1, 1)
     copies = [("a.zip", now, 5, "r.csv", b"1"), ("b.zip", now, 0, "r.csv", b"2"), ("b.zip", now, 1, "r.csv", b"3\xff")]
-    assert rows_of(archives.archived_reports(table(schemas.ARCHIVE_MEMBERS, copies))) == [("r.csv", "3\ufffd")]
+    members = table(schemas.ARCHIVE_MEMBERS, copies)
+    assert rows_of(archives.archived_reports(members, archives.superseded_copies(members))) == [("r.csv", "3\ufffd")]

@@ -13,6 +13,7 @@ from tests.builders import (
     arrow_table,
     data_block,
     january,
+    observation,
     reply,
     report,
     station_line,
@@ -63,14 +64,25 @@ def test_a_backfill_from_plan_to_backup(workspace, tmp_path, tmp_path_factory):
     assert (copy / f"reports/export-{task_id(1)}.csv").read_text() == text
 
 
-def test_archives_can_be_ingested_under_other_keywords(workspace, tmp_path, capsys):
+@pytest.mark.parametrize("command", ["ingest", "watch"])
+def test_the_same_archives_can_be_ingested_under_several_keywords(workspace, tmp_path, command):
     write_inputs(tmp_path)
     (tmp_path / "archives").mkdir()
-    text = report([data_block("Alfa", [2], "Neve")], [station_line("Alfa")])
+    text = report([data_block("Alfa", [2], "Neve"), data_block("Alfa", [3], "Vento")], [station_line("Alfa")])
     (tmp_path / "archives/a.zip").write_bytes(zipped({"export-t.csv": text}))
-    main(["ingest", str(tmp_path), "--archives", "--keywords", "Neve=SNOW"])
-    assert "export-t.csv" in capsys.readouterr().out
-    assert rows_of(workspace.store(["SNOW"]).observations.read().select("variable", "value")) == [("SNOW", 2.0)]
+    for keyword, variable, value in (("Neve", "SNOW", 2.0), ("Vento", "WIND", 3.0)):
+        main([command, str(tmp_path), "--archives", "--keywords", f"{keyword}={variable}"])
+        assert rows_of(workspace.store([variable]).observations.read().select("value")) == [(value,)]
+
+
+def test_the_monitors_follow_a_folder_of_fragments(workspace, tmp_path, tmp_path_factory):
+    fragments = tmp_path_factory.mktemp("fragments")
+    rows = [observation("a", january(1), value) for value in (1.0, 2.0)]
+    pq.write_table(arrow_table(schemas.OBSERVATIONS, rows), fragments / "1.parquet")
+    main(["monitor", str(tmp_path), str(fragments)])
+    assert rows_of(workspace.daily.read()) == [("a", january(1), None, 2.0, None)]
+    assert rows_of(workspace.duplicate_alerts.read().select("conflict")) == [(True,)]
+    assert rows_of(workspace.series_progress.read().select("n_rows")) == [(2,)]
 
 
 def test_both_catalogs_can_be_refreshed(workspace, tmp_path, capsys):

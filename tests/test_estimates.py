@@ -7,10 +7,11 @@ from statistics import fmean
 import pytest
 
 from stationflow import schemas
-from stationflow.operators import packing
+from stationflow.operators import inventory, packing
 from stationflow.plans import risk
 from stationflow.queries import bookkeeping, planning, planning_sql, store
 from stationflow.queries.store_sql import DATED_ROWS
+from stationflow.sources.snapshot import Snapshot
 from tests.builders import DAY, SENDER, item, january, table, task_id
 from tests.comparison import assert_same_rows, rows_of, run_sql
 
@@ -50,6 +51,12 @@ def test_distinct_counts_are_within_five_percent(spark, folder):
         assert estimated[2:] == pytest.approx(exact[2:], rel=0.05)
 
 
+def test_repeating_rows_changes_no_estimate(spark, folder):
+    rows = Snapshot(spark, folder)["observations"]
+    once, twice = (inventory.estimated_counts(copies).drop("n_rows") for copies in (rows.coalesce(1), rows.union(rows)))
+    assert_same_rows(twice, once)
+
+
 def held_out_auc(tasks: list[tuple]) -> float:
     failed, fine = ([row[3] for row in tasks if row[2] and row[1] == outcome] for outcome in (True, False))
     return fmean((one > other) + (one == other) / 2 for one in failed for other in fine)

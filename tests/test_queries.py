@@ -1,5 +1,8 @@
 """Every ready-made query against the DuckDB SQL that states its result, on sample, odd and empty tables."""
 
+from functools import partial
+
+import pyarrow as pa
 import pytest
 
 from stationflow.cli import named_queries
@@ -19,6 +22,7 @@ from stationflow.queries import (
     streams,
     streams_sql,
 )
+from stationflow.runtime import run_together
 from tests.comparison import assert_same_table, rows_of, run_sql
 
 STATED_BY_SQL = {
@@ -126,19 +130,20 @@ def test_no_query_is_left_out():
 
 
 @pytest.mark.parametrize("query", STATED_BY_SQL, ids=name_of)
-def test_odd_tables(spark, odd_snapshot, query):
-    expected = run_sql(STATED_BY_SQL[query], odd_snapshot)
-    assert expected.num_rows > 0
-    assert_same_table(query(spark, odd_snapshot), expected)
+def test_query_matches_its_sql(spark, samples, odd_snapshot, empty_snapshot, subtests, query):
+    folders = {"sample": str(samples / "sf0.01"), "odd": odd_snapshot, "empty": empty_snapshot}
 
+    def result_on(folder: str) -> pa.Table:
+        return query(spark, folder).toArrow()
 
-@pytest.mark.parametrize("query", STATED_BY_SQL, ids=name_of)
-def test_sample_tables(spark, samples, query):
-    folder = str(samples / "sf0.001")
-    assert_same_table(query(spark, folder), run_sql(STATED_BY_SQL[query], folder))
+    results = dict(zip(folders, run_together(spark, *[partial(result_on, folder) for folder in folders.values()])))
+    assert results["odd"].num_rows > 0
+    for tables, folder in folders.items():
+        with subtests.test(tables):
+            assert_same_table(results[tables], run_sql(STATED_BY_SQL[query], folder))
 
 
-@pytest.mark.parametrize("query", [*STATED_BY_SQL, *WITHOUT_SQL], ids=name_of)
+@pytest.mark.parametrize("query", WITHOUT_SQL, ids=name_of)
 def test_empty_tables_give_no_rows_or_zero_totals(spark, empty_snapshot, query):
-    totals = {reports.ingest_and_audit: [0] * 7, store.approx_store_counts: [0]}
-    assert [row[-1] for row in rows_of(query(spark, empty_snapshot))] == totals.get(query, [])
+    totals = [(-1, 0, 0, 0, 0)] if query is store.approx_store_counts else []
+    assert rows_of(query(spark, empty_snapshot)) == totals

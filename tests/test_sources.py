@@ -120,6 +120,12 @@ def test_changes_apply_in_order_and_leave_earlier_reads_alone(dataset):
     assert first.count() == 4
 
 
+def test_replacing_notes_only_the_keys_that_had_rows(spark, dataset):
+    dataset.overwrite(table(KEYED, [("old", 1), ("other", 1)]))
+    dataset.replace(table("key string", [("old",), ("new",)]), table(KEYED, [("new", 2)]))
+    assert rows_of(spark.read.parquet(f"{dataset.root}/keys/version=2")) == [("old",)]
+
+
 @pytest.mark.parametrize("write", [Dataset.overwrite, Dataset.append, Dataset.upsert])
 def test_a_write_that_fails_halfway_changes_nothing(spark, dataset, write):
     dataset.overwrite(table(KEYED, [("a", 1)]))
@@ -136,4 +142,5 @@ def test_a_dataset_compacts_itself_and_lists_what_it_no_longer_needs(dataset):
     for n in range(3):
         dataset.upsert(table(KEYED, [("a", n), (str(n), n)]))
     assert rows_of(dataset.read()) == [("0", 0), ("1", 1), ("2", 2), ("a", 2)]
-    assert dataset.unused_folders() == [f"{dataset.root}/rows/version={version}" for version in (1, 2, 3)]
+    unused = ["1.full", "2.upsert", "3.upsert", "version=1", "version=2", "version=3"]
+    assert [path.rpartition("/")[2] for path in dataset.unused_paths()] == unused
