@@ -40,8 +40,13 @@ def daily_values(daily: DataFrame, *keep: str) -> DataFrame:
 def daily_strips(observations: DataFrame) -> DataFrame:
     """The daily extremes as strips."""
     cells = place_in_strips(observations.where(is_plausible("value")))
+    return cells.groupBy("id", "strip").agg(strip_values())
+
+
+def strip_values() -> Column:
+    """Aggregate: the `values` of a strip, from rows that have a `cell` and a `value`."""
     extremes = [f"{pick}(value) FILTER (WHERE cell = {n})" for n, pick in enumerate(["min", "max"] * STRIP_DAYS)]
-    return cells.groupBy("id", "strip").agg(F.expr(f"array({', '.join(extremes)})").alias("values"))
+    return F.expr(f"array({', '.join(extremes)})").alias("values")
 
 
 def place_in_strips(observations: DataFrame) -> DataFrame:

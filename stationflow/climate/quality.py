@@ -6,11 +6,11 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationflow.climate.daily import STRIP_CELLS, cell_day, cell_variable, daily_strips, daily_values, place_in_strips
+from stationflow.climate.daily import STRIP_CELLS, cell_day, cell_variable, daily_values, place_in_strips, strip_values
 from stationflow.climate.summaries import COMPLETE_MONTH_DAYS
 from stationflow.functions.labels import labels_that_apply
 from stationflow.functions.numbers import is_finite, is_plausible
-from stationflow.operators.joins import never_broadcast, skew_join
+from stationflow.operators.joins import skew_join
 from stationflow.runtime import materialize
 from stationflow.spatial.areas import far_from_median, tile_stations
 from stationflow.spatial.nearest import NEIGHBOUR_RADIUS_M
@@ -36,52 +36,57 @@ def quality_flags(observations: DataFrame) -> DataFrame:
     - spike: the value is far above, or far below, those of both adjacent days;
     - stuck: the value stays the same for several consecutive days.
     """
-    strips, cell = daily_strips(observations), F.col("cell")
-    out_of_range = (
-        place_in_strips(observations.where(~is_plausible("value")))
-        .select("id", "strip", "cell", F.lit("out_of_range").alias("flag"))
-        .distinct()
-        .join(never_broadcast(strips), ["id", "strip"], "left")
+    plausible, cell = is_plausible("value"), F.col("cell")
+    strips = (
+        place_in_strips(observations.where("value IS NOT NULL"))
+        .withColumns({"implausible": ~plausible, "value": F.when(plausible, F.col("value"))})
+        .groupBy("id", "strip")
+        .agg(strip_values(), F.expr("bit_or(shiftleft(bigint(implausible), cell)) AS implausible_cells"))
     )
-    return out_of_range.unionByName(_suspect_cells(strips)).select(
-        "id",
-        cell_day(cell).alias("day"),
-        cell_variable(cell).alias("variable"),
-        "flag",
-        F.col("values")[cell].alias("value"),
+    checks = {
+        "out_of_range": F.getbit("implausible_cells", cell) == 1,
+        "inverted": F.expr("values[cell - cell % 2] > values[cell - cell % 2 + 1]"),
+        "spike": _is_spike(),
+        "stuck": _is_stuck(),
+    }
+    return (
+        strips.withColumn("stretch", _between_adjacent_strips())
+        .select("*", F.posexplode("values").alias("cell", "value"))
+        .where(reduce(or_, checks.values()))
+        .withColumn("flag", F.explode(labels_that_apply(**checks)))
+        .select("id", cell_day(cell).alias("day"), cell_variable(cell).alias("variable"), "flag", "value")
     )
 
 
-def _suspect_cells(strips: DataFrame) -> DataFrame:
-    """The inverted, spiking and stuck values. Each strip is laid between its two neighbours, to see past its ends."""
+def _between_adjacent_strips() -> Column:
+    """A strip's values laid between those of the strips before and after it, so that a check can see past its ends."""
     timeline = Window.partitionBy("id").orderBy("strip")
 
-    def values_of(offset: int) -> Column:
+    def adjacent(offset: int) -> Column:
         strip, values = (F.lead(name, offset).over(timeline) for name in ("strip", "values"))
         return F.when(strip == F.col("strip") + offset, values).otherwise(F.array_repeat(F.lit(None), STRIP_CELLS))
 
-    def value_after(days: int) -> Column:
-        return F.expr(f"stretch[{STRIP_CELLS} + cell + 2 * {days}]")
+    return F.concat(adjacent(-1), "values", adjacent(1))
+
+
+def _value_after(days: int) -> Column:
+    return F.col("stretch")[F.col("cell") + (STRIP_CELLS + 2 * days)]
+
+
+def _is_spike() -> Column:
+    rise, fall = (F.col("value") - _value_after(days) for days in (-1, 1))
+    # The product is large only if both steps go the same way, and spares most rows the costly rounding.
+    return (rise * fall > SPIKE_CELSIUS**2) & (F.round(F.least(F.abs(rise), F.abs(fall)), DECIMALS) > SPIKE_CELSIUS)
+
+
+def _is_stuck() -> Column:
+    value = F.col("value")
 
     def equal_days(direction: int) -> Column:
-        """How many days in a row, up to a stuck run's other days, have the same value."""
-        changes = [F.when(~value.eqNullSafe(value_after(direction * n)), n - 1) for n in range(1, STUCK_DAYS)]
+        changes = [F.when(~value.eqNullSafe(_value_after(direction * n)), n - 1) for n in range(1, STUCK_DAYS)]
         return F.coalesce(*changes, F.lit(STUCK_DAYS - 1))
 
-    value = value_after(0)
-    rise, fall = value - value_after(-1), value - value_after(1)
-    jump = F.when(rise * fall > SPIKE_CELSIUS**2, F.round(F.least(F.abs(rise), F.abs(fall)), DECIMALS))
-    checks = {
-        "inverted": F.expr("values[cell & -2] > values[cell | 1]"),
-        "spike": jump > SPIKE_CELSIUS,
-        "stuck": value.isNotNull() & (equal_days(-1) + 1 + equal_days(1) >= STUCK_DAYS),
-    }
-    return (
-        strips.withColumn("stretch", F.concat(values_of(-1), "values", values_of(1)))
-        .withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(STRIP_CELLS - 1))))
-        .where(reduce(or_, checks.values()))
-        .select("id", "strip", "cell", "values", F.explode(labels_that_apply(**checks)).alias("flag"))
-    )
+    return value.isNotNull() & (equal_days(-1) + 1 + equal_days(1) >= STUCK_DAYS)
 
 
 def neighbour_check(strips: DataFrame, stations: DataFrame, radius_m: int = NEIGHBOUR_RADIUS_M) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.text import ARCHIVE_ENDING, REPORT_ENDING, delivered_task, delivery_name
-from stationflow.operators.joins import skew_join
+from stationflow.operators.joins import broadcast_if_small, skew_join
 
 _UNPACKED = (
     "archive string, received_at timestamp, readable boolean, "
@@ -87,25 +87,19 @@ def _as_batch(archives: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
     )
 
 
-def superseded_copies(members: DataFrame) -> DataFrame:
-    """The `archive` and `member_no` of every report that has a later copy of the same name.
+def archived_reports(members: DataFrame) -> DataFrame:
+    """The latest copy of each top-level .csv member as `file_name` and UTF-8 `content`; bad bytes become U+FFFD.
 
-    Later means the archive received last, then the greatest archive name, then the last member within it.
+    Latest means the archive received last, then the greatest archive name, then the last member within it. Few
+    copies are superseded, so leaving those out rarely needs a shuffle of the texts.
     """
-    copies = _reports(members).select("member_name", F.struct("received_at", "archive", "member_no").alias("place"))
-    latest = copies.groupBy("member_name").agg(F.max("place").alias("latest"))
-    return skew_join(copies, latest, "member_name").where("place < latest").select("place.archive", "place.member_no")
-
-
-def archived_reports(members: DataFrame, superseded: DataFrame) -> DataFrame:
-    """The reports other than the `superseded` as `file_name` and UTF-8 `content`; invalid bytes become U+FFFD."""
-    current = _reports(members).join(superseded, ["archive", "member_no"], "left_anti")
-    return current.selectExpr("member_name AS file_name", "make_valid_utf8(string(content)) AS content")
-
-
-def _reports(members: DataFrame) -> DataFrame:
     name = F.col("member_name")
-    return members.where(name.endswith(REPORT_ENDING) & ~name.contains("/"))
+    reports = members.where(name.endswith(REPORT_ENDING) & ~name.contains("/"))
+    copies = reports.select(name, F.struct("received_at", "archive", "member_no").alias("place"))
+    latest = copies.groupBy(name).agg(F.max("place").alias("latest"))
+    superseded = skew_join(copies, latest, "member_name").where("place < latest").select("place.*")
+    current = reports.join(broadcast_if_small(superseded), ["archive", "member_no"], "left_anti")
+    return current.selectExpr("member_name AS file_name", "make_valid_utf8(string(content)) AS content")
 
 
 def archive_rejects(members: DataFrame) -> DataFrame:

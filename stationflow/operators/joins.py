@@ -5,6 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.runtime import materialize
+
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+
+# About what a value takes in a broadcast hash table, beside the bytes of a text.
+_VALUE_BYTES = 24
+
 
 def skew_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join so that adaptive execution can always split a hot key over many tasks.
@@ -22,6 +29,18 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how:
     return joined.drop("key_hash")
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Compute and measure a flat `lookup` first; its join broadcasts it if it is small and shuffles otherwise.
+
+    Adaptive execution would come to the same choice, but only after it has shuffled the large side for nothing.
+    """
+    lookup = materialize(lookup)
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in lookup.dtypes if kind == "string"]
+    row_bytes = sum(texts, F.lit(_VALUE_BYTES * len(lookup.columns)))
+    n_bytes = lookup.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(lookup) if n_bytes <= MAX_BROADCAST_BYTES else never_broadcast(lookup)
+
+
 def never_broadcast(side: DataFrame) -> DataFrame:
     """Have the join with this side shuffle both its inputs.
 

@@ -7,6 +7,7 @@ so the size that must stay within the cap is that range times the members, not t
 
 from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -150,31 +151,40 @@ def _pack_waves(items: DataFrame, max_rows: int, wave_size: int) -> DataFrame:
     slice_no = F.col("slice_no")
     full, with_room = [], waves.limit(0)
     for wave in range(waves.agg(F.max(slice_no)).first()[0] + 1):
-        waiting, placed = waves.where(slice_no == wave), []
-        for first, last in _pages(with_room, wave, wave_size):
-            offered = with_room.where(slice_no.between(first, last)).unionByName(waiting)
-            step = materialize(_place(offered, GROUP, max_rows, may_open=last == wave))
-            placed.append(step.where("batch_no IS NOT NULL"))
-            waiting = step.where("batch_no IS NULL")
-        members = reduce(DataFrame.unionByName, placed)
-        full.append(members.where("NOT has_room"))
-        with_room = members.where("has_room")
+        waiting, page, is_last = waves.where(slice_no == wave), [], False
+        while not is_last:
+            page, is_last = _next_page(with_room.where(slice_no > max(page, default=-1)), waiting, wave_size)
+            offered, passed_over = with_room.where(slice_no.isin(page)), with_room.where(~slice_no.isin(page))
+            step = materialize(_place(offered.unionByName(waiting), GROUP, max_rows, may_open=is_last))
+            waiting, placed = step.where("batch_no IS NULL"), step.where("batch_no IS NOT NULL")
+            full.append(placed.where("NOT has_room"))
+            with_room = materialize(passed_over.unionByName(placed.where("has_room")).hint("rebalance", "slice_no"))
     return reduce(DataFrame.unionByName, [*full, with_room])
 
 
-def _pages(members: DataFrame, wave: int, page_size: int) -> list[tuple[int, int]]:
-    """Cut the waves up to `wave` into runs whose batches with room hold about `page_size` members per group.
+def _next_page(members: DataFrame, waiting: DataFrame, page_size: int) -> tuple[list[int], bool]:
+    """The next waves whose batches the `waiting` items must try, and whether these are the last such waves.
 
-    There is one page unless a crowded name keeps very many batches open.
+    A page holds about `page_size` members per group. One page is enough unless a very common name keeps many
+    batches open. Then soon only items of that name are left waiting, and batches that have it are passed over.
     """
-    per_wave = members.groupBy(*GROUP, "slice_no").count().groupBy("slice_no").max("count").collect()
-    starts, held = [0], 0
-    for opened_in, size in sorted(per_wave):
-        if held and held + size > page_size:
-            starts.append(opened_in)
-            held = 0
-        held += size
-    return list(zip(starts, [start - 1 for start in starts[1:]] + [wave]))
+    names = waiting.groupBy(*GROUP).agg(
+        F.expr("if(count(name_key) = count(*) AND min(name_key) = max(name_key), min(name_key), NULL) AS only_name")
+    )
+    per_wave = (
+        skew_join(members, names.withColumn("waits", F.lit(True)), GROUP, "left")
+        .groupBy(*GROUP, "slice_no")
+        .agg(
+            F.count("*").alias("size"),
+            F.expr("count_if(waits AND batch_pos = 0) > count_if(name_key = only_name) AS may_accept"),
+        )
+        .groupBy("slice_no")
+        .agg(F.max("size").alias("size"), F.bool_or("may_accept").alias("may_accept"))
+    )
+    to_try = sorted(per_wave.where("may_accept").collect())
+    held_before = accumulate((wave.size for wave in to_try), initial=0)
+    page = [wave.slice_no for wave, held in zip(to_try, held_before) if held < page_size]
+    return page, len(page) == len(to_try)
 
 
 def _number_batches(packed: DataFrame) -> DataFrame:

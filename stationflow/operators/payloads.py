@@ -59,7 +59,7 @@ def newer_entries(payloads: DataFrame, log: DataFrame) -> DataFrame:
     A reply replaces any entry that did not come from a reply, and otherwise only that of an earlier reply.
     So replies can be recorded in any order and any number of times.
     """
-    recorded = parse_payloads(log).select(
+    recorded = parse_payloads(log.join(payloads, "task", "left_semi")).select(
         "task", F.when(F.isnotnull("reply_id"), F.struct("request_ts", "reply_id")).alias("recorded")
     )
     entry = payload_json(request_time=iso_text("request_ts"), reply_id=F.col("reply_id"))

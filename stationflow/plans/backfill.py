@@ -42,10 +42,15 @@ def request_items(
     max_rows: int = MAX_BATCH_ROWS,
     pack: Packer = packing.pack_first_fit,
 ) -> DataFrame:
-    """Pack any work items into requests and replace the outbox with their JSON payloads, by sending order."""
+    """Pack any work items into requests and replace the outbox with them, one line of JSON for each.
+
+    A line holds the `payload` to send and the `batch_items` to hand back with the service's reply.
+    """
     packed = pack(items, max_rows)
     requests = packing.batch_requests(packed, email)
-    outbox = requests.select("send_order", F.parse_json(payloads.payload_json()).alias("payload"))
+    outbox = requests.withColumns(
+        {"payload": F.parse_json(payloads.payload_json()), "batch_items": F.to_variant_object("batch_items")}
+    )
     run_together(
         workspace.spark,
         lambda: workspace.outbox.overwrite(outbox),

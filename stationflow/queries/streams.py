@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.operators.payloads import with_joined_lists
+from stationflow.runtime import LISTING_SETTINGS, session_settings
 from stationflow.sources.snapshot import Snapshot
 from stationflow.sources.workspace import Workspace
 from stationflow.streaming import intake, monitors
@@ -11,7 +12,8 @@ from stationflow.streaming import intake, monitors
 def stream_ingest_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The observation store after watching the report folder and ingesting each file as it is found."""
     workspace = Snapshot(spark, folder).restore("station_catalog", "payload_log", "report_files")
-    intake.ingest_arriving_reports(workspace).awaitTermination()
+    with session_settings(spark, LISTING_SETTINGS):
+        intake.ingest_arriving_reports(workspace).awaitTermination()
     return workspace.temperatures.observations.read()
 
 

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # With this many splits for each core, large and small ones even out by themselves.
 BALANCED_SPLITS_PER_CORE = 8
 
+# By default a stream starts one task for each new file, only to look up its size.
+LISTING_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "64"}
+
 # Results never depend on these settings; they only make the jobs faster or tidier.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -34,6 +38,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    **LISTING_SETTINGS,
 }
 
 
@@ -70,6 +75,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """`materialize` independent tables at the same time."""
+    return run_together(tables[0].sparkSession, *[partial(materialize, rows) for rows in tables])
+
+
 class ScratchTable:
     """Like `materialize`, but as Parquet, for wide `rows` whose readers each need a few columns or folders."""
 

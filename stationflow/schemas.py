@@ -11,7 +11,7 @@ LEDGER = f"task_id string, {WORK_ITEMS}"
 LEGACY_LEDGER = "id string, requests string"
 LEGACY_REQUESTS = "id string, agg_code int, part int, task string"
 PAYLOAD_LOG = "task string, payload string"
-OUTBOX = "send_order bigint, payload variant"
+OUTBOX = "send_order bigint, payload variant, batch_items variant"
 TASK_NOTES = "line_id bigint, file_name string, line_text string"
 REPLIES = (
     "reply_id bigint, batch_id bigint, attempt int, sent_at timestamp, email string, "

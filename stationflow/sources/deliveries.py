@@ -52,7 +52,7 @@ def watch_folder(spark: SparkSession, folder: str, ending: str, files_per_batch:
     """A stream of the files with this ending, except empty ones. They must appear whole, as by a rename."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE)
-    return _named(reader.load(folder, pathGlobFilter=f"*{ending}"))
+    return _named(reader.load(folder, pathGlobFilter=_name_pattern(ending)))
 
 
 def with_empty_files(files: DataFrame, folder: str, ending: str) -> DataFrame:
@@ -60,7 +60,7 @@ def with_empty_files(files: DataFrame, folder: str, ending: str) -> DataFrame:
     spark = files.sparkSession
     store, path = _open(filesystem.qualified_uri(spark, folder))
     entries = store.get_file_info(fs.FileSelector(path))
-    empty = [entry for entry in entries if entry.size == 0 and entry.base_name.endswith(ending)]
+    empty = [entry for entry in entries if entry.size == 0 and unquote(entry.base_name).endswith(ending)]
     listing = {
         "file_name": pa.array([unquote(entry.base_name) for entry in empty], pa.string()),
         "received_at": pa.array([entry.mtime for entry in empty], pa.timestamp("us", "UTC")),
@@ -98,7 +98,7 @@ def write_files(files: DataFrame, folder: str) -> None:
 
 
 def _read_files(spark: SparkSession, folder: str, ending: str) -> DataFrame:
-    scan = spark.read.format("binaryFile").load(folder, pathGlobFilter=f"*{ending}")
+    scan = spark.read.format("binaryFile").load(folder, pathGlobFilter=_name_pattern(ending))
     return with_empty_files(_named(scan), folder, ending)
 
 
@@ -114,6 +114,11 @@ def _stored_name(file_name: str) -> str:
     return re.sub(_UNSAFE_CHARACTER, lambda found: f"%{ord(found[0]):02X}", file_name)
 
 
+def _name_pattern(ending: str) -> str:
+    """Matches the stored names with this ending. If the ending is the whole name, its dot is encoded."""
+    return f"{{*{ending},{_stored_name(ending)}}}"
+
+
 def _open(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system for one of Spark's URIs; the two name only S3 differently."""
     return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))

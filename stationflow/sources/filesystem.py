@@ -15,11 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a small folder; none if it is missing."""
+    """The names in a small folder, except hidden ones; none if it is missing."""
     filesystem, location = _locate(spark, folder)
     if not filesystem.exists(location):
         return []
-    return [status.getPath().getName() for status in filesystem.listStatus(location)]
+    names = [status.getPath().getName() for status in filesystem.listStatus(location)]
+    return [name for name in names if not name.startswith((".", "_"))]
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

@@ -3,6 +3,7 @@
 `load` passes on any further column that Spark derives from folder names.
 """
 
+import uuid
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -17,8 +18,8 @@ from stationflow.schemas import column_types
 JSON_FILE_BYTES = 8 * 1024 * 1024
 CSV_FILE_ROWS = 100_000
 
-# Spark reads "" as null unless null has a spelling of its own. This one is not a Unicode character.
-_CSV_NULL = "\uffff"
+# Spark reads "" as null unless null has a spelling of its own. This one occurs in no file.
+_CSV_NULL = uuid.uuid4().hex
 
 
 class Format(Protocol):

@@ -1,5 +1,6 @@
 """A backfill exported as one folder of Parquet tables, as a backup, for analysis and for trial runs of the jobs."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -70,6 +71,10 @@ class Snapshot:
 
     def save(self, workspace: Workspace) -> None:
         """Export a workspace into the folder, which must not hold its tables yet."""
+
+        def delivered(folder: str, read: Callable[[], DataFrame], schema: str) -> DataFrame:
+            return read() if filesystem.exists(self.spark, folder) else no_rows(self.spark, schema)
+
         tables = {
             "station_catalog": workspace.stations.read(),
             "series_catalog": workspace.series.read(),
@@ -77,13 +82,10 @@ class Snapshot:
             "legacy_ledger": workspace.legacy_ledger.read(),
             "payload_log": workspace.payload_log.read(),
             "task_notes": workspace.notes().select(F.monotonically_increasing_id().alias("line_id"), "*"),
+            "report_files": delivered(workspace.report_folder, workspace.reports, schemas.REPORT_FILES),
+            "report_archives": delivered(workspace.archive_folder, workspace.archives, schemas.REPORT_ARCHIVES),
             "observations": workspace.temperatures.observations.read(),
         }
-        for name, folder, read in (
-            ("report_files", workspace.report_folder, workspace.reports),
-            ("report_archives", workspace.archive_folder, workspace.archives),
-        ):
-            tables[name] = read() if filesystem.exists(self.spark, folder) else no_rows(self.spark, TABLE_SCHEMAS[name])
         run_together(self.spark, *[partial(rows.write.parquet, self._path(name)) for name, rows in tables.items()])
 
     def restore(self, *names: str, root: str | None = None) -> Workspace:

@@ -49,7 +49,8 @@ def test_planning_writes_payloads_and_sets_oversize_items_aside(workspace, root)
     backfill.plan_requests(workspace, JANUARY, SENDER, max_rows=30)
     lines = [line for path in root.glob("outbox/rows/*/part-*") for line in path.read_text().splitlines()]
     expected = json.loads(payload(["a"], january(1), january(10)))
-    assert [json.loads(line) for line in lines] == [{"send_order": 1, "payload": expected}]
+    items = json.loads(json.dumps([dict(zip(schemas.WORK_ITEM_COLUMNS, ALFA))], default=str))
+    assert [json.loads(line) for line in lines] == [{"send_order": 1, "payload": expected, "batch_items": items}]
     assert rows_of(workspace.oversize_items.read()) == [BETA]
 
 

@@ -103,6 +103,15 @@ def test_waves_do_not_change_the_exact_packing(wave_size):
     assert_same_rows(packed, plain_first_fit(items, 100))
 
 
+def test_waves_stay_exact_when_one_name_keeps_most_batches_open():
+    random = Random(7)
+    names = [random.choice(["Centro"] * 8 + [None, f"Name {n}"]) for n in range(100)]
+    items = [item(name, f"s{n}", january(1), january(random.choice([9, 10]))) for n, name in enumerate(names)]
+    items += [item("Centro", f"s{n}", january(1), january(10), DAILY_MIN) for n in range(30)]
+    packed = packing.pack_first_fit(table(schemas.WORK_ITEMS, items), 30, wave_size=20)
+    assert_same_rows(packed, plain_first_fit(items, 30))
+
+
 def test_shards_cost_few_batches_and_ignore_row_order():
     items = crowded_queue(900)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow import runtime
-from stationflow.operators import audit
+from stationflow.operators import audit, joins
 from stationflow.operators.ingest import ingest
 from stationflow.queries import bookkeeping, catalogs, climate, planning, reports, store
 from stationflow.sources.snapshot import Snapshot
@@ -65,12 +65,19 @@ def test_ingested_measurements_are_neither_sorted_nor_broadcast(spark, odd_snaps
     assert down_to_the_blocks.count("Exchange") == 1 and not re.findall("Sort|Broadcast", down_to_the_blocks)
 
 
-def test_the_copies_of_a_hot_measurement_are_split_over_tasks(spark, settings):
+@pytest.mark.parametrize(("length", "join"), [(10, "BroadcastHashJoin"), (1000, "SortMergeJoin")])
+def test_a_lookup_is_broadcast_by_its_measured_size(spark, plan_of, monkeypatch, length, join):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    lookup = spark.range(3).selectExpr("id", f"repeat('x', {length}) AS text")
+    assert join in plan_of(spark.range(5).join(joins.broadcast_if_small(lookup), "id"))
+
+
+def test_the_copies_of_a_hot_measurement_are_split_over_tasks(spark, settings, monkeypatch):
     for name in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
         settings(f"spark.sql.adaptive.{name}", "16k")
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     settings("spark.sql.shuffle.partitions", "32")
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     rows = spark.range(0, 90_000, 1, 16).selectExpr(
         "string(if(id % 3 = 0, 0, id)) AS id", "timestamp_seconds(0) AS start_ts", "sin(id) AS value", "'v' AS variable"
     )

@@ -55,7 +55,7 @@ def test_json_objects_are_cut_into_files_that_any_reader_can_load(spark, tmp_pat
 
 
 def test_delivered_files_keep_any_name_and_any_bytes(spark, tmp_path):
-    names = ["a (1).zip", "_a.zip", ".a.zip", "a:b%41+[c]{d}*?\\.zip", "è" * 120 + ".zip"]
+    names = ["a (1).zip", "_a.zip", ".a.zip", ".zip", "a:b%41+[c]{d}*?\\.zip", "è" * 120 + ".zip"]
     files = [(name, name.encode() + b"\xff\r\n") for name in names] + [("empty:1.zip", b"")]
     folder = str(tmp_path / "a folder")
     deliveries.write_files(table("file_name string, content binary", [*files, ("other.ZIP", b"")]), folder)

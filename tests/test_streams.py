@@ -74,6 +74,7 @@ def test_live_tables_end_as_if_computed_at_once(workspace, tmp_path, odd_snapsho
 
     play(fragments(tmp_path, *inputs), start, getattr(workspace, target))
     assert_same_table(getattr(workspace, target).read(), run_sql(sql, odd_snapshot))
+    assert list(tmp_path.glob("progress/*/state/*/*/*.changelog"))
 
 
 def test_replies_are_recorded_alike_in_any_order(spark, tmp_path, odd_snapshot, play):
