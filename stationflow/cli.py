@@ -28,7 +28,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. The first rows of its result are shown, unless all are written to `--output`."""
     args = _parser().parse_args(argv)
-    spark = SparkSession.getActiveSession() or build_session()
+    spark = SparkSession.getActiveSession() or build_session(settings=dict(args.conf))
     result = args.run(Workspace(spark, args.folder), args)
     if result is not None and args.output:
         result.write.parquet(args.output)
@@ -144,11 +144,11 @@ def _backfill(args: Namespace) -> Backfill:
     return Backfill(args.variables, args.codes, args.periods, args.first_date, args.last_date, args.section_days)
 
 
-def _keyword(text: str) -> tuple[str, str]:
-    keyword, _, variable = text.partition("=")
-    if not keyword or not variable:
-        raise ArgumentTypeError(f"expected KEYWORD=VARIABLE, not {text!r}")
-    return keyword, variable
+def _assignment(text: str) -> tuple[str, str]:
+    name, _, value = text.partition("=")
+    if not name or not value:
+        raise ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value
 
 
 def _parser() -> ArgumentParser:
@@ -159,6 +159,7 @@ def _parser() -> ArgumentParser:
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         options.add_argument("folder", metavar=folder)
         options.add_argument("--output", help="new folder for the whole result, as Parquet")
+        options.add_argument("--conf", action="append", type=_assignment, default=[], help="a Spark NAME=VALUE")
         options.set_defaults(run=run)
         return options
 
@@ -186,7 +187,9 @@ def _parser() -> ArgumentParser:
     ingest, watch = command("ingest", _ingest), command("watch", _watch)
     for options in (ingest, watch):
         options.add_argument("--archives", action="store_true", help="read the ZIP archives instead of the reports")
-        options.add_argument("--keywords", nargs="+", type=_keyword, default=TEMPERATURE_KEYWORDS, metavar="WORD=VAR")
+        options.add_argument(
+            "--keywords", nargs="+", type=_assignment, default=TEMPERATURE_KEYWORDS, metavar="WORD=VARIABLE"
+        )
     for options in (record, monitor, watch):
         options.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
 

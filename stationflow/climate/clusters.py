@@ -3,7 +3,7 @@
 import json
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.operators.numbering import number_rows
@@ -45,16 +45,17 @@ def climate_clusters(daily: DataFrame, n_clusters: int = N_CLUSTERS) -> DataFram
     profiles = number_rows(station_profiles(daily), ["profile_mean", "id"], "rank")
     size, n_larger = divmod(profiles.count(), n_clusters)
     last_ranks = [size * group + min(group, n_larger) for group in range(1, n_clusters)]
-    group = sum(((F.col("rank") > last).cast("int") for last in last_ranks), F.lit(0))
+    by_warmth = sum(((F.col("rank") > last).cast("int") for last in last_ranks), F.lit(0))
 
-    centres = _centres(profiles.withColumn("group", group))
+    centres = _centres(profiles.withColumn("group", by_warmth))
     while True:
-        assigned = profiles.withColumn("group", F.array_min(_distances(centres))["group"])
+        assigned = _with_distances(profiles, centres).withColumn("group", F.expr("array_min(distances).group"))
         previous, centres = centres, _centres(assigned)
         if any(np.linalg.norm(centre - previous[group]) > SETTLED_CELSIUS for group, centre in centres.items()):
             continue
-        own = F.filter(_distances(centres), lambda centre: centre["group"] == F.col("group"))[0]
-        clustered = assigned.withColumn("own", own).select("id", "profile", "profile_mean", "own.*")
+        clustered = _with_distances(assigned, centres).selectExpr(
+            "id", "profile", "profile_mean", "inline(filter(distances, centre -> centre.group = group))"
+        )
         stray = _farthest_profile(clustered) if len(centres) < n_clusters else None
         if stray is None:
             return clustered.select("id", "profile_mean", "cluster", "distance")
@@ -69,18 +70,18 @@ def _centres(assigned: DataFrame) -> Centres:
     return {row.group: np.array(row.centre) for row in means}
 
 
-def _distances(centres: Centres) -> Column:
-    """For each centre, a struct of the profile's `distance` to it, its number as `cluster` and its `group`."""
-    # One JSON literal keeps the plan the same from pass to pass, so that Spark compiles it only once.
-    listed = [{"group": group, "profile": centre.tolist()} for group, centre in centres.items()]
-    literal = F.from_json(F.lit(json.dumps(listed)), "array<struct<group: int, profile: array<double>>>")
-
-    def describe(centre: Column, cluster: Column) -> Column:
-        squares = F.zip_with("profile", centre["profile"], lambda own, other: (own - other) * (own - other))
-        distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-        return F.struct(distance.alias("distance"), cluster.alias("cluster"), centre["group"].alias("group"))
-
-    return F.transform(literal, describe)
+def _with_distances(profiles: DataFrame, centres: Centres) -> DataFrame:
+    """Add `distances`: for each centre, the profile's `distance` to it, its number as `cluster` and its `group`."""
+    listed = json.dumps([{"group": group, "profile": centre.tolist()} for group, centre in centres.items()])
+    literal = F.from_json(F.lit(listed), "array<struct<group: int, profile: array<double>>>")
+    distances = F.expr(
+        """transform(centres, (centre, cluster) -> struct(
+               sqrt(aggregate(zip_with(profile, centre.profile, (a, b) -> a - b), 0D, (sum, d) -> sum + d * d))
+                   AS distance,
+               cluster AS cluster,
+               centre.group AS group))"""
+    )
+    return profiles.withColumn("centres", literal).withColumn("distances", distances)
 
 
 def _farthest_profile(clustered: DataFrame) -> list[float] | None:

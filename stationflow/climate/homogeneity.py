@@ -52,8 +52,7 @@ def homogenize(
     The daily rows are read only twice, whatever the number of passes. Stations without neighbours, or with too
     short a record to show a break, stay as they are.
     """
-    tiling = Tiling(materialize(tile_stations(stations, radius_m).members), radius_m)
-    means = materialize(monthly_means(daily))
+    tiling, means = tile_stations(stations, radius_m), materialize(monthly_means(daily))
     breaks = means.selectExpr("id", "month", "mean_temp AS shift").limit(0)
     for _ in range(max_passes):
         corrected = _with_adjustment(means, breaks, "month").withColumn("mean_temp", F.expr("mean_temp + adjustment"))
@@ -118,12 +117,11 @@ def _steps(differences: DataFrame, breaks: DataFrame) -> DataFrame:
     """The `step` in the differences at each known break, which has a `shift`, and at each newly found one."""
     timeline = Window.partitionBy("id").orderBy("month")
     stretches = (
-        differences.join(breaks, ["id", "month"], "left")
-        .withColumn("n_known", F.count("shift").over(timeline))
-        .groupBy("id", "segment", "n_known")
+        _with_breaks(differences, breaks)
+        .groupBy("id", "segment", F.expr("size(filter(breaks, b -> b.month <= month)) AS n_passed"))
         .agg(
             F.min("month").alias("month"),
-            F.max("shift").alias("shift"),
+            F.expr("max(get(filter(breaks, b -> b.month = month), 0).shift) AS shift"),
             F.avg("difference").alias("level"),
             F.avg("n_neighbours").alias("n_neighbours"),
         )
@@ -145,6 +143,10 @@ def _corrected_breaks(steps: DataFrame, largest: float) -> DataFrame:
 
 def _with_adjustment(rows: DataFrame, breaks: DataFrame, date: str) -> DataFrame:
     """Add as `adjustment` the sum of the shifts of the station's breaks that come after `date`."""
-    per_station = breaks.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("month", "shift"))).alias("breaks"))
     adjustment = F.expr(f"coalesce(aggregate(breaks, 0D, (total, b) -> total + if({date} < b.month, b.shift, 0)), 0)")
-    return rows.join(per_station, "id", "left").withColumn("adjustment", adjustment).drop("breaks")
+    return _with_breaks(rows, breaks).withColumn("adjustment", adjustment).drop("breaks")
+
+
+def _with_breaks(rows: DataFrame, breaks: DataFrame) -> DataFrame:
+    per_station = breaks.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("month", "shift"))).alias("breaks"))
+    return rows.join(per_station, "id", "left")

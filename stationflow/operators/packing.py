@@ -12,13 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationflow.functions.requests import (
-    MAX_BATCH_ROWS,
-    REPORT_FORMAT,
-    estimated_rows,
-    request_begin,
-    request_end,
-)
+from stationflow.functions.requests import MAX_BATCH_ROWS, REPORT_FORMAT, estimated_rows, request_begin, request_end
 from stationflow.functions.text import name_key
 from stationflow.operators.first_fit import place_items
 from stationflow.operators.joins import skew_join
@@ -30,7 +24,7 @@ from stationflow.schemas import WORK_ITEM_COLUMNS
 GROUP = ["timeline_section", "agg_period", "v"]
 BATCH_KEY = [*GROUP, "batch_no"]
 
-# The most items of one group that a task is handed at a time, by each packing method.
+# The items of one group that a task is handed at a time, by each packing method.
 WAVE_SIZE = 250_000
 SHARD_SIZE = 20_000
 

@@ -91,7 +91,8 @@ class ScratchTable:
 
     def drop(self) -> None:
         """Remove the folder that this table made for itself. Its rows cannot be read afterwards."""
-        filesystem.remove_folder(self.rows.sparkSession, self._folder)
+        storage, own_folder = filesystem.locate(self.rows.sparkSession, self._folder)
+        storage.delete(own_folder, True)
 
 
 def spread(scan: DataFrame) -> DataFrame:

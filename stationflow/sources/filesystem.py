@@ -3,20 +3,21 @@
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple:
+def locate(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that holds `path`, and the path in its terms."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """True if there is a file or folder at `path`."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     return filesystem.exists(location)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a small folder, except hidden ones; none if it is missing."""
-    filesystem, location = _locate(spark, folder)
+    filesystem, location = locate(spark, folder)
     if not filesystem.exists(location):
         return []
     names = [status.getPath().getName() for status in filesystem.listStatus(location)]
@@ -25,17 +26,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it is already there."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     filesystem.create(location, False).close()
 
 
-def remove_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that the caller has created, with all that it holds."""
-    filesystem, location = _locate(spark, folder)
-    filesystem.delete(location, True)
-
-
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """`path` as an absolute URI, which means the same on every machine of the cluster."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     return filesystem.makeQualified(location).toUri().toASCIIString()

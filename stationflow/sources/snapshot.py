@@ -91,6 +91,8 @@ class Snapshot:
     def restore(self, *names: str, root: str | None = None) -> Workspace:
         """Write the named tables, unchanged, as the files of a new workspace, by default a scratch one."""
         workspace = Workspace(self.spark, root) if root else Workspace.scratch(self.spark)
+        if filesystem.child_names(self.spark, workspace.root):
+            raise FileExistsError(f"{workspace.root} is not empty")
 
         def write_archives(archives: DataFrame) -> None:
             write_files(archives, workspace.archive_folder)

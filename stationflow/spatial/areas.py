@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.geo import AXES, EARTH_RADIUS_M, cartesian, cells_between, has_position
-from stationflow.operators.joins import skew_join
+from stationflow.operators.joins import broadcast_if_small, skew_join
 from stationflow.operators.matrices import as_arrays, as_matrix
 
 # A tile is this many radii wide, so that a value goes to about two tiles on average.
@@ -52,7 +52,7 @@ def tile_stations(stations: DataFrame, radius_m: int) -> Tiling:
         F.bool_or("at_home").alias("occupied"),
         F.expr(f"least({MAX_STATION_VALUES}, {TASK_VALUES} div count(*)) AS block_values"),
     )
-    return Tiling(skew_join(members, tiles.where("occupied").drop("occupied"), _TILE), radius_m)
+    return Tiling(broadcast_if_small(skew_join(members, tiles.where("occupied").drop("occupied"), _TILE)), radius_m)
 
 
 def neighbour_means(strips: DataFrame, tiling: Tiling) -> DataFrame:

@@ -14,6 +14,7 @@ from stationflow.operators import ledger, notes
 from stationflow.sources import deliveries, formats
 from stationflow.sources.dataset import Dataset
 from stationflow.sources.formats import Csv, JsonArrays, JsonLines, JsonObjects, Parquet
+from stationflow.sources.snapshot import Snapshot
 from tests.builders import DAILY_MAX, arrow_table, item, january, observation, payload, table, task_id
 from tests.comparison import assert_same_rows, rows_of
 
@@ -103,6 +104,12 @@ def test_a_missing_source_of_notes_does_not_hide_the_others(workspace, tmp_path)
     assert rows_of(mentions) == [("list", "listed"), ("pasted", task_id(1))]
 
 
+def test_a_snapshot_is_not_restored_over_an_existing_workspace(spark, odd_snapshot, tmp_path):
+    (tmp_path / "reports").mkdir()
+    with pytest.raises(FileExistsError):
+        Snapshot(spark, odd_snapshot).restore("report_files", root=str(tmp_path))
+
+
 def test_csv_files_that_disagree_on_their_columns_are_refused(spark, tmp_path):
     (tmp_path / "one.csv").write_text("key,n\n1,2\n")
     (tmp_path / "two.csv").write_text("n,key\n1,2\n")
