@@ -59,6 +59,7 @@ def test_a_backfill_from_plan_to_backup(workspace, tmp_path, tmp_path_factory):
     snapshot, copy = tmp_path_factory.mktemp("snapshot"), tmp_path_factory.mktemp("copy")
     run("export", snapshot)
     assert {row["status"] for row in run("query", "task_status", folder=snapshot)} == {"stored", "waiting"}
+    assert [row["n_rows"] for row in run("query", "stream_series_progress", folder=snapshot)] == [4, 4]
     run("restore", snapshot, folder=copy)
     assert_same_rows(Workspace(workspace.spark, str(copy)).ledger.read(), workspace.ledger.read())
     assert (copy / f"reports/export-{task_id(1)}.csv").read_text() == text

@@ -144,6 +144,14 @@ def test_the_reading_run_writes_its_findings(workspace, root):
     assert rows_of(workspace.orphan_tasks.read()) == [("one",), ("two",)]
 
 
+def test_a_task_does_not_become_an_orphan_when_its_report_is_cleared_away(workspace, root):
+    deliver(root, "asked", [1, 2, 3])
+    ingestion.ingest_reports(workspace, workspace.reports())
+    (root / "reports/export-asked.csv").unlink()
+    counts = dict(ingestion.ingest_and_audit(workspace).collect())
+    assert (counts["reports"], counts["stored_rows"], counts["orphan_tasks"]) == (0, 3, 0)
+
+
 def test_the_reading_run_needs_the_payload_log(spark, root):
     with pytest.raises(FileNotFoundError):
         ingestion.ingest_and_audit(Workspace(spark, str(root), payload_file=str(root / "elsewhere.json")))
