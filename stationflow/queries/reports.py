@@ -1,7 +1,5 @@
 """Queries that parse, resolve and ingest the delivered reports."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.operators import catalog, inventory, reports, resolution
@@ -11,7 +9,8 @@ from stationflow.runtime import materialize
 from stationflow.sources.snapshot import Snapshot
 from stationflow.sources.workspace import Workspace
 
-_INGEST_INPUTS = ("station_catalog", "payload_log", "report_files")
+# What an ingest looks up in its workspace.
+_LOOKUPS = ("station_catalog", "payload_log")
 
 
 def report_blocks(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,17 +92,22 @@ def report_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The whole ingest job: from a folder of reports to stored temperatures with station ids."""
-    return _ingest_restored_folder(spark, folder, reports.TEMPERATURE_KEYWORDS)
+    workspace = Snapshot(spark, folder).restore(*_LOOKUPS, "report_files")
+    payload_log, station_catalog = workspace.payload_log.seed.path, workspace.stations.seed.path
+    return ingestion.ingest_folder(spark, workspace.report_folder, payload_log, station_catalog, workspace.root)
 
 
 def ingest_rain_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The same ingest for precipitation, which needs only another header keyword and label."""
-    return _ingest_restored_folder(spark, folder, reports.RAIN_KEYWORDS)
+    tables = Snapshot(spark, folder)
+    workspace = tables.restore(*_LOOKUPS)
+    ingestion.ingest_reports(workspace, tables.reports(), reports.RAIN_KEYWORDS).release()
+    return workspace.store(reports.RAIN_KEYWORDS.values()).observations.read()
 
 
 def ingest_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest reports straight from their ZIP archives, surviving broken archives and second downloads."""
-    workspace = Snapshot(spark, folder).restore("station_catalog", "payload_log", "report_archives")
+    workspace = Snapshot(spark, folder).restore(*_LOOKUPS, "report_archives")
     ingestion.ingest_archives(workspace, workspace.archives()).release()
     return workspace.temperatures.observations.read()
 
@@ -115,15 +119,16 @@ def unpack_ledger_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def reingest_into_store(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest into the existing store and show, per task, whether its rows were replaced, added or kept."""
-    workspace = Snapshot(spark, folder).restore(*_INGEST_INPUTS, "observations")
+    tables = Snapshot(spark, folder)
+    workspace = tables.restore(*_LOOKUPS, "observations")
     before = workspace.temperatures.observations.read()
-    reported = ingestion.ingest_reports(workspace, workspace.reports()).reported_tasks()
+    reported = ingestion.ingest_reports(workspace, tables.reports()).reported_tasks()
     return inventory.task_changes(before, workspace.temperatures.observations.read(), reported)
 
 
 def ingest_and_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The whole reading run, summed up in seven counts: ingest, export the stations and audit the store."""
-    return ingestion.ingest_and_audit(Snapshot(spark, folder).restore(*_INGEST_INPUTS, "observations"))
+    return ingestion.ingest_and_audit(Snapshot(spark, folder).restore(*_LOOKUPS, "report_files", "observations"))
 
 
 def _listed_and_resolved(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -133,9 +138,3 @@ def _listed_and_resolved(spark: SparkSession, folder: str) -> tuple[DataFrame, D
 
 def _ingest(tables: Snapshot) -> Ingest:
     return ingest(tables.reports(), tables.payloads(), tables["station_catalog"])
-
-
-def _ingest_restored_folder(spark: SparkSession, folder: str, keywords: Mapping[str, str]) -> DataFrame:
-    workspace = Snapshot(spark, folder).restore(*_INGEST_INPUTS)
-    inputs = workspace.report_folder, workspace.payload_log.seed.path, workspace.stations.seed.path
-    return ingestion.ingest_folder(spark, *inputs, output_folder=workspace.root, keywords=keywords)

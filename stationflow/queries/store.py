@@ -68,8 +68,9 @@ def merge_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 def purge_failed_tasks(spark: SparkSession, folder: str) -> DataFrame:
     """Delete the stored rows of tasks noted as failed, and show what each series loses."""
-    workspace = Snapshot(spark, folder).restore("observations", "task_notes")
-    return maintenance.purge_failed_tasks(workspace.temperatures.observations, workspace.notes())
+    tables = Snapshot(spark, folder)
+    stored = tables.restore("observations").temperatures.observations
+    return maintenance.purge_failed_tasks(stored, tables["task_notes"])
 
 
 def compact_store(spark: SparkSession, folder: str) -> DataFrame:
