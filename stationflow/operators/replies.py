@@ -13,7 +13,7 @@ HTTP_FORBIDDEN = 403
 MAX_ATTEMPTS = 5
 
 
-def judge_replies(replies: DataFrame) -> DataFrame:
+def parse_replies(replies: DataFrame) -> DataFrame:
     """Add the `task` that each reply grants and the `detail` that it complains of; either may be null.
 
     Status 200 is not enough to grant a task: maintenance pages have it too.
@@ -28,7 +28,7 @@ def accepted_replies(replies: DataFrame) -> DataFrame:
     """The replies that grant a task, with that `task` in place of status and body."""
     # A filter would be pushed below the parsing of the body, and repeat it.
     granted = F.explode(F.array_compact(F.array("task"))).alias("task")
-    return judge_replies(replies.where(F.col("status_code") == HTTP_OK)).select(
+    return parse_replies(replies.where(F.col("status_code") == HTTP_OK)).select(
         "reply_id", "sent_at", "email", "batch_items", granted
     )
 
@@ -56,7 +56,7 @@ def accepted_payloads(accepted: DataFrame) -> DataFrame:
 
 def batch_outcomes(replies: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """How each batch ended (accepted, forbidden, exhausted or unfinished) and the service's last complaint."""
-    attempts = judge_replies(replies).select("batch_id", "reply_id", "sent_at", "status_code", "task", "detail")
+    attempts = parse_replies(replies).select("batch_id", "reply_id", "sent_at", "status_code", "task", "detail")
     recency, status = F.struct("sent_at", "reply_id"), F.col("status_code")
     outcome = (
         F.when(F.count("task") > 0, "accepted")
@@ -76,7 +76,7 @@ def batch_outcomes(replies: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Data
 
 def hourly_reply_rates(replies: DataFrame) -> DataFrame:
     """Accepted, refused and broken replies per sender and UTC hour. Works on a table or a stream."""
-    attempts = judge_replies(replies).select(
+    attempts = parse_replies(replies).select(
         "reply_id",
         "email",
         F.timestamp_seconds(floor_to(F.unix_seconds("sent_at"), HOUR_SECONDS)).alias("hour_start"),

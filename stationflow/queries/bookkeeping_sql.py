@@ -4,7 +4,7 @@ from stationflow.queries.planning_sql import (
     ACCEPTED_REPLIES,
     DAILY_WORK_ITEMS,
     FAILURE_MENTIONS,
-    JUDGED_REPLIES,
+    PARSED_REPLIES,
     VALID_REQUESTS,
     days_of,
 )
@@ -99,7 +99,7 @@ SELECT batch_id, count(*) AS n_attempts,
        last(r.task ORDER BY sent_at, reply_id) FILTER (r.task IS NOT NULL) AS task,
        last(detail ORDER BY sent_at, reply_id) FILTER (status_code != 200) AS last_detail,
        min(sent_at) AS first_sent, max(sent_at) AS last_sent
-FROM ({JUDGED_REPLIES}) r GROUP BY batch_id
+FROM ({PARSED_REPLIES}) r GROUP BY batch_id
 """
 
 TASK_STATUS = f"""

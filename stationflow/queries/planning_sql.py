@@ -130,14 +130,14 @@ SELECT line_id, 'list', line_text
 FROM task_notes WHERE regexp_full_match(file_name, 'invalid/[^/]+\.txt') AND line_text NOT IN ('', 'task')
 """
 
-JUDGED_REPLIES = f"""
+PARSED_REPLIES = f"""
 SELECT DISTINCT * REPLACE (make_timestamp(epoch_us(sent_at)) AS sent_at),
        CASE WHEN status_code = 200 THEN nullif({_json_string("task")}, '') END AS task,
        coalesce({_json_string("detail")}, {_json_string("details")}) AS detail
 FROM service_replies
 """
 
-ACCEPTED_REPLIES = f"SELECT * FROM ({JUDGED_REPLIES}) WHERE task IS NOT NULL"
+ACCEPTED_REPLIES = f"SELECT * FROM ({PARSED_REPLIES}) WHERE task IS NOT NULL"
 
 RECORDED_LEDGER = f"""
 SELECT * FROM request_ledger UNION ALL (

@@ -1,7 +1,7 @@
 """The final tables of the streams that have no batch query, in DuckDB SQL."""
 
 from stationflow.queries.bookkeeping_sql import PAYLOADS
-from stationflow.queries.planning_sql import JUDGED_REPLIES
+from stationflow.queries.planning_sql import PARSED_REPLIES
 from stationflow.queries.store_sql import DATED_ROWS
 
 DUPLICATE_ALERTS = f"""
@@ -34,5 +34,5 @@ HOURLY_REPLY_RATES = f"""
 SELECT email, date_trunc('hour', sent_at) AS hour_start, count(*) AS n_replies, count(task) AS n_accepted,
        count(*) FILTER (status_code != 200) AS n_refused, n_replies - n_accepted - n_refused AS n_broken,
        sum(if(task IS NULL, 0, len(batch_items)))::BIGINT AS items_accepted
-FROM ({JUDGED_REPLIES}) GROUP BY email, hour_start
+FROM ({PARSED_REPLIES}) GROUP BY email, hour_start
 """

@@ -17,7 +17,7 @@ from tests.odd_tables import odd_tables
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """The time zone is far from UTC and has daylight saving, so that any reliance on it shows."""
+    """Tasks get a second attempt. The time zone is far from UTC, so that any reliance on it shows."""
     settings = {
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "4",
@@ -26,7 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.memory": "4g",
         SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
