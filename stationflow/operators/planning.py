@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.functions.descriptors import descriptor_fields
 from stationflow.functions.requests import MAX_BATCH_ROWS, estimated_rows
 from stationflow.functions.times import DAY_SECONDS
 from stationflow.operators.joins import skew_join
@@ -105,11 +106,12 @@ def cut_into_sections(ranges: DataFrame, backfill: Backfill) -> DataFrame:
 
 
 def range_items(ranges: DataFrame, stations: DataFrame, backfill: Backfill) -> DataFrame:
-    """The work items that fetch any `ranges` of id, v, agg_period, from_date and to_date.
+    """The work items for those `ranges` of id, v, from_date and to_date that the backfill selects.
 
     Stations missing from the catalog are left out, because their reports could not be resolved.
     """
-    named = skew_join(ranges, stations.select("id", "name"), "id")
+    wanted = ranges.withColumns(descriptor_fields(F.col("v"))).where(backfill.selects())
+    named = skew_join(wanted, stations.select("id", "name"), "id")
     dated = named.withColumnsRenamed({"from_date": "begin_date", "to_date": "end_date"})
     return cut_into_sections(dated, backfill).select(*WORK_ITEM_COLUMNS)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.day_masks import calendar_parts, days_seen, days_within
-from stationflow.functions.descriptors import DAILY, descriptor_fields, stored_variable
+from stationflow.functions.descriptors import DAILY, stored_variable
 from stationflow.functions.numbers import is_number
 from stationflow.functions.text import ARCHIVE_ENDING, REPORT_ENDING, delivered_task, delivery_name
 from stationflow.functions.times import DAY_SECONDS, MICROS, day_count, month_number, month_start, seconds_between
@@ -35,8 +35,7 @@ def uncovered_ranges(items: DataFrame, requests: DataFrame) -> DataFrame:
 def uncovered_items(stations: DataFrame, series: DataFrame, backfill: Backfill, requests: DataFrame) -> DataFrame:
     """The backfill resumed by dates: work items for just the days that none of the ledger rows `requests` covers."""
     ranges = uncovered_ranges(work_items(station_series(stations, series), backfill), requests)
-    period = descriptor_fields(F.col("v"))["agg_period"]
-    return range_items(ranges.withColumn("agg_period", period), stations, backfill)
+    return range_items(ranges, stations, backfill)
 
 
 def repeated_requests(requests: DataFrame) -> DataFrame:
@@ -109,8 +108,8 @@ def refill_ranges(ledger: DataFrame, observations: DataFrame) -> DataFrame:
 
 
 def refill_items(stations: DataFrame, backfill: Backfill, ledger: DataFrame, observations: DataFrame) -> DataFrame:
-    """Work items that request the `refill_ranges` again, in the sections of the backfill's timeline."""
-    return range_items(refill_ranges(ledger, observations).withColumn("agg_period", F.lit(DAILY)), stations, backfill)
+    """Work items that request the backfill's share of the `refill_ranges` again."""
+    return range_items(refill_ranges(ledger, observations), stations, backfill)
 
 
 def deliveries(report_files: DataFrame, archives: DataFrame) -> DataFrame:

@@ -81,7 +81,9 @@ SELECT id, unnest(list(DISTINCT v)) AS v, day FROM (
 """
 
 REFILL_RANGES = runs_of(_UNFILLED_DAYS, "count(*) AS row_count")
-REFILL_REQUESTS = requests_for(items_for(runs_of(_UNFILLED_DAYS, "86400 AS agg_period")))
+
+_SELECTED_DAYS = f"FROM ({_UNFILLED_DAYS}) WHERE regexp_full_match(v, '[23],0,86400/([^,]+,){{3}}[^,]+/B12101')"
+REFILL_REQUESTS = requests_for(items_for(runs_of(_SELECTED_DAYS, "86400 AS agg_period")))
 
 MERGED_OBSERVATIONS = f"""
 SELECT id, variable, start_ts, stop_ts, number AS value, task, count(*) OVER slot AS n_copies,
