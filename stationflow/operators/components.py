@@ -14,15 +14,16 @@ from stationflow.operators.joins import skew_join
 from stationflow.runtime import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, *, native: bool = False) -> DataFrame:
     """Map each `node` of a two-column edge list to `component`, the least node connected to it.
 
-    A component's least node has no row of its own.
+    A component's least node has no row of its own. With `native` no Python runs on the executors, at the price of
+    a few more passes.
     """
     one, other = edges.columns
     links = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     links = links.where("high != low").distinct()
-    links = materialize(links.mapInArrow(_shortcut_batches, links.schema.toNullable()))
+    links = materialize(links if native else links.mapInArrow(_shortcut_batches, links.schema.toNullable()))
     while not _all_stars(links):
         links = materialize(_small_star(_large_star(links)))
     return links.toDF("node", "component")
