@@ -8,8 +8,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stationflow.sources.snapshot import TABLE_SCHEMAS
-
 # Two engines may round the last of nine decimals differently.
 TOLERANCE = 1e-8
 
@@ -19,9 +17,8 @@ Rows = DataFrame | pa.Table | Iterable[Sequence]
 def run_sql(sql: str, folder: str) -> pa.Table:
     """The result of DuckDB SQL over the tables in `folder`."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            if (path := Path(folder, f"{name}.parquet")).exists():
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{path}')")
+        for path in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
         return pa.table(connection.sql(sql))
 
 
