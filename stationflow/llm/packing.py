@@ -51,6 +51,8 @@ def write_buckets(sequences: DataFrame, folder: str) -> None:
 def _pack(rows: pa.Table, tokenizer: TokenizerFile, max_length: int, end_id: int) -> pa.Table:
     ids, counts = Encoder(tokenizer).encode(rows["text"])
     ids, counts = np.insert(ids, np.cumsum(counts), end_id).astype("<u4", copy=False), counts + 1
+    # Workers are reused, and Arrow would keep the memory of the encoding for the rest of their lives.
+    pa.default_memory_pool().release_unused()
     shuffled = np.argsort(rows["order"].to_numpy())
     doc_ids, doc_starts, totals = rows["doc_id"].take(shuffled), offsets_of(counts)[shuffled], counts[shuffled]
 

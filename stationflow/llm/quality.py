@@ -8,7 +8,6 @@ Discriminant Analysis", 1989). A score is the posterior that the difference of t
 import math
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations_with_replacement, pairwise
 from operator import eq
@@ -49,13 +48,13 @@ MIN_VARIANCE = 1e-4
 
 def text_statistics(text: Column | str) -> Column:
     """An array with the STATISTICS of a whole text. Null and blank texts give zeros."""
+    kinds = np.array([*map(_kind, map(chr, range(_COUNTED_CHARACTERS))), _LETTER], np.uint8)
 
+    # This is the same type of function as the one that scores, so that Spark runs both in one worker.
     @F.arrow_udf("array<double>")
-    def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kinds = np.array([*map(_kind, map(chr, range(_COUNTED_CHARACTERS))), _LETTER], np.uint8)
-        for texts in batches:
-            rows = [_statistics(text.as_py() or "", kinds) for text in texts]
-            yield as_arrays(np.array(rows, np.float64).reshape(-1, len(STATISTICS)))
+    def measure(texts: pa.Array) -> pa.Array:
+        rows = [_statistics(text.as_py() or "", kinds) for text in texts]
+        return as_arrays(np.array(rows, np.float64).reshape(-1, len(STATISTICS)))
 
     return measure(F.make_valid_utf8(text))
 
