@@ -5,6 +5,8 @@ import lzma
 import zipfile
 import zlib
 from collections.abc import Iterator
+from functools import partial
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,14 +17,12 @@ from stationflow.operators.joins import broadcast_if_small, skew_join
 
 _UNPACKED = (
     "archive string, received_at timestamp, readable boolean, "
-    "member_no int, member_name string, n_bytes bigint, content binary"
+    "member_no int, member_name string, n_bytes bigint, chunk_no int, content binary"
 )
+_PLACE = ("received_at", "archive", "member_no")
 
-# Unpacked members are handed back to Spark whenever this many bytes have piled up.
-_FLUSH_BYTES = 32 * 1024 * 1024
-
-# No task could hold more than this of one archive. A report is a thousand times smaller, so it is taken as broken.
-MAX_UNPACKED_BYTES = 1024**3
+# Members are unpacked, and handed back to Spark, about this many bytes at a time.
+CHUNK_BYTES = 32 * 1024 * 1024
 
 # What the standard library raises for cut, corrupt, encrypted or unsupported archives.
 _UNPACK_ERRORS = (
@@ -37,43 +37,63 @@ _UNPACK_ERRORS = (
 )
 
 
-def unpack_archives(archives: DataFrame) -> DataFrame:
-    """One row per member, other than folders, of every .zip file in `archives`.
+def unpack_archives(archives: DataFrame, reports_only: bool = False) -> DataFrame:
+    """The members, other than folders, of every .zip file in `archives`, each in chunks numbered from 0.
 
     An archive without members gives one row whose member columns are null. So does one of which any part
-    cannot be unpacked, with `readable` false: a partly broken download is not trusted.
+    cannot be unpacked, with `readable` false: a partly broken download is not trusted. With `reports_only`,
+    the members that are not top-level .csv files are checked and left out.
     """
-    zipped = archives.where(F.col("file_name").endswith(ARCHIVE_ENDING))
-    return zipped.select("file_name", "received_at", "content").mapInArrow(_unpack_batches, _UNPACKED)
+    zipped = archives.where(F.col("file_name").endswith(ARCHIVE_ENDING)).select("file_name", "received_at", "content")
+    return zipped.mapInArrow(lambda batches: _unpack_batches(batches, reports_only), _UNPACKED)
 
 
-def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpack_batches(batches: Iterator[pa.RecordBatch], reports_only: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, held = [], 0
         for index, content in enumerate(batch["content"]):
-            members = _members(content.as_py())
-            rows += [(index, True, no, name, len(data), data) for no, (name, data) in enumerate(members or [])]
-            if not members:
-                rows.append((index, members is not None, None, None, None, None))
-            held += sum(len(data) for _, data in members or [])
-            if held >= _FLUSH_BYTES or index == batch.num_rows - 1:
-                yield _as_batch(batch, rows)
-                rows, held = [], 0
-
-
-def _members(content: bytes) -> list[tuple[str, bytes]] | None:
+            for chunk in _chunks(content.as_py(), reports_only):
+                rows.append((index, *chunk))
+                held += len(chunk[-1] or b"")
+                if held >= CHUNK_BYTES:
+                    yield _as_batch(batch, rows)
+                    rows, held = [], 0
+        if rows:
+            yield _as_batch(batch, rows)
+
+
+def _chunks(content: bytes, reports_only: bool) -> Iterator[tuple]:
+    archive = _open_if_sound(content)
+    entries = [entry for entry in archive.infolist() if not entry.is_dir()] if archive else []
+    members = [(no, entry) for no, entry in enumerate(entries) if _is_report(entry.filename) or not reports_only]
+    if not members:
+        yield archive is not None, None, None, None, None, None
+    for member_no, entry in members:
+        with archive.open(entry) as member:
+            pieces = chain([member.read(CHUNK_BYTES)], iter(partial(member.read, CHUNK_BYTES), b""))
+            for chunk_no, data in enumerate(pieces):
+                yield True, member_no, entry.filename, len(data), chunk_no, data
+
+
+def _open_if_sound(content: bytes) -> zipfile.ZipFile | None:
+    """The archive, once every member has been read to its end and found to match its checksum."""
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            if sum(entry.file_size for entry in archive.infolist()) > MAX_UNPACKED_BYTES:
-                return None
-            entries = [(entry, archive.read(entry)) for entry in archive.infolist()]
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        for entry in archive.infolist():
+            with archive.open(entry) as member:
+                while member.read(CHUNK_BYTES):
+                    pass
     except _UNPACK_ERRORS:
         return None
-    return [(entry.filename, data) for entry, data in entries if not entry.is_dir()]
+    return archive
+
+
+def _is_report(member_name: str) -> bool:
+    return member_name.endswith(REPORT_ENDING) and "/" not in member_name
 
 
 def _as_batch(archives: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
-    indices, readable, numbers, names, sizes, contents = map(list, zip(*rows))
+    indices, readable, numbers, names, sizes, chunk_numbers, contents = map(list, zip(*rows))
     return pa.record_batch(
         {
             "archive": archives["file_name"].take(indices),
@@ -82,26 +102,46 @@ def _as_batch(archives: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
             "member_no": pa.array(numbers, pa.int32()),
             "member_name": pa.array(names, pa.string()),
             "n_bytes": pa.array(sizes, pa.int64()),
+            "chunk_no": pa.array(chunk_numbers, pa.int32()),
             "content": pa.array(contents, pa.binary()),
         }
     )
 
 
-def archived_reports(members: DataFrame) -> DataFrame:
-    """The latest copy of each top-level .csv member as `file_name` and UTF-8 `content`; bad bytes become U+FFFD.
+def latest_copies(members: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Where the latest copy of each report is, among the `members` and the result of an `earlier` call.
+
+    Latest means the archive received last, then the greatest archive name, then the last member within it.
+    """
+    copies = _reports(members).select("member_name", *_PLACE)
+    copies = copies if earlier is None else copies.unionByName(earlier.join(copies, "member_name", "left_semi"))
+    return copies.groupBy("member_name").agg(F.max(F.struct(*_PLACE)).alias("place")).select("member_name", "place.*")
+
+
+def archived_reports(members: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The members that are `latest_copies`, as `file_name` and UTF-8 `content`; bad bytes become U+FFFD.
 
-    Latest means the archive received last, then the greatest archive name, then the last member within it. Few
-    copies are superseded, so leaving those out rarely needs a shuffle of the texts.
+    Few copies are superseded and few have several chunks, so the other texts are rarely shuffled. A report is
+    parsed as one value: one beyond Spark's 2 GiB for a value fails the job.
     """
-    name = F.col("member_name")
-    reports = members.where(name.endswith(REPORT_ENDING) & ~name.contains("/"))
-    copies = reports.select(name, F.struct("received_at", "archive", "member_no").alias("place"))
-    latest = copies.groupBy(name).agg(F.max("place").alias("latest"))
-    superseded = skew_join(copies, latest, "member_name").where("place < latest").select("place.*")
-    current = reports.join(broadcast_if_small(superseded), ["archive", "member_no"], "left_anti")
+    reports, member = _reports(members), ["archive", "member_no"]
+    latest = latest_copies(members, earlier).select("member_name", F.struct(*_PLACE).alias("latest"))
+    unusual = (
+        skew_join(reports, latest, "member_name")
+        .withColumn("superseded", F.struct(*_PLACE) < F.col("latest"))
+        .where("superseded OR chunk_no > 0")
+    )
+    marked = reports.join(broadcast_if_small(unusual.select(*member, "superseded").distinct()), member, "left")
+    joined = F.expr("aggregate(sort_array(collect_set((chunk_no, content))), X'', (text, c) -> text || c.content)")
+    chunked = marked.where("NOT superseded").groupBy("member_name").agg(joined.alias("content"))
+    current = marked.where("superseded IS NULL").select("member_name", "content").union(chunked)
     return current.selectExpr("member_name AS file_name", "make_valid_utf8(string(content)) AS content")
 
 
+def _reports(members: DataFrame) -> DataFrame:
+    return members.where(F.col("member_name").endswith(REPORT_ENDING) & ~F.col("member_name").contains("/"))
+
+
 def archive_rejects(members: DataFrame) -> DataFrame:
     """A finding with the reason bad_archive for each archive that cannot be unpacked."""
     return members.where("NOT readable").select(
@@ -122,9 +162,10 @@ def archives_of(tasks: DataFrame, archives: DataFrame) -> DataFrame:
 
 def unpack_status(tasks: DataFrame, members: DataFrame) -> DataFrame:
     """For each distinct task, whether its archive is missing, unreadable or unpacked, and what it held."""
+    begins = F.col("chunk_no") == 0
     contents = members.groupBy("archive", "readable").agg(
-        F.count("member_name").cast("int").alias("n_members"),
-        F.count_if(F.col("member_name").endswith(REPORT_ENDING)).cast("int").alias("n_reports"),
+        F.count_if(begins).cast("int").alias("n_members"),
+        F.count_if(begins & F.col("member_name").endswith(REPORT_ENDING)).cast("int").alias("n_reports"),
         F.expr("coalesce(sum(n_bytes), 0) AS n_bytes"),
     )
     expected = tasks.select("task", delivery_name("task", ARCHIVE_ENDING).alias("archive"))

@@ -21,7 +21,8 @@ REPLIES = (
 REPORT_FILES = "file_name string, received_at timestamp, content string"
 REPORT_ARCHIVES = "file_name string, received_at timestamp, content binary"
 ARRIVALS = "file_name string, received_at timestamp"
-ARCHIVE_MEMBERS = "archive string, received_at timestamp, member_no int, member_name string, content binary"
+ARCHIVED_COPIES = "archive string, received_at timestamp, member_no int, member_name string"
+ARCHIVE_MEMBERS = f"{ARCHIVED_COPIES}, chunk_no int, content binary"
 
 OBSERVATIONS = "id string, start_ts timestamp, stop_ts timestamp, value double, variable string, task string"
 RESOLVED_STATIONS = (

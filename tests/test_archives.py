@@ -2,6 +2,7 @@
 
 import io
 import json
+import tracemalloc
 import zipfile
 from datetime import datetime
 from random import Random
@@ -91,4 +92,31 @@ def test_no_corruption_stops_the_job_or_yields_wrong_bytes():
 def test_of_equally_recent_copies_the_greatest_archive_and_its_last_member_win():
     now = datetime(2024, 1, 1)
     copies = [("a.zip", now, 5, "r.csv", b"1"), ("b.zip", now, 0, "r.csv", b"2"), ("b.zip", now, 1, "r.csv", b"3\xff")]
+    copies = [(*place, 0, content) for *place, content in copies]
     assert rows_of(archives.archived_reports(table(schemas.ARCHIVE_MEMBERS, copies))) == [("r.csv", "3\ufffd")]
+
+
+def test_an_archive_of_over_a_gibibyte_is_unpacked_in_bounded_memory():
+    buffer, mebibyte = io.BytesIO(), bytes(2**20)
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
+        archive.writestr("r.csv", "report")
+        with archive.open("filler.bin", "w") as member:
+            for _ in range(1025):
+                member.write(mebibyte)
+    files = table(schemas.REPORT_ARCHIVES, [("export-t.zip", datetime(2024, 1, 1), buffer.getvalue())])
+    assert rows_of(archives.unpack_archives(files, reports_only=True).select("content")) == [(b"report",)]
+
+    tracemalloc.start()
+    n_bytes = sum(len(chunk[-1]) for chunk in archives._chunks(buffer.getvalue(), reports_only=False))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n_bytes == 1025 * 2**20 + 6 and peak < 8 * archives.CHUNK_BYTES
+
+
+def test_a_report_in_many_chunks_is_put_together_and_counted_once(monkeypatch):
+    monkeypatch.setattr(archives, "CHUNK_BYTES", 3)
+    texts = {"long.csv": "èéèéèé and so on", "short.csv": "abc", "empty.csv": ""}
+    files = table(schemas.REPORT_ARCHIVES, [("export-t.zip", datetime(2024, 1, 1), zipped(texts))])
+    members = archives.unpack_archives(files)
+    assert_same_rows(archives.archived_reports(members), texts.items())
+    assert rows_of(archives.unpack_status(table("task string", [("t",)]), members)) == [("t", "unpacked", 3, 3, 25)]
