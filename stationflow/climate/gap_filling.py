@@ -40,7 +40,7 @@ def fill_daily_gaps(strips: DataFrame, stations: DataFrame, radius_m: int = REGI
 
     The estimate is the series' yearly cycle plus a predicted departure from it. That is learned, from all other
     days, out of the neighbours' mean departure on the day and out of the station's own and the neighbours'
-    departures on the surrounding days. Test rows carry the `actual` value.
+    departures on the surrounding days. Test rows carry the `actual` value. Short series serve as neighbours too.
     """
     records = strips.groupBy("id")
     departures = records.applyInArrow(lambda rows: _Record(rows).departure_strips(), _STRIPS)
@@ -62,7 +62,6 @@ class _Record:
         self.withheld = (self.dates - self.dates.astype("datetime64[M]")).astype(int) + 1 == WITHHELD_DAY
 
         self.values = self._by_day(rows, "values")
-        self.values[(~np.isnan(self.values)).sum(axis=1) < MIN_CYCLE_DAYS] = np.nan
         self.cycles = np.array([_yearly_cycle(self.days, self._visible(values)) for values in self.values])
         self.departures = np.clip(self.values - self.cycles, -MAX_DEPARTURE_CELSIUS, MAX_DEPARTURE_CELSIUS)
 
@@ -80,7 +79,8 @@ class _Record:
         known = ~np.isnan(self.values)
         n_so_far = known.cumsum(axis=1)
         gap = ~known & (n_so_far > 0) & (n_so_far < n_so_far[:, -1:])
-        variable, day = np.nonzero(gap | (known & self.withheld))
+        is_long = n_so_far[:, -1:] >= MIN_CYCLE_DAYS
+        variable, day = np.nonzero(is_long & (gap | (known & self.withheld)))
         return pa.table(
             {
                 "id": pa.repeat(self.id, len(day)),

@@ -41,7 +41,7 @@ def pack_first_fit(items: DataFrame, max_rows: int = MAX_BATCH_ROWS, wave_size:
     of `wave_size` items, and only its batches that still have room are carried from wave to wave. Where the
     exact order does not matter, `pack_sharded` is parallel within groups too.
     """
-    return _pack(items, max_rows, wave_size, _pack_waves)
+    return _pack(items, max_rows, wave_size, _pack_exactly)
 
 
 def pack_sharded(items: DataFrame, max_rows: int = MAX_BATCH_ROWS, shard_size: int = SHARD_SIZE) -> DataFrame:
@@ -105,10 +105,7 @@ def _pack(
             "has_room": F.lit(True),
         }
     )
-    if waiting.groupBy(*GROUP).count().where(F.col("count") > slice_size).isEmpty():
-        packed = _place(waiting, GROUP, max_rows)
-    else:
-        packed = _number_batches(pack_slices(waiting, max_rows, slice_size))
+    packed = pack_slices(waiting, max_rows, slice_size)
     return packed.select(*items.columns, F.lit(False).alias("oversize"), "batch_no", "batch_pos").unionByName(
         items.where(oversize).withColumn("oversize", F.lit(True)), allowMissingColumns=True
     )
@@ -134,7 +131,14 @@ def _pack_shards(items: DataFrame, max_rows: int, shard_size: int) -> DataFrame:
     n_shards = F.ceil(F.least(F.count("*") / shard_size, full_batches / MIN_SHARD_BATCHES))
     ranked = _rank_in_group(items, ["name_key", *queue_order()], n_shards.alias("n_shards"))
     sharded = ranked.withColumn("slice_no", F.expr("int(rank % n_shards)")).select(*items.columns)
-    return materialize(_place(sharded, [*GROUP, "slice_no"], max_rows))
+    return _number_batches(materialize(_place(sharded, [*GROUP, "slice_no"], max_rows)))
+
+
+def _pack_exactly(items: DataFrame, max_rows: int, wave_size: int) -> DataFrame:
+    """Groups that fit one wave need no ranking; the batches are the same either way."""
+    if items.groupBy(*GROUP).count().where(F.col("count") > wave_size).isEmpty():
+        return _place(items, GROUP, max_rows)
+    return _number_batches(_pack_waves(items, max_rows, wave_size))
 
 
 def _pack_waves(items: DataFrame, max_rows: int, wave_size: int) -> DataFrame:
