@@ -4,8 +4,8 @@ Values come in strips: one row per station `id` and stretch of time `strip`, a w
 `values` of fixed length. Two values are simultaneous if they have the same place in the same strip.
 
 Spark cuts the map into tiles and time into blocks, and sends each task one tile and block together with the
-stations just outside the tile. The more crowded a tile, the shorter its blocks. Pairs of stations exist only
-as small masks inside a task and are never shuffled.
+stations just outside the tile. A crowded tile is cut into smaller ones, and the more crowded these still are,
+the shorter their blocks. Pairs of stations exist only as small masks inside a task and are never shuffled.
 """
 
 import math
@@ -20,16 +20,20 @@ from pyspark.sql import functions as F
 from stationflow.functions.geo import AXES, EARTH_RADIUS_M, cartesian, cells_between, has_position
 from stationflow.operators.joins import broadcast_if_small, skew_join
 from stationflow.operators.matrices import as_arrays, as_matrix
+from stationflow.runtime import materialize
 
-# A tile is this many radii wide, so that a value goes to about two tiles on average.
-TILE_RADII = 8
+# The widths of tiles in radii. With the first, a value goes to about two tiles on average. A tile with more stations
+# than this is halved along each axis; below the last width, its parts would all need nearly the same neighbours.
+TILE_RADII = (8, 4, 2, 1)
+TILE_STATIONS = 500
 
 # What one task holds: about this many values, at most this many per station, and masks of this many pairs.
 TASK_VALUES = 1_000_000
 MAX_STATION_VALUES = 512
 MASK_PAIRS = 1_000_000
 
-_TILE = [f"tile_{axis}" for axis in AXES]
+_CELL = [f"tile_{axis}" for axis in AXES]
+_TILE = ["side", *_CELL]
 
 
 @dataclass(frozen=True)
@@ -42,17 +46,29 @@ class Tiling:
 
 def tile_stations(stations: DataFrame, radius_m: int) -> Tiling:
     """Prepare comparisons within `radius_m` among the stations that have a position."""
-    side, reach = TILE_RADII * radius_m, radius_m + 1
-    members = stations.where(has_position()).withColumns(cartesian()).select("id", "height", *AXES)
-    for axis, tile in zip(AXES, _TILE):
-        members = members.withColumn(tile, cells_between(F.col(axis) - reach, F.col(axis) + reach, side))
-    at_home = " AND ".join(f"floor({axis} / {side}) = {tile}" for axis, tile in zip(AXES, _TILE))
-    members = members.withColumn("at_home", F.expr(at_home))
-    tiles = members.groupBy(*_TILE).agg(
-        F.bool_or("at_home").alias("occupied"),
-        F.expr(f"least({MAX_STATION_VALUES}, {TASK_VALUES} div count(*)) AS block_values"),
+    side, reach = F.col("side"), radius_m + 1
+    placed = stations.where(has_position()).withColumns(cartesian()).select("id", "height", *AXES)
+    members = placed.withColumn("side", F.explode(F.lit([radii * radius_m for radii in TILE_RADII])))
+    home = [F.floor(F.col(axis) / side).alias(cell) for axis, cell in zip(AXES, _CELL)]
+    tiles = _uncrowded_tiles(members.groupBy("side", *home).count(), radius_m)
+
+    for axis, cell in zip(AXES, _CELL):
+        members = members.withColumn(cell, cells_between(F.col(axis) - reach, F.col(axis) + reach, side))
+    members = members.withColumn("at_home", F.array(*home) == F.array(*_CELL))
+    members = materialize(skew_join(members, tiles, _TILE, "left_semi"))
+    blocks = members.groupBy(*_TILE).agg(
+        F.expr(f"least({MAX_STATION_VALUES}, {TASK_VALUES} div count(*)) AS block_values")
     )
-    return Tiling(broadcast_if_small(skew_join(members, tiles.where("occupied").drop("occupied"), _TILE)), radius_m)
+    return Tiling(broadcast_if_small(skew_join(members, blocks, _TILE)), radius_m)
+
+
+def _uncrowded_tiles(counts: DataFrame, radius_m: int) -> DataFrame:
+    """Of the occupied tiles of all widths, the widest that need no halving. Each station lies in exactly one."""
+    side = F.col("side")
+    is_halved = (F.col("count") > TILE_STATIONS) & (side > TILE_RADII[-1] * radius_m)
+    halved = counts.where(is_halved).select(F.array(*_TILE).alias("parent"), F.lit(True).alias("is_part"))
+    tiles = counts.where(~is_halved).withColumn("parent", F.array(2 * side, *[F.shiftright(cell, 1) for cell in _CELL]))
+    return tiles.join(halved, "parent", "left").where(F.col("is_part") | (side == TILE_RADII[0] * radius_m))[_TILE]
 
 
 def neighbour_means(strips: DataFrame, tiling: Tiling) -> DataFrame:
@@ -60,6 +76,11 @@ def neighbour_means(strips: DataFrame, tiling: Tiling) -> DataFrame:
     return _apply_by_area(strips, tiling, _means, "n_neighbours array<int>, means array<double>")
 
 
+def local_maxima(strips: DataFrame, tiling: Tiling) -> DataFrame:
+    """The strips with the array `maxima` added: the greatest values of the station itself and its neighbours."""
+    return _apply_by_area(strips, tiling, _maxima, "maxima array<double>")
+
+
 def far_from_median(
     strips: DataFrame, tiling: Tiling, lapse: float, tolerance: float, min_neighbours: int
 ) -> DataFrame:
@@ -154,6 +175,15 @@ def _means(area: _Area) -> pa.Table:
     return area.result(counts > 0, n_neighbours=counts.astype(np.int32), means=means)
 
 
+def _maxima(area: _Area) -> pa.Table:
+    values, maxima = np.nan_to_num(area.values, nan=-np.inf), np.full(area.values.shape, np.nan)
+    for members, core, fringe, mask in area.neighbourhoods():
+        for time, at_time in enumerate(values.T):
+            in_core = at_time[core].max(initial=-np.inf)
+            maxima[members, time] = np.where(mask, at_time[fringe], -np.inf).max(axis=1, initial=in_core)
+    return area.result(np.isfinite(maxima), maxima=np.where(np.isfinite(maxima), maxima, np.nan))
+
+
 def _outliers(area: _Area, lapse: float, tolerance: float, min_neighbours: int) -> pa.Table:
     at_sea_level = area.values + lapse * area.heights[:, None]
     counts, medians = np.zeros(area.values.shape, np.int32), np.full(area.values.shape, np.nan)

@@ -57,6 +57,7 @@ def test_means_and_medians_of_neighbours_are_exact(monkeypatch, tight):
     if tight:
         monkeypatch.setattr(areas, "TASK_VALUES", 100)
         monkeypatch.setattr(areas, "MASK_PAIRS", 200)
+        monkeypatch.setattr(areas, "TILE_STATIONS", 20)
     random, heights = Random(3), {station[0]: station[5] for station in STATIONS}
     strips = {
         (station, strip): [random.choice([None, random.gauss(0, 2), random.gauss(0, 9)]) for _ in range(2)]
@@ -82,3 +83,14 @@ def test_means_and_medians_of_neighbours_are_exact(monkeypatch, tight):
     tiling = areas.tile_stations(table(schemas.STATIONS, STATIONS), 30_000)
     assert_same_rows(cells(areas.neighbour_means(rows, tiling), "means"), means)
     assert_same_rows(cells(areas.far_from_median(rows, tiling, 0.01, 10, 3), "medians"), outliers)
+
+
+def test_a_tile_with_a_third_of_the_stations_is_split_in_space(monkeypatch):
+    monkeypatch.setattr(areas, "TILE_STATIONS", 30)
+    random = Random(5)
+    places = [(random.randint(100_000, 2_000_000), random.randint(100_000, 2_000_000)) for _ in range(1000)]
+    places += [(random.randint(10_000_000, 90_000_000), random.randint(0, 60_000_000)) for _ in range(2000)]
+    stations = table(schemas.STATIONS, [(str(n), "Name", "net", *place, 0.0) for n, place in enumerate(places)])
+    members = areas.tile_stations(stations, 30_000).members.toPandas()
+    assert sorted(members[members.at_home].id) == sorted(map(str, range(3000)))
+    assert members.groupby(areas._TILE).size().max() < 300
