@@ -1,6 +1,6 @@
 """Finding and removing the shifts that a move or a new sensor leaves in a station's record."""
 
-import warnings
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stationflow.climate.summaries import monthly_anomalies, monthly_means
 from stationflow.functions.times import month_number, month_start
 from stationflow.runtime import materialize
-from stationflow.spatial.areas import Tiling, neighbour_means, tile_stations
+from stationflow.spatial.areas import Tiling, local_maxima, neighbour_means, tile_stations
 
 COMPARISON_RADIUS_M = 100_000
 MIN_SEGMENT_MONTHS = 12
@@ -19,12 +19,14 @@ MIN_SHIFT_CELSIUS = 0.8
 DECIMALS = 6
 
 # A break shows in its neighbours too, but at most half as large if they have another station to compare
-# with. So one pass takes on only the new breaks above this share of the largest step.
+# with. So one pass takes on only the new breaks above this share of the largest step around them.
 STRONG_BREAK_SHARE = 0.55
 
 # Corrections are refined until no break leaves a step larger than this.
 SETTLED_CELSIUS = 0.1
-MAX_PASSES = 30
+
+# A pass may overshoot, but this many in a row that neither find a break nor shrink the steps will never end.
+STALLED_PASSES = 5
 
 
 def homogeneous_segments(anomalies: DataFrame, stations: DataFrame, radius_m: int = COMPARISON_RADIUS_M) -> DataFrame:
@@ -42,27 +44,31 @@ def homogeneous_segments(anomalies: DataFrame, stations: DataFrame, radius_m: in
     )
 
 
-def homogenize(
-    daily: DataFrame, stations: DataFrame, radius_m: int = COMPARISON_RADIUS_M, max_passes: int = MAX_PASSES
-) -> DataFrame:
+def homogenize(daily: DataFrame, stations: DataFrame, radius_m: int = COMPARISON_RADIUS_M) -> DataFrame:
     """The daily table with each station's past shifted to agree with its present, by `adjustment` degrees.
 
-    Breaks are sought in the monthly means, the strongest are corrected, and the comparison is repeated until
-    none remains. Each pass also measures the known breaks again, against neighbours that have become cleaner.
+    Breaks are sought in the monthly means, the strongest of each neighbourhood are corrected, and the comparison is
+    repeated until none remains; if the passes stall before that, the job fails. Each pass also measures the known
+    breaks again, against neighbours that have become cleaner.
+
     The daily rows are read only twice, whatever the number of passes. Stations without neighbours, or with too
     short a record to show a break, stay as they are.
     """
     tiling, means = tile_stations(stations, radius_m), materialize(monthly_means(daily))
     breaks = means.selectExpr("id", "month", "mean_temp AS shift").limit(0)
-    for _ in range(max_passes):
+    n_known, least_misfit, n_stalled = 0, math.inf, 0
+    while True:
         corrected = _with_adjustment(means, breaks, "month").withColumn("mean_temp", F.expr("mean_temp + adjustment"))
         steps = materialize(_steps(_differences(monthly_anomalies(corrected), tiling), breaks))
-        largest, n_new = steps.selectExpr("coalesce(max(abs(step)), 0)", "count_if(shift IS NULL)").first()
-        if n_new == 0 and largest <= SETTLED_CELSIUS:
+        totals = steps.selectExpr("count(*)", "count(shift)", "coalesce(max(abs(step)), 0)", "sum(step * step)")
+        n_steps, n_breaks, largest, misfit = totals.first()
+        if n_steps == n_breaks and largest <= SETTLED_CELSIUS:
             break
-        breaks = _corrected_breaks(steps, largest)
-    else:
-        warnings.warn(f"Breaks may remain after {max_passes} passes", stacklevel=2)
+        if n_breaks > n_known or misfit < least_misfit:
+            n_known, least_misfit, n_stalled = max(n_breaks, n_known), misfit, 0
+        elif (n_stalled := n_stalled + 1) == STALLED_PASSES:
+            raise RuntimeError(f"Homogenizing has stalled with a step of {largest:.2f} degrees left")
+        breaks = materialize(_corrected_breaks(steps, tiling))
 
     adjusted = {name: F.col(name) + F.col("adjustment") for name in ("t_min", "t_max", "t_mean")}
     return _with_adjustment(daily, breaks, "day").withColumns(adjusted)
@@ -129,14 +135,15 @@ def _steps(differences: DataFrame, breaks: DataFrame) -> DataFrame:
     return stretches.withColumn("step", F.col("level") - F.lag("level").over(timeline)).where("step IS NOT NULL")
 
 
-def _corrected_breaks(steps: DataFrame, largest: float) -> DataFrame:
+def _corrected_breaks(steps: DataFrame, tiling: Tiling) -> DataFrame:
     """The known and the strong new breaks, each with the `shift` for the months before it.
 
     A shift takes up a little less than its step, as the neighbours may move too. Two stations that have only
     each other cannot tell which of them was moved, and each go half the way.
     """
-    echo = largest * STRONG_BREAK_SHARE
-    taken_on = steps.where(F.isnotnull("shift") | (F.abs("step") > echo)) if echo > MIN_SHIFT_CELSIUS else steps
+    own = steps.groupBy("id").agg(F.lit(0).alias("strip"), F.array(F.max(F.abs("step"))).alias("values"))
+    echoes = local_maxima(own, tiling).select("id", (F.col("maxima")[0] * STRONG_BREAK_SHARE).alias("echo"))
+    taken_on = steps.join(echoes, "id").where(f"shift IS NOT NULL OR abs(step) > echo OR echo <= {MIN_SHIFT_CELSIUS}")
     shift = F.expr("coalesce(shift, 0) + step * n_neighbours / (n_neighbours + 1)")
     return taken_on.select("id", "month", F.round(shift, DECIMALS).alias("shift"))
 

@@ -120,6 +120,32 @@ def test_no_break_remains_after_homogenizing(spark, folder):
     assert rows_of(segments.groupBy("id").count().select("count").distinct()) == [(1,)]
 
 
+def distant_regions(shifts: list[float]) -> tuple:
+    """Daily rows and stations of regions far apart. In each, one of five stations was off by a shift until 2018."""
+    days, rows, stations = [date(2015, 1, 1) + index * DAY for index in range(6 * 365)], [], []
+    for region, shift in enumerate(shifts):
+        for n in range(5):
+            stations.append((f"{region}-{n}", "Name", "net", 10_000_000 * region + 50_000 * n, 44_000_000, 0.0))
+            rows += [(f"{region}-{n}", day, *[10 + shift * (n == 0 and day.year < 2018)] * 3) for day in days]
+    return table(schemas.DAILY, rows), table(schemas.STATIONS, stations)
+
+
+def test_a_large_step_does_not_hold_back_other_regions(monkeypatch):
+    shifts, passes, correct = [40.0, -9.0, 2.5], [], homogeneity._corrected_breaks
+    monkeypatch.setattr(homogeneity, "_corrected_breaks", lambda *given: passes.append(correct(*given)) or passes[-1])
+    adjusted = homogeneity.homogenize(*distant_regions(shifts)).where("adjustment != 0")
+    expected = [(f"{region}-0", -shift) for region, shift in enumerate(shifts)]
+    assert_same_rows(adjusted.select("id", "adjustment").distinct(), expected, homogeneity.SETTLED_CELSIUS)
+    assert rows_of(passes[0].select("id")) == [("0-0",), ("1-0",), ("2-0",)]
+
+
+def test_homogenizing_fails_rather_than_leave_breaks(monkeypatch):
+    monkeypatch.setattr(homogeneity, "STALLED_PASSES", 1)
+    monkeypatch.setattr(homogeneity, "_corrected_breaks", lambda steps, _: steps["id", "month", "shift"].limit(0))
+    with pytest.raises(RuntimeError, match="stalled"):
+        homogeneity.homogenize(*distant_regions([3.0]))
+
+
 def test_every_gap_is_filled_and_withheld_days_beat_the_monthly_average(spark, folder):
     series, expected, baseline = defaultdict(dict), [], []
     for station, day, variable, value in rows_of(run_sql(climate_sql.DAILY_VALUES, folder)):
