@@ -1,5 +1,7 @@
 """Station names, delivered file names and JSON text."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,9 @@ DELIVERY_PREFIX = "export-"
 REPORT_ENDING = ".csv"
 ARCHIVE_ENDING = ".zip"
 
+# A key that occurs in no JSON text.
+_CLOSING_MARK = uuid.uuid4().hex
+
 
 def name_key(name: Column | str) -> Column:
     """A station name without case or outer Unicode white space. Names with one key cannot share a request."""
@@ -25,12 +30,13 @@ def delivery_name(task: Column | str, ending: str) -> Column:
     return F.concat(F.lit(DELIVERY_PREFIX), task, F.lit(ending))
 
 
-def json_object(text: Column | str) -> Column:
-    """The members of a JSON object as a map of variants, or null if the text is anything else."""
-    # Spark stops reading after the first value; the brackets make it notice trailing text.
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    objects = F.from_json(wrapped, "array<map<string,variant>>", {"allowSingleQuotes": "false"})
-    return F.when(F.size(objects) == 1, F.get(objects, 0))
+def json_object(text: Column | str, *names: str) -> Column:
+    """The named members of a JSON object as a struct of variants, or null if the text is anything else."""
+    # Spark stops reading after the first value. It reaches the closing mark only if nothing trails the object.
+    wrapped = F.concat(F.lit("["), text, F.lit(f', {{"{_CLOSING_MARK}": true}}]'))
+    members = ", ".join(f"`{name}`: variant" for name in (*names, _CLOSING_MARK))
+    objects = F.from_json(wrapped, f"array<struct<{members}>>", {"allowSingleQuotes": "false"})
+    return F.when(F.isnotnull(F.get(objects, 1)[_CLOSING_MARK]), F.get(objects, 0))
 
 
 def json_string(variant: Column) -> Column:

@@ -18,9 +18,10 @@ def parse_replies(replies: DataFrame) -> DataFrame:
 
     Status 200 is not enough to grant a task: maintenance pages have it too.
     """
-    task, detail, details = (json_string(F.col("answer")[name]) for name in ("task", "detail", "details"))
+    members = ("task", "detail", "details")
+    task, detail, details = (json_string(F.col("answer")[name]) for name in members)
     granted = F.when((F.col("status_code") == HTTP_OK) & (task != ""), task)
-    answered = replies.withColumn("answer", json_object("body"))
+    answered = replies.withColumn("answer", json_object("body", *members))
     return answered.withColumns({"task": granted, "detail": F.coalesce(detail, details)}).drop("answer")
 
 

@@ -1,7 +1,7 @@
 """Folders of delivered files, reports or archives, read and written one whole file per row.
 
-Spark hides files whose names start with a dot or an underscore and cannot open some others, so such
-characters are percent-encoded on disk and decoded on reading.
+Spark hides files whose names start with a dot or an underscore and cannot open some others, so `write_files`
+percent-encodes such names and marks them with a prefix. Every other name is read literally.
 """
 
 import re
@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.text import ARCHIVE_ENDING, REPORT_ENDING
 from stationflow.runtime import spread
-from stationflow.schemas import REPORT_ARCHIVES
+from stationflow.schemas import ARRIVALS
 from stationflow.sources import filesystem
 from stationflow.sources.streams import FILES_PER_BATCH, MAX_FILE_AGE
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_UNSAFE_CHARACTER = r"\A[._]|[%:/\\*?\[\]{}\x00-\x1f]"
+_FILES_PER_TASK = 500
+_ENCODED_PREFIX = "encoded%"
+_UNSAFE_CHARACTER = r"\A[._]|[:/\\*?\[\]{}\x00-\x1f]"
 
 
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,37 +38,49 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_named_files(names: DataFrame, folder: str) -> DataFrame:
-    """The `file_name` and binary `content` of those of the `names` that the folder holds, without listing it."""
+    """The rows of `names` whose `file_name` the folder holds, with its binary `content`. Nothing is listed."""
     uri = filesystem.qualified_uri(names.sparkSession, folder)
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = _open(uri)
-        for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
-            with suppress(FileNotFoundError), store.open_input_file(f"{path}/{_stored_name(name)}") as file:
-                yield pa.record_batch({"file_name": [name], "content": [file.read()]})
+        for row in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
+            name = row["file_name"][0].as_py()
+            for stored in dict.fromkeys([name, _stored_name(name)]):
+                with suppress(FileNotFoundError), store.open_input_file(f"{path}/{stored}") as file:
+                    yield row.append_column("content", pa.array([file.read()]))
+                    break
 
-    return names.select("file_name").mapInArrow(read_batches, "file_name string, content binary")
+    return names.mapInArrow(read_batches, names.withColumn("content", F.lit(b"")).schema.toNullable())
 
 
 def watch_folder(spark: SparkSession, folder: str, ending: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """A stream of the files with this ending, except empty ones. They must appear whole, as by a rename."""
+    """A stream of the files with this ending, except empty and hidden ones. They must appear whole, as by a rename."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE)
     return _named(reader.load(folder, pathGlobFilter=_name_pattern(ending)))
 
 
-def with_empty_files(files: DataFrame, folder: str, ending: str) -> DataFrame:
-    """Add rows for the folder's files of no bytes, which Spark's scans pass over in silence."""
+def with_skipped_files(files: DataFrame, folder: str, ending: str) -> DataFrame:
+    """Add the folder's empty and hidden files, which Spark's scans pass over in silence. This lists the folder."""
     spark = files.sparkSession
     store, path = _open(filesystem.qualified_uri(spark, folder))
-    entries = store.get_file_info(fs.FileSelector(path))
-    empty = [entry for entry in entries if entry.size == 0 and unquote(entry.base_name).endswith(ending)]
-    listing = {
-        "file_name": pa.array([unquote(entry.base_name) for entry in empty], pa.string()),
-        "received_at": pa.array([entry.mtime for entry in empty], pa.timestamp("us", "UTC")),
-        "content": pa.array([b""] * len(empty), pa.binary()),
+    skipped = {
+        _literal_name(entry.base_name): entry.mtime
+        for entry in store.get_file_info(fs.FileSelector(path))
+        if entry.is_file and (entry.size == 0 or entry.base_name.startswith((".", "_")))
     }
-    return files.unionByName(spark.createDataFrame(pa.table(listing), REPORT_ARCHIVES).coalesce(1))
+    names = [name for name in skipped if name.endswith(ending)]
+    if not names:
+        return files
+    listing = {"file_name": names, "received_at": pa.array(map(skipped.get, names), pa.timestamp("us", "UTC"))}
+    listed = spark.createDataFrame(pa.table(listing), ARRIVALS).coalesce(len(names) // _FILES_PER_TASK + 1)
+    return files.unionByName(read_named_files(listed, folder))
+
+
+def literal_name(stored: Column) -> Column:
+    """The name that a file was given, from its name on disk."""
+    encoded = F.replace(F.substr(stored, F.lit(len(_ENCODED_PREFIX) + 1)), F.lit("+"), F.lit("%2B"))
+    return F.coalesce(F.when(stored.startswith(_ENCODED_PREFIX), F.try_url_decode(encoded)), stored)
 
 
 def as_reports(files: DataFrame) -> DataFrame:
@@ -99,19 +113,22 @@ def write_files(files: DataFrame, folder: str) -> None:
 
 def _read_files(spark: SparkSession, folder: str, ending: str) -> DataFrame:
     scan = spark.read.format("binaryFile").load(folder, pathGlobFilter=_name_pattern(ending))
-    return with_empty_files(_named(scan), folder, ending)
+    return with_skipped_files(_named(scan), folder, ending)
 
 
 def _named(scan: DataFrame) -> DataFrame:
-    stored = F.substring_index("path", "/", -1)
-    decoded = F.try_url_decode(F.replace(stored, F.lit("+"), F.lit("%2B")))
-    return scan.where("length > 0").select(
-        F.coalesce(decoded, stored).alias("file_name"), F.col("modificationTime").alias("received_at"), "content"
-    )
+    name = literal_name(F.substring_index("path", "/", -1)).alias("file_name")
+    return scan.where("length > 0").select(name, F.col("modificationTime").alias("received_at"), "content")
 
 
 def _stored_name(file_name: str) -> str:
-    return re.sub(_UNSAFE_CHARACTER, lambda found: f"%{ord(found[0]):02X}", file_name)
+    if not re.search(_UNSAFE_CHARACTER, file_name) and not file_name.startswith(_ENCODED_PREFIX):
+        return file_name
+    return _ENCODED_PREFIX + re.sub(f"%|{_UNSAFE_CHARACTER}", lambda found: f"%{ord(found[0]):02X}", file_name)
+
+
+def _literal_name(stored: str) -> str:
+    return unquote(stored.removeprefix(_ENCODED_PREFIX)) if stored.startswith(_ENCODED_PREFIX) else stored
 
 
 def _name_pattern(ending: str) -> str:

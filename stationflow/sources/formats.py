@@ -3,14 +3,17 @@
 `load` passes on any further column that Spark derives from folder names.
 """
 
+import csv
 import uuid
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import partial, reduce
 from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from stationflow.schemas import column_types
 
@@ -132,7 +135,7 @@ class JsonLines:
 
 @dataclass(frozen=True)
 class Csv:
-    """CSV files with a header. Columns may come in any order, but files that are loaded together must agree on it.
+    """CSV files with a header. Each file may have its columns in an order of its own.
 
     Text survives unchanged, including outer white space, line breaks and the difference of empty and null.
     """
@@ -141,10 +144,18 @@ class Csv:
     aliases: Mapping[str, str] = field(default_factory=dict)
 
     def load(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
-        # Spark binds a schema by position, so the fields are read as text and then typed by name.
-        texts = reader.csv(paths, header=True, enforceSchema=False, multiLine=True, escape='"', nullValue=_CSV_NULL)
-        if not texts.columns:
-            return no_rows(texts.sparkSession, self.schema)
+        header = F.regexp_extract("value", r"\A\uFEFF?\s*([^\r\n]*)", 1).alias("header")
+        headers = reader.text(paths, wholetext=True).select(header, "_metadata.file_path").where("header != ''")
+        layouts = headers.groupBy("header").agg(F.collect_list("file_path")).collect()
+        tables = [self._typed(reader, paths, header, files if len(layouts) > 1 else None) for header, files in layouts]
+        union = partial(DataFrame.unionByName, allowMissingColumns=True)
+        return reduce(union, tables) if tables else no_rows(headers.sparkSession, self.schema)
+
+    def _typed(self, reader: DataFrameReader, paths: list[str], header: str, files: list[str] | None) -> DataFrame:
+        """Spark binds a schema by position, so the `files` with one header are read as text and typed by name."""
+        fields = StructType([StructField(name, StringType()) for name in next(csv.reader([header]))])
+        texts = reader.csv(paths, fields, header=True, multiLine=True, escape='"', nullValue=_CSV_NULL)
+        texts = texts.where(F.col("_metadata.file_path").isin(files)) if files else texts
         named = texts.withColumnsRenamed({alias: name for name, alias in self.aliases.items()})
         return named.withColumns({name: F.col(name).cast(kind) for name, kind in column_types(self.schema).items()})
 

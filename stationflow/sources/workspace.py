@@ -36,12 +36,13 @@ TEMPERATURE_FRAGMENTS = "fragments"
 
 @dataclass(frozen=True)
 class Store:
-    """The three tables that an ingest keeps."""
+    """The tables that are kept for one set of variables."""
 
     name: str
     observations: Dataset
     resolved_stations: Dataset
     quarantine: Dataset
+    archived_copies: Dataset
 
 
 class Workspace:
@@ -115,6 +116,7 @@ class Workspace:
             replace(observations, max_changes=None),
             self._table(f"{folder}/resolved_stations", Parquet(schemas.RESOLVED_STATIONS), "task"),
             self._table(f"{folder}/quarantine", Parquet(schemas.REJECTS), "file_name"),
+            self._table(f"{folder}/archived_copies", Parquet(schemas.ARCHIVED_COPIES), "member_name"),
         )
 
     def catalog(self) -> DataFrame:
@@ -138,8 +140,11 @@ class Workspace:
         return deliveries.read_reports(self.spark, self.report_folder)
 
     def archives(self) -> DataFrame:
-        """The delivered archives. Copying a file resets its time, so a time in `arrivals` takes precedence."""
-        files = deliveries.read_archives(self.spark, self.archive_folder)
+        """The delivered archives."""
+        return self.with_arrival_times(deliveries.read_archives(self.spark, self.archive_folder))
+
+    def with_arrival_times(self, files: DataFrame) -> DataFrame:
+        """Copying a file resets its time, so a time in `arrivals` takes precedence."""
         logged = self.arrivals.read().withColumnRenamed("received_at", "logged_at")
         received_at = F.coalesce("logged_at", "received_at").alias("received_at")
         return files.join(logged, "file_name", "left").select("file_name", received_at, "content")

@@ -1,6 +1,6 @@
 """Taking in reports and service replies as they arrive, by the same steps as the batch jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -28,9 +28,10 @@ def ingest_arriving_reports(
     the catalog afresh, and so knows the requests that were recorded after the stream began.
     """
     folder, resolved = workspace.report_folder, workspace.store(keywords.values()).resolved_stations
+    complete = _first_batch_completer(folder, REPORT_ENDING)
 
     def ingest(batch: DataFrame) -> None:
-        files = deliveries.with_empty_files(batch, folder, REPORT_ENDING).select("file_name", "content")
+        files = complete(batch).select("file_name", "content")
         if resolved.exists():
             files = files.union(deliveries.read_named_files(_earlier_files(files, resolved.read()), folder))
         ingestion.ingest_reports(workspace, deliveries.as_reports(files), keywords).release()
@@ -45,12 +46,13 @@ def ingest_arriving_archives(
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Watch the archive folder and ingest new archives. A report that comes again replaces its earlier rows."""
-    folder = workspace.archive_folder
+    """Watch the archive folder and ingest new archives. The newest download of a report wins in any order."""
+    folder, ingested = workspace.archive_folder, workspace.store(keywords.values()).archived_copies
+    complete = _first_batch_completer(folder, ARCHIVE_ENDING)
 
     def ingest(batch: DataFrame) -> None:
-        files = deliveries.with_empty_files(batch, folder, ARCHIVE_ENDING)
-        ingestion.ingest_archives(workspace, files, keywords).release()
+        files = workspace.with_arrival_times(complete(batch))
+        ingestion.ingest_archives(workspace, files, keywords, earlier=ingested.read()).release()
 
     arriving = deliveries.watch_folder(workspace.spark, folder, ARCHIVE_ENDING, files_per_batch)
     return start_stream(arriving, ingest, _ingest_progress(workspace, "archives", keywords), interval)
@@ -62,6 +64,19 @@ def record_arriving_replies(workspace: Workspace, replies: DataFrame, interval:
     return start_stream(replies, record, workspace.progress_folder("replies"), interval)
 
 
+def _first_batch_completer(folder: str, ending: str) -> Callable[[DataFrame], DataFrame]:
+    """Empty and hidden files never reach a stream. They are looked for once per start, and join its first batch."""
+    is_first = True
+
+    def complete(batch: DataFrame) -> DataFrame:
+        nonlocal is_first
+        files = deliveries.with_skipped_files(batch, folder, ending) if is_first else batch
+        is_first = False
+        return files
+
+    return complete
+
+
 def _earlier_files(files: DataFrame, resolved: DataFrame) -> DataFrame:
     """Files ingested before that belong to the same tasks. A task is replaced whole, so they must be read again."""
     new = materialize(files.select("file_name", delivered_task("file_name", REPORT_ENDING).alias("task")))

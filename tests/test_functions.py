@@ -67,7 +67,9 @@ def test_the_task_is_what_lies_between_prefix_and_ending():
 def test_only_strings_in_whole_json_objects_are_read():
     others = ['{"a": 1}', '{"a": ["b"]}', '[{"a": "b"}]', '{"a": "b"} c', '{"a": "b"}, {}', "{'a': 'b'}", "", None]
     cases = {' {"z": {}, "a": "\\u00e8"}\n': "è", '{"a": "1"}': "1"}
-    check(text.json_string(text.json_object("x")["a"]), "string", cases | dict.fromkeys(others))
+    cases |= {'{"a": "x", "m": {"k": 1, "k": 2}}': "x"}
+    others = [*others, '{"a": "x"}] junk', '{"a": "x"}, {"a": "y"}] junk', '{"a": "x", "m": tru}']
+    check(text.json_string(text.json_object("x", "a")["a"]), "string", cases | dict.fromkeys(others))
 
 
 def test_whole_parts_truncate_toward_zero():

@@ -110,11 +110,17 @@ def test_a_snapshot_is_not_restored_over_an_existing_workspace(spark, odd_snapsh
         Snapshot(spark, odd_snapshot).restore("report_files", root=str(tmp_path))
 
 
-def test_csv_files_that_disagree_on_their_columns_are_refused(spark, tmp_path):
+def test_each_csv_file_is_typed_by_its_own_header(spark, tmp_path):
     (tmp_path / "one.csv").write_text("key,n\n1,2\n")
-    (tmp_path / "two.csv").write_text("n,key\n1,2\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        Csv(KEYED).load(spark.read, [str(tmp_path)]).collect()
+    (tmp_path / "two 2.csv").write_text('\ufeffn,"key"\r\n1,2\r\n')
+    assert rows_of(Csv(KEYED).load(spark.read, [str(tmp_path)]).select("key", "n")) == [("1", 2), ("2", 1)]
+
+
+def test_files_of_other_tools_are_read_under_their_literal_names(spark, tmp_path):
+    files = {"export-a%41.csv": "1", "export-a+b.csv": "2", "_xport-hid.csv": "3", ".xport.csv": "4", "e%20.csv": ""}
+    for name, content in files.items():
+        (tmp_path / name).write_text(content)
+    assert_same_rows(deliveries.read_reports(spark, str(tmp_path)).drop("received_at"), files.items())
 
 
 def test_changes_apply_in_order_and_leave_earlier_reads_alone(dataset):
