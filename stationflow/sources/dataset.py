@@ -6,13 +6,15 @@ and counts only once its empty marker file is there:
     <root>/rows/version=7/    the rows that version 7 wrote
     <root>/keys/version=7/    the keys that it replaces, if these are given apart from the rows
     <root>/commits/7.replace  the marker, named for the kind of write
+    <root>/index/version=7/   the keys that its rows may have, complete once <root>/indexed/7 is there
 
 Nothing is ever changed, renamed or deleted. One job at a time may write a dataset; any number may read it.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, replace
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +48,7 @@ class Dataset:
     """A table under `root`. Rows with the same `key`, which is never null, are replaced together.
 
     Every change adds a folder that readers must visit, so after `max_changes` of them the table compacts itself.
+    With `as_of`, reads ignore the writes after that version.
     """
 
     spark: SparkSession
@@ -54,6 +57,7 @@ class Dataset:
     key: tuple[str, ...] = ()
     seed: Seed | None = None
     max_changes: int | None = MAX_CHANGES
+    as_of: int | None = None
 
     def exists(self) -> bool:
         """True once there are seed files or a finished write, even of no rows."""
@@ -66,19 +70,38 @@ class Dataset:
             raise FileNotFoundError(f"Nothing is stored at {places}")
         return self.read()
 
-    def read(self) -> DataFrame:
-        """The current rows, which later writes do not affect; none if nothing is stored."""
+    def read(self, **folders: Collection) -> DataFrame:
+        """The current rows, which later writes do not affect; none if nothing is stored.
+
+        If the last full write was laid out by one of the columns in `folders`, only those folders of it are read.
+        """
         commits = self._commits()
-        rows = self._base(commits).select(*self._columns)
-        changes = [version for version, kind in commits.items() if kind != FULL]
-        if not changes:
-            return rows
-        changed = self._load(self.format, "rows", changes).select(*self._columns, "version")
-        rows = rows.withColumn("version", F.lit(0)).union(changed)
+        base = self._base(commits)
+        for name in folders.keys() & set(base.columns):
+            base = base.where(F.col(name).isin(*folders[name]))
+        return self._apply(base, commits)
+
+    def pinned(self) -> Self:
+        """This dataset `as_of` its last finished write, for several reads that must agree."""
+        return replace(self, as_of=max(self._commits(), default=0))
+
+    def changes_since(self, version: int) -> tuple[DataFrame, DataFrame] | None:
+        """The keys replaced after `version` and the current rows written after it; None if all was rewritten."""
+        commits = {later: kind for later, kind in self._commits().items() if later > version}
+        if FULL in commits.values():
+            return None
         replaced = self._replaced_keys(commits)
-        if replaced is not None:
-            rows = skew_join(rows, replaced, self.key, "left").where("version >= coalesce(replaced_in, 0)")
-        return rows.select(*self._columns)
+        keys = no_rows(self.spark, self._key_format.schema) if replaced is None else replaced.select(*self.key)
+        return keys, self._apply(no_rows(self.spark, self.format.schema), commits)
+
+    def with_columns(self, columns: str) -> Self:
+        """The same table, read and written with further `columns` such as "town string". Missing ones are null."""
+
+        def widen(layout: Format) -> Format:
+            return replace(layout, schema=f"{layout.schema}, {columns}") if columns else layout
+
+        seed = self.seed and replace(self.seed, format=widen(self.seed.format))
+        return replace(self, format=widen(self.format), seed=seed)
 
     def overwrite(
         self, rows: DataFrame, layout: Format | None = None, verify: Callable[[DataFrame], None] | None = None
@@ -109,7 +132,7 @@ class Dataset:
         """Drop all stored rows of `keys` and add `rows`, which belong to some or none of these keys.
 
         Only the keys that have stored rows are noted. Most are new, so the list stays short enough for readers
-        to broadcast it instead of shuffling the table.
+        to broadcast it instead of shuffling the table. They are looked up in an index, not in the stored rows.
         """
         self._write_change(rows, REPLACE, keys)
 
@@ -120,10 +143,11 @@ class Dataset:
     def unused_paths(self) -> list[str]:
         """What superseded and unfinished writes have left, for a retention policy to clear when no job runs."""
         commits = self._commits()
-        in_use = {name for version, kind in commits.items() for name in (f"version={version}", f"{version}.{kind}")}
+        in_use = {f"{version}.{kind}" for version, kind in commits.items()}
+        in_use |= {name for version in self._live_versions(commits) for name in (f"version={version}", str(version))}
         return [
             f"{self.root}/{part}/{name}"
-            for part in ("commits", "keys", "rows")
+            for part in ("commits", "indexed", "index", "keys", "rows")
             for name in sorted(filesystem.child_names(self.spark, f"{self.root}/{part}"))
             if name not in in_use
         ]
@@ -145,7 +169,7 @@ class Dataset:
     def _commits(self) -> dict[int, str]:
         """The kind of each finished write, from the last full one on."""
         markers = [name.split(".") for name in filesystem.child_names(self.spark, f"{self.root}/commits")]
-        kinds = {int(version): kind for version, kind in markers}
+        kinds = {int(version): kind for version, kind in markers if self.as_of is None or int(version) <= self.as_of}
         start = max((version for version, kind in kinds.items() if kind == FULL), default=0)
         return {version: kinds[version] for version in sorted(kinds) if version >= start}
 
@@ -157,6 +181,37 @@ class Dataset:
             return self.seed.format.load(reader, [self.seed.path])
         return no_rows(self.spark, self.format.schema)
 
+    def _apply(self, base: DataFrame, commits: dict[int, str]) -> DataFrame:
+        """The `base` rows after the changes among the `commits`."""
+        rows = base.select(*self._columns)
+        changes = [version for version, kind in commits.items() if kind != FULL]
+        if not changes:
+            return rows
+        changed = self._load(self.format, "rows", changes).select(*self._columns, "version")
+        rows = rows.withColumn("version", F.lit(0)).union(changed)
+        replaced = self._replaced_keys(commits)
+        if replaced is not None:
+            rows = skew_join(rows, replaced, self.key, "left").where("version >= coalesce(replaced_in, 0)")
+        return rows.select(*self._columns)
+
+    def _live_versions(self, commits: dict[int, str]) -> list[int]:
+        """The versions that readers visit; 0 stands for the seed."""
+        return list(commits) if FULL in commits.values() else [0, *commits]
+
+    def _stored_keys(self) -> DataFrame:
+        """The keys that may have rows. A version that came without a list of its keys is scanned for them, once."""
+        commits, indexed = self._commits(), filesystem.child_names(self.spark, f"{self.root}/indexed")
+        versions = self._live_versions(commits)
+        for version in sorted(set(versions) - set(map(int, indexed))):
+            is_base = commits.get(version, FULL) == FULL
+            self._index(version, self._base(commits) if is_base else self._load(self.format, "rows", [version]))
+        return self._load(self._key_format, "index", versions).select(*self.key)
+
+    def _index(self, version: int, keys: DataFrame) -> None:
+        # Keys that a stopped attempt has left in the folder do no harm.
+        keys.select(*self.key).distinct().write.parquet(self._folder("index", version), mode="append")
+        filesystem.create_marker(self.spark, f"{self.root}/indexed/{version}")
+
     def _load(self, layout: Format, part: str, versions: list[int]) -> DataFrame:
         """The given versions in one scan, with `version` as a column."""
         reader = self.spark.read.option("basePath", f"{self.root}/{part}")
@@ -175,21 +230,19 @@ class Dataset:
 
     def _next_version(self) -> int:
         """A number that no write has used, finished or not."""
-        folders = [filesystem.child_names(self.spark, f"{self.root}/{part}") for part in ("rows", "keys")]
+        folders = [filesystem.child_names(self.spark, f"{self.root}/{part}") for part in ("rows", "keys", "index")]
         begun = [int(name.removeprefix("version=")) for names in folders for name in names]
         return max(begun, default=0) + 1
 
     def _write_change(self, rows: DataFrame, kind: str, keys: DataFrame | None = None) -> None:
         if kind != APPEND and not self.key:
             raise ValueError(f"{self.root} has no key by which rows could be replaced")
-        if not self.exists():
-            self.overwrite(rows)
-            return
-        version = self._next_version()
+        kind, version = kind if self.exists() else FULL, self._next_version()
         writes = [lambda: self.format.save(rows.select(*self._columns), self._folder("rows", version))]
         if keys is not None:
-            stored, given = (table.select(*self.key).distinct() for table in (self.read(), keys))
-            stale = stored.join(given, list(self.key))
+            writes.append(lambda: self._index(version, keys))
+        if kind == REPLACE:
+            stale = keys.select(*self.key).distinct().join(self._stored_keys(), list(self.key), "left_semi")
             writes.append(lambda: self._key_format.save(stale, self._folder("keys", version)))
         run_together(self.spark, *writes)
         self._commit(version, kind)

@@ -4,6 +4,7 @@ import json
 import math
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -139,6 +140,18 @@ def test_replacing_notes_only_the_keys_that_had_rows(spark, dataset):
     assert rows_of(spark.read.parquet(f"{dataset.root}/keys/version=2")) == [("old",)]
 
 
+def test_replacing_reads_none_of_the_stored_rows(dataset):
+    dataset.replace(table("key string", [("a",), ("b",)]), table(KEYED, [("a", 1), ("b", 1)]))
+    stored = {path: path.read_bytes() for path in Path(dataset.root).glob("rows/version=1/*.parquet")}
+    for path in stored:
+        # Made up for the test: a scan of these files would fail.
+        path.write_bytes(b"unreadable")
+    dataset.replace(table("key string", [("a",)]), table(KEYED, [("a", 2)]))
+    for path, content in stored.items():
+        path.write_bytes(content)
+    assert stored and rows_of(dataset.read()) == [("a", 2), ("b", 1)]
+
+
 @pytest.mark.parametrize("write", [Dataset.overwrite, Dataset.append, Dataset.upsert])
 def test_a_write_that_fails_halfway_changes_nothing(spark, dataset, write):
     dataset.overwrite(table(KEYED, [("a", 1)]))
