@@ -122,7 +122,7 @@ def _compact(workspace: Workspace, args: Namespace) -> DataFrame:
 
 def _merge(workspace: Workspace, args: Namespace) -> None:
     """Update the table of one value per station, variable and interval."""
-    maintenance.merge_observations(workspace, workspace.temperatures.observations.require(), workspace.payloads())
+    maintenance.merge_observations(workspace.temperatures, workspace.payloads())
 
 
 def _export(workspace: Workspace, args: Namespace) -> None:

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from stationflow.operators import audit, inventory, tracking
 from stationflow.plans import maintenance
 from stationflow.sources.snapshot import Snapshot
-from stationflow.sources.workspace import Workspace
 
 
 def duplicate_observations(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,9 +60,7 @@ def gap_refill_items(spark: SparkSession, folder: str) -> DataFrame:
 def merge_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Write one value per station, variable and interval, preferring the latest request, and read it back."""
     tables = Snapshot(spark, folder)
-    workspace = Workspace.scratch(spark)
-    maintenance.merge_observations(workspace, tables["observations"], tables.payloads())
-    return workspace.merged.read()
+    return maintenance.merge_observations(tables.restore("observations").temperatures, tables.payloads())
 
 
 def purge_failed_tasks(spark: SparkSession, folder: str) -> DataFrame:

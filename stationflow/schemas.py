@@ -34,9 +34,11 @@ STATION_LIST = "id string, name string, network string, lon bigint, lat bigint,
 
 MERGED = (
     "id string, variable string, start_ts timestamp, stop_ts timestamp, "
-    "value double, task string, n_copies bigint, n_values bigint"
+    "value double, task string, n_copies bigint, n_values bigint, year int"
+)
+CHANGE_LOG = (
+    "id string, variable string, year int, task string, checksum decimal(38), request_ts timestamp, store_version int"
 )
-MERGE_LOG = "id string, variable string, task string, request_ts timestamp, checksum decimal(38)"
 DAILY = "id string, day date, t_min double, t_max double, t_mean double"
 
 DUPLICATE_ALERTS = (
@@ -46,6 +48,7 @@ SERIES_PROGRESS = (
     "id string, variable string, n_rows bigint, n_values bigint, first_start timestamp, "
     "last_stop timestamp, latest_start timestamp, latest_value double"
 )
+YEARLY_PROGRESS = f"{SERIES_PROGRESS}, year int"
 DELIVERY_DELAYS = "task string, request_ts timestamp, received_at timestamp, delay_seconds bigint, status string"
 REPLY_RATES = (
     "email string, hour_start timestamp, n_replies bigint, n_accepted bigint, n_refused bigint, "
@@ -56,6 +59,9 @@ REPLY_RATES = (
 CATALOG_SERIES = ["id", "v"]
 STORED_SERIES = ["id", "variable"]
 
+# Tables that are derived from the store are brought up to date in pieces of one series and year.
+SERIES_YEAR = [*STORED_SERIES, "year"]
+
 # Observations that agree in the first list are duplicates; those that agree in the second can be merged.
 MEASUREMENT_KEY = ["id", "start_ts", "variable"]
 SLOT = ["id", "variable", "start_ts", "stop_ts"]

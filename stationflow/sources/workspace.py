@@ -14,7 +14,7 @@ from stationflow.operators.ledger import without_tasks
 from stationflow.operators.notes import invalid_tasks
 from stationflow.operators.payloads import parse_payloads
 from stationflow.runtime import scratch_folder
-from stationflow.schemas import MEASUREMENT_KEY, STORED_SERIES
+from stationflow.schemas import MEASUREMENT_KEY, SERIES_YEAR, STORED_SERIES
 from stationflow.sources import deliveries
 from stationflow.sources.dataset import Dataset, Seed
 from stationflow.sources.formats import Csv, Format, JsonArrays, JsonLines, JsonObjects, Parquet, TextLines
@@ -43,6 +43,8 @@ class Store:
     resolved_stations: Dataset
     quarantine: Dataset
     archived_copies: Dataset
+    merged: Dataset
+    merge_log: Dataset
 
 
 class Workspace:
@@ -85,12 +87,12 @@ class Workspace:
         self.orphan_tasks = self._table("orphan_tasks", TextLines("task string"))
         self.duplicates = self._table("duplicates", Parquet(schemas.OBSERVATIONS))
         self.stations_with_data = self._table("stations_with_data", Parquet(schemas.OBSERVATIONS))
-        self.merged = self._table("merged", Parquet(schemas.MERGED), *STORED_SERIES)
-        self.merge_log = self._table("merge_log", Parquet(schemas.MERGE_LOG))
 
         self.daily = self._table("daily", Parquet(schemas.DAILY), "id", "day")
         self.duplicate_alerts = self._table("duplicate_alerts", Parquet(schemas.DUPLICATE_ALERTS), *MEASUREMENT_KEY)
         self.series_progress = self._table("series_progress", Parquet(schemas.SERIES_PROGRESS), *STORED_SERIES)
+        self.yearly_progress = self._table("yearly_progress", Parquet(schemas.YEARLY_PROGRESS), *SERIES_YEAR)
+        self.monitor_log = self._table("monitor_log", Parquet(schemas.CHANGE_LOG))
         self.delivery_delays = self._table("delivery_delays", Parquet(schemas.DELIVERY_DELAYS), "task")
         self.reply_rates = self._table("reply_rates", Parquet(schemas.REPLY_RATES), "email", "hour_start")
 
@@ -117,6 +119,8 @@ class Workspace:
             self._table(f"{folder}/resolved_stations", Parquet(schemas.RESOLVED_STATIONS), "task"),
             self._table(f"{folder}/quarantine", Parquet(schemas.REJECTS), "file_name"),
             self._table(f"{folder}/archived_copies", Parquet(schemas.ARCHIVED_COPIES), "member_name"),
+            self._table(f"{folder}/merged", Parquet(schemas.MERGED), *SERIES_YEAR),
+            self._table(f"{folder}/merge_log", Parquet(schemas.CHANGE_LOG)),
         )
 
     def catalog(self) -> DataFrame:

@@ -54,7 +54,7 @@ def test_a_backfill_from_plan_to_backup(workspace, tmp_path, tmp_path_factory):
     assert [row["rows_removed"] for row in run("purge")] == [0, 0]
     assert sum(row["n_rows"] for row in run("compact")) == 8
     run("merge")
-    assert workspace.merged.read().count() == 8
+    assert workspace.temperatures.merged.read().count() == 8
 
     snapshot, copy = tmp_path_factory.mktemp("snapshot"), tmp_path_factory.mktemp("copy")
     run("export", snapshot)

@@ -9,7 +9,7 @@ import pytest
 from stationflow import schemas
 from stationflow.operators.planning import Backfill
 from stationflow.operators.reports import RAIN_KEYWORDS
-from stationflow.plans import backfill, ingestion, maintenance
+from stationflow.plans import backfill, changes, ingestion, maintenance
 from stationflow.sources.formats import Parquet
 from stationflow.sources.workspace import Workspace
 from tests.builders import (
@@ -185,21 +185,38 @@ def test_a_compacted_store_is_used_only_if_it_holds_the_same_rows(workspace, tmp
     assert_same_rows(stored.read(), rows[:2])
 
 
-def test_merging_follows_the_store_and_rewrites_only_changed_series(workspace, tmp_path, stop_before_commit):
+@pytest.mark.parametrize("order", ["zy", "yz"])
+def test_tasks_merge_one_by_one_and_rewrite_only_their_series_and_years(workspace, stop_before_commit, order):
     payloads = table("task string, request_ts timestamp", [("z", datetime(2024, 1, 1)), ("y", datetime(2024, 2, 1))])
-    first = [observation(station, january(1), 1.0, task="z") for station in "ab"]
-    later = [observation("a", january(1), 2.0, task="y"), observation("a", january(1), None, task="y")]
+    store, rows = workspace.temperatures, {
+        "x": [observation("a", date(2010, 1, 1), 5.0, task="x"), observation("b", january(1), 6.0, task="x")],
+        "z": [observation("a", january(1), 1.0, task="z")],
+        "y": [observation("a", january(1), 2.0, task="y"), observation("a", january(1), None, task="y")],
+    }
+
+    def merged_after(task: str, delivered: list[tuple]) -> list[tuple]:
+        store.observations.replace(table("task string", [(task,)]), table(schemas.OBSERVATIONS, delivered))
+        return rows_of(maintenance.merge_observations(store, payloads)["id", "value", "task", "n_copies", "n_values"])
+
+    untouched = merged_after("x", rows["x"])
+    merged_after(order[0], rows[order[0]])
+    stop_before_commit(store.merge_log)
+    with pytest.raises(InterruptedError):
+        merged_after(order[1], rows[order[1]])
+    assert merged_after(order[1], rows[order[1]]) == [("a", 2.0, "y", 3, 2), *untouched]
 
-    def merged(rows: list[tuple]) -> list[tuple]:
-        maintenance.merge_observations(workspace, table(schemas.OBSERVATIONS, rows), payloads)
-        return rows_of(workspace.merged.read().select("id", "value", "task", "n_copies", "n_values"))
+    settled = store.merged.pinned()
+    assert merged_after("y", rows["y"]) == [("a", 2.0, "y", 3, 2), *untouched] and store.merged.pinned() == settled
+    assert merged_after("z", []) == [("a", 2.0, "y", 2, 1), *untouched]
+    written = workspace.spark.read.parquet(f"{store.merged.root}/rows")
+    assert rows_of(written.where("version > 1").select("id", "year").distinct()) == [("a", 2020)]
 
-    untouched = ("b", 1.0, "z", 1, 1)
-    assert merged(first) == [("a", 1.0, "z", 1, 1), untouched]
-    stop_before_commit(workspace.merge_log)
-    with pytest.raises(InterruptedError):
-        merged(first + later)
-    assert merged(first + later) == merged(later + first) == [("a", 2.0, "y", 3, 2), untouched]
-    assert merged(later) == [("a", 2.0, "y", 2, 1)]
-    written = workspace.spark.read.parquet(str(tmp_path / "merged/rows"))
-    assert rows_of(written.select("id", "version")) == [("a", 1), ("a", 2), ("a", 3), ("a", 5), ("b", 1)]
+
+def test_reading_one_year_of_a_compacted_store_opens_no_distant_year(workspace):
+    stored = workspace.temperatures.observations
+    rows = [observation("a", day, 1.0) for day in (date(2010, 5, 1), date(2019, 12, 31), january(1), january(2))]
+    stored.overwrite(table(schemas.OBSERVATIONS, rows))
+    maintenance.compact_store(stored)
+    # Made up for the test: a scan of this file would fail.
+    next(Path(stored.root).glob("rows/*/*/year=2010/*.parquet")).write_bytes(b"unreadable")
+    assert rows_of(changes.read_years(stored, [2020])) == rows[2:]
