@@ -54,8 +54,7 @@ def _plan(workspace: Workspace, args: Namespace) -> DataFrame:
         uncovered = tracking.uncovered_items(stations, series, wanted, workspace.valid_requests())
         items = split_items(uncovered, args.max_rows)
     elif args.resume == "values":
-        observations = workspace.temperatures.observations.require()
-        items = tracking.refill_items(workspace.stations.require(), wanted, workspace.ledger.read(), observations)
+        items = backfill.refill_items(workspace, wanted, workspace.temperatures.observations.require())
     else:
         items = backfill.outstanding_items(workspace, wanted, resume=args.resume == "sections")
     pack = packing.pack_sharded if args.sharded else packing.pack_first_fit

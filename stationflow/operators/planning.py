@@ -108,12 +108,21 @@ def cut_into_sections(ranges: DataFrame, backfill: Backfill) -> DataFrame:
 def range_items(ranges: DataFrame, stations: DataFrame, backfill: Backfill) -> DataFrame:
     """The work items for those `ranges` of id, v, from_date and to_date that the backfill selects.
 
-    Stations missing from the catalog are left out, because their reports could not be resolved.
+    Stations missing from the catalog are left out, because their reports could not be resolved. A day that two
+    sections share goes to the later one only.
     """
     wanted = ranges.withColumns(descriptor_fields(F.col("v"))).where(backfill.selects())
     named = skew_join(wanted, stations.select("id", "name"), "id")
     dated = named.withColumnsRenamed({"from_date": "begin_date", "to_date": "end_date"})
-    return cut_into_sections(dated, backfill).select(*WORK_ITEM_COLUMNS)
+    following = F.col("timeline_section") + 1
+    last_own_day = F.date_add(F.lit(backfill.first_date), following * backfill.section_days - 1)
+    return (
+        cut_into_sections(dated, backfill)
+        .withColumn("to_date", F.least("to_date", F.when(following < backfill.n_sections, last_own_day)))
+        .where("from_date <= to_date")
+        .withColumn("row_count", estimated_rows("from_date", "to_date", "agg_period"))
+        .select(*WORK_ITEM_COLUMNS)
+    )
 
 
 def pending_items(items: DataFrame, requests: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.day_masks import calendar_parts, days_seen, days_within
-from stationflow.functions.descriptors import DAILY, stored_variable
+from stationflow.functions.descriptors import DAILY, descriptor_fields, stored_variable
 from stationflow.functions.numbers import is_number
 from stationflow.functions.text import ARCHIVE_ENDING, REPORT_ENDING, delivered_task, delivery_name
 from stationflow.functions.times import DAY_SECONDS, MICROS, day_count, month_number, month_start, seconds_between
@@ -107,9 +107,32 @@ def refill_ranges(ledger: DataFrame, observations: DataFrame) -> DataFrame:
     return merge_adjacent(gaps, CATALOG_SERIES).withColumn("row_count", day_count("from_date", "to_date"))
 
 
-def refill_items(stations: DataFrame, backfill: Backfill, ledger: DataFrame, observations: DataFrame) -> DataFrame:
-    """Work items that request the backfill's share of the `refill_ranges` again."""
-    return range_items(refill_ranges(ledger, observations), stations, backfill)
+def triage_holes(
+    stations: DataFrame, backfill: Backfill, ledger: DataFrame, requests: DataFrame, observations: DataFrame
+) -> DataFrame:
+    """The `refill_ranges`, cut by the `reason` not to request them now, which is null for those to request.
+
+    The reasons are not_selected, unknown_station, off_timeline, and pending: one of the valid ledger rows `requests`
+    covers the days, and its task has not reached the store.
+    """
+    holes = materialize(refill_ranges(ledger, observations))
+    stored_tasks = observations.select(F.col("task").alias("task_id")).distinct()
+    first, last = F.greatest("from_date", F.lit(backfill.first_date)), F.least("to_date", F.lit(backfill.last_date))
+    stretches = overlay(
+        CATALOG_SERIES,
+        hole=holes,
+        on_timeline=holes.withColumns({"from_date": first, "to_date": last}).where(F.lit(backfill.n_sections > 0)),
+        pending=skew_join(requests, stored_tasks, "task_id", "left_anti"),
+    )
+    reason = (
+        F.when(~backfill.selects().eqNullSafe(True), "not_selected")
+        .when(F.isnull("in_catalog"), "unknown_station")
+        .when(F.col("on_timeline") == 0, "off_timeline")
+        .when(F.col("pending") > 0, "pending")
+    )
+    known = skew_join(stretches.where("hole > 0"), stations.selectExpr("id", "true AS in_catalog"), "id", "left")
+    judged = known.withColumns(descriptor_fields(F.col("v"))).withColumn("reason", reason)
+    return merge_adjacent(judged, [*CATALOG_SERIES, "reason"])
 
 
 def deliveries(report_files: DataFrame, archives: DataFrame) -> DataFrame:

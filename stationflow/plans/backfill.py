@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.requests import MAX_BATCH_ROWS
-from stationflow.operators import catalog, ledger, packing, payloads, planning, replies
+from stationflow.operators import catalog, ledger, packing, payloads, planning, replies, tracking
 from stationflow.operators.planning import Backfill
 from stationflow.runtime import materialize, run_together
 from stationflow.sources.workspace import Workspace
@@ -20,6 +20,17 @@ def outstanding_items(workspace: Workspace, backfill: Backfill, resume: bool = T
     return planning.pending_items(items, workspace.valid_requests()) if resume else items
 
 
+def refill_items(workspace: Workspace, backfill: Backfill, observations: DataFrame) -> DataFrame:
+    """Work items that ask again, once, for each day that was requested and ingested but holds no value.
+
+    Days that are not asked for, such as those of a refill still on its way, are written to `deferred_holes`.
+    """
+    stations, sent = workspace.stations.require(), workspace.ledger.read()
+    holes = materialize(tracking.triage_holes(stations, backfill, sent, workspace.valid_requests(), observations))
+    workspace.deferred_holes.overwrite(holes.where("reason IS NOT NULL"))
+    return planning.range_items(holes.where("reason IS NULL"), stations, backfill)
+
+
 def plan_requests(
     workspace: Workspace,
     backfill: Backfill,

@@ -85,9 +85,9 @@ def plan_subdaily_requests(spark: SparkSession, folder: str) -> DataFrame:
 def plan_refill_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Requests that ask again for the days that were requested and ingested but hold no value."""
     tables = Snapshot(spark, folder)
-    ledger, observations = tables["request_ledger"], tables["observations"]
-    items = tracking.refill_items(tables["station_catalog"], DAILY_BACKFILL, ledger, observations)
-    return _request_sheet(backfill.request_items(Workspace.scratch(spark), items, SENDER))
+    workspace = tables.restore("station_catalog", "request_ledger", "task_notes")
+    items = backfill.refill_items(workspace, DAILY_BACKFILL, tables["observations"])
+    return _request_sheet(backfill.request_items(workspace, items, SENDER))
 
 
 def planned_request_risks(spark: SparkSession, folder: str) -> DataFrame:

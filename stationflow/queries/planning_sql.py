@@ -100,10 +100,16 @@ def _uncovered_days(items: str) -> str:
 
 
 def items_for(ranges: str) -> str:
-    """The work items for `ranges` of id, v, agg_period, from_date and to_date."""
-    return _in_sections(f"""
-    SELECT name, id, v, agg_period, from_date AS begin_date, to_date AS end_date
-    FROM ({ranges}) JOIN station_catalog USING (id)""")
+    """The work items for `ranges` of id, v, agg_period, from_date and to_date. Each day lies in one of them."""
+    return f"""
+    SELECT name, id, v, min(day) AS from_date, max(day) AS to_date, count(*) * 86400 // agg_period AS row_count,
+           ((day - DATE '1989-01-01') // 5475)::INT AS timeline_section, agg_period
+    FROM (
+        SELECT id, v, agg_period, from_date AS run,
+               unnest(generate_series(from_date, to_date, INTERVAL 1 DAY))::DATE AS day
+        FROM ({ranges})
+    ) JOIN station_catalog USING (id)
+    WHERE day BETWEEN DATE '1989-01-01' AND DATE '2021-01-01' GROUP BY name, id, v, agg_period, run, timeline_section"""
 
 
 def requests_for(items: str) -> str:

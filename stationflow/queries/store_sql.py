@@ -82,7 +82,16 @@ SELECT id, unnest(list(DISTINCT v)) AS v, day FROM (
 
 REFILL_RANGES = runs_of(_UNFILLED_DAYS, "count(*) AS row_count")
 
-_SELECTED_DAYS = f"FROM ({_UNFILLED_DAYS}) WHERE regexp_full_match(v, '[23],0,86400/([^,]+,){{3}}[^,]+/B12101')"
+_PENDING_ITEMS = f"""
+FROM request_ledger WHERE task_id NOT IN (
+    SELECT task FROM observations UNION SELECT task FROM ({FAILURE_MENTIONS}) WHERE source = 'pasted')
+"""
+
+_SELECTED_DAYS = f"""
+FROM ({_UNFILLED_DAYS}) h ANTI JOIN ({_PENDING_ITEMS}) p
+    ON h.id = p.id AND h.v = p.v AND day BETWEEN p.from_date AND p.to_date
+WHERE regexp_full_match(h.v, '[23],0,86400/([^,]+,){{3}}[^,]+/B12101')
+"""
 REFILL_REQUESTS = requests_for(items_for(runs_of(_SELECTED_DAYS, "86400 AS agg_period")))
 
 MERGED_OBSERVATIONS = f"""

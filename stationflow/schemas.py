@@ -8,6 +8,7 @@ WORK_ITEMS = (
     "row_count bigint, timeline_section int, agg_period int"
 )
 LEDGER = f"task_id string, {WORK_ITEMS}"
+DEFERRED_HOLES = "id string, v string, from_date date, to_date date, reason string"
 LEGACY_LEDGER = "id string, requests string"
 LEGACY_REQUESTS = "id string, agg_code int, part int, task string"
 PAYLOAD_LOG = "task string, payload string"

@@ -74,6 +74,7 @@ class Workspace:
 
         self.outbox = self._table("outbox", JsonLines(schemas.OUTBOX))
         self.oversize_items = self._table("oversize_items", Parquet(schemas.WORK_ITEMS))
+        self.deferred_holes = self._table("deferred_holes", Parquet(schemas.DEFERRED_HOLES))
         self.unmatched_legacy = self._table("unmatched_legacy", Parquet(schemas.LEGACY_REQUESTS))
         self.failure_model = self._table("failure_model", TextLines("name string"))
 

@@ -220,3 +220,16 @@ def test_reading_one_year_of_a_compacted_store_opens_no_distant_year(workspace):
     # Made up for the test: a scan of this file would fail.
     next(Path(stored.root).glob("rows/*/*/year=2010/*.parquet")).write_bytes(b"unreadable")
     assert rows_of(changes.read_years(stored, [2020])) == rows[2:]
+
+
+def test_a_refill_is_planned_again_only_once_its_task_is_invalid(workspace, tmp_path):
+    write_inputs(tmp_path)
+    workspace.ledger.append(table(schemas.LEDGER, [("t", *ALFA)]))
+    stored = table(schemas.OBSERVATIONS, [observation("a", january(1), 1.0)])
+    refill = item("Alfa", "a", january(2), january(10))
+    assert rows_of(backfill.refill_items(workspace, JANUARY, stored)) == [refill]
+    backfill.record_replies(workspace, table(schemas.REPLIES, [reply(1, task_id(1), [refill])]))
+    assert rows_of(backfill.refill_items(workspace, JANUARY, stored)) == []
+    assert rows_of(workspace.deferred_holes.read()) == [("a", DAILY_MAX, january(2), january(10), "pending")]
+    (tmp_path / "invalid_tasks.txt").write_text(task_id(1))
+    assert rows_of(backfill.refill_items(workspace, JANUARY, stored)) == [refill]
