@@ -8,13 +8,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stationflow import schemas
-from stationflow.functions.descriptors import DAILY
+from stationflow.functions.descriptors import DAILY, T_MAX, T_MIN
 from stationflow.functions.requests import MAX_BATCH_ROWS
 from stationflow.operators import packing, tracking
 from stationflow.operators.planning import DEFAULT_SECTION_DAYS, Backfill, split_items
 from stationflow.operators.reports import TEMPERATURE_KEYWORDS
-from stationflow.plans import backfill, ingestion, maintenance
-from stationflow.queries import bookkeeping, catalogs, climate, planning, reports, store, streams
+from stationflow.plans import backfill, ingestion, maintenance, publishing
+from stationflow.queries import bookkeeping, catalogs, climate, planning, rainfall, reports, store, streams
 from stationflow.runtime import build_session
 from stationflow.sources.snapshot import WORKSPACE_TABLES, Snapshot
 from stationflow.sources.streams import parquet_stream
@@ -40,7 +40,7 @@ def named_queries() -> dict[str, Query]:
     """The ready-made queries by name."""
     return {
         name: function
-        for module in (catalogs, planning, bookkeeping, reports, store, climate, streams)
+        for module in (catalogs, planning, bookkeeping, reports, store, climate, rainfall, streams)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -81,7 +81,10 @@ def _watch(workspace: Workspace, args: Namespace) -> None:
 
 
 def _monitor(workspace: Workspace, args: Namespace) -> None:
-    """Update the daily table, the duplicate alerts and the series' progress from new fragments of observations."""
+    """Update the daily table, the duplicate alerts and the series' progress from the store or from new fragments."""
+    if args.fragments is None:
+        monitors.track_store(workspace, args.every).awaitTermination()
+        return
     observations = parquet_stream(workspace.spark, args.fragments, schemas.OBSERVATIONS)
     trackers = (monitors.track_daily_extremes, monitors.track_duplicates, monitors.track_series_progress)
     await_all([track(workspace, observations, args.every) for track in trackers])
@@ -89,7 +92,22 @@ def _monitor(workspace: Workspace, args: Namespace) -> None:
 
 def _audit(workspace: Workspace, args: Namespace) -> DataFrame:
     """Ingest all reports, export the station list and audit the store."""
-    return ingestion.ingest_and_audit(workspace)
+    return (ingestion.ingest_and_audit_deliveries if args.with_archives else ingestion.ingest_and_audit)(workspace)
+
+
+def _failures(workspace: Workspace, args: Namespace) -> DataFrame:
+    """Show the failed tasks and the temperatures that a purge would delete."""
+    return ingestion.review_orphans(workspace, args.add_orphans)
+
+
+def _enrich(workspace: Workspace, args: Namespace) -> None:
+    """Add the town, province, region, country and basin from the reports to the station catalog."""
+    ingestion.enrich_stations(workspace, args.keep)
+
+
+def _publish(workspace: Workspace, args: Namespace) -> DataFrame:
+    """Ingest, purge and merge temperatures and rain, and write the daily dataset."""
+    return publishing.publish_daily_dataset(workspace)
 
 
 def _refresh(workspace: Workspace, args: Namespace) -> DataFrame:
@@ -110,18 +128,18 @@ def _migrate(workspace: Workspace, args: Namespace) -> DataFrame:
 
 
 def _purge(workspace: Workspace, args: Namespace) -> DataFrame:
-    """Delete the stored temperatures of failed tasks."""
-    return maintenance.purge_failed_tasks(workspace.temperatures.observations, workspace.notes())
+    """Delete the stored observations of failed tasks."""
+    return maintenance.purge_failed_tasks(workspace.store(args.store).observations, workspace.notes())
 
 
 def _compact(workspace: Workspace, args: Namespace) -> DataFrame:
-    """Rewrite the stored temperatures in folders by variable and year."""
-    return maintenance.compact_store(workspace.temperatures.observations)
+    """Rewrite the stored observations in folders by variable and year."""
+    return maintenance.compact_store(workspace.store(args.store).observations)
 
 
 def _merge(workspace: Workspace, args: Namespace) -> None:
     """Update the table of one value per station, variable and interval."""
-    maintenance.merge_observations(workspace.temperatures, workspace.payloads())
+    maintenance.merge_observations(workspace.store(args.store), workspace.payloads())
 
 
 def _export(workspace: Workspace, args: Namespace) -> None:
@@ -182,7 +200,7 @@ def _parser() -> ArgumentParser:
 
     record, monitor = command("record", _record), command("monitor", _monitor)
     record.add_argument("replies", help="folder to which Parquet files are only added")
-    monitor.add_argument("fragments", help="folder to which Parquet files are only added")
+    monitor.add_argument("fragments", nargs="?", help="in place of the store: a folder that only gains Parquet files")
     ingest, watch = command("ingest", _ingest), command("watch", _watch)
     for options in (ingest, watch):
         options.add_argument("--archives", action="store_true", help="read the ZIP archives instead of the reports")
@@ -196,10 +214,13 @@ def _parser() -> ArgumentParser:
     refresh.add_argument("--series", required=True)
     refresh.add_argument("--stations")
     command("repair", _repair).add_argument("--email", required=True)
-    command("audit", _audit)
-    command("purge", _purge)
-    command("compact", _compact)
-    command("merge", _merge)
+    command("audit", _audit).add_argument("--with-archives", action="store_true", help="read the ZIP archives too")
+    failures = command("failures", _failures)
+    failures.add_argument("--add-orphans", action="store_true", help="first list the tasks without a payload as failed")
+    command("enrich", _enrich).add_argument("--keep", default="", help='further catalog columns, as in "owner string"')
+    command("publish", _publish)
+    for options in (command("purge", _purge), command("compact", _compact), command("merge", _merge)):
+        options.add_argument("--store", nargs="+", default=[T_MIN, T_MAX], help="the store's variables, such as RAIN")
     command("export", _export).add_argument("snapshot")
     command("restore", _restore).add_argument("snapshot")
     command("query", _query, "SNAPSHOT").add_argument("name", choices=named_queries(), metavar="NAME")

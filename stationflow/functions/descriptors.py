@@ -26,6 +26,7 @@ QUARTER_HOURLY = 900
 # Names of the temperature extremes in the observation store.
 T_MIN = "T_MIN"
 T_MAX = "T_MAX"
+RAIN = "RAIN"
 
 
 def descriptor_fields(descriptor: Column) -> dict[str, Column]:

@@ -16,12 +16,13 @@ from stationflow.functions.numbers import whole_part
 from stationflow.functions.text import name_key
 from stationflow.functions.times import catalog_date
 from stationflow.operators.joins import skew_join
+from stationflow.schemas import SERIES, STATIONS, column_types
 
 
 def decode_series(series: DataFrame) -> DataFrame:
     """Type the series list: `id`, the descriptor `v`, its seven parts, `begin_date` and `end_date`.
 
-    Unreadable descriptors and times become nulls; no row is lost.
+    Unreadable descriptors and times become nulls; no row is lost. Further columns pass through.
     """
     fields = descriptor_fields(F.col("variable"))
     return series.select(
@@ -30,12 +31,19 @@ def decode_series(series: DataFrame) -> DataFrame:
         *[field.alias(name) for name, field in fields.items()],
         catalog_date(F.col("begin_time")).alias("begin_date"),
         catalog_date(F.col("end_time")).alias("end_date"),
+        *_further_columns(series, SERIES),
     )
 
 
 def station_series(stations: DataFrame, series: DataFrame) -> DataFrame:
     """The catalog: every row of the series list whose station is known, decoded, beside that station."""
-    return skew_join(stations, decode_series(series), "id")
+    further = _further_columns(stations, STATIONS) + _further_columns(series, SERIES)
+    joined = skew_join(stations, decode_series(series), "id")
+    return joined.select(*joined.drop(*further).columns, *further)
+
+
+def _further_columns(rows: DataFrame, schema: str) -> list[str]:
+    return [name for name in rows.columns if name not in column_types(schema)]
 
 
 def coarsest_extreme_series(stations: DataFrame, series: DataFrame, variable: str = TEMPERATURE) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.operators.joins import skew_join
+from stationflow.operators.numbering import number_rows
 
 # Free text pasted from error messages, the service's log, and a folder of lists with one task per line.
 PASTED_FILE = "invalid_tasks.txt"
@@ -11,6 +12,9 @@ LOG_FILE = "completed_tasks.txt"
 LIST_FOLDER = "invalid"
 LIST_HEADER = "task"
 
+# The list of tasks that were delivered without a payload on record.
+ORPHAN_LIST = f"{LIST_FOLDER}/no_pl.txt"
+
 # A task id anywhere in free text, and the service's log message for a failed request.
 TASK_ID_PATTERN = "[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
 LOGGED_FAILURE_PATTERN = "Errore nella richiesta #([0-9a-z-]+)"
@@ -27,11 +31,12 @@ def with_source(notes: DataFrame) -> DataFrame:
     return notes.withColumn("source", source).where("source IS NOT NULL")
 
 
-def with_line_ids(lines_read: DataFrame, numbered: DataFrame) -> DataFrame:
-    """Give lines read from files, which have no ids, the `line_id` of every equal line in the `numbered` table."""
-    line = ["source", "line_text"]
-    line_ids = with_source(numbered).select("line_id", *line)
-    return skew_join(line_ids, with_source(lines_read).dropDuplicates(line), line)
+def with_line_numbers(lines: DataFrame) -> DataFrame:
+    """Add `line_no`, which counts the lines of each file from 1 in the order of their `place`."""
+    numbered = number_rows(lines, ["file_name", "place"], "serial")
+    firsts = numbered.groupBy("file_name").agg(F.min("serial").alias("first_serial"))
+    line_no = F.expr("serial - first_serial + 1 AS line_no")
+    return skew_join(numbered, firsts, "file_name").select(*lines.columns, line_no)
 
 
 def failure_mentions(notes: DataFrame) -> DataFrame:
@@ -53,3 +58,16 @@ def failed_tasks(notes: DataFrame) -> DataFrame:
 def invalid_tasks(notes: DataFrame) -> DataFrame:
     """The distinct tasks whose work is to be requested again. Only the pasted file says so."""
     return failed_tasks(notes.where(F.col("file_name") == PASTED_FILE))
+
+
+def rows_at_stake(notes: DataFrame, observations: DataFrame) -> DataFrame:
+    """Each failed task with its mentions and its stored rows. It is `newly_failed` if only the orphan list names it."""
+    as_orphan = F.col("file_name") == ORPHAN_LIST
+    tasks = failure_mentions(notes).groupBy("task")
+    failed = tasks.agg(
+        F.count("*").alias("n_mentions"),
+        F.bool_or(as_orphan).alias("orphan"),
+        F.bool_and(as_orphan).alias("newly_failed"),
+    )
+    stored = observations.groupBy("task").agg(F.count("*").alias("rows_at_stake"))
+    return failed.join(stored, "task", "left").fillna({"rows_at_stake": 0})

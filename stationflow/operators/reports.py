@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions import report_text
-from stationflow.functions.descriptors import T_MAX, T_MIN
+from stationflow.functions.descriptors import RAIN, T_MAX, T_MIN
 from stationflow.functions.text import REPORT_ENDING, delivered_task
 from stationflow.functions.times import utc_date
 
 # Keywords in the header of a data block, and the variable that each stands for.
 TEMPERATURE_KEYWORDS = {"minima": T_MIN, "massima": T_MAX}
-RAIN_KEYWORDS = {"Pioggia": "RAIN"}
+RAIN_KEYWORDS = {"Pioggia": RAIN}
 
 # A data block starts with the station's name and a header.
 _FIRST_MEASUREMENT_LINE = 3

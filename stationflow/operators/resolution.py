@@ -8,6 +8,7 @@ from stationflow.functions.numbers import is_finite, whole_part
 from stationflow.operators.joins import skew_join
 from stationflow.operators.payloads import requested_stations
 from stationflow.schemas import RESOLVED_STATIONS, column_types
+from stationflow.schemas import PLACES, column_types
 
 _LISTING = ["network", "name"]
 _LOCATION = ["lon", "lat", "level"]
@@ -118,3 +119,16 @@ def position_drift(listed: DataFrame, resolved: DataFrame) -> DataFrame:
         *[F.max(name).alias(f"max_{name}_offset") for name in ("lon", "lat", "height")],
     )
     return drift.where("n_drifted > 0")
+
+
+def latest_places(resolved: DataFrame, station_lines: DataFrame, files: DataFrame) -> DataFrame:
+    """For each resolved `id`, the place that the file received last gives it; of several, that with the last name."""
+    place = list(column_types(PLACES))
+    return (
+        resolved.select("file_name", "name", "id")
+        .join(station_lines.select("file_name", "name", *place), ["file_name", "name"])
+        .join(files.select("file_name", "received_at"), "file_name")
+        .groupBy("id")
+        .agg(F.max_by(F.struct(*place), F.struct("received_at", "file_name")).alias("place"))
+        .select("id", "place.*")
+    )

@@ -22,9 +22,8 @@ def flatten_legacy_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 def failed_task_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """Every mention of a failed task in the pasted text, the service's log and the hand-kept lists."""
-    tables = Snapshot(spark, folder)
-    lines = notes.with_line_ids(tables.restore("task_notes").notes(), tables["task_notes"])
-    return notes.failure_mentions(lines).select("line_id", "source", "task")
+    lines = notes.with_line_numbers(Snapshot(spark, folder).restore("task_notes").notes())
+    return notes.failure_mentions(lines).select("file_name", "line_no", "source", "task")
 
 
 def record_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,13 @@ def days_of(ranges: str) -> str:
     return f"SELECT *, from_date + unnest(range(to_date - from_date + 1))::INT AS day FROM ({ranges})"
 
 
+def with_tables(query: str, **tables: str) -> str:
+    """The `query` with other queries standing in for some of its tables. These still see the original tables."""
+    staged = ", ".join(f"new_{name} AS MATERIALIZED ({rows})" for name, rows in tables.items())
+    renamed = ", ".join(f"{name} AS (FROM new_{name})" for name in tables)
+    return f"WITH {staged} FROM (WITH {renamed} FROM ({query}))"
+
+
 def runs_of(days: str, *summaries: str) -> str:
     """The runs of consecutive days among the distinct `days` of each id and v."""
     return f"""
@@ -125,15 +132,16 @@ def requests_for(items: str) -> str:
 
 
 FAILURE_MENTIONS = r"""
-SELECT line_id, 'pasted' AS source,
+WITH lines AS (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY line_id) AS line_no FROM task_notes)
+SELECT file_name, line_no, 'pasted' AS source,
        unnest(regexp_extract_all(line_text, '[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}')) AS task
-FROM task_notes WHERE file_name = 'invalid_tasks.txt'
+FROM lines WHERE file_name = 'invalid_tasks.txt'
 UNION ALL
-SELECT line_id, 'log', unnest(regexp_extract_all(line_text, 'Errore nella richiesta #([0-9a-z-]+)', 1))
-FROM task_notes WHERE file_name = 'completed_tasks.txt'
+SELECT file_name, line_no, 'log', unnest(regexp_extract_all(line_text, 'Errore nella richiesta #([0-9a-z-]+)', 1))
+FROM lines WHERE file_name = 'completed_tasks.txt'
 UNION ALL
-SELECT line_id, 'list', line_text
-FROM task_notes WHERE regexp_full_match(file_name, 'invalid/[^/]+\.txt') AND line_text NOT IN ('', 'task')
+SELECT file_name, line_no, 'list', line_text
+FROM lines WHERE regexp_full_match(file_name, 'invalid/[^/]+\.txt') AND line_text NOT IN ('', 'task')
 """
 
 PARSED_REPLIES = f"""

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.operators import catalog, inventory, reports, resolution
 from stationflow.operators.ingest import Ingest, ingest
-from stationflow.plans import ingestion
+from stationflow.plans import ingestion, publishing
 from stationflow.runtime import materialize
+from stationflow.schemas import PLACES
 from stationflow.sources.snapshot import Snapshot
 from stationflow.sources.workspace import Workspace
 
@@ -131,6 +132,33 @@ def ingest_and_audit(spark: SparkSession, folder: str) -> DataFrame:
     return ingestion.ingest_and_audit(Snapshot(spark, folder).restore(*_LOOKUPS, "report_files", "observations"))
 
 
+def ingest_all_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """One reading run over plain and zipped reports, with what the store then holds for each task."""
+    workspace = Snapshot(spark, folder).restore(*_LOOKUPS, "report_files", "report_archives", "observations")
+    return ingestion.ingest_and_audit_deliveries(workspace)
+
+
+def invalidate_orphan_tasks(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest, list the tasks without a payload as failed, and show what a purge would then delete."""
+    tables = Snapshot(spark, folder)
+    workspace = tables.restore(*_LOOKUPS, "task_notes", "observations")
+    ingestion.ingest_reports(workspace, tables.reports()).release()
+    return ingestion.review_orphans(workspace, invalidate=True)
+
+
+def enrich_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Add the places named in the reports to the saved station catalog, and load it with these columns."""
+    workspace = Snapshot(spark, folder).restore(*_LOOKUPS, "series_catalog", "report_files")
+    ingestion.enrich_stations(workspace)
+    return workspace.catalog(station_columns=PLACES)
+
+
+def publish_daily_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """From reports and both stores to daily temperatures and rain, without failed tasks or superseded values."""
+    tables = (*_LOOKUPS, "task_notes", "report_files", "observations", "rain_observations")
+    return publishing.publish_daily_dataset(Snapshot(spark, folder).restore(*tables))
+
+
 def _listed_and_resolved(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     tables, listed = Snapshot(spark, folder), materialize(report_stations(spark, folder))
     return listed, resolution.resolve_stations(listed, tables.payloads(), tables["station_catalog"])

@@ -3,7 +3,10 @@
 from stationflow.operators.ingest import REASONS
 from stationflow.queries.bookkeeping_sql import PAYLOADS
 from stationflow.queries.catalogs_sql import STATION_SERIES
-from stationflow.queries.store_sql import STORED_ROWS
+from stationflow.queries.climate_sql import DAILY_EXTREMES
+from stationflow.queries.planning_sql import FAILURE_MENTIONS, with_tables
+from stationflow.queries.rainfall_sql import DAILY_RAIN
+from stationflow.queries.store_sql import MERGED_OBSERVATIONS, STORED_ROWS
 
 _NUMBER = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
 _TEMPERATURE = """CASE regexp_extract(lines[2], 'minima|massima')
@@ -193,3 +196,35 @@ UNION ALL SELECT 'duplicate_rows', count(value)
     FROM (FROM store QUALIFY count(*) OVER (PARTITION BY id, start_ts, variable) > 1)
 UNION ALL SELECT 'stations_with_data', count(DISTINCT id) FROM store WHERE value IS NOT NULL
 """)
+
+ENRICHED_CATALOG = _over_reports(f"""
+FROM ({STATION_SERIES}) LEFT JOIN (
+    SELECT id, town, province, region, country, basin
+    FROM resolved JOIN listed USING (file_name, name) JOIN report_files USING (file_name)
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at DESC, file_name DESC) = 1
+) USING (id)
+""")
+
+_NOTES_WITH_ORPHANS = f"""
+SELECT line_id, file_name, line_text FROM task_notes WHERE file_name != 'invalid/no_pl.txt'
+UNION ALL SELECT 0, 'invalid/no_pl.txt', task FROM ({ORPHAN_TASKS})
+"""
+
+ROWS_AT_STAKE = f"""
+SELECT task, count(*) AS n_mentions, bool_or(file_name = 'invalid/no_pl.txt') AS orphan,
+       bool_and(file_name = 'invalid/no_pl.txt') AS newly_failed, coalesce(max(rows_after), 0) AS rows_at_stake
+FROM ({with_tables(FAILURE_MENTIONS, task_notes=_NOTES_WITH_ORPHANS)}) LEFT JOIN ({STORE_CHANGES_BY_TASK}) USING (task)
+GROUP BY task
+"""
+
+_PURGED_STORE = f"FROM ({_UPDATED_STORE}) ANTI JOIN ({FAILURE_MENTIONS}) USING (task)"
+PURGED_TEMPERATURES = _over_reports(_PURGED_STORE)
+_PURGED_RAIN = with_tables(_over_reports(_PURGED_STORE, _RAIN), observations="FROM rain_observations")
+_MERGED_TEMPERATURES = with_tables(MERGED_OBSERVATIONS, observations=PURGED_TEMPERATURES)
+
+PUBLISHED_DAYS = f"""
+SELECT id, day, name, network, t_min, t_max, rain_mm
+FROM ({with_tables(DAILY_EXTREMES, observations=_MERGED_TEMPERATURES)})
+FULL JOIN ({with_tables(DAILY_RAIN, rain_observations=_PURGED_RAIN)}) USING (id, day)
+LEFT JOIN station_catalog USING (id)
+"""

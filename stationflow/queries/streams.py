@@ -1,8 +1,13 @@
 """Queries that play a snapshot through the streaming jobs and return the table that each leaves behind."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from stationflow.climate.daily import daily_values
+from stationflow.operators.inventory import monitor_overview
 from stationflow.operators.payloads import with_joined_lists
+from stationflow.plans import ingestion, maintenance
 from stationflow.runtime import LISTING_SETTINGS, session_settings
 from stationflow.sources.snapshot import Snapshot
 from stationflow.sources.workspace import Workspace
@@ -49,6 +54,24 @@ def stream_series_progress(spark: SparkSession, folder: str) -> DataFrame:
     return workspace.series_progress.read()
 
 
+def stream_store_monitors(spark: SparkSession, folder: str) -> DataFrame:
+    """An overview of the live tables after they followed the store through an ingest, a rerun, purge and compaction."""
+    tables = Snapshot(spark, folder)
+    workspace = tables.restore("station_catalog", "payload_log", "observations")
+    store = workspace.temperatures.observations
+
+    def ingest() -> None:
+        ingestion.ingest_reports(workspace, tables.reports()).release()
+
+    monitors.track_store(workspace).awaitTermination()
+    purge = partial(maintenance.purge_failed_tasks, store, tables["task_notes"])
+    for change in (ingest, ingest, purge, partial(maintenance.compact_store, store)):
+        change()
+        monitors.track_store(workspace).awaitTermination()
+    days = daily_values(workspace.daily.read())
+    return monitor_overview(workspace.series_progress.read(), workspace.duplicate_alerts.read(), days)
+
+
 def stream_delivery_delays(spark: SparkSession, folder: str) -> DataFrame:
     """Slow and missing deliveries, from the stream of requests matched with the streams of arriving files."""
     tables = Snapshot(spark, folder)

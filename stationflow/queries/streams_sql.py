@@ -1,7 +1,9 @@
 """The final tables of the streams that have no batch query, in DuckDB SQL."""
 
 from stationflow.queries.bookkeeping_sql import PAYLOADS
-from stationflow.queries.planning_sql import PARSED_REPLIES
+from stationflow.queries.climate_sql import DAILY_VALUES
+from stationflow.queries.planning_sql import PARSED_REPLIES, with_tables
+from stationflow.queries.reports_sql import PURGED_TEMPERATURES
 from stationflow.queries.store_sql import DATED_ROWS
 
 DUPLICATE_ALERTS = f"""
@@ -17,6 +19,20 @@ SELECT id, variable, count(*) AS n_rows, count(number) AS n_values, min(start_ts
 FROM ({DATED_ROWS}) GROUP BY id, variable
 """
 
+_OVERVIEW = f"""
+SELECT id, variable, n_rows, latest_start, latest_value, coalesce(n_alerts, 0) AS n_alerts,
+       coalesce(n_conflicts, 0) AS n_conflicts, coalesce(n_days, 0) AS n_days, lowest, highest
+FROM ({SERIES_PROGRESS}) LEFT JOIN (
+    SELECT id, variable, count(*) AS n_alerts, count(*) FILTER (conflict) AS n_conflicts
+    FROM ({DUPLICATE_ALERTS}) GROUP BY ALL
+) USING (id, variable) LEFT JOIN (
+    SELECT id, variable, count(*) AS n_days, min(value) AS lowest, max(value) AS highest
+    FROM ({DAILY_VALUES}) GROUP BY ALL
+) USING (id, variable)
+"""
+
+MONITOR_OVERVIEW = with_tables(_OVERVIEW, observations=PURGED_TEMPERATURES)
+
 DELIVERY_DELAYS = f"""
 SELECT *, floor(epoch(received_at - request_ts))::BIGINT AS delay_seconds,
        CASE WHEN received_at IS NULL THEN 'missing' WHEN delay_seconds > 86400 THEN 'late' ELSE 'on_time' END

@@ -3,6 +3,9 @@
 STATIONS = "id string, name string, network string, lon bigint, lat bigint, height double"
 SERIES = "station string, variable string, begin_time string, end_time string"
 
+# What the reports, but not the service's catalog, tell about where a station is.
+PLACES = "town string, province string, region string, country string, basin string"
+
 WORK_ITEMS = (
     "name string, id string, v string, from_date date, to_date date, "
     "row_count bigint, timeline_section int, agg_period int"
@@ -41,6 +44,8 @@ CHANGE_LOG = (
     "id string, variable string, year int, task string, checksum decimal(38), request_ts timestamp, store_version int"
 )
 DAILY = "id string, day date, t_min double, t_max double, t_mean double"
+DAILY_RAIN = "id string, day date, rain_mm double, period_s int"
+PUBLISHED = "id string, day date, name string, network string, t_min double, t_max double, rain_mm double"
 
 DUPLICATE_ALERTS = (
     "id string, start_ts timestamp, variable string, n_rows bigint, low double, high double, conflict boolean"
@@ -60,8 +65,9 @@ REPLY_RATES = (
 CATALOG_SERIES = ["id", "v"]
 STORED_SERIES = ["id", "variable"]
 
-# Tables that are derived from the store are brought up to date in pieces of one series and year.
+# Tables that are derived from the store are brought up to date in pieces of one year.
 SERIES_YEAR = [*STORED_SERIES, "year"]
+STATION_YEAR = ["id", "year"]
 
 # Observations that agree in the first list are duplicates; those that agree in the second can be merged.
 MEASUREMENT_KEY = ["id", "start_ts", "variable"]

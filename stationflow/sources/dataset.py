@@ -24,6 +24,7 @@ from stationflow.runtime import run_together
 from stationflow.schemas import column_types
 from stationflow.sources import filesystem
 from stationflow.sources.formats import Format, Parquet, no_rows
+from stationflow.sources.streams import MAX_FILE_AGE
 
 FULL, APPEND, UPSERT, REPLACE = "full", "append", "upsert", "replace"
 
@@ -136,6 +137,15 @@ class Dataset:
         """
         self._write_change(rows, REPLACE, keys)
 
+    def remove(self, keys: DataFrame) -> None:
+        """Drop all stored rows of `keys`. Only the keys are written."""
+        self.replace(keys, no_rows(self.spark, self.format.schema))
+
+    def watch(self) -> DataFrame:
+        """A stream without content that has a new micro-batch whenever a write has finished."""
+        filesystem.create_folder(self.spark, f"{self.root}/commits")
+        return self.spark.readStream.option("maxFileAge", MAX_FILE_AGE).text(f"{self.root}/commits")
+
     def compact(self) -> None:
         """Fold all changes into one version, which is then read without a join."""
         self.overwrite(self.read())

@@ -12,7 +12,7 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.functions.text import ARCHIVE_ENDING, REPORT_ENDING
@@ -79,8 +79,13 @@ def with_skipped_files(files: DataFrame, folder: str, ending: str) -> DataFrame:
 
 def literal_name(stored: Column) -> Column:
     """The name that a file was given, from its name on disk."""
-    encoded = F.replace(F.substr(stored, F.lit(len(_ENCODED_PREFIX) + 1)), F.lit("+"), F.lit("%2B"))
-    return F.coalesce(F.when(stored.startswith(_ENCODED_PREFIX), F.try_url_decode(encoded)), stored)
+    encoded = F.when(stored.startswith(_ENCODED_PREFIX), F.substr(stored, F.lit(len(_ENCODED_PREFIX) + 1)))
+    return F.coalesce(percent_decoded(encoded), stored)
+
+
+def percent_decoded(text: Column) -> Column:
+    """The text without percent escapes, or null if one is broken. A plus sign stays."""
+    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
 def as_reports(files: DataFrame) -> DataFrame:
@@ -88,10 +93,11 @@ def as_reports(files: DataFrame) -> DataFrame:
     return spread(files).withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
 
 
-def write_files(files: DataFrame, folder: str) -> None:
+def write_files(files: DataFrame, folder: str, steps: Column | None = None) -> None:
     """Write each row's `content` to its `file_name` in a shared folder, from the executors.
 
     A file gets its name only when it is complete, so a lost or repeated task leaves no partial file in view.
+    `steps` may give an array of subfolders and a name in place of the `file_name`.
     """
     uri = filesystem.qualified_uri(files.sparkSession, folder)
     store, path = _open(uri)
@@ -101,14 +107,18 @@ def write_files(files: DataFrame, folder: str) -> None:
         store, path = _open(uri)
         unfinished = f"{path}/.{uuid.uuid4().hex}.part"
         for batch in batches:
-            for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
+            for names, content in zip(batch["steps"].to_pylist(), batch["content"]):
+                *parents, name = path, *map(_stored_name, names)
+                if len(parents) > 1:
+                    store.create_dir("/".join(parents))
                 with store.open_output_stream(unfinished) as stream:
                     stream.write(content.as_buffer())
-                store.move(unfinished, f"{path}/{_stored_name(name)}")
-            yield batch.select(["file_name"])
+                store.move(unfinished, "/".join([*parents, name]))
+            yield batch.select(["steps"])
 
-    contents = files.select("file_name", F.col("content").cast("binary"))
-    contents.mapInArrow(write_batches, "file_name string").write.format("noop").mode("append").save()
+    steps = F.array("file_name") if steps is None else steps
+    contents = files.select(steps.alias("steps"), F.col("content").cast("binary"))
+    contents.mapInArrow(write_batches, "steps array<string>").write.format("noop").mode("append").save()
 
 
 def _read_files(spark: SparkSession, folder: str, ending: str) -> DataFrame:

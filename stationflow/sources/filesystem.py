@@ -24,6 +24,18 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in names if not name.startswith((".", "_"))]
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True if there is a file, and not a folder, at `path`."""
+    filesystem, location = locate(spark, path)
+    return filesystem.exists(location) and filesystem.getFileStatus(location).isFile()
+
+
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it is there."""
+    filesystem, location = locate(spark, path)
+    filesystem.mkdirs(location)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it is already there."""
     filesystem, location = locate(spark, path)

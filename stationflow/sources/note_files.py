@@ -1,38 +1,72 @@
-"""The hand-kept text files about tasks: two named files and a folder of lists."""
+"""The hand-kept text files about tasks: two named files and a folder of lists.
 
-from functools import partial, reduce
+Each file may also be a folder of `.txt` parts, which follow each other in the order of their names.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.operators.notes import LIST_FOLDER, LOG_FILE, PASTED_FILE, with_source
-from stationflow.runtime import run_together
 from stationflow.sources import filesystem
+from stationflow.sources.deliveries import literal_name, percent_decoded, write_files
 from stationflow.sources.formats import no_rows
 
-_PLACES = {"pasted": PASTED_FILE, "log": LOG_FILE, "list": LIST_FOLDER}
+# A part that is written here has at most two to the power of this many lines.
+PART_BITS = 16
 
 
 def read_notes(spark: SparkSession, folder: str) -> DataFrame:
-    """All lines as `file_name` and `line_text`. A missing source is empty and does not hide the others.
+    """All lines as `file_name`, `line_text` and `place`, which sorts a file's lines. Lines end at LF or CRLF.
 
-    Each of the two named files may also be a folder of parts. Lines end at LF or CRLF.
+    A missing source is empty and does not hide the others.
     """
-    sources = [no_rows(spark, "file_name string, line_text string")]
-    for place in _PLACES.values():
-        if filesystem.exists(spark, f"{folder}/{place}"):
-            lines = spark.read.text(f"{folder}/{place}", lineSep="\n", pathGlobFilter="*.txt")
-            name = F.concat(F.lit(f"{place}/"), "_metadata.file_name") if place == LIST_FOLDER else F.lit(place)
-            sources.append(lines.select(name, F.regexp_replace("value", r"\r\z", "")))
-    return reduce(DataFrame.union, sources)
+    sources = []
+    for source in (PASTED_FILE, LOG_FILE, LIST_FOLDER):
+        if filesystem.exists(spark, path := f"{folder}/{source}"):
+            lines = spark.read.text(path, lineSep="\n", pathGlobFilter="*.txt", recursiveFileLookup=True)
+            name = _list_name(filesystem.qualified_uri(spark, path)) if source == LIST_FOLDER else F.lit(source)
+            place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+            sources.append(lines.select(name, F.regexp_replace("value", r"\r\z", ""), place))
+    if not sources:
+        return no_rows(spark, "file_name string, line_text string, place bigint")
+    return reduce(DataFrame.union, sources).toDF("file_name", "line_text", "place")
 
 
 def write_notes(notes: DataFrame, folder: str) -> None:
-    """Write a table of lines where `read_notes` finds them unchanged. The folder must not hold notes yet."""
-    # Spark drops a byte order mark at the start of a file, so an empty line goes before it.
-    lines = with_source(notes).withColumn("line_text", F.regexp_replace("line_text", r"\A(?=\uFEFF)", "\n"))
+    """Write lines, in the order of their `line_id`, where `read_notes` finds them. The folder must not hold notes."""
+    part = F.shiftright("line_id", PART_BITS) + (1 << 63 - PART_BITS)
+    _write_parts(with_source(notes).withColumn("part", _part_name(part)), folder)
+
+
+def replace_list(tasks: DataFrame, folder: str, file_name: str) -> None:
+    """Make the `tasks` the lines of one list. Parts that an earlier, longer list had are emptied."""
+    spark, path = tasks.sparkSession, f"{folder}/{file_name}"
+    part = _part_name(F.pmod(F.xxhash64("task"), F.lit((tasks.count() >> PART_BITS) + 1)))
+    lines = tasks.select(F.col("task").alias("line_id"), F.col("task").alias("line_text"), part.alias("part"))
+    if filesystem.is_file(spark, path):
+        lines, earlier = lines.withColumn("part", F.lit(None).cast("string")), [None]
+    else:
+        earlier = filesystem.child_names(spark, path)
+    emptied = spark.range(1, numPartitions=1).select(F.explode(F.lit(earlier).cast("array<string>")).alias("part"))
+    _write_parts(lines.unionByName(emptied, allowMissingColumns=True).withColumn("file_name", F.lit(file_name)), folder)
+
+
+def _write_parts(lines: DataFrame, folder: str) -> None:
+    in_order = F.sort_array(F.collect_list(F.struct("line_id", F.concat("line_text", F.lit("\r\n")).alias("line"))))
+    # Spark drops a byte order mark at the start of a file, so one that belongs to the text is doubled.
+    content = F.regexp_replace(F.array_join(in_order["line"], ""), r"\A\uFEFF", "$0$0").alias("content")
+    parts = lines.groupBy("file_name", "part").agg(content)
+    write_files(parts, folder, steps=F.array_compact(F.array_append(F.split("file_name", "/"), F.col("part"))))
+
+
+def _part_name(number: Column) -> Column:
+    return F.concat(F.lpad(F.hex(number), 16, "0"), F.lit(".txt"))
 
-    def write(source: str, place: str) -> None:
-        lines.where(F.col("source") == source).select("line_text").write.text(f"{folder}/{place}", lineSep="\r\n")
 
-    run_together(notes.sparkSession, *[partial(write, source, place) for source, place in _PLACES.items()])
+def _list_name(list_folder_uri: str) -> Column:
+    """The list that a line belongs to: the step of its file's path that follows the folder of lists."""
+    depth = len([step for step in list_folder_uri.split("/") if step])
+    stored = percent_decoded(F.split("_metadata.file_path", "/+")[depth])
+    return F.concat(F.lit(f"{LIST_FOLDER}/"), literal_name(stored))

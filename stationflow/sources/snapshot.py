@@ -2,15 +2,15 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stationflow import schemas
 from stationflow.operators.catalog import station_series
 from stationflow.operators.ledger import without_tasks
 from stationflow.operators.notes import invalid_tasks
+from stationflow.operators.numbering import number_rows
 from stationflow.operators.payloads import parse_payloads
 from stationflow.runtime import run_together, spread
 from stationflow.sources import filesystem
@@ -32,6 +32,7 @@ TABLE_SCHEMAS = {
     "report_files": schemas.REPORT_FILES,
     "report_archives": schemas.REPORT_ARCHIVES,
     "observations": schemas.OBSERVATIONS,
+    "rain_observations": schemas.OBSERVATIONS,
 }
 
 # A newer series list and the service's replies are inputs of jobs; a workspace does not keep them.
@@ -81,10 +82,11 @@ class Snapshot:
             "request_ledger": workspace.ledger.read(),
             "legacy_ledger": workspace.legacy_ledger.read(),
             "payload_log": workspace.payload_log.read(),
-            "task_notes": workspace.notes().select(F.monotonically_increasing_id().alias("line_id"), "*"),
+            "task_notes": number_rows(workspace.notes(), ["file_name", "place"], "line_id").drop("place"),
             "report_files": delivered(workspace.report_folder, workspace.reports, schemas.REPORT_FILES),
             "report_archives": delivered(workspace.archive_folder, workspace.archives, schemas.REPORT_ARCHIVES),
             "observations": workspace.temperatures.observations.read(),
+            "rain_observations": workspace.rain.observations.read(),
         }
         run_together(self.spark, *[partial(rows.write.parquet, self._path(name)) for name, rows in tables.items()])
 
@@ -94,10 +96,6 @@ class Snapshot:
         if filesystem.child_names(self.spark, workspace.root):
             raise FileExistsError(f"{workspace.root} is not empty")
 
-        def write_archives(archives: DataFrame) -> None:
-            write_files(archives, workspace.archive_folder)
-            workspace.arrivals.overwrite(archives)
-
         writers = {
             "station_catalog": workspace.stations.seed.create,
             "series_catalog": workspace.series.seed.create,
@@ -106,10 +104,14 @@ class Snapshot:
             "payload_log": workspace.payload_log.seed.create,
             "task_notes": partial(write_notes, folder=workspace.root),
             "report_files": partial(write_files, folder=workspace.report_folder),
-            "report_archives": write_archives,
+            "report_archives": partial(write_files, folder=workspace.archive_folder),
             "observations": workspace.temperatures.observations.overwrite,
+            "rain_observations": workspace.rain.observations.overwrite,
         }
-        run_together(self.spark, *[partial(writers[name], self[name]) for name in names])
+        writes = [partial(writers[name], self[name]) for name in names]
+        if delivered := [self[name].drop("content") for name in ("report_files", "report_archives") if name in names]:
+            writes.append(partial(workspace.arrivals.overwrite, reduce(DataFrame.union, delivered)))
+        run_together(self.spark, *writes)
         return workspace
 
     def _path(self, name: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow import schemas
-from stationflow.functions.descriptors import T_MAX, T_MIN
+from stationflow.functions.descriptors import RAIN, T_MAX, T_MIN
 from stationflow.operators.catalog import station_series
 from stationflow.operators.ledger import without_tasks
 from stationflow.operators.notes import invalid_tasks
@@ -84,10 +84,13 @@ class Workspace:
         self.unpacked = self._table("unpacked", Parquet(schemas.ARCHIVE_MEMBERS), "archive")
 
         self.temperatures = self.store([T_MIN, T_MAX])
+        self.rain = self.store([RAIN])
         self.station_list = self._table("station_list", Csv(schemas.STATION_LIST))
         self.orphan_tasks = self._table("orphan_tasks", TextLines("task string"))
         self.duplicates = self._table("duplicates", Parquet(schemas.OBSERVATIONS))
         self.stations_with_data = self._table("stations_with_data", Parquet(schemas.OBSERVATIONS))
+        self.daily_rain = self._table("daily_rain", Parquet(schemas.DAILY_RAIN))
+        self.published = self._table("published", Parquet(schemas.PUBLISHED))
 
         self.daily = self._table("daily", Parquet(schemas.DAILY), "id", "day")
         self.duplicate_alerts = self._table("duplicate_alerts", Parquet(schemas.DUPLICATE_ALERTS), *MEASUREMENT_KEY)
@@ -124,9 +127,13 @@ class Workspace:
             self._table(f"{folder}/merge_log", Parquet(schemas.CHANGE_LOG)),
         )
 
-    def catalog(self) -> DataFrame:
-        """The decoded series with their stations. Both catalogs must exist."""
-        return station_series(self.stations.require(), self.series.require())
+    def catalog(self, station_columns: str = "", series_columns: str = "") -> DataFrame:
+        """The decoded series with their stations. Both catalogs must exist.
+
+        Further columns of either, given like "town string, owner string", pass through after the usual ones.
+        """
+        stations, series = self.stations.with_columns(station_columns), self.series.with_columns(series_columns)
+        return station_series(stations.require(), series.require())
 
     def payloads(self) -> DataFrame:
         """The typed payload log. It must exist: without it no report could be checked against its request."""

@@ -1,16 +1,63 @@
-"""Live tables. Each is a running aggregation whose changed rows are upserted into the workspace."""
+"""Live tables.
 
-from pyspark.sql import DataFrame
+Where rows are only ever added, each table is a running aggregation whose changed rows are upserted into the workspace.
+The store also loses rows, which an aggregation cannot take back, so `track_store` recomputes what has changed.
+"""
+
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stationflow.climate.daily import daily_extremes
 from stationflow.operators import audit, inventory, tracking
 from stationflow.operators.payloads import parse_payloads
 from stationflow.operators.replies import hourly_reply_rates
+from stationflow.plans.changes import apply_changes, station_year
+from stationflow.runtime import materialize, run_together
+from stationflow.schemas import STATION_YEAR
+from stationflow.sources.dataset import Dataset
 from stationflow.sources.workspace import Workspace
 from stationflow.streaming.runner import start_stream
 
 
+def track_store(workspace: Workspace, interval: str | None = None) -> StreamingQuery:
+    """Keep the daily table, the duplicate alerts and the series' progress true to the stored temperatures.
+
+    The stream follows the store's finished writes. Replaced and purged rows leave no trace, and a rerun or a
+    compaction rewrites no live table.
+    """
+    store, log = workspace.temperatures.observations, workspace.monitor_log
+    catch_up = partial(apply_changes, store, log, STATION_YEAR, partial(_refresh_live_tables, workspace))
+    # Files that the store started from are no write, so they start no micro-batch.
+    if store.pinned().as_of == 0:
+        catch_up()
+    return start_stream(store.watch(), lambda _: catch_up(), workspace.progress_folder("store"), interval)
+
+
+def _refresh_live_tables(workspace: Workspace, changed: DataFrame, rows: DataFrame) -> None:
+    """Replace what the live tables hold for the `changed` stations and years by what their current `rows` give."""
+
+    def refresh(table: Dataset, year: Column, current: DataFrame) -> None:
+        outdated = table.read().withColumn("year", year).join(changed, STATION_YEAR, "left_semi")
+        current = materialize(current)
+        table.replace(outdated.select(*table.key).union(current.select(*table.key)), current)
+
+    def refresh_progress() -> None:
+        refresh(workspace.yearly_progress, F.col("year"), inventory.series_progress(rows, "year"))
+        stations, table = changed.select("id").distinct(), workspace.series_progress
+        current = materialize(inventory.overall_progress(workspace.yearly_progress.read().join(stations, "id")))
+        table.replace(table.read().join(stations, "id").unionByName(current), current)
+
+    run_together(
+        workspace.spark,
+        lambda: refresh(workspace.daily, F.year("day"), daily_extremes(rows)),
+        lambda: refresh(workspace.duplicate_alerts, station_year(), audit.duplicate_alerts(rows)),
+        refresh_progress,
+    )
+
+
 def track_daily_extremes(
     workspace: Workspace, observations: DataFrame, interval: str | None = None
 ) -> StreamingQuery:

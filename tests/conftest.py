@@ -33,9 +33,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def samples() -> Path:
-    """The folder that holds the sample snapshots sf0.001, sf0.01 and sf0.1."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def samples_if_any() -> Path | None:
+    """The folder that holds the sample snapshots sf0.001, sf0.01 and sf0.1, if one is named."""
+    return Path(os.environ["TEST_DATA_DIR"]) if "TEST_DATA_DIR" in os.environ else None
+
+
+@pytest.fixture(scope="session")
+def samples(samples_if_any: Path | None) -> Path:
+    return samples_if_any or pytest.fail("Set TEST_DATA_DIR to the folder of the sample snapshots.")
 
 
 @pytest.fixture

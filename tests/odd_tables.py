@@ -95,6 +95,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "report_files": reports,
         "report_archives": _archives(reports),
         "observations": _observations(random),
+        "rain_observations": _rain(random),
     }
 
 
@@ -214,3 +215,19 @@ def _observations(random: Random) -> list[tuple]:
         stop = start + random.choice([DAY, DAY, HOUR, 40 * DAY, 0 * HOUR, -timedelta(seconds=1.5)])
         rows.append((station, start, stop, random.choice(faults), variable, random.choice(TASKS)))
     return _with_copies(random, rows + [("a1", *row[1:]) for row in rows if row[0] == "a2"])
+
+
+def _rain(random: Random) -> list[tuple]:
+    """Daily, hourly and quarter-hour rows of the same weeks, some of them missing, faulty, shifted or revised."""
+    rows, first = [], datetime(2019, 12, 10, 23)
+    for station in ("a1", "unknown"):
+        for period, lost, wet in ((DAY, 0.6, 0.5), (HOUR, 0.02, 0.2), (HOUR / 4, 0.004, 0.05)):
+            for start in (first + step * period for step in range(45 * DAY // period)):
+                value = random.choice([0.2, 1.0, 7.3]) if random.random() < wet else 0.0
+                value = random.choice([None, NAN, -999.9, 2000.1, INF]) if random.random() < lost else value
+                rows.append((station, start, start + period, value, "RAIN", random.choice(TASKS[12:18])))
+    for station, start, stop, *_ in random.sample(rows, 200) + rows[:20]:
+        shift = random.choice([0 * HOUR, 0 * HOUR, HOUR, HOUR / 6, timedelta(microseconds=1)])
+        stop = random.choice([stop + shift, stop + shift, start + shift])
+        rows.append((station, start + shift, stop, random.choice([None, 0.4, 2000.0]), "RAIN", random.choice(TASKS)))
+    return _with_copies(random, rows)

@@ -15,6 +15,8 @@ from stationflow.queries import (
     climate_sql,
     planning,
     planning_sql,
+    rainfall,
+    rainfall_sql,
     reports,
     reports_sql,
     store,
@@ -73,6 +75,9 @@ STATED_BY_SQL = {
     reports.ingest_rain_reports: reports_sql.INGESTED_RAIN,
     reports.reingest_into_store: reports_sql.STORE_CHANGES_BY_TASK,
     reports.ingest_and_audit: reports_sql.READING_RUN_COUNTS,
+    reports.invalidate_orphan_tasks: reports_sql.ROWS_AT_STAKE,
+    reports.enrich_catalog: reports_sql.ENRICHED_CATALOG,
+    reports.publish_daily_dataset: reports_sql.PUBLISHED_DAYS,
     store.duplicate_observations: store_sql.DUPLICATE_OBSERVATIONS,
     store.stations_with_data: store_sql.EARLIEST_VALUES,
     store.observation_gaps: store_sql.OBSERVATION_GAPS,
@@ -95,11 +100,15 @@ STATED_BY_SQL = {
     climate.station_trends: climate_sql.STATION_TRENDS,
     climate.lapse_rates: climate_sql.LAPSE_RATES,
     climate.seasonal_cycle_fit: climate_sql.SEASONAL_CYCLES,
+    rainfall.daily_rain_totals: rainfall_sql.DAILY_RAIN,
+    rainfall.monthly_rain_totals: rainfall_sql.MONTHLY_RAIN,
+    rainfall.rain_events: rainfall_sql.STORMS,
     streams.stream_ingest_reports: reports_sql.INGESTED_TEMPERATURES,
     streams.stream_record_replies: bookkeeping_sql.UPSERTED_PAYLOADS,
     streams.stream_duplicate_alerts: streams_sql.DUPLICATE_ALERTS,
     streams.stream_daily_extremes: climate_sql.DAILY_EXTREMES,
     streams.stream_series_progress: streams_sql.SERIES_PROGRESS,
+    streams.stream_store_monitors: streams_sql.MONITOR_OVERVIEW,
     streams.stream_delivery_delays: streams_sql.DELIVERY_DELAYS,
     streams.stream_reply_rates: streams_sql.HOURLY_REPLY_RATES,
 }
@@ -111,6 +120,7 @@ WITHOUT_SQL = [
     bookkeeping.task_failure_model,
     reports.ingest_archives,
     reports.unpack_ledger_archives,
+    reports.ingest_all_deliveries,
     store.approx_value_quantiles,
     store.approx_store_counts,
     climate.network_mean_series,
@@ -118,6 +128,8 @@ WITHOUT_SQL = [
     climate.homogenize_series,
     climate.fill_daily_gaps,
     climate.climate_clusters,
+    rainfall.rain_return_levels,
+    rainfall.drought_index,
 ]
 
 
@@ -130,8 +142,9 @@ def test_no_query_is_left_out():
 
 
 @pytest.mark.parametrize("query", STATED_BY_SQL, ids=name_of)
-def test_query_matches_its_sql(spark, samples, odd_snapshot, empty_snapshot, subtests, query):
-    folders = {"sample": str(samples / "sf0.01"), "odd": odd_snapshot, "empty": empty_snapshot}
+def test_query_matches_its_sql(spark, samples_if_any, odd_snapshot, empty_snapshot, subtests, query):
+    folders = {"odd": odd_snapshot, "empty": empty_snapshot}
+    folders |= {"sample": str(samples_if_any / "sf0.01")} if samples_if_any else {}
 
     def result_on(folder: str) -> pa.Table:
         return query(spark, folder).toArrow()
