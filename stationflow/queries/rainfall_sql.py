@@ -24,7 +24,7 @@ FROM ({DAILY_RAIN}) GROUP BY 1, 2
 """
 
 STORMS = f"""
-WITH readings AS MATERIALIZED ({_READINGS}), wet AS (
+WITH readings AS MATERIALIZED ({_READINGS} AND period_s < 86400), wet AS (
     SELECT *, coalesce(start_ts >= lag(stop_ts) OVER gauge + INTERVAL 6 HOURS, true) AS opens,
            sum(value) OVER (gauge RANGE BETWEEN CURRENT ROW AND INTERVAL 59 MINUTES FOLLOWING) AS hour_mm
     FROM readings WHERE value > 0 WINDOW gauge AS (PARTITION BY id, period_s ORDER BY start_ts)
