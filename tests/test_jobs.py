@@ -200,7 +200,7 @@ def test_tasks_merge_one_by_one_and_rewrite_only_their_series_and_years(workspac
 
     untouched = merged_after("x", rows["x"])
     merged_after(order[0], rows[order[0]])
-    stop_before_commit(store.merge_log)
+    stop_before_commit(store.merged)
     with pytest.raises(InterruptedError):
         merged_after(order[1], rows[order[1]])
     assert merged_after(order[1], rows[order[1]]) == [("a", 2.0, "y", 3, 2), *untouched]
@@ -212,6 +212,17 @@ def test_tasks_merge_one_by_one_and_rewrite_only_their_series_and_years(workspac
     assert rows_of(written.where("version > 1").select("id", "year").distinct()) == [("a", 2020)]
 
 
+def test_a_stopped_update_is_repeated_even_if_the_store_has_changed_back(workspace, stop_before_commit):
+    stored, log, updated = workspace.temperatures.observations, workspace.temperatures.merge_log, []
+    stored.overwrite(table(schemas.OBSERVATIONS, [observation("a", january(1), 1.0)]))
+    with pytest.raises(InterruptedError):
+        changes.apply_changes(stored, log, schemas.STATION_YEAR, lambda *_: stop_before_commit(log))
+    stored.remove(table("task string", [("t",)]))
+    for _ in range(2):
+        changes.apply_changes(stored, log, schemas.STATION_YEAR, lambda *given: updated.extend(map(rows_of, given)))
+    assert updated == [[("a", 2020)], []]
+
+
 def test_reading_one_year_of_a_compacted_store_opens_no_distant_year(workspace):
     stored = workspace.temperatures.observations
     rows = [observation("a", day, 1.0) for day in (date(2010, 5, 1), date(2019, 12, 31), january(1), january(2))]
