@@ -5,8 +5,10 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationflow import schemas
+from stationflow.functions.text import ARCHIVE_ENDING, REPORT_ENDING
 from stationflow.operators.catalog import station_series
 from stationflow.operators.ledger import without_tasks
 from stationflow.operators.notes import invalid_tasks
@@ -35,6 +37,8 @@ TABLE_SCHEMAS = {
     "rain_observations": schemas.OBSERVATIONS,
 }
 
+DELIVERY_ENDINGS = {"report_files": REPORT_ENDING, "report_archives": ARCHIVE_ENDING}
+
 # A newer series list and the service's replies are inputs of jobs; a workspace does not keep them.
 WORKSPACE_TABLES = tuple(name for name in TABLE_SCHEMAS if name not in ("series_refresh", "service_replies"))
 
@@ -109,10 +113,14 @@ class Snapshot:
             "rain_observations": workspace.rain.observations.overwrite,
         }
         writes = [partial(writers[name], self[name]) for name in names]
-        if delivered := [self[name].drop("content") for name in ("report_files", "report_archives") if name in names]:
+        if delivered := [self._arrivals(name) for name in names if name in DELIVERY_ENDINGS]:
             writes.append(partial(workspace.arrivals.overwrite, reduce(DataFrame.union, delivered)))
         run_together(self.spark, *writes)
         return workspace
 
+    def _arrivals(self, name: str) -> DataFrame:
+        """Only files with their folder's ending are ever read, and these cannot share a name across folders."""
+        return self[name].where(F.col("file_name").endswith(DELIVERY_ENDINGS[name])).drop("content")
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
