@@ -167,6 +167,20 @@ def test_every_gap_is_filled_and_withheld_days_beat_the_monthly_average(spark, f
     assert fmean(errors) <= 0.75 * fmean(baseline)
 
 
+def test_a_short_series_helps_its_neighbour_but_gets_no_estimates(spark, valley):
+    tables = Snapshot(spark, valley)
+    overlap = [date(2016, 1, 1), date(2016, 12, 20)]
+    own, short = F.col("id") == "v1", (F.col("id") == "v2") & station_date("start_ts").between(*overlap)
+
+    def errors(rows) -> dict[str, float]:
+        filled = gap_filling.fill_daily_gaps(daily_strips(rows), tables["station_catalog"])
+        shared = filled.where(F.col("day").between(*overlap))
+        return dict(rows_of(shared.groupBy("id").agg(F.expr("avg(abs(estimate - actual))"))))
+
+    alone, helped = (errors(tables["observations"].where(chosen)) for chosen in (own, own | short))
+    assert list(helped) == ["v1"] and helped["v1"] < 0.9 * alone["v1"]
+
+
 def test_a_stations_withheld_values_do_not_reach_its_own_estimates(spark, valley):
     tables = Snapshot(spark, valley)
     withheld = (F.col("id") == "v1") & (F.dayofmonth(station_date("start_ts")) == 15)
