@@ -29,8 +29,8 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how:
     return joined.drop("key_hash")
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Compute and measure a flat `lookup` first; its join broadcasts it if it is small and shuffles otherwise.
+def broadcast_if_small(lookup: DataFrame, otherwise: str = "merge") -> DataFrame:
+    """Compute and measure a flat `lookup` first. Its join broadcasts it if it is small, or takes the hint `otherwise`.
 
     Adaptive execution would come to the same choice, but only after it has shuffled the large side for nothing.
     """
@@ -38,7 +38,7 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in lookup.dtypes if kind == "string"]
     row_bytes = sum(texts, F.lit(_VALUE_BYTES * len(lookup.columns)))
     n_bytes = lookup.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(lookup) if n_bytes <= MAX_BROADCAST_BYTES else never_broadcast(lookup)
+    return F.broadcast(lookup) if n_bytes <= MAX_BROADCAST_BYTES else lookup.hint(otherwise)
 
 
 def never_broadcast(side: DataFrame) -> DataFrame:

@@ -58,11 +58,15 @@ def test_scans_read_only_the_columns_and_rows_needed(spark, odd_snapshot, plan_o
     assert "PushedFilters: [IsNotNull(value)]" in plan_of(store.stations_with_data(spark, odd_snapshot))
 
 
-def test_ingested_measurements_are_neither_sorted_nor_broadcast(spark, odd_snapshot, plan_of):
-    tables = Snapshot(spark, odd_snapshot)
-    plan = plan_of(ingest(tables.reports(), tables.payloads(), tables["station_catalog"]).observations())
-    down_to_the_blocks = plan[: plan.index("FileScan parquet")]
-    assert down_to_the_blocks.count("Exchange") == 1 and not re.findall("Sort|Broadcast", down_to_the_blocks)
+def test_ingested_measurements_are_shuffled_only_for_many_stations(spark, odd_snapshot, plan_of, monkeypatch):
+    def down_to_the_blocks() -> str:
+        tables = Snapshot(spark, odd_snapshot)
+        plan = plan_of(ingest(tables.reports(), tables.payloads(), tables["station_catalog"]).observations())
+        return plan[: plan.index("FileScan parquet")]
+
+    assert not re.findall("Exchange|Sort", down_to_the_blocks())
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    assert re.findall("Exchange|Sort|Broadcast", down_to_the_blocks()) == ["Exchange"]
 
 
 @pytest.mark.parametrize(("length", "join"), [(10, "BroadcastHashJoin"), (1000, "SortMergeJoin")])
