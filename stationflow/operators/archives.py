@@ -154,10 +154,9 @@ def archive_rejects(members: DataFrame) -> DataFrame:
     )
 
 
-def archives_of(tasks: DataFrame, archives: DataFrame) -> DataFrame:
-    """The `archives` that bear exactly the delivery name of one of the `tasks`."""
-    names = tasks.select(delivery_name("task", ARCHIVE_ENDING).alias("file_name"))
-    return archives.join(names, "file_name", "left_semi")
+def archive_names(tasks: DataFrame) -> DataFrame:
+    """The `file_name` under which the archive of each of the `tasks` is delivered."""
+    return tasks.select(delivery_name("task", ARCHIVE_ENDING).alias("file_name"))
 
 
 def unpack_status(tasks: DataFrame, members: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ percent-encodes such names and marks them with a prefix. Every other name is rea
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import suppress
 from urllib.parse import unquote
 
@@ -32,9 +32,17 @@ def read_reports(spark: SparkSession, folder: str) -> DataFrame:
     return as_reports(_read_files(spark, folder, REPORT_ENDING))
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The .zip files of a folder as `file_name`, `received_at` and binary `content`."""
-    return _read_files(spark, folder, ARCHIVE_ENDING)
+def read_archives(spark: SparkSession, folder: str, pick: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """The .zip files of a folder as `file_name`, `received_at` and binary `content`.
+
+    `pick` gets the folder's names and times first, and only the files of the rows that it returns are loaded.
+    """
+    files = _read_files(spark, folder, ARCHIVE_ENDING)
+    if pick is None:
+        return files
+    picked = pick(files.drop("content"))
+    # The names are so small that Spark would give all of them to one task.
+    return read_named_files(picked.repartition(files.rdd.getNumPartitions() or 1, "file_name"), folder)
 
 
 def read_named_files(names: DataFrame, folder: str) -> DataFrame:

@@ -78,7 +78,9 @@ class Snapshot:
         """Export a workspace into the folder, which must not hold its tables yet."""
 
         def delivered(folder: str, read: Callable[[], DataFrame], schema: str) -> DataFrame:
-            return read() if filesystem.exists(self.spark, folder) else no_rows(self.spark, schema)
+            if filesystem.exists(self.spark, folder):
+                return workspace.with_arrival_times(read())
+            return no_rows(self.spark, schema)
 
         tables = {
             "station_catalog": workspace.stations.read(),

@@ -153,13 +153,24 @@ class Workspace:
 
     def archives(self) -> DataFrame:
         """The delivered archives."""
-        return self.with_arrival_times(deliveries.read_archives(self.spark, self.archive_folder))
+        return deliveries.read_archives(self.spark, self.archive_folder)
 
-    def with_arrival_times(self, files: DataFrame) -> DataFrame:
-        """Copying a file resets its time, so a time in `arrivals` takes precedence."""
-        logged = self.arrivals.read().withColumnRenamed("received_at", "logged_at")
-        received_at = F.coalesce("logged_at", "received_at").alias("received_at")
-        return files.join(logged, "file_name", "left").select("file_name", received_at, "content")
+    def named_archives(self, names: DataFrame) -> DataFrame:
+        """The delivered archives with these `names`, and their arrival times. The others are not loaded."""
+
+        def pick(listed: DataFrame) -> DataFrame:
+            return self.with_arrival_times(listed.join(names, "file_name", "left_semi"))
+
+        return deliveries.read_archives(self.spark, self.archive_folder, pick)
+
+    def with_arrival_times(self, rows: DataFrame, file_name: str = "file_name") -> DataFrame:
+        """Copying a file resets its time, so its latest time in `arrivals` takes the place of `received_at`.
+
+        There is one such time for each name, so Spark leaves the join out wherever the times are not used.
+        """
+        by_name = self.arrivals.read().groupBy(F.col("file_name").alias(file_name))
+        logged = rows.join(by_name.agg(F.max("received_at").alias("logged_at")), file_name, "left")
+        return logged.withColumn("received_at", F.coalesce("logged_at", "received_at")).select(*rows.columns)
 
     def progress_folder(self, stream_name: str) -> str:
         """Where a stream saves its progress, from which a restart continues."""

@@ -51,8 +51,7 @@ def ingest_arriving_archives(
     complete = _first_batch_completer(folder, ARCHIVE_ENDING)
 
     def ingest(batch: DataFrame) -> None:
-        files = workspace.with_arrival_times(complete(batch))
-        ingestion.ingest_archives(workspace, files, keywords, earlier=ingested.read()).release()
+        ingestion.ingest_archives(workspace, complete(batch), keywords, earlier=ingested.read()).release()
 
     arriving = deliveries.watch_folder(workspace.spark, folder, ARCHIVE_ENDING, files_per_batch)
     return start_stream(arriving, ingest, _ingest_progress(workspace, "archives", keywords), interval)

@@ -120,3 +120,23 @@ def test_a_report_in_many_chunks_is_put_together_and_counted_once(monkeypatch):
     members = archives.unpack_archives(files)
     assert_same_rows(archives.archived_reports(members), texts.items())
     assert rows_of(archives.unpack_status(table("task string", [("t",)]), members)) == [("t", "unpacked", 3, 3, 25)]
+
+
+def test_archives_that_are_not_asked_for_are_not_loaded(workspace, tmp_path, settings):
+    (tmp_path / "archives").mkdir()
+    files = {"wanted.zip": b"small", "empty.zip": b"", "_hidden.zip": b"too"}
+    for name, content in (files | {"other.zip": bytes(2000)}).items():
+        (tmp_path / "archives" / name).write_bytes(content)
+    # Loading a longer file than this fails.
+    settings("spark.sql.sources.binaryFile.maxLength", "1000")
+    names = table("file_name string", [(name,) for name in [*files, "wanted.zip", "missing.zip"]])
+    assert_same_rows(workspace.named_archives(names).drop("received_at"), files.items())
+
+
+def test_arrival_times_decide_between_copies_without_meeting_their_texts(workspace):
+    early, late = datetime(2024, 1, 1), datetime(2024, 1, 2)
+    workspace.arrivals.overwrite(table(schemas.ARRIVALS, [("a.zip", late), ("b.zip", early)]))
+    copies = [("a.zip", early, 0, "r.csv", 0, b"new"), ("b.zip", late, 0, "r.csv", 0, b"old")]
+    members = workspace.with_arrival_times(table(schemas.ARCHIVE_MEMBERS, copies), "archive")
+    assert rows_of(archives.archived_reports(members)) == [("r.csv", "new")]
+    assert members.inputFiles() and not members.select("member_name", "content").inputFiles()
