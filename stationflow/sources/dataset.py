@@ -7,6 +7,7 @@ and counts only once its empty marker file is there:
     <root>/keys/version=7/    the keys that it replaces, if these are given apart from the rows
     <root>/commits/7.replace  the marker, named for the kind of write
     <root>/index/version=7/   the keys that its rows may have, complete once <root>/indexed/7 is there
+    <root>/emptied/3.7        a marker that version 3 has had no row left since version 7, so readers skip it
 
 Nothing is ever changed, renamed or deleted. One job at a time may write a dataset; any number may read it.
 """
@@ -26,7 +27,7 @@ from stationflow.sources import filesystem
 from stationflow.sources.formats import Format, Parquet, no_rows
 from stationflow.sources.streams import MAX_FILE_AGE
 
-FULL, APPEND, UPSERT, REPLACE = "full", "append", "upsert", "replace"
+SEED, FULL, APPEND, UPSERT, REPLACE = "seed", "full", "append", "upsert", "replace"
 
 MAX_CHANGES = 100
 
@@ -77,7 +78,7 @@ class Dataset:
         If the last full write was laid out by one of the columns in `folders`, only those folders of it are read.
         """
         commits = self._commits()
-        base = self._base(commits)
+        base = self._base(self._live(commits))
         for name in folders.keys() & set(base.columns):
             base = base.where(F.col(name).isin(*folders[name]))
         return self._apply(base, commits)
@@ -134,6 +135,7 @@ class Dataset:
 
         Only the keys that have stored rows are noted. Most are new, so the list stays short enough for readers
         to broadcast it instead of shuffling the table. They are looked up in an index, not in the stored rows.
+        A version that loses its last key is no longer read, so a rerun does not make reads slower.
         """
         self._write_change(rows, REPLACE, keys)
 
@@ -153,13 +155,20 @@ class Dataset:
     def unused_paths(self) -> list[str]:
         """What superseded and unfinished writes have left, for a retention policy to clear when no job runs."""
         commits = self._commits()
-        in_use = {f"{version}.{kind}" for version, kind in commits.items()}
-        in_use |= {name for version in self._live_versions(commits) for name in (f"version={version}", str(version))}
+        live = self._live(commits)
+        in_use = {
+            "commits": {f"{version}.{kind}" for version, kind in commits.items()},
+            "emptied": {f"{version}.{since}" for version, since in self._emptied(commits).items()},
+            "indexed": set(map(str, live)),
+            "index": {f"version={version}" for version in live},
+            "keys": {f"version={version}" for version in commits},
+            "rows": {f"version={version}" for version in live},
+        }
         return [
             f"{self.root}/{part}/{name}"
-            for part in ("commits", "indexed", "index", "keys", "rows")
+            for part, names in in_use.items()
             for name in sorted(filesystem.child_names(self.spark, f"{self.root}/{part}"))
-            if name not in in_use
+            if name not in names
         ]
 
     @property
@@ -183,10 +192,20 @@ class Dataset:
         start = max((version for version, kind in kinds.items() if kind == FULL), default=0)
         return {version: kinds[version] for version in sorted(kinds) if version >= start}
 
-    def _base(self, commits: dict[int, str]) -> DataFrame:
-        if FULL in commits.values():
-            return self.format.load(self.spark.read, [self._folder("rows", min(commits))])
-        if self._has_seed():
+    def _emptied(self, commits: dict[int, str]) -> dict[int, int]:
+        """Each version that one of the `commits` has left without rows, and that commit."""
+        markers = [name.split(".") for name in filesystem.child_names(self.spark, f"{self.root}/emptied")]
+        return {int(version): int(since) for version, since in markers if int(since) in commits}
+
+    def _live(self, commits: dict[int, str]) -> dict[int, str]:
+        """The versions whose rows readers visit, and their kinds. The seed is version 0."""
+        versions, emptied = commits if FULL in commits.values() else {0: SEED} | commits, self._emptied(commits)
+        return {version: kind for version, kind in versions.items() if version not in emptied}
+
+    def _base(self, versions: dict[int, str]) -> DataFrame:
+        if FULL in versions.values():
+            return self.format.load(self.spark.read, [self._folder("rows", min(versions))])
+        if SEED in versions.values() and self._has_seed():
             reader = self.spark.read.option("pathGlobFilter", self.seed.file_pattern)
             return self.seed.format.load(reader, [self.seed.path])
         return no_rows(self.spark, self.format.schema)
@@ -194,28 +213,37 @@ class Dataset:
     def _apply(self, base: DataFrame, commits: dict[int, str]) -> DataFrame:
         """The `base` rows after the changes among the `commits`."""
         rows = base.select(*self._columns)
-        changes = [version for version, kind in commits.items() if kind != FULL]
+        changes = [version for version, kind in self._live(commits).items() if kind not in (SEED, FULL)]
         if not changes:
             return rows
         changed = self._load(self.format, "rows", changes).select(*self._columns, "version")
-        rows = rows.withColumn("version", F.lit(0)).union(changed)
-        replaced = self._replaced_keys(commits)
-        if replaced is not None:
-            rows = skew_join(rows, replaced, self.key, "left").where("version >= coalesce(replaced_in, 0)")
-        return rows.select(*self._columns)
+        return self._current(rows.withColumn("version", F.lit(0)).union(changed), commits).select(*self._columns)
 
-    def _live_versions(self, commits: dict[int, str]) -> list[int]:
-        """The versions that readers visit; 0 stands for the seed."""
-        return list(commits) if FULL in commits.values() else [0, *commits]
+    def _current(self, rows: DataFrame, commits: dict[int, str]) -> DataFrame:
+        """The rows whose key none of the `commits` after their `version` has replaced."""
+        replaced = self._replaced_keys(commits)
+        if replaced is None:
+            return rows
+        return skew_join(rows, replaced, self.key, "left").where("version >= coalesce(replaced_in, 0)")
 
     def _stored_keys(self) -> DataFrame:
-        """The keys that may have rows. A version that came without a list of its keys is scanned for them, once."""
-        commits, indexed = self._commits(), filesystem.child_names(self.spark, f"{self.root}/indexed")
-        versions = self._live_versions(commits)
-        for version in sorted(set(versions) - set(map(int, indexed))):
-            is_base = commits.get(version, FULL) == FULL
-            self._index(version, self._base(commits) if is_base else self._load(self.format, "rows", [version]))
-        return self._load(self._key_format, "index", versions).select(*self.key)
+        """The keys that may have rows, by `version`. One that came without a list of its keys is scanned, once."""
+        live, indexed = self._live(self._commits()), filesystem.child_names(self.spark, f"{self.root}/indexed")
+        for version in sorted(live.keys() - set(map(int, indexed))):
+            is_base = live[version] in (SEED, FULL)
+            self._index(version, self._base(live) if is_base else self._load(self.format, "rows", [version]))
+        return self._load(self._key_format, "index", list(live)).select(*self.key, "version")
+
+    def _mark_emptied(self, remaining_keys: DataFrame, since: int) -> None:
+        """Mark the versions that hold none of these keys any more. The marks count once `since` is committed.
+
+        The rows of an upsert are also the list of what it replaced, and the seed is not the dataset's own: both stay.
+        """
+        commits = self._commits()
+        holders = {row.version for row in self._current(remaining_keys, commits).select("version").distinct().collect()}
+        for version, kind in self._live(commits).items():
+            if version not in holders and kind not in (SEED, UPSERT):
+                filesystem.create_marker(self.spark, f"{self.root}/emptied/{version}.{since}")
 
     def _index(self, version: int, keys: DataFrame) -> None:
         # Keys that a stopped attempt has left in the folder do no harm.
@@ -252,8 +280,12 @@ class Dataset:
         if keys is not None:
             writes.append(lambda: self._index(version, keys))
         if kind == REPLACE:
-            stale = keys.select(*self.key).distinct().join(self._stored_keys(), list(self.key), "left_semi")
+            given, stored = keys.select(*self.key).distinct(), self._stored_keys()
+            stale = given.join(stored, list(self.key), "left_semi")
             writes.append(lambda: self._key_format.save(stale, self._folder("keys", version)))
+            writes.append(lambda: self._mark_emptied(stored.join(given, list(self.key), "left_anti"), version))
+            # This takes the number before any mark names it, so that no later write inherits the marks of a failed one.
+            filesystem.create_folder(self.spark, self._folder("index", version))
         run_together(self.spark, *writes)
         self._commit(version, kind)
         if self.max_changes is not None and len(self._commits()) > self.max_changes:

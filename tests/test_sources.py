@@ -170,3 +170,32 @@ def test_a_dataset_compacts_itself_and_lists_what_it_no_longer_needs(dataset):
     assert rows_of(dataset.read()) == [("0", 0), ("1", 1), ("2", 2), ("a", 2)]
     unused = ["1.full", "2.upsert", "3.upsert", "version=1", "version=2", "version=3"]
     assert [path.rpartition("/")[2] for path in dataset.unused_paths()] == unused
+
+
+def versions_read(dataset: Dataset) -> set[str]:
+    return {path.split("/")[-2].removeprefix("version=") for path in dataset.read().inputFiles() if "/rows/" in path}
+
+
+def replace_keys(dataset: Dataset, keys: str, n: int) -> None:
+    rows = table(KEYED, [(key, n) for key in keys])
+    dataset.replace(rows, rows)
+
+
+def test_a_version_that_has_lost_all_its_keys_is_not_read(dataset):
+    replace_keys(dataset, "ab", 1)
+    replace_keys(dataset, "ac", 2)
+    earlier = dataset.pinned()
+    replace_keys(dataset, "b", 3)
+    assert versions_read(dataset) == {"2", "3"} and rows_of(dataset.read()) == [("a", 2), ("b", 3), ("c", 2)]
+    assert rows_of(earlier.read()) == [("a", 2), ("b", 1), ("c", 2)]
+    unused = [path.removeprefix(dataset.root) for path in dataset.unused_paths()]
+    assert unused == ["/indexed/1", "/index/version=1", "/rows/version=1"]
+
+
+def test_an_unfinished_replacement_empties_no_version(dataset, stop_before_commit):
+    replace_keys(dataset, "a", 1)
+    stop_before_commit(dataset)
+    with pytest.raises(InterruptedError):
+        replace_keys(dataset, "a", 2)
+    replace_keys(dataset, "b", 3)
+    assert rows_of(dataset.read()) == [("a", 1), ("b", 3)]
