@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from stationflow.llm import shards
 from stationflow.llm.arrays import as_lists, offsets_of, owners_of, positions_in, run_offsets
-from stationflow.llm.words import Words, rolling_hashes, utf8
+from stationflow.llm.words import Words, rolling_hashes, scramble, utf8
 
 _PROBES = f"{shards.ADDRESS}, key array<int>"
 _WINDOWS = f"{shards.ADDRESS}, fingerprint array<long>, first_doc array<long>, in_several array<boolean>"
@@ -99,20 +99,25 @@ class _Search:
         return shards.pack(shard.number, keys >> 32, key=keys.astype(np.int32))
 
     def extend(self, rows: pa.Table, hit_parcels: pa.Table) -> pa.Table:
-        """The distinct windows that hold a hit, each with the first of the shard's documents to have it."""
+        """The distinct windows that hold a hit, each with the first of the shard's documents to have it.
+
+        A second hash picks a window's bucket. All 64 bits of its fingerprint thus tell it from the others there, and
+        as buckets keep their size, its chance to meet a wrong twin stays below 1e-12 however large the corpus is.
+        """
         shard, hits = _Shard(rows), shards.unpack(hit_parcels)
         hits_before = offsets_of(positions_in(self._keys(shard), shards.join_keys(hits.bucket, hits.key)) >= 0)
         starts = shard.starts(self.window)
         starts = starts[hits_before[starts + (self.window - self.block + 1)] > hits_before[starts]]
 
         fingerprints, docs = rolling_hashes(shard.hashes, self.window)[starts], shard.doc_ids[shard.owners[starts]]
-        order = np.argsort(fingerprints)
-        fingerprints, docs = fingerprints[order], docs[order]
-        firsts = run_offsets(fingerprints)[:-1]
+        routes = rolling_hashes(scramble(shard.hashes), self.window)[starts]
+        order = np.argsort(routes)
+        routes, fingerprints, docs = routes[order], fingerprints[order], docs[order]
+        firsts = run_offsets(routes, fingerprints)[:-1]
         first_docs = np.minimum.reduceat(docs, firsts)
         return shards.pack(
             shard.number,
-            shards.buckets_of(fingerprints[firsts], self.n_buckets),
+            shards.buckets_of(routes[firsts], self.n_buckets),
             fingerprint=fingerprints[firsts].view(np.int64),
             first_doc=first_docs,
             in_several=np.maximum.reduceat(docs, firsts) > first_docs,
