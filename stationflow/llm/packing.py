@@ -38,9 +38,10 @@ def pack_sequences(
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("max_length must be a power of two")
-    rows, _ = shards.into_shards(documents.select(F.col("doc_id").cast("long"), "text"), shard_bytes)
+    rows, n_shards = shards.into_shards(documents.select(F.col("doc_id").cast("long"), "text"), shard_bytes)
     rows = rows.withColumns({"text": F.make_valid_utf8("text"), "order": F.xxhash64("text", "doc_id")})
-    return rows.groupBy("shard").applyInArrow(lambda shard: _pack(shard, tokenizer, max_length, end_id), _SEQUENCES)
+    corpus = shards.grouped(rows, "shard", n_shards)
+    return corpus.applyInArrow(lambda shard: _pack(shard, tokenizer, max_length, end_id), _SEQUENCES)
 
 
 def write_buckets(sequences: DataFrame, folder: str) -> None:

@@ -14,7 +14,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stationflow.llm.arrays import as_lists, flatten, run_offsets
@@ -28,6 +28,11 @@ MIN_SHARD_BYTES = MIB // 4
 # A task needs about as much memory for a row as for this many bytes of text.
 ROW_BYTES = 128
 
+# Tasks are added beyond the session's shuffle partitions, so that each gets at most this many shards or buckets.
+# A shuffle among more than MAX_TASKS would consist of tiny blocks, so from there on the tasks take more instead.
+SHARDS_PER_TASK = 16
+MAX_TASKS = 50_000
+
 ADDRESS = "shard long, bucket long"
 
 
@@ -39,6 +44,17 @@ def into_shards(documents: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]
     return documents.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shards))), n_shards
 
 
+def grouped(rows: DataFrame, by: str, n_groups: int) -> GroupedData:
+    """The rows grouped `by` their shard or bucket, of which there are `n_groups`. These are dealt to tasks in turn.
+
+    Hashing them would give some tasks several times their share, and would add no tasks as the corpus grows.
+    """
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = min(n_groups, max(n_partitions, min(math.ceil(n_groups / SHARDS_PER_TASK), MAX_TASKS)))
+    dealt = rows.withColumn("task", (F.col(by) % n_tasks).cast("int"))
+    return dealt.repartitionById(n_tasks, "task").groupBy("task", by)
+
+
 def buckets_of(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
     """The bucket of each 64-bit hash. Sorted hashes have sorted buckets."""
     return ((hashes >> 32) * np.uint64(n_buckets) >> 32).view(np.int64)
@@ -68,7 +84,8 @@ def pack(shard: np.ndarray | int, bucket: np.ndarray | int, **entries: np.ndarra
 def unpack(parcels: pa.Table) -> SimpleNamespace:
     """The entries of the parcels, in order, with one numpy array for each column."""
     entries = {}
-    for name in parcels.column_names[2:]:
-        entries[name], lengths = flatten(parcels[name])
+    for column in parcels.schema:
+        if pa.types.is_list(column.type):
+            entries[column.name], lengths = flatten(parcels[column.name])
     address = {name: np.repeat(parcels[name].to_numpy(), lengths) for name in ("shard", "bucket")}
     return SimpleNamespace(**address, **entries)
