@@ -49,7 +49,8 @@ def homogenize(daily: DataFrame, stations: DataFrame, radius_m: int = COMPARISON
 
     Breaks are sought in the monthly means, the strongest of each neighbourhood are corrected, and the comparison is
     repeated until none remains; if the passes stall before that, the job fails. Each pass also measures the known
-    breaks again, against neighbours that have become cleaner.
+    breaks again, against neighbours that have become cleaner. A neighbourhood that has settled is left alone, and
+    a pass visits only the map tiles around the stations that the last one corrected.
 
     The daily rows are read only twice, whatever the number of passes. Stations without neighbours, or with too
     short a record to show a break, stay as they are.
@@ -57,9 +58,8 @@ def homogenize(daily: DataFrame, stations: DataFrame, radius_m: int = COMPARISON
     tiling, means = tile_stations(stations, radius_m), materialize(monthly_means(daily))
     breaks = means.selectExpr("id", "month", "mean_temp AS shift").limit(0)
     n_known, least_misfit, n_stalled = 0, math.inf, 0
+    steps = materialize(_steps_left(means, breaks, tiling))
     while True:
-        corrected = _with_adjustment(means, breaks, "month").withColumn("mean_temp", F.expr("mean_temp + adjustment"))
-        steps = materialize(_steps(_differences(monthly_anomalies(corrected), tiling), breaks))
         totals = steps.selectExpr("count(*)", "count(shift)", "coalesce(max(abs(step)), 0)", "sum(step * step)")
         n_steps, n_breaks, largest, misfit = totals.first()
         if n_steps == n_breaks and largest <= SETTLED_CELSIUS:
@@ -68,7 +68,9 @@ def homogenize(daily: DataFrame, stations: DataFrame, radius_m: int = COMPARISON
             n_known, least_misfit, n_stalled = max(n_breaks, n_known), misfit, 0
         elif (n_stalled := n_stalled + 1) == STALLED_PASSES:
             raise RuntimeError(f"Homogenizing has stalled with a step of {largest:.2f} degrees left")
-        breaks = materialize(_corrected_breaks(steps, tiling))
+        earlier, breaks = breaks, materialize(_corrected_breaks(steps, tiling))
+        changed = earlier.union(breaks).groupBy("id", "month", "shift").count().where("count = 1")
+        steps = materialize(_measured_again(steps, means, breaks, tiling.around(changed)))
 
     adjusted = {name: F.col(name) + F.col("adjustment") for name in ("t_min", "t_max", "t_mean")}
     return _with_adjustment(daily, breaks, "day").withColumns(adjusted)
@@ -135,6 +137,19 @@ def _steps(differences: DataFrame, breaks: DataFrame) -> DataFrame:
     return stretches.withColumn("step", F.col("level") - F.lag("level").over(timeline)).where("step IS NOT NULL")
 
 
+def _steps_left(means: DataFrame, breaks: DataFrame, tiling: Tiling) -> DataFrame:
+    """The `_steps` of the tiles' own stations, once the monthly `means` are corrected for the `breaks`."""
+    corrected = _with_adjustment(means, breaks, "month").withColumn("mean_temp", F.expr("mean_temp + adjustment"))
+    return _steps(_differences(monthly_anomalies(corrected), tiling), breaks)
+
+
+def _measured_again(steps: DataFrame, means: DataFrame, breaks: DataFrame, tiling: Tiling) -> DataFrame:
+    """The `steps`, with new ones for the stations that are at home in these tiles."""
+    stations = tiling.members.select("id", "at_home")
+    elsewhere = steps.join(stations.where("at_home"), "id", "left_anti")
+    return elsewhere.unionByName(_steps_left(means.join(stations, "id", "left_semi"), breaks, tiling))
+
+
 def _corrected_breaks(steps: DataFrame, tiling: Tiling) -> DataFrame:
     """The known and the strong new breaks, each with the `shift` for the months before it.
 
@@ -142,9 +157,12 @@ def _corrected_breaks(steps: DataFrame, tiling: Tiling) -> DataFrame:
     each other cannot tell which of them was moved, and each go half the way.
     """
     own = steps.groupBy("id").agg(F.lit(0).alias("strip"), F.array(F.max(F.abs("step"))).alias("values"))
-    echoes = local_maxima(own, tiling).select("id", (F.col("maxima")[0] * STRONG_BREAK_SHARE).alias("echo"))
+    largest = F.col("maxima")[0]
+    echoes = local_maxima(own, tiling).select(
+        "id", (largest * STRONG_BREAK_SHARE).alias("echo"), (largest <= SETTLED_CELSIUS).alias("settled")
+    )
     taken_on = steps.join(echoes, "id").where(f"shift IS NOT NULL OR abs(step) > echo OR echo <= {MIN_SHIFT_CELSIUS}")
-    shift = F.expr("coalesce(shift, 0) + step * n_neighbours / (n_neighbours + 1)")
+    shift = F.expr("coalesce(shift, 0) + if(settled, 0, step * n_neighbours / (n_neighbours + 1))")
     return taken_on.select("id", "month", F.round(shift, DECIMALS).alias("shift"))
 
 

@@ -10,7 +10,8 @@ the shorter their blocks. Pairs of stations exist only as small masks inside a t
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,11 @@ class Tiling:
     members: DataFrame
     radius_m: int
 
+    def around(self, stations: DataFrame) -> Self:
+        """Only the tiles in which one of the `stations` is at home or may be a neighbour."""
+        tiles = stations.select("id").join(self.members, "id").select(*_TILE).distinct()
+        return replace(self, members=broadcast_if_small(skew_join(self.members, tiles, _TILE)))
+
 
 def tile_stations(stations: DataFrame, radius_m: int) -> Tiling:
     """Prepare comparisons within `radius_m` among the stations that have a position."""

@@ -120,12 +120,12 @@ def test_no_break_remains_after_homogenizing(spark, folder):
     assert rows_of(segments.groupBy("id").count().select("count").distinct()) == [(1,)]
 
 
-def distant_regions(shifts: list[float]) -> tuple:
+def distant_regions(shifts: list[float], lon_step: int = 10_000_000) -> tuple:
     """Daily rows and stations of regions far apart. In each, one of five stations was off by a shift until 2018."""
     days, rows, stations = [date(2015, 1, 1) + index * DAY for index in range(6 * 365)], [], []
     for region, shift in enumerate(shifts):
         for n in range(5):
-            stations.append((f"{region}-{n}", "Name", "net", 10_000_000 * region + 50_000 * n, 44_000_000, 0.0))
+            stations.append((f"{region}-{n}", "Name", "net", lon_step * region + 50_000 * n, 44_000_000, 0.0))
             rows += [(f"{region}-{n}", day, *[10 + shift * (n == 0 and day.year < 2018)] * 3) for day in days]
     return table(schemas.DAILY, rows), table(schemas.STATIONS, stations)
 
@@ -139,6 +139,19 @@ def test_a_large_step_does_not_hold_back_other_regions(monkeypatch):
     assert rows_of(passes[0].select("id")) == [("0-0",), ("1-0",), ("2-0",)]
 
 
+def test_later_passes_visit_only_the_regions_that_were_corrected(monkeypatch):
+    visited, measure = [], homogeneity._steps_left
+
+    def record_regions(means, *others):
+        visited.append({station[0] for (station,) in rows_of(means.select("id").distinct())})
+        return measure(means, *others)
+
+    monkeypatch.setattr(homogeneity, "_steps_left", record_regions)
+    # The regions lie several tiles apart.
+    homogeneity.homogenize(*distant_regions([9.0, 1.0, 0.0], lon_step=40_000_000))
+    assert visited[:2] == [{"0", "1", "2"}, {"0", "1"}] and visited[-1] == {"0"}
+
+
 def test_homogenizing_fails_rather_than_leave_breaks(monkeypatch):
     monkeypatch.setattr(homogeneity, "STALLED_PASSES", 1)
     monkeypatch.setattr(homogeneity, "_corrected_breaks", lambda steps, _: steps["id", "month", "shift"].limit(0))
