@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
+from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,8 @@ RECOMMENDED_SETTINGS = {
     **LISTING_SETTINGS,
 }
 
+_CHECKPOINTS: WeakSet[DataFrame] = WeakSet()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; `settings` override them."""
@@ -71,8 +74,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a reliable checkpoint, which outlives any executor and cuts the lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    if rows not in _CHECKPOINTS:
+        shared_folder(rows.sparkSession)
+        rows = rows.checkpoint()
+        _CHECKPOINTS.add(rows)
+    return rows
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:

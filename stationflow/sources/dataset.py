@@ -12,7 +12,7 @@ and counts only once its empty marker file is there:
 Nothing is ever changed, renamed or deleted. One job at a time may write a dataset; any number may read it.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Hashable
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Self
@@ -87,6 +87,11 @@ class Dataset:
         """This dataset `as_of` its last finished write, for several reads that must agree."""
         return replace(self, as_of=max(self._commits(), default=0))
 
+    def stamp(self) -> Hashable:
+        """A value that changes with every finished write, and when another tool rewrites the seed."""
+        seed_files = self._has_seed() and filesystem.file_stamps(self.spark, self.seed.path)
+        return max(self._commits(), default=0), seed_files
+
     def changes_since(self, version: int) -> tuple[DataFrame, DataFrame] | None:
         """The keys replaced after `version` and the current rows written after it; None if all was rewritten."""
         commits = {later: kind for later, kind in self._commits().items() if later > version}

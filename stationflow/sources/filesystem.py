@@ -24,6 +24,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in names if not name.startswith((".", "_"))]
 
 
+def file_stamps(spark: SparkSession, path: str) -> frozenset[tuple[str, int, int]]:
+    """The name, length and time of the file at `path`, or of everything in a small folder there."""
+    filesystem, location = locate(spark, path)
+    listed = filesystem.listStatus(location)
+    return frozenset((file.getPath().getName(), file.getLen(), file.getModificationTime()) for file in listed)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """True if there is a file, and not a folder, at `path`."""
     filesystem, location = locate(spark, path)

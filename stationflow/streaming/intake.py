@@ -1,7 +1,7 @@
 """Taking in reports and service replies as they arrive, by the same steps as the batch jobs."""
 
 from collections.abc import Callable, Mapping
-from functools import partial
+from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -24,17 +24,17 @@ def ingest_arriving_reports(
 ) -> StreamingQuery:
     """Watch the report folder and ingest new files.
 
-    Reports never affect each other, so the stream needs no state. Each micro-batch reads the payload log and
-    the catalog afresh, and so knows the requests that were recorded after the stream began.
+    Reports never affect each other, so the stream needs no state. The payload log and the catalog are read
+    again whenever they have changed, so it knows the requests that were recorded after it began.
     """
     folder, resolved = workspace.report_folder, workspace.store(keywords.values()).resolved_stations
-    complete = _first_batch_completer(folder, REPORT_ENDING)
+    complete, lookups = _first_batch_completer(folder, REPORT_ENDING), _lookup_reader(workspace)
 
     def ingest(batch: DataFrame) -> None:
         files = complete(batch).select("file_name", "content")
         if resolved.exists():
             files = files.union(deliveries.read_named_files(_earlier_files(files, resolved.read()), folder))
-        ingestion.ingest_reports(workspace, deliveries.as_reports(files), keywords).release()
+        ingestion.ingest_reports(workspace, deliveries.as_reports(files), keywords, lookups()).release()
 
     arriving = deliveries.watch_folder(workspace.spark, folder, REPORT_ENDING, files_per_batch)
     return start_stream(arriving, ingest, _ingest_progress(workspace, "reports", keywords), interval)
@@ -48,10 +48,10 @@ def ingest_arriving_archives(
 ) -> StreamingQuery:
     """Watch the archive folder and ingest new archives. The newest download of a report wins in any order."""
     folder, ingested = workspace.archive_folder, workspace.store(keywords.values()).archived_copies
-    complete = _first_batch_completer(folder, ARCHIVE_ENDING)
+    complete, lookups = _first_batch_completer(folder, ARCHIVE_ENDING), _lookup_reader(workspace)
 
     def ingest(batch: DataFrame) -> None:
-        ingestion.ingest_archives(workspace, complete(batch), keywords, earlier=ingested.read()).release()
+        ingestion.ingest_archives(workspace, complete(batch), keywords, ingested.read(), lookups()).release()
 
     arriving = deliveries.watch_folder(workspace.spark, folder, ARCHIVE_ENDING, files_per_batch)
     return start_stream(arriving, ingest, _ingest_progress(workspace, "archives", keywords), interval)
@@ -63,6 +63,13 @@ def record_arriving_replies(workspace: Workspace, replies: DataFrame, interval:
     return start_stream(replies, record, workspace.progress_folder("replies"), interval)
 
 
+def _lookup_reader(workspace: Workspace) -> Callable[[], tuple[DataFrame, DataFrame]]:
+    """A function that gives the current payloads and stations, and parses either only if its stamp is new."""
+    payloads = lru_cache(maxsize=1)(lambda stamp: materialize(workspace.payloads()))
+    stations = lru_cache(maxsize=1)(lambda stamp: materialize(workspace.stations.require()))
+    return lambda: (payloads(workspace.payload_log.stamp()), stations(workspace.stations.stamp()))
+
+
 def _first_batch_completer(folder: str, ending: str) -> Callable[[DataFrame], DataFrame]:
     """Empty and hidden files never reach a stream. They are looked for once per start, and join its first batch."""
     is_first = True

@@ -11,9 +11,10 @@ from stationflow import schemas
 from stationflow.climate.daily import daily_extremes
 from stationflow.operators import audit, inventory
 from stationflow.plans import ingestion, maintenance
+from stationflow.runtime import materialize
 from stationflow.sources import deliveries
 from stationflow.streaming import intake, monitors
-from tests.builders import data_block, january, observation, report, station_line, table, write_inputs, zipped
+from tests.builders import data_block, january, observation, payload, report, station_line, table, write_inputs, zipped
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -60,6 +61,17 @@ def test_the_newest_download_wins_even_if_it_is_seen_first(workspace, root, monk
     assert len(listings) == 2
 
 
+def test_a_stream_parses_payloads_and_stations_again_only_after_they_change(workspace, root):
+    lookups = intake._lookup_reader(workspace)
+    payloads, stations = lookups()
+    assert lookups()[0] is payloads
+    workspace.payload_log.upsert(table(schemas.PAYLOAD_LOG, [("recorded", payload(["b"]))]))
+    assert rows_of(lookups()[0].select("task")) == [("asked",), ("recorded",)]
+    (root / "payloads.json").write_text("{}")
+    assert rows_of(lookups()[0].select("task")) == [("recorded",)]
+    assert materialize(lookups()[1]) is stations
+
+
 def test_orphans_are_listed_as_failed_only_on_request(workspace, root):
     (root / "reports/export-lost.csv").write_text(beta(1, 2))
     (root / "invalid").mkdir()
