@@ -12,6 +12,7 @@ fingerprint for each word near a hit.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -44,17 +45,16 @@ def remove_repeats(documents: DataFrame, window: int = 50, shard_bytes: int = 8
         raise ValueError("window must be at least one word")
     rows = documents.select(F.col("doc_id").cast("long"), "text", F.struct("*").dropFields("text").alias("others"))
     rows, n_shards = shards.into_shards(rows, shard_bytes)
-    search, corpus = _Search(window, n_shards), rows.groupBy("shard")
+    grouped = partial(shards.grouped, n_groups=n_shards)
+    search, corpus = _Search(window, n_shards), grouped(rows, "shard")
     schema = StructType([rows.schema["others"], *StructType.fromDDL(_CUT)])
     arrow_schema = to_arrow_schema(schema)
 
     probes = corpus.applyInArrow(lambda shard: search.probes(shard), _PROBES)
-    hits = probes.groupBy("bucket").applyInArrow(_hits, _PROBES)
-    windows = corpus.cogroup(hits.groupBy("shard")).applyInArrow(lambda shard, own: search.extend(shard, own), _WINDOWS)
-    repeats = windows.groupBy("bucket").applyInArrow(_repeated_windows, _REPEATS)
-    cut = corpus.cogroup(repeats.groupBy("shard")).applyInArrow(
-        lambda shard, own: search.cut(shard, own).cast(arrow_schema), schema
-    )
+    hits = grouped(grouped(probes, "bucket").applyInArrow(_hits, _PROBES), "shard")
+    windows = corpus.cogroup(hits).applyInArrow(lambda shard, own: search.extend(shard, own), _WINDOWS)
+    repeats = grouped(grouped(windows, "bucket").applyInArrow(_repeated_windows, _REPEATS), "shard")
+    cut = corpus.cogroup(repeats).applyInArrow(lambda shard, own: search.cut(shard, own).cast(arrow_schema), schema)
 
     added = ["n_words", "n_removed", "repeats"]
     given = documents.drop(*added).columns
