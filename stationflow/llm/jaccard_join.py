@@ -14,6 +14,7 @@ component is compared with all others.
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -58,18 +59,19 @@ def similar_documents(
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
     rows, n_shards = shards.into_shards(documents.select(F.col("doc_id").cast("long"), "text"), shard_bytes)
     join = _Join(shingle_words, Fraction(threshold).limit_denominator(1_000_000), n_shards, tile_shingles)
-    corpus = rows.groupBy("shard")
+    grouped = partial(shards.grouped, n_groups=n_shards)
+    corpus = grouped(rows, "shard")
 
     signatures = corpus.applyInArrow(lambda shard: join.signatures(shard), _SIGNATURES)
-    shared = signatures.groupBy("bucket").applyInArrow(_shared_signatures, _SHARED).groupBy("shard")
+    shared = grouped(grouped(signatures, "bucket").applyInArrow(_shared_signatures, _SHARED), "shard")
     candidates = ScratchTable(
         corpus.cogroup(shared).applyInArrow(lambda shard, own: join.candidates(shard, own), _CANDIDATES)
     )
     members = candidates.rows.select(
         F.explode("groups").alias("group"), "doc_id", "text", (F.col("n_shingles") + MEMBER_WEIGHT).alias("weight")
     )
-    grouped = _with_component(candidates.rows.select("doc_id", "n_shingles"), _components(members, join))
-    result = materialize(grouped.withColumn("kept", F.expr("doc_id <=> component_id")))
+    linked = _with_component(candidates.rows.select("doc_id", "n_shingles"), _components(members, join))
+    result = materialize(linked.withColumn("kept", F.expr("doc_id <=> component_id")))
     candidates.drop()
     return result
 
