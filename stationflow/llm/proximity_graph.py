@@ -21,6 +21,9 @@ BATCH_ROWS = 256
 ENTRY_NODES = 64
 NODES_PER_STEP = 4
 
+# Vectors are gathered about this many bytes at a time, so that they stay in the processor's cache.
+GATHERED_BYTES = 1 << 17
+
 
 @dataclass(frozen=True)
 class Pruning:
@@ -52,36 +55,45 @@ def beam_search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, widt
     """For each query, the `width` nodes with the largest inner product that following the best ones' edges finds."""
     n_entries = min(max(ENTRY_NODES, width), len(points))
     width = min(width, n_entries)
-    rows = np.arange(len(queries))[:, None]
-    # The last column stands for NO_NODE.
-    seen = np.zeros((len(queries), len(points) + 1), bool)
-    seen[:, :n_entries] = seen[:, NO_NODE] = True
+    rows = np.arange(len(queries))
+    # Each query has a stretch of `seen`, whose first place stands for NO_NODE.
+    stretch = len(points) + 1
+    seen = np.tile(np.arange(stretch) <= n_entries, len(queries))
     nodes, scores = np.tile(np.arange(n_entries, dtype=np.int32), (len(queries), 1)), queries @ points[:n_entries].T
     is_open = np.ones(nodes.shape, bool)
     found = np.empty((len(queries), width), np.int32)
 
     while len(rows):
-        best = np.argpartition(scores, -width, axis=1)[:, -width:]
-        nodes, scores, is_open = (np.take_along_axis(state, best, 1) for state in (nodes, scores, is_open))
+        best = np.argpartition(scores, -width, axis=1)[:, -width:] + np.arange(len(rows))[:, None] * scores.shape[1]
+        nodes, scores, is_open = nodes.take(best), scores.take(best), is_open.take(best)
         searching = is_open.any(axis=1)
-        found[rows[~searching, 0]] = nodes[~searching]
+        found[rows[~searching]] = nodes[~searching]
         rows, nodes, scores, is_open = rows[searching], nodes[searching], scores[searching], is_open[searching]
 
-        reached, lanes = [], np.arange(len(rows))
+        reached, is_new, lanes = [], [], np.arange(len(rows))
+        open_scores = np.where(is_open, scores, -np.inf)
         for _ in range(NODES_PER_STEP):
-            place = np.where(is_open, scores, -np.inf).argmax(axis=1)
-            neighbours = graph[nodes[lanes, place]]
-            reached.append(np.where(seen[rows, neighbours], NO_NODE, neighbours))
-            is_open[lanes, place], seen[rows, neighbours] = False, True
-        reached = np.hstack(reached)
-        is_new = reached != NO_NODE
-        new_scores = np.full(reached.shape, -np.inf, np.float32)
-        askers = np.repeat(queries[rows[:, 0]], is_new.sum(axis=1), axis=0)
-        new_scores[is_new] = np.einsum("ij,ij->i", points.take(reached[is_new], axis=0), askers)
+            place = open_scores.argmax(axis=1)
+            reached.append(graph.take(nodes[lanes, place], axis=0))
+            cells = reached[-1] + (rows * stretch + 1)[:, None]
+            is_new.append(~seen.take(cells))
+            is_open[lanes, place], open_scores[lanes, place], seen[cells] = False, -np.inf, True
+        reached, is_new = np.hstack(reached), np.hstack(is_new)
+        new, new_scores = np.flatnonzero(is_new), np.full(reached.shape, -np.inf, np.float32)
+        new_scores.ravel()[new] = _inner_products(points, reached.take(new), queries, rows[new // reached.shape[1]])
         nodes, scores, is_open = map(np.hstack, [(nodes, reached), (scores, new_scores), (is_open, is_new)])
     return found
 
 
+def _inner_products(points: np.ndarray, nodes: np.ndarray, queries: np.ndarray, askers: np.ndarray) -> np.ndarray:
+    """The product of `points[nodes[i]]` and `queries[askers[i]]`, for each i."""
+    products, n_at_once = np.empty(len(nodes), np.float32), GATHERED_BYTES // points[0].nbytes + 1
+    for start in range(0, len(nodes), n_at_once):
+        some = slice(start, start + n_at_once)
+        products[some] = np.vecdot(points.take(nodes[some], axis=0), queries.take(askers[some], axis=0))
+    return products
+
+
 def _prune(points: np.ndarray, nodes: np.ndarray, proposed: np.ndarray, pruning: Pruning) -> np.ndarray:
     """For each node, up to `degree` diverse neighbours from its row of proposals, nearest first."""
     proposed = np.pad(proposed, ((0, 0), (0, max(pruning.degree - proposed.shape[1], 0))), constant_values=NO_NODE)
