@@ -1,7 +1,8 @@
 """Folders of delivered files, reports or archives, read and written one whole file per row.
 
 Spark hides files whose names start with a dot or an underscore and cannot open some others, so `write_files`
-percent-encodes such names and marks them with a prefix. Every other name is read literally.
+percent-encodes such names and marks them with a prefix. Every other name is read literally, and so is one that has
+the prefix although nothing in it needed encoding.
 """
 
 import re
@@ -25,6 +26,8 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 _FILES_PER_TASK = 500
 _ENCODED_PREFIX = "encoded%"
 _UNSAFE_CHARACTER = r"\A[._]|[:/\\*?\[\]{}\x00-\x1f]"
+_NEEDS_ENCODING = rf"\A{_ENCODED_PREFIX}|{_UNSAFE_CHARACTER}"
+_ENCODED_NAME = rf"(?s)\A{_ENCODED_PREFIX}(?!.*%(?![0-7][0-9A-F]))(.*)"
 
 
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,8 +90,8 @@ def with_skipped_files(files: DataFrame, folder: str, ending: str) -> DataFrame:
 
 def literal_name(stored: Column) -> Column:
     """The name that a file was given, from its name on disk."""
-    encoded = F.when(stored.startswith(_ENCODED_PREFIX), F.substr(stored, F.lit(len(_ENCODED_PREFIX) + 1)))
-    return F.coalesce(percent_decoded(encoded), stored)
+    decoded = percent_decoded(F.regexp_extract(stored, _ENCODED_NAME, 1))
+    return F.when(decoded.rlike(_NEEDS_ENCODING), decoded).otherwise(stored)
 
 
 def percent_decoded(text: Column) -> Column:
@@ -140,13 +143,14 @@ def _named(scan: DataFrame) -> DataFrame:
 
 
 def _stored_name(file_name: str) -> str:
-    if not re.search(_UNSAFE_CHARACTER, file_name) and not file_name.startswith(_ENCODED_PREFIX):
+    if not re.search(_NEEDS_ENCODING, file_name):
         return file_name
     return _ENCODED_PREFIX + re.sub(f"%|{_UNSAFE_CHARACTER}", lambda found: f"%{ord(found[0]):02X}", file_name)
 
 
 def _literal_name(stored: str) -> str:
-    return unquote(stored.removeprefix(_ENCODED_PREFIX)) if stored.startswith(_ENCODED_PREFIX) else stored
+    decoded = unquote(encoded[1]) if (encoded := re.match(_ENCODED_NAME, stored)) else ""
+    return decoded if re.search(_NEEDS_ENCODING, decoded) else stored
 
 
 def _name_pattern(ending: str) -> str:

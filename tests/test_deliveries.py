@@ -29,6 +29,17 @@ def root(tmp_path: Path) -> Path:
     return tmp_path
 
 
+@pytest.mark.parametrize("content", ["", "text"])
+def test_names_that_only_look_encoded_are_read_literally(spark, tmp_path, content):
+    downloaded, written = ["encoded%a.csv", "encoded%%41.csv", "encoded%%5F%.csv"], ["encoded%b.csv", "_%41.csv"]
+    for name in downloaded:
+        (tmp_path / name).write_text(content)
+    files = table("file_name string, content string", [(name, content) for name in written])
+    deliveries.write_files(files, str(tmp_path))
+    found = deliveries.read_reports(spark, str(tmp_path)).select("file_name", "content")
+    assert_same_rows(found, [(name, content) for name in downloaded + written])
+
+
 def test_a_member_replaces_the_plain_file_of_its_name_unless_its_archive_is_broken(workspace, root):
     workspace.temperatures.observations.append(table(schemas.OBSERVATIONS, [observation("a", january(1), 1.0)]))
     (root / "reports/export-both.csv").write_text(beta(1, 2, 3))
