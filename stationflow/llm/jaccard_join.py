@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from stationflow.llm import partenum, shards
 from stationflow.llm.arrays import Values, as_lists, offsets_of, owners_of, positions_in, ranges, run_offsets, unite
+from stationflow.llm.parcels import ADDRESS, join_keys, pack, short_keys, unpack
 from stationflow.llm.words import Words, rolling_hashes, utf8
 from stationflow.operators.components import connected_components
 from stationflow.operators.joins import broadcast_if_small, skew_join
@@ -34,8 +35,8 @@ from stationflow.runtime import ScratchTable, materialize
 MEMBER_WEIGHT = 300
 MATRIX_CELLS = 1 << 22
 
-_SIGNATURES = f"{shards.ADDRESS}, key array<int>, count array<int>, first_rank array<smallint>"
-_SHARED = f"{shards.ADDRESS}, key array<int>, count array<int>, group array<long>"
+_SIGNATURES = f"{ADDRESS}, key array<int>, count array<int>, first_rank array<smallint>"
+_SHARED = f"{ADDRESS}, key array<int>, count array<int>, group array<long>"
 _CANDIDATES = "doc_id long, n_shingles long, groups array<long>, text string"
 
 
@@ -64,12 +65,11 @@ def similar_documents(
 
     signatures = corpus.applyInArrow(lambda shard: join.signatures(shard), _SIGNATURES)
     shared = grouped(grouped(signatures, "bucket").applyInArrow(_shared_signatures, _SHARED), "shard")
-    candidates = ScratchTable(
-        corpus.cogroup(shared).applyInArrow(lambda shard, own: join.candidates(shard, own), _CANDIDATES)
-    )
-    members = candidates.rows.select(
-        F.explode("groups").alias("group"), "doc_id", "text", (F.col("n_shingles") + MEMBER_WEIGHT).alias("weight")
-    )
+    with_groups = corpus.cogroup(shared).applyInArrow(lambda shard, own: join.candidates(shard, own), _CANDIDATES)
+    # Tiles go by a stored number of the row, because any number of rows may have one doc_id.
+    candidates = ScratchTable(with_groups.withColumn("number", F.monotonically_increasing_id()))
+    weight = (F.col("n_shingles") + MEMBER_WEIGHT).alias("weight")
+    members = candidates.rows.select(F.explode("groups").alias("group"), "number", "doc_id", "text", weight)
     linked = _with_component(candidates.rows.select("doc_id", "n_shingles"), _components(members, join))
     result = materialize(linked.withColumn("kept", F.expr("doc_id <=> component_id")))
     candidates.drop()
@@ -99,7 +99,7 @@ class _Join:
         keys, ranks = keys[order], np.repeat(ranks[signed.owners], signed.lengths)[order]
         offsets = run_offsets(keys)
         keys = keys[offsets[:-1]]
-        return shards.pack(
+        return pack(
             rows["shard"][0].as_py(),
             keys >> 32,
             key=keys.astype(np.int32),
@@ -109,8 +109,8 @@ class _Join:
 
     def candidates(self, rows: pa.Table, shared_parcels: pa.Table) -> pa.Table:
         """Each document of a shard with the groups of its rarest signatures, and with its text if there are any."""
-        (sizes, signed, keys), shared = self._sign(rows), shards.unpack(shared_parcels)
-        found = positions_in(keys, shards.join_keys(shared.bucket, shared.key))
+        (sizes, signed, keys), shared = self._sign(rows), unpack(shared_parcels)
+        found = positions_in(keys, join_keys(shared.bucket, shared.key))
         signings = owners_of(signed.lengths)
         n_needed = signed.max_unshared + 1 - np.bincount(signings[found < 0], minlength=len(signed.owners))
 
@@ -154,7 +154,7 @@ class _Join:
         elements, sizes = self._shingles(rows["text"])
         has_id = rows["doc_id"].is_valid().to_numpy()
         signed = partenum.sign(elements[np.repeat(has_id, sizes)], sizes * has_id, self.threshold)
-        return sizes, signed, shards.short_keys(signed.hashes, self.n_buckets)
+        return sizes, signed, short_keys(signed.hashes, self.n_buckets)
 
     def _shingles(self, texts: Values) -> tuple[np.ndarray, np.ndarray]:
         """The distinct shingle hashes of each text, one text after another, and their numbers."""
@@ -174,13 +174,13 @@ class _Join:
 
 def _shared_signatures(parcels: pa.Table) -> pa.Table:
     """Of one bucket's signatures, those that occur more than once, with their count in the corpus and their group."""
-    entries = shards.unpack(parcels)
+    entries = unpack(parcels)
     same = positions_in(entries.key, entries.key)
     counts = np.bincount(same, entries.count)[same]
     groups = entries.shard << 16 | entries.first_rank.view(np.uint16)
     np.minimum.at(groups, same, groups.copy())
     shared = counts > 1
-    return shards.pack(
+    return pack(
         entries.shard[shared],
         entries.bucket[shared],
         key=entries.key[shared],
@@ -266,7 +266,7 @@ def _n_tiles(weight: Column | str, size: Column | str, join: _Join) -> Column:
 
 
 def _tile(n_tiles: str, seed: int) -> Column:
-    return F.pmod(F.xxhash64("doc_id", "group", F.lit(seed)), n_tiles)
+    return F.pmod(F.xxhash64("number", "group", F.lit(seed)), n_tiles)
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:

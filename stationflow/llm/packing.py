@@ -31,7 +31,7 @@ def pack_sequences(
 
     Returns `doc_id`, `start` (the document's ids before it), `length` (a power of two), `token_ids` (little-endian
     unsigned 32-bit), `doc_tokens` (with the end id) and a unique `sequence_id`. In its order the buckets follow each
-    other, longest first, with their documents shuffled; it is the same on every run over the same rows.
+    other, longest first, with their documents shuffled; it is the same on every run over the same table.
 
     A null or empty text gives one sequence with the end id, and long texts are packed whole. Repeated rows and rows
     without doc_id are packed like any other.

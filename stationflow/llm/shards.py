@@ -1,23 +1,16 @@
-"""Equal shares of a corpus that fit one task, and a compact way to shuffle one key for every word.
+"""Equal shares of a corpus that fit one task.
 
-Which shard a document is in depends only on the data. Several passes, or a task that is run again, therefore see
-the same shards, and a large source or group of copies is spread over all of them.
-
-To compare keys across the corpus, each shard first aggregates its own and sends them to buckets by their value; the
-buckets answer in the same way. However frequent a key is, its bucket thus gets it only once or twice from each
-shard. All that goes between one shard and one bucket is a single row of arrays, a parcel, because a row for each key
-would be several times as large.
+Which shard a document is in follows from its id and text, or else is written down. Several passes, or a task that is
+run again, therefore see the same shards, and a large source or group of copies is spread over all of them.
 """
 
 import math
-from types import SimpleNamespace
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from stationflow.llm.arrays import as_lists, flatten, run_offsets
+from stationflow.operators.joins import broadcast_if_small
+from stationflow.runtime import materialize
 
 MIB = 1 << 20
 
@@ -33,59 +26,35 @@ ROW_BYTES = 128
 SHARDS_PER_TASK = 16
 MAX_TASKS = 50_000
 
-ADDRESS = "shard long, bucket long"
-
 
 def into_shards(documents: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
-    """The documents with the number of their `shard` of about `shard_bytes` of text, and how many shards there are."""
+    """The documents with the number of their `shard` of about `shard_bytes` of text, and how many shards there are.
+
+    No hash can part rows with the same id and text. Where their repeats would fill a shard, they are dealt out by
+    their position and checkpointed, since positions may change when a task is run again.
+    """
+    keyed = documents.withColumn("shard", F.xxhash64("doc_id", "text"))
     row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES
-    n_bytes = documents.agg(F.sum(row_bytes)).first()[0] or 1
+    sizes = keyed.groupBy("shard").agg(F.sum(row_bytes).alias("in_all"), F.max(row_bytes).alias("in_one"))
+    fills_a_shard = F.col("in_all") - F.col("in_one") > shard_bytes
+    n_bytes, any_fills = sizes.agg(F.coalesce(F.sum("in_all"), F.lit(1)), F.bool_or(fills_a_shard)).first()
+    if any_fills:
+        repeated = broadcast_if_small(sizes.where(fills_a_shard).select("shard"))
+        by_position = F.xxhash64(F.monotonically_increasing_id())
+        dealt = materialize(keyed.join(repeated, "shard", "left_semi").withColumn("shard", by_position))
+        keyed = keyed.join(repeated, "shard", "left_anti").unionByName(dealt)
+
     n_shards = max(math.ceil(n_bytes / shard_bytes), min(MIN_SHARDS, n_bytes // MIN_SHARD_BYTES))
-    return documents.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shards))), n_shards
+    return keyed.withColumn("shard", F.pmod("shard", F.lit(n_shards))), n_shards
 
 
-def grouped(rows: DataFrame, by: str, n_groups: int) -> GroupedData:
+def grouped(rows: DataFrame, by: str, n_groups: int, *then_by: str) -> GroupedData:
     """The rows grouped `by` their shard or bucket, of which there are `n_groups`. These are dealt to tasks in turn.
 
     Hashing them would give some tasks several times their share, and would add no tasks as the corpus grows.
+    The columns `then_by` divide each group further within its task.
     """
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_tasks = min(n_groups, max(n_partitions, min(math.ceil(n_groups / SHARDS_PER_TASK), MAX_TASKS)))
     dealt = rows.withColumn("task", (F.col(by) % n_tasks).cast("int"))
-    return dealt.repartitionById(n_tasks, "task").groupBy("task", by)
-
-
-def buckets_of(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
-    """The bucket of each 64-bit hash. Sorted hashes have sorted buckets."""
-    return ((hashes >> 32) * np.uint64(n_buckets) >> 32).view(np.int64)
-
-
-def short_keys(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
-    """Keys made of a hash's bucket and 32 more of its bits, which are all that a parcel has to hold.
-
-    A bucket keeps its size as the corpus grows, and so does the small chance that a key meets a wrong twin.
-    """
-    return join_keys(buckets_of(hashes, n_buckets), hashes)
-
-
-def join_keys(buckets: np.ndarray, low_bits: np.ndarray) -> np.ndarray:
-    """Short keys from their two halves."""
-    return buckets << 32 | low_bits.astype(np.uint32)
-
-
-def pack(shard: np.ndarray | int, bucket: np.ndarray | int, **entries: np.ndarray) -> pa.Table:
-    """The parcels for `entries` that are grouped by shard and bucket."""
-    shard, bucket = np.broadcast_arrays(shard, bucket)
-    offsets = run_offsets(shard, bucket)
-    contents = {name: as_lists(values, offsets) for name, values in entries.items()}
-    return pa.table({"shard": shard[offsets[:-1]], "bucket": bucket[offsets[:-1]], **contents})
-
-
-def unpack(parcels: pa.Table) -> SimpleNamespace:
-    """The entries of the parcels, in order, with one numpy array for each column."""
-    entries = {}
-    for column in parcels.schema:
-        if pa.types.is_list(column.type):
-            entries[column.name], lengths = flatten(parcels[column.name])
-    address = {name: np.repeat(parcels[name].to_numpy(), lengths) for name in ("shard", "bucket")}
-    return SimpleNamespace(**address, **entries)
+    return dealt.repartitionById(n_tasks, "task").groupBy("task", by, *then_by)

@@ -23,11 +23,12 @@ from pyspark.sql.types import StructType
 
 from stationflow.llm import shards
 from stationflow.llm.arrays import as_lists, offsets_of, owners_of, positions_in, run_offsets
+from stationflow.llm.parcels import ADDRESS, buckets_of, join_keys, pack, short_keys, unpack
 from stationflow.llm.words import Words, rolling_hashes, scramble, utf8
 
-_PROBES = f"{shards.ADDRESS}, key array<int>"
-_WINDOWS = f"{shards.ADDRESS}, fingerprint array<long>, first_doc array<long>, in_several array<boolean>"
-_REPEATS = f"{shards.ADDRESS}, fingerprint array<long>, first_doc array<long>"
+_PROBES = f"{ADDRESS}, key array<int>"
+_WINDOWS = f"{ADDRESS}, fingerprint array<long>, first_doc array<long>, in_several array<boolean>"
+_REPEATS = f"{ADDRESS}, fingerprint array<long>, first_doc array<long>"
 _CUT = "text string, n_words long, n_removed long, repeats array<struct<start: long, length: long, first_doc: long>>"
 
 
@@ -96,7 +97,7 @@ class _Search:
         is_block = (starts - shard.words.offsets[shard.owners[starts]]) % self.block == 0
         keys = np.sort(self._keys(shard)[starts] | is_block)
         keys = np.delete(keys, np.flatnonzero(keys[:-2] >> 1 == keys[2:] >> 1))
-        return shards.pack(shard.number, keys >> 32, key=keys.astype(np.int32))
+        return pack(shard.number, keys >> 32, key=keys.astype(np.int32))
 
     def extend(self, rows: pa.Table, hit_parcels: pa.Table) -> pa.Table:
         """The distinct windows that hold a hit, each with the first of the shard's documents to have it.
@@ -104,8 +105,8 @@ class _Search:
         A second hash picks a window's bucket. All 64 bits of its fingerprint thus tell it from the others there, and
         as buckets keep their size, its chance to meet a wrong twin stays below 1e-12 however large the corpus is.
         """
-        shard, hits = _Shard(rows), shards.unpack(hit_parcels)
-        hits_before = offsets_of(positions_in(self._keys(shard), shards.join_keys(hits.bucket, hits.key)) >= 0)
+        shard, hits = _Shard(rows), unpack(hit_parcels)
+        hits_before = offsets_of(positions_in(self._keys(shard), join_keys(hits.bucket, hits.key)) >= 0)
         starts = shard.starts(self.window)
         starts = starts[hits_before[starts + (self.window - self.block + 1)] > hits_before[starts]]
 
@@ -115,9 +116,9 @@ class _Search:
         routes, fingerprints, docs = routes[order], fingerprints[order], docs[order]
         firsts = run_offsets(routes, fingerprints)[:-1]
         first_docs = np.minimum.reduceat(docs, firsts)
-        return shards.pack(
+        return pack(
             shard.number,
-            shards.buckets_of(routes[firsts], self.n_buckets),
+            buckets_of(routes[firsts], self.n_buckets),
             fingerprint=fingerprints[firsts].view(np.int64),
             first_doc=first_docs,
             in_several=np.maximum.reduceat(docs, firsts) > first_docs,
@@ -152,11 +153,11 @@ class _Search:
         )
 
     def _keys(self, shard: _Shard) -> np.ndarray:
-        return shards.short_keys(rolling_hashes(shard.hashes, self.block), self.n_buckets) & ~1
+        return short_keys(rolling_hashes(shard.hashes, self.block), self.n_buckets) & ~1
 
     def _maximal_repeats(self, shard: _Shard, parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The first word, the end and the first document of each stretch that repeated windows cover."""
-        repeats, starts = shards.unpack(parcels), shard.starts(self.window)
+        repeats, starts = unpack(parcels), shard.starts(self.window)
         found = positions_in(rolling_hashes(shard.hashes, self.window)[starts].view(np.int64), repeats.fingerprint)
         starts, first_docs = starts[found >= 0], repeats.first_doc[found[found >= 0]]
         is_later = shard.doc_ids[shard.owners[starts]] > first_docs
@@ -169,22 +170,22 @@ class _Search:
 
 def _hits(parcels: pa.Table) -> pa.Table:
     """Of one bucket's probes, those that equal an indexed block which occurs more than once."""
-    probes = shards.unpack(parcels)
+    probes = unpack(parcels)
     keys = probes.key & ~1
     blocks = positions_in(keys, keys[probes.key & 1 == 1])
     hits = np.flatnonzero(blocks >= 0)
     hits = hits[np.bincount(blocks[hits])[blocks[hits]] > 1]
-    return shards.pack(probes.shard[hits], probes.bucket[hits], key=keys[hits])
+    return pack(probes.shard[hits], probes.bucket[hits], key=keys[hits])
 
 
 def _repeated_windows(parcels: pa.Table) -> pa.Table:
     """Of one bucket's windows, those that their shard has in another document than the corpus' first."""
-    windows = shards.unpack(parcels)
+    windows = unpack(parcels)
     same = positions_in(windows.fingerprint, windows.fingerprint)
     first_docs = windows.first_doc.copy()
     np.minimum.at(first_docs, same, windows.first_doc)
     first_docs = first_docs[same]
     again = windows.in_several | (windows.first_doc > first_docs)
-    return shards.pack(
+    return pack(
         windows.shard[again], windows.bucket[again], fingerprint=windows.fingerprint[again], first_doc=first_docs[again]
     )

@@ -62,6 +62,14 @@ def test_crowded_groups_lose_no_link():
     assert_same_rows(grouped, expected)
 
 
+def test_a_mass_of_rows_with_one_id_loses_no_link():
+    original = prose("original", 200)
+    texts = [original, edited(original, 1, 1), *(prose(seed, 30) for seed in range(100))]
+    documents = numbered(texts) + [(5000, original)] * 150 + [(5000, texts[-1])]
+    grouped = similar_documents(table(TEXTS, documents), 3, 0.9, shard_bytes=20_000, tile_shingles=5000)
+    assert_same_rows(grouped, brute_force.similar_documents(documents, 3, 0.9))
+
+
 def test_dropping_keeps_the_first_of_each_group_with_its_columns():
     rows = [("x", 2, "a b c"), ("y", 1, "A  b c"), (None, 3, None), ("z", 4, None), ("z", None, "a b c")]
     assert_same_rows(drop_similar(table("kept string, doc_id int, text string", rows)), rows[1:])

@@ -7,7 +7,7 @@ from pyspark import TaskContext
 from stationflow.llm import shards
 from stationflow.llm.substring_dedup import remove_repeats
 from tests.builders import table
-from tests.comparison import rows_of
+from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpora import TEXTS, numbered, prose
 
 
@@ -18,6 +18,15 @@ def test_tasks_get_equal_shares_and_are_added_as_the_corpus_grows(spark, n_shard
     assert [count for _, count in rows_of(places.groupBy("partition").count())] == expected
 
 
+@pytest.mark.parametrize("repeated", [(7, prose("repeated", 20)), (None, None)])
+def test_a_row_that_is_a_third_of_the_table_is_spread_over_all_shards(repeated):
+    documents = numbered(prose(seed, 20) for seed in range(2000)) + [repeated] * 1000
+    rows, n_shards = shards.into_shards(table(TEXTS, documents), shard_bytes=50_000)
+    assert_same_rows(rows.select("doc_id", "text"), documents)
+    assert n_shards >= 10
+    assert max(count for _, count in rows_of(rows.groupBy("shard").count())) < 1.3 * len(documents) / n_shards
+
+
 def test_three_passes_share_one_shuffle_of_the_text(spark, tmp_path, capsys):
     table(TEXTS, numbered(prose(seed % 5, 80) for seed in range(20))).write.parquet(str(tmp_path / "texts"))
     cut = remove_repeats(spark.read.parquet(str(tmp_path / "texts")), shard_bytes=2000)

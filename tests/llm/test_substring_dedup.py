@@ -47,6 +47,13 @@ def test_texts_of_two_words_whose_repeats_overlap_in_every_way(window):
     assert_same_rows(kept_words(cut), brute_force.kept_words(documents, window))
 
 
+def test_a_row_repeated_over_many_shards_is_judged_alike_in_all_of_them():
+    early, late = prose("early", 60), prose("late", 60)
+    documents = [(1, early), (3, late)] + [(2, f"{early} own {late}")] * 100
+    cut = remove_repeats(table(TEXTS, documents), shard_bytes=10_000)
+    assert_same_rows(kept_words(cut), brute_force.kept_words(documents, 50))
+
+
 def test_what_is_kept_keeps_its_layout_and_its_other_columns():
     seen = datetime(2024, 5, 1, 12)
     rows = [(seen, 1, " a b\tc d\n"), (None, 2, "x\n\na  b c d\ny\t b c d "), (seen, 3, None), (seen, 4, "a b c")]
