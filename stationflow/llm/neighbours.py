@@ -1,7 +1,7 @@
 """Approximate search for the vectors with the largest inner product, over one pruned graph for each shard.
 
-Vectors are dealt to equal shards by id, so a tight cluster or a mass of copies is spread over all of them. Queries
-go to every shard in bounded blocks, a beam search proposes candidates there, and these are scored exactly.
+Vectors are hashed with their ids to equal shards, so a tight cluster or a mass of copies is spread over all of them.
+Queries go to every shard in bounded blocks, a beam search proposes candidates there, and these are scored exactly.
 """
 
 import math
@@ -11,11 +11,11 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from stationflow.llm import proximity_graph
+from stationflow.llm import proximity_graph, shards
 from stationflow.llm.arrays import as_lists, flatten, offsets_of, ranges, run_offsets
 from stationflow.llm.proximity_graph import BATCH_ROWS, ENTRY_NODES, Pruning
 from stationflow.llm.vectors import as_doubles, is_usable, unit_length
@@ -38,11 +38,11 @@ class GraphIndex:
         Rows take no part if their vec_id is null, or if their vector is null, empty or zero or has a null or
         non-finite component. A repeated row counts once.
         """
-        vectors = _usable(embeddings)
-        shards = vectors.withColumn("shard", _share(math.ceil(vectors.count() / shard_rows))).groupBy("dims", "shard")
+        vectors, n_shards = _in_shares(embeddings, "shard", shard_rows)
+        groups = shards.grouped(vectors, "shard", n_shards, "dims")
         kind = vectors.schema["embedding"].dataType.simpleString()
         schema = f"dims int, shard long, node int, vec_ids array<long>, embedding {kind}, neighbours array<int>"
-        return cls(materialize(shards.applyInArrow(lambda rows: _index(rows, pruning), schema)))
+        return cls(materialize(groups.applyInArrow(lambda rows: _index(rows, pruning), schema)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -59,30 +59,31 @@ class GraphIndex:
         Returns `query_id`, `rank` from 1, `vec_id` and `score`, the inner product in double precision. Ties go to
         the smaller vec_id. Queries are left out and counted as in `build`, and meet only vectors of their length.
         """
-        queries = _usable(queries).distinct()
-        n_blocks = math.ceil(queries.count() / block_rows)
+        queries, n_blocks = _in_shares(queries, "block", block_rows)
         n_shards = (self.nodes.agg(F.max("shard")).first()[0] or 0) + 1
-        queries = queries.withColumn("block", _share(n_blocks)).withColumn("shard", _each_of(n_shards))
+        queries = queries.withColumn("shard", _each_of(n_shards))
         nodes = self.nodes.withColumn("block", _each_of(n_blocks))
 
-        meeting, width = ["dims", "shard", "block"], max(beam_width, 2 * k)
-        pairs = nodes.groupBy(meeting).cogroup(queries.groupBy(meeting))
+        def by_meeting(rows: DataFrame) -> GroupedData:
+            numbered = rows.withColumn("meeting", F.col("block") * n_shards + F.col("shard"))
+            return shards.grouped(numbered, "meeting", n_blocks * n_shards, "dims")
+
+        pairs, width = by_meeting(nodes).cogroup(by_meeting(queries)), max(beam_width, 2 * k)
         found = pairs.applyInArrow(lambda shard, block: _search(shard, block, k, width), from_arrow_schema(_FOUND))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _usable(embeddings: DataFrame) -> DataFrame:
+def _in_shares(embeddings: DataFrame, name: str, share_rows: int) -> tuple[DataFrame, int]:
+    """The distinct rows that take part, with the number of their share in the column `name`, and how many there are."""
     rows = embeddings.where(is_usable("embedding") & F.isnotnull("vec_id"))
-    return rows.select(F.col("vec_id").cast("long"), "embedding", F.size("embedding").alias("dims"))
-
-
-def _share(n_shares: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(max(n_shares, 1)))
+    rows = rows.select(F.col("vec_id").cast("long"), "embedding", F.size("embedding").alias("dims"))
+    n_shares = max(math.ceil(rows.count() / share_rows), 1)
+    return rows.distinct().withColumn(name, F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(n_shares))), n_shares
 
 
 def _each_of(n_shares: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(n_shares, 1) - 1)))
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_shares - 1)))
 
 
 def _insertion_order(vectors: np.ndarray) -> np.ndarray:

@@ -73,6 +73,13 @@ def test_ties_copies_and_odd_rows_in_a_saved_index(spark, tmp_path, k):
     assert_same_rows(found, brute_force.nearest(rows, range(43), k))
 
 
+def test_rows_with_one_id_are_spread_over_the_shards_and_repeats_are_indexed_once():
+    rows = [(7, vector, 0) for vector in np.random.default_rng(2).normal(size=(400, 4)).tolist()]
+    nodes = GraphIndex.build(table(EMBEDDINGS, rows + rows[:1] * 200), shard_rows=100).nodes
+    sizes = [count for _, count in rows_of(nodes.groupBy("shard").count())]
+    assert sum(sizes) == 400 and max(sizes) <= 100
+
+
 def test_relaxed_pruning_keeps_more_edges_than_strict_pruning():
     points = unit_length(np.random.default_rng(0).normal(size=(500, 3))).astype(np.float32)
     graphs = [proximity_graph.build(points, proximity_graph.Pruning(relaxation=factor)) for factor in (1, 1.2, 100)]
