@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stationflow.climate.summaries import monthly_anomalies, monthly_means
 from stationflow.functions.times import month_number, month_start
-from stationflow.runtime import materialize
+from stationflow.runtime import ScratchTable
 from stationflow.spatial.areas import Tiling, local_maxima, neighbour_means, tile_stations
 
 COMPARISON_RADIUS_M = 100_000
@@ -55,10 +55,13 @@ def homogenize(daily: DataFrame, stations: DataFrame, radius_m: int = COMPARISON
     The daily rows are read only twice, whatever the number of passes. Stations without neighbours, or with too
     short a record to show a break, stay as they are.
     """
-    tiling, means = tile_stations(stations, radius_m), materialize(monthly_means(daily))
+    # A checkpoint would inherit its plan's estimated size, a product over all joins whose number of digits
+    # multiplies with every pass until it fills the memory. Parquet tables start afresh from their true size.
+    means = ScratchTable(monthly_means(daily)).rows
+    tiling = tile_stations(stations.join(means.select("id").distinct(), "id"), radius_m).stored()
     breaks = means.selectExpr("id", "month", "mean_temp AS shift").limit(0)
     n_known, least_misfit, n_stalled = 0, math.inf, 0
-    steps = materialize(_steps_left(means, breaks, tiling))
+    steps = ScratchTable(_steps_left(means, breaks, tiling)).rows
     while True:
         totals = steps.selectExpr("count(*)", "count(shift)", "coalesce(max(abs(step)), 0)", "sum(step * step)")
         n_steps, n_breaks, largest, misfit = totals.first()
@@ -68,9 +71,9 @@ def homogenize(daily: DataFrame, stations: DataFrame, radius_m: int = COMPARISON
             n_known, least_misfit, n_stalled = max(n_breaks, n_known), misfit, 0
         elif (n_stalled := n_stalled + 1) == STALLED_PASSES:
             raise RuntimeError(f"Homogenizing has stalled with a step of {largest:.2f} degrees left")
-        earlier, breaks = breaks, materialize(_corrected_breaks(steps, tiling))
+        earlier, breaks = breaks, ScratchTable(_corrected_breaks(steps, tiling)).rows
         changed = earlier.union(breaks).groupBy("id", "month", "shift").count().where("count = 1")
-        steps = materialize(_measured_again(steps, means, breaks, tiling.around(changed)))
+        steps = ScratchTable(_measured_again(steps, means, breaks, tiling.around(changed))).rows
 
     adjusted = {name: F.col(name) + F.col("adjustment") for name in ("t_min", "t_max", "t_mean")}
     return _with_adjustment(daily, breaks, "day").withColumns(adjusted)
@@ -174,4 +177,4 @@ def _with_adjustment(rows: DataFrame, breaks: DataFrame, date: str) -> DataFrame
 
 def _with_breaks(rows: DataFrame, breaks: DataFrame) -> DataFrame:
     per_station = breaks.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("month", "shift"))).alias("breaks"))
-    return rows.join(per_station, "id", "left")
+    return rows.join(per_station.hint("shuffle_hash"), "id", "left")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from stationflow.functions.geo import AXES, EARTH_RADIUS_M, cartesian, cells_between, has_position
 from stationflow.operators.joins import broadcast_if_small, skew_join
 from stationflow.operators.matrices import as_arrays, as_matrix
-from stationflow.runtime import materialize
+from stationflow.runtime import ScratchTable, materialize
 
 # The widths of tiles in radii. With the first, a value goes to about two tiles on average. A tile with more stations
 # than this is halved along each axis; below the last width, its parts would all need nearly the same neighbours.
@@ -47,7 +47,11 @@ class Tiling:
     def around(self, stations: DataFrame) -> Self:
         """Only the tiles in which one of the `stations` is at home or may be a neighbour."""
         tiles = stations.select("id").join(self.members, "id").select(*_TILE).distinct()
-        return replace(self, members=broadcast_if_small(skew_join(self.members, tiles, _TILE)))
+        return replace(self, members=skew_join(self.members, tiles, _TILE)).stored()
+
+    def stored(self) -> Self:
+        """The same tiles for a loop: their joins shuffle, so that no pass leaves a broadcast of them behind."""
+        return replace(self, members=ScratchTable(self.members).rows.hint("shuffle_hash"))
 
 
 def tile_stations(stations: DataFrame, radius_m: int) -> Tiling:
