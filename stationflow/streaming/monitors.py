@@ -6,15 +6,14 @@ The store also loses rows, which an aggregation cannot take back, so `track_stor
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from stationflow.climate.daily import daily_extremes
 from stationflow.operators import audit, inventory, tracking
 from stationflow.operators.payloads import parse_payloads
 from stationflow.operators.replies import hourly_reply_rates
-from stationflow.plans.changes import apply_changes, station_year
+from stationflow.plans.changes import apply_changes
 from stationflow.runtime import materialize, run_together
 from stationflow.schemas import STATION_YEAR
 from stationflow.sources.dataset import Dataset
@@ -39,21 +38,16 @@ def track_store(workspace: Workspace, interval: str | None = None) -> StreamingQ
 def _refresh_live_tables(workspace: Workspace, changed: DataFrame, rows: DataFrame) -> None:
     """Replace what the live tables hold for the `changed` stations and years by what their current `rows` give."""
 
-    def refresh(table: Dataset, year: Column, current: DataFrame) -> None:
-        outdated = table.read().withColumn("year", year).join(changed, STATION_YEAR, "left_semi")
-        current = materialize(current)
-        table.replace(outdated.select(*table.key).union(current.select(*table.key)), current)
-
     def refresh_progress() -> None:
-        refresh(workspace.yearly_progress, F.col("year"), inventory.series_progress(rows, "year"))
+        workspace.yearly_progress.replace_pieces(changed, inventory.series_progress(rows, "year"))
         stations, table = changed.select("id").distinct(), workspace.series_progress
         current = materialize(inventory.overall_progress(workspace.yearly_progress.read().join(stations, "id")))
         table.replace(table.read().join(stations, "id").unionByName(current), current)
 
     run_together(
         workspace.spark,
-        lambda: refresh(workspace.daily, F.year("day"), daily_extremes(rows)),
-        lambda: refresh(workspace.duplicate_alerts, station_year(), audit.duplicate_alerts(rows)),
+        lambda: workspace.daily.replace_pieces(changed, daily_extremes(rows)),
+        lambda: workspace.duplicate_alerts.replace_pieces(changed, audit.duplicate_alerts(rows)),
         refresh_progress,
     )
 

@@ -3,11 +3,16 @@
 import re
 from datetime import date
 
+import pytest
 from pyspark.sql import DataFrame
 
 from stationflow import schemas
 from stationflow.climate import homogeneity
-from tests.builders import DAY, table
+from stationflow.operators import joins
+from stationflow.sources import dataset
+from stationflow.streaming import monitors
+from tests.builders import DAY, january, observation, table
+from tests.comparison import assert_same_rows, rows_of
 
 
 def explained(rows: DataFrame, capsys, mode: str = "simple") -> str:
@@ -23,3 +28,25 @@ def test_passes_of_homogenizing_do_not_compound_the_estimated_sizes(capsys):
     assert not corrected.where("adjustment != 0").isEmpty()
     plan = explained(corrected, capsys, "cost")
     assert not re.findall(r"sizeInBytes=[\d.]+E", plan) and "Broadcast" not in plan
+
+
+def test_live_tables_note_changed_years_and_not_their_days(workspace, monkeypatch):
+    store = workspace.temperatures.observations
+    for n_days in (20, 10):
+        rows = [observation("a", january(1 + number), 1.0) for number in range(n_days)]
+        store.overwrite(table(schemas.OBSERVATIONS, [*rows, observation("a", date(2019, 12, 31), 2.0)] * 2))
+        monitors.track_store(workspace).awaitTermination()
+    monkeypatch.setattr(dataset, "SHORT_LIST_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    for live in (workspace.daily, workspace.duplicate_alerts):
+        assert live.read().count() == 11
+        assert rows_of(workspace.spark.read.parquet(f"{live.root}/keys").drop("version")) == [("a", 2020)]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_crowded_sieve_still_joins_exactly(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "SIEVE_WORDS", 2)
+    rows = spark.range(600).selectExpr("nullif(id % 300, 7) AS key", "id AS n")
+    lookup = spark.range(80).selectExpr("nullif(id % 50 * 7, 7) AS key", "id AS m")
+    assert_same_rows(joins.sparse_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
