@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from stationflow import schemas
 from stationflow.climate import homogeneity
-from stationflow.operators import joins
+from stationflow.operators import audit, joins
 from stationflow.sources import dataset
 from stationflow.streaming import monitors
 from tests.builders import DAY, january, observation, table
@@ -50,3 +50,12 @@ def test_a_crowded_sieve_still_joins_exactly(spark, monkeypatch, how):
     rows = spark.range(600).selectExpr("nullif(id % 300, 7) AS key", "id AS n")
     lookup = spark.range(80).selectExpr("nullif(id % 50 * 7, 7) AS key", "id AS m")
     assert_same_rows(joins.sparse_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
+
+
+def test_a_store_with_many_duplicates_is_sieved_and_not_sorted(capsys, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    rows = [observation(station, january(1), 1.0) for station in "aabc"]
+    found = audit.duplicate_observations(table(schemas.OBSERVATIONS, rows))
+    plan = explained(found, capsys)
+    assert "Sort" not in plan and "sieve_bits" in plan
+    assert_same_rows(found, rows[:2])
