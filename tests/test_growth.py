@@ -10,6 +10,7 @@ from stationflow import schemas
 from stationflow.climate import homogeneity
 from stationflow.operators import audit, joins
 from stationflow.sources import dataset
+from stationflow.sources.formats import Parquet
 from stationflow.streaming import monitors
 from tests.builders import DAY, january, observation, table
 from tests.comparison import assert_same_rows, rows_of
@@ -59,3 +60,19 @@ def test_a_store_with_many_duplicates_is_sieved_and_not_sorted(capsys, monkeypat
     plan = explained(found, capsys)
     assert "Sort" not in plan and "sieve_bits" in plan
     assert_same_rows(found, rows[:2])
+
+
+def test_replacing_keys_does_not_broadcast_the_index_of_all_keys(spark, tmp_path, capsys, monkeypatch):
+    plans, save = {}, Parquet.save
+
+    def explain_and_save(layout: Parquet, rows: DataFrame, folder: str) -> None:
+        if "/keys/" in folder:
+            plans[folder] = explained(rows, capsys)
+        save(layout, rows, folder)
+
+    monkeypatch.setattr(Parquet, "save", explain_and_save)
+    stored = dataset.Dataset(spark, str(tmp_path), Parquet("id bigint"), ("id",))
+    for keys in (spark.range(50), spark.range(49, 52)):
+        stored.replace(keys, keys)
+    [plan] = plans.values()
+    assert "FileScan" not in plan.partition("BroadcastExchange")[2] and stored.read().count() == 52
