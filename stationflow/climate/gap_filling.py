@@ -11,7 +11,7 @@ from stationflow.climate.daily import STRIP_CELLS, STRIP_DAYS, STRIP_VARIABLES
 from stationflow.climate.fits import DAYS_PER_YEAR, MIN_CYCLE_DAYS
 from stationflow.functions.numbers import PLAUSIBLE_CELSIUS
 from stationflow.operators.matrices import as_arrays, as_matrix
-from stationflow.spatial.areas import neighbour_means, tile_stations
+from stationflow.spatial.areas import derived_neighbour_means, tile_stations
 
 REGION_RADIUS_M = 40_000
 
@@ -31,7 +31,6 @@ MIN_SHARED_DAYS = 60
 
 DECIMALS = 3
 
-_STRIPS = "id string, strip int, values array<double>"
 _ESTIMATES = "id string, variable string, day date, kind string, actual double, estimate double"
 
 
@@ -43,9 +42,10 @@ def fill_daily_gaps(strips: DataFrame, stations: DataFrame, radius_m: int = REGI
     departures on the surrounding days. Test rows carry the `actual` value. Short series serve as neighbours too.
     """
     records = strips.groupBy("id")
-    departures = records.applyInArrow(lambda rows: _Record(rows).departure_strips(), _STRIPS)
-    regions = neighbour_means(departures, tile_stations(stations, radius_m)).select("id", "strip", "means")
-    return records.cogroup(regions.groupBy("id")).applyInArrow(
+    # Stations without values would only crowd the map, and smaller tiles need more copies of each strip.
+    tiling = tile_stations(stations.join(strips.select("id").distinct(), "id"), radius_m)
+    regions = derived_neighbour_means(records, lambda rows: _Record(rows).departure_strips(), tiling)
+    return records.cogroup(regions.select("id", "strip", "means").groupBy("id")).applyInArrow(
         lambda rows, region: _Record(rows).estimates(region), _ESTIMATES
     )
 

@@ -15,7 +15,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stationflow.functions.geo import AXES, EARTH_RADIUS_M, cartesian, cells_between, has_position
@@ -35,6 +35,8 @@ MASK_PAIRS = 1_000_000
 
 _CELL = [f"tile_{axis}" for axis in AXES]
 _TILE = ["side", *_CELL]
+_STRIP = "strip int, values array<double>"
+_MEANS = "n_neighbours array<int>, means array<double>"
 
 
 @dataclass(frozen=True)
@@ -83,7 +85,26 @@ def _uncrowded_tiles(counts: DataFrame, radius_m: int) -> DataFrame:
 
 def neighbour_means(strips: DataFrame, tiling: Tiling) -> DataFrame:
     """The strips for whose time a neighbour has a value, with the arrays `n_neighbours` and `means` added."""
-    return _apply_by_area(strips, tiling, _means, "n_neighbours array<int>, means array<double>")
+    return _apply_by_area(strips, tiling, _means, _MEANS)
+
+
+def derived_neighbour_means(records: GroupedData, derive: Callable[[pa.Table], pa.Table], tiling: Tiling) -> DataFrame:
+    """The `neighbour_means` of the strips that `derive` makes of each station's rows, which are grouped by `id`.
+
+    The strips get their tiles in the task that makes them, so they are shuffled only once, straight to these.
+    """
+
+    def place(rows: pa.Table, tiles: pa.Table) -> pa.Table:
+        if not len(rows) or not len(tiles):
+            return pa.table({})
+        strips = derive(rows)
+        tile, strip = np.divmod(np.arange(len(tiles) * len(strips)), len(strips))
+        placed = tiles.take(tile).append_column("strip", strips["strip"].take(strip))
+        return placed.append_column("values", strips["values"].take(strip))
+
+    schema = ", ".join([*map(" ".join, tiling.members.dtypes), _STRIP])
+    placed = records.cogroup(tiling.members.groupBy("id")).applyInArrow(place, schema)
+    return _compare_placed(placed, tiling.radius_m, _means, _MEANS)
 
 
 def local_maxima(strips: DataFrame, tiling: Tiling) -> DataFrame:
@@ -163,14 +184,14 @@ class _Area:
 
 
 def _apply_by_area(strips: DataFrame, tiling: Tiling, compare: Callable[[_Area], pa.Table], added: str) -> DataFrame:
-    radius_m = tiling.radius_m
+    return _compare_placed(strips.join(tiling.members, "id"), tiling.radius_m, compare, added)
+
+
+def _compare_placed(placed: DataFrame, radius_m: int, compare: Callable[[_Area], pa.Table], added: str) -> DataFrame:
     return (
-        strips.join(tiling.members, "id")
-        .withColumn("block", F.expr("floor(strip / greatest(block_values div size(values), 1))"))
+        placed.withColumn("block", F.expr("floor(strip / greatest(block_values div size(values), 1))"))
         .groupBy(*_TILE, "block")
-        .applyInArrow(
-            lambda rows: compare(_Area(rows, radius_m)), f"id string, strip int, values array<double>, {added}"
-        )
+        .applyInArrow(lambda rows: compare(_Area(rows, radius_m)), f"id string, {_STRIP}, {added}")
     )
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from stationflow import schemas
-from stationflow.climate import homogeneity
+from stationflow.climate import daily, gap_filling, homogeneity
 from stationflow.operators import audit, joins
 from stationflow.sources import dataset
 from stationflow.sources.formats import Parquet
@@ -76,3 +76,12 @@ def test_replacing_keys_does_not_broadcast_the_index_of_all_keys(spark, tmp_path
         stored.replace(keys, keys)
     [plan] = plans.values()
     assert "FileScan" not in plan.partition("BroadcastExchange")[2] and stored.read().count() == 52
+
+
+def test_departures_reach_their_tiles_without_a_join(capsys, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    stations = table(schemas.STATIONS, [(name, name, "net", 11_000_000, 44_000_000, 1.0) for name in "abd"])
+    rows = [observation(name, january(1) + n * DAY, n % 7.0) for name in "abc" for n in range(400) if n != 5]
+    filled = gap_filling.fill_daily_gaps(daily.daily_strips(table(schemas.OBSERVATIONS, rows)), stations)
+    assert "Join" not in explained(filled, capsys)
+    assert rows_of(filled.where("kind = 'gap'").select("id", "day")) == [(name, january(6)) for name in "abc"]
