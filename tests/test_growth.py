@@ -85,3 +85,12 @@ def test_departures_reach_their_tiles_without_a_join(capsys, monkeypatch):
     filled = gap_filling.fill_daily_gaps(daily.daily_strips(table(schemas.OBSERVATIONS, rows)), stations)
     assert "Join" not in explained(filled, capsys)
     assert rows_of(filled.where("kind = 'gap'").select("id", "day")) == [(name, january(6)) for name in "abc"]
+
+
+def test_only_the_earliest_rows_of_a_station_are_sorted(capsys, settings):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    rows = [observation(name, january(day), value) for day in (3, 2, 4) for value in (2.0, 1.0) for name in "ab"]
+    rows += [observation("a", january(1), None), observation(None, january(9), 5.0)]
+    found = audit.stations_with_data(table(schemas.OBSERVATIONS, rows).coalesce(1))
+    assert "MapInArrow" in explained(found, capsys).rpartition("Sort ")[2]
+    assert_same_rows(found, [observation("a", january(2), 1.0), observation("b", january(2), 1.0), rows[-1]])
