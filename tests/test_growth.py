@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from hashlib import sha512
 
 import pytest
 from pyspark.sql import DataFrame
@@ -9,10 +10,11 @@ from pyspark.sql import DataFrame
 from stationflow import schemas
 from stationflow.climate import daily, gap_filling, homogeneity
 from stationflow.operators import audit, joins
+from stationflow.plans import ingestion
 from stationflow.sources import dataset
 from stationflow.sources.formats import Parquet
 from stationflow.streaming import monitors
-from tests.builders import DAY, january, observation, table
+from tests.builders import DAY, data_block, january, observation, report, station_line, table, write_inputs, zipped
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -94,3 +96,17 @@ def test_only_the_earliest_rows_of_a_station_are_sorted(capsys, settings):
     found = audit.stations_with_data(table(schemas.OBSERVATIONS, rows).coalesce(1))
     assert "MapInArrow" in explained(found, capsys).rpartition("Sort ")[2]
     assert_same_rows(found, [observation("a", january(2), 1.0), observation("b", january(2), 1.0), rows[-1]])
+
+
+def test_many_replaced_tasks_do_not_make_readers_shuffle_the_store(workspace, tmp_path, capsys, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    write_inputs(tmp_path)
+    (tmp_path / "archives").mkdir()
+    tasks = [sha512(bytes(number)).hexdigest() for number in range(700)]
+    text = report([data_block("Beta", [2])], [station_line("Beta")])
+    (tmp_path / "archives/all.zip").write_bytes(zipped({f"export-{task}.csv": text for task in tasks}))
+    store = workspace.temperatures.observations
+    store.overwrite(table(schemas.OBSERVATIONS, [observation("b", january(1), 1.0, task=task) for task in tasks]))
+    ingestion.ingest_deliveries(workspace)
+    assert "SortMergeJoin" not in explained(store.read(), capsys)
+    assert_same_rows(store.read().select("task", "value"), [(task, 2.0) for task in tasks])
