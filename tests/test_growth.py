@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from stationflow import schemas
 from stationflow.climate import daily, gap_filling, homogeneity
 from stationflow.operators import audit, joins
-from stationflow.plans import ingestion
+from stationflow.plans import ingestion, publishing
 from stationflow.sources import dataset
 from stationflow.sources.formats import Parquet
 from stationflow.streaming import monitors
@@ -110,3 +110,12 @@ def test_many_replaced_tasks_do_not_make_readers_shuffle_the_store(workspace, tm
     ingestion.ingest_deliveries(workspace)
     assert "SortMergeJoin" not in explained(store.read(), capsys)
     assert_same_rows(store.read().select("task", "value"), [(task, 2.0) for task in tasks])
+
+
+def test_publishing_parses_the_payload_log_once(workspace, tmp_path, monkeypatch):
+    write_inputs(tmp_path)
+    (tmp_path / "reports/export-t.csv").write_text(report([data_block("Beta", [2])], [station_line("Beta")]))
+    calls, payloads = [], workspace.payloads
+    monkeypatch.setattr(workspace, "payloads", lambda: calls.append(None) or payloads())
+    assert rows_of(publishing.publish_daily_dataset(workspace).select("name", "t_max")) == [("Beta", 2.0)]
+    assert len(calls) == 1
