@@ -24,6 +24,9 @@ LISTING_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism":
 # Most reports are a few kilobytes long, so a task should take hundreds of them.
 SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "256k"}
 
+# Where a row is a whole file, a limit on rows does not bound what a Python worker receives at once.
+WHOLE_FILE_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 # Results never depend on these settings; they only make the jobs faster or tidier.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",

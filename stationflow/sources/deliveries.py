@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.functions.text import ARCHIVE_ENDING, REPORT_ENDING
-from stationflow.runtime import spread
+from stationflow.runtime import WHOLE_FILE_SETTINGS, session_settings, spread
 from stationflow.schemas import ARRIVALS
 from stationflow.sources import filesystem
 from stationflow.sources.streams import FILES_PER_BATCH, MAX_FILE_AGE
@@ -129,7 +129,8 @@ def write_files(files: DataFrame, folder: str, steps: Column | None = None) -> N
 
     steps = F.array("file_name") if steps is None else steps
     contents = files.select(steps.alias("steps"), F.col("content").cast("binary"))
-    contents.mapInArrow(write_batches, "steps array<string>").write.format("noop").mode("append").save()
+    with session_settings(files.sparkSession, WHOLE_FILE_SETTINGS):
+        contents.mapInArrow(write_batches, "steps array<string>").write.format("noop").mode("append").save()
 
 
 def _read_files(spark: SparkSession, folder: str, ending: str) -> DataFrame:

@@ -14,7 +14,7 @@ from stationflow.operators.ledger import without_tasks
 from stationflow.operators.notes import invalid_tasks
 from stationflow.operators.numbering import number_rows
 from stationflow.operators.payloads import parse_payloads
-from stationflow.runtime import run_together, spread
+from stationflow.runtime import WHOLE_FILE_SETTINGS, run_together, session_settings, spread
 from stationflow.sources import filesystem
 from stationflow.sources.deliveries import write_files
 from stationflow.sources.formats import no_rows
@@ -117,7 +117,9 @@ class Snapshot:
         writes = [partial(writers[name], self[name]) for name in names]
         if delivered := [self._arrivals(name) for name in names if name in DELIVERY_ENDINGS]:
             writes.append(partial(workspace.arrivals.overwrite, reduce(DataFrame.union, delivered)))
-        run_together(self.spark, *writes)
+        # Held for all writes, so that the first one to end does not take the settings from the others.
+        with session_settings(self.spark, WHOLE_FILE_SETTINGS):
+            run_together(self.spark, *writes)
         return workspace
 
     def _arrivals(self, name: str) -> DataFrame:

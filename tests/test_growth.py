@@ -11,7 +11,7 @@ from stationflow import schemas
 from stationflow.climate import daily, gap_filling, homogeneity
 from stationflow.operators import audit, joins
 from stationflow.plans import ingestion, publishing
-from stationflow.sources import dataset
+from stationflow.sources import dataset, deliveries
 from stationflow.sources.formats import Parquet
 from stationflow.streaming import monitors
 from tests.builders import DAY, data_block, january, observation, report, station_line, table, write_inputs, zipped
@@ -119,3 +119,20 @@ def test_publishing_parses_the_payload_log_once(workspace, tmp_path, monkeypatch
     monkeypatch.setattr(workspace, "payloads", lambda: calls.append(None) or payloads())
     assert rows_of(publishing.publish_daily_dataset(workspace).select("name", "t_max")) == [("Beta", 2.0)]
     assert len(calls) == 1
+
+
+def test_files_reach_their_writer_a_few_megabytes_at_a_time(spark, tmp_path, monkeypatch):
+    files = spark.range(0, 24, 1, 1).selectExpr("id || '.csv' AS file_name", "repeat('x', 1000000) || id AS content")
+    map_in_arrow = type(files).mapInArrow
+
+    def checked(batch):
+        if batch.nbytes > 8_000_000:
+            raise MemoryError(f"A batch of {batch.nbytes} bytes")
+        return batch
+
+    def map_checked(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: function(map(checked, batches)), schema)
+
+    monkeypatch.setattr(type(files), "mapInArrow", map_checked)
+    deliveries.write_files(files, str(tmp_path))
+    assert len(list(tmp_path.glob("*.csv"))) == 24
